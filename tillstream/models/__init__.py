@@ -1 +1,13 @@
-"""Models that learn from the archive of past deliveries, and are judged on orders that they have not seen."""
+"""Models that learn from the archive of past deliveries, and report their own quality."""
+
+from tillstream.models.cancellation import cancellation_risk
+from tillstream.models.delivery_time import delivery_time_predictions
+from tillstream.models.forecast import daily_orders_forecast
+from tillstream.models.segments import customer_segments
+
+__all__ = [
+    "cancellation_risk",
+    "customer_segments",
+    "daily_orders_forecast",
+    "delivery_time_predictions",
+]

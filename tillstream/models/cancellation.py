@@ -2,47 +2,26 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.models.holdout import FEATURES, FIRST_SCORED_DAY, Evaluation, encoded, split_orders
+from tillstream.models.holdout import FIRST_SCORED_DAY, Evaluation, regress, split_orders
 from tillstream.plans.status import CANCELED, with_reached
 from tillstream.reports.archive import Archive
 from tillstream.session import materialize
 
-# The pull of each coefficient toward zero, which matters only for rare categories.
-_PRIOR_PRECISION = 4.0
-
 
 def predict_cancellations(
     orders: DataFrame, events: DataFrame, first_scored_day: date = FIRST_SCORED_DAY
 ) -> Evaluation:
-    """Fit a logistic regression to the earlier orders, and give each later one a `risk`.
-
-    Orders with equal features and outcome train as one weighted row. So the orders are read once, and
-    the optimizer's many passes go over a table whose size does not depend on their number.
-    """
+    """Fit a logistic regression to the earlier orders, and give each later one a `risk`."""
     earlier, later = (with_reached(part, events, CANCELED) for part in split_orders(orders, first_scored_day))
-    cells = materialize(earlier.groupBy(*FEATURES, F.col("canceled").cast("double").alias("label")).count())
-    trained_on = cells.agg(F.sum("count")).first()[0]
-    if trained_on:
-        learner = LogisticRegression(
-            family="binomial",
-            weightCol="count",
-            regParam=_PRIOR_PRECISION / trained_on,
-            standardization=False,
-            tol=1e-4,
-        )
-        scored = learner.fit(encoded(cells)).transform(encoded(later))
-        risk = vector_to_array("probability")[1]
-    else:
-        scored, risk = later, F.lit(0.0)
-
-    rows = materialize(scored.select("order_id", "order_timestamp", "canceled", risk.alias("risk")))
-    labelled = rows.withColumn("label", F.col("canceled").cast("double"))
+    label = F.col("canceled").cast("double")
+    scored = regress(earlier, label, "binomial", later)
+    rows = materialize(scored.selectExpr("order_id", "order_timestamp", "canceled", "prediction AS risk"))
+
+    labelled = rows.withColumn("label", label)
     quality = labelled.agg(F.avg("risk").alias("mean_risk"), F.avg("label").alias("share_canceled")).first().asDict()
     if quality["share_canceled"]:
         quality["area_under_roc"] = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)

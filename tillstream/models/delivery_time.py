@@ -2,18 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.models.holdout import FEATURES, FIRST_SCORED_DAY, Evaluation, encoded, split_orders
+from tillstream.models.holdout import FIRST_SCORED_DAY, Evaluation, regress, split_orders
 from tillstream.plans.status import with_delivery_hours
 from tillstream.reports.archive import Archive
 from tillstream.session import materialize
 
-# A category's effect is shrunk as if it had this many more orders that show none.
-_PRIOR_ORDERS = 2.0
-
 
 def predict_delivery_hours(
     orders: DataFrame, events: DataFrame, first_scored_day: date = FIRST_SCORED_DAY
@@ -21,24 +17,10 @@ def predict_delivery_hours(
     """Fit a linear regression to the earlier orders' log hours, and give each later one `predicted_hours`.
 
     On the log scale effects multiply and stragglers weigh little, so predictions lie near the median.
-    Orders with equal features train as one weighted row.
     """
     earlier, later = (with_delivery_hours(part, events) for part in split_orders(orders, first_scored_day))
-    cells = materialize(
-        earlier.where("delivery_hours IS NOT NULL")
-        .groupBy(*FEATURES)
-        .agg(F.avg(F.log1p("delivery_hours")).alias("label"), F.count("*").alias("count"))
-    )
-    trained_on = cells.agg(F.sum("count")).first()[0]
-    if trained_on:
-        learner = LinearRegression(
-            weightCol="count", regParam=_PRIOR_ORDERS / trained_on, standardization=False, tol=1e-4
-        )
-        scored = learner.fit(encoded(cells)).transform(encoded(later))
-        hours = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    else:
-        scored, hours = later, F.lit(0.0)
-
+    scored = regress(earlier, F.log1p("delivery_hours"), "gaussian", later)
+    hours = F.greatest(F.expm1("prediction"), F.lit(0.0))
     actual = F.col("delivery_hours").alias("actual_hours")
     rows = materialize(scored.select("order_id", "order_timestamp", actual, hours.alias("predicted_hours")))
     error = F.col("predicted_hours") - F.col("actual_hours")

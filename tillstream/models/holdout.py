@@ -1,14 +1,17 @@
-"""What the models share: a split in time, the features of a new order, and the shape of a result."""
+"""What the models share: a split in time, a regression on what is known of a new order, and the shape of a result."""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import salted_join
+from tillstream.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +20,11 @@ FIRST_SCORED_DAY = date(2026, 6, 1)
 # All that is known of an order when it is placed, each taken as a category.
 FEATURES = ["store_region", "notifications", "hour", "weekday"]
 
-# Hashing needs no vocabulary, so it copes with values that training never saw. With some sixty
-# categories, this many slots make it unlikely that any two share one.
-_HASH_SLOTS = 2**15
+# The most common categories get an effect of their own. Rarer and unseen ones count as the average.
+_MOST_CATEGORIES = 1_000
+
+# The pull of each effect toward zero, in orders' worth of evidence. It matters only for rare categories.
+_PRIOR_ORDERS = 3.0
 
 
 @dataclass(frozen=True)
@@ -45,12 +50,27 @@ def split_orders(orders: DataFrame, first_scored_day: date) -> tuple[DataFrame,
     featured = orders.withColumns({"hour": F.hour(time), "weekday": F.weekday(time)})
     scored = featured.where(time >= F.lit(first_scored_day))
     earlier = featured.where(time < F.lit(first_scored_day))
-    return salted_join(earlier, scored.select("order_id").distinct(), ["order_id"], "left_anti"), scored
+    return salted_join(earlier, scored.select("order_id"), ["order_id"], "left_anti"), scored
+
 
+def regress(training: DataFrame, label: Column, family: str, scored: DataFrame) -> DataFrame:
+    """Fit a generalized linear model of `label` on `FEATURES`, and add its `prediction` to `scored`.
 
-def encoded(rows: DataFrame) -> DataFrame:
-    """Add the vector `features`, with one indicator for each value of `FEATURES`; nulls set none."""
-    hasher = FeatureHasher(
-        inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features", numFeatures=_HASH_SLOTS
+    Orders with equal features train as one weighted row. So the orders are read once, and the fit goes
+    over a table whose size does not depend on their number. With nothing to learn from, it predicts 0.
+    """
+    cells = training.groupBy(*FEATURES).agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
+    cells = materialize(_with_categories(cells.where("weight > 0")))
+    orders, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return scored.withColumn("prediction", F.lit(lowest or 0.0))
+
+    encoder = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=_MOST_CATEGORIES)
+    learner = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=_PRIOR_ORDERS / orders, tol=1e-3
     )
-    return hasher.transform(rows)
+    return Pipeline(stages=[encoder, learner]).fit(cells).transform(_with_categories(scored))
+
+
+def _with_categories(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("categories", F.array(*(F.concat_ws("=", F.lit(name), name) for name in FEATURES)))

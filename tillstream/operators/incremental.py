@@ -1,0 +1,39 @@
+"""Updating a stored result from only the rows that its append-only inputs have gained."""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.operators.keyed import split_touched
+
+
+def gained_rows(
+    query: Callable[..., DataFrame],
+    old: Sequence[DataFrame],
+    new: Sequence[DataFrame],
+    joined_on: Sequence[str] = (),
+) -> DataFrame:
+    """The rows that `query(*inputs)` gains when each input grows from its `old` rows by its `new` ones.
+
+    The query may project, filter and inner-join. Each input's new rows meet all rows of the inputs before
+    it and the old rows of those after it, so every new combination is formed exactly once. If the inputs
+    are `joined_on` keys, old rows that no new row can match are shed before they would be shuffled.
+    """
+    terms = []
+    for place, gained in enumerate(new):
+        inputs = []
+        for other, rows in enumerate(old):
+            if other == place:
+                rows = gained
+            elif joined_on:
+                rows, _ = split_touched(rows, gained, joined_on)
+            inputs.append(rows.unionByName(new[other]) if other < place else rows)
+        terms.append(query(*inputs))
+    return reduce(DataFrame.unionByName, terms)
+
+
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, with the sum of every other column. It merges counts made in parts."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.skew import salted_join
+from tillstream.operators.keyed import split_touched
+from tillstream.operators.skew import is_small, salted_join
+from tillstream.operators.stack import stack
 
 EFFECT = "_effect"
 MATCHED = "_matched"
@@ -54,15 +56,6 @@ def insert(values: Mapping[str, str], when: str = "true") -> Clause:
     return Clause(Effect.INSERTED, when, values)
 
 
-def check_conflicts(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> None:
-    """Raise `MergeConflict` if several source rows match one target row. Reads only the key columns."""
-    repeated = source.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    clashes = repeated.join(target.select(*keys).distinct(), list(keys))
-    count, example = clashes.agg(F.count("*"), F.min(F.struct(*keys))).first()
-    if count:
-        raise MergeConflict(f"{count} keys match several source rows, among them {example.asDict()}.")
-
-
 def merge_effects(
     target: DataFrame, source: DataFrame, keys: Sequence[str], clauses: Sequence[Clause]
 ) -> DataFrame:
@@ -71,11 +64,13 @@ def merge_effects(
     A left join serves the matched clauses, rather than one outer join for all, because it lets Spark
     broadcast a small source and leave a large target unshuffled.
     """
-    check_conflicts(target, source, keys)
-    # After the check, a key with several source rows matches nothing, so any one of them will do.
-    one_per_key = _packed(source, keys, "source").dropDuplicates(list(keys))
-    existing = salted_join(_packed(target, keys, "target"), one_per_key, keys, "left")
-    added = salted_join(_packed(source, keys, "source"), target.select(*keys).distinct(), keys, "left_anti")
+    listed, _ = split_touched(target.select(*keys), source, keys)
+    _check_conflicts(listed, source.select(*keys))
+    changes = _packed(source, keys, "source")
+    # After the check, a key with several source rows matches nothing, so one of them will do in a shuffle.
+    matchable = changes if is_small(changes) else changes.dropDuplicates(list(keys))
+    existing = salted_join(_packed(target, keys, "target"), matchable, keys, "left")
+    added = salted_join(changes, listed, keys, "left_anti")
     pairs = existing.unionByName(added, allowMissingColumns=True).withColumn("_clause", _chosen(clauses))
     applied = pairs.where("target IS NOT NULL OR _clause IS NOT NULL")
     return applied.select(*_new_values(target.schema, clauses), _effect(clauses))
@@ -104,6 +99,15 @@ def source_effects(
     return chosen.select("source.*", F.col("target").isNotNull().alias(MATCHED), _effect(clauses))
 
 
+def _check_conflicts(target_keys: DataFrame, source_keys: DataFrame) -> None:
+    keys = source_keys.columns
+    sides = stack("_side", {"target": target_keys, "source": source_keys}).dropna()
+    clashing = F.expr("count_if(_side = 'source') > 1 AND bool_or(_side = 'target')")
+    clashes = sides.groupBy(keys).agg(clashing.alias("_clashing")).where("_clashing")
+    if example := clashes.select(keys).orderBy(keys).first():
+        raise MergeConflict(f"Several source rows match one target row, first at {example.asDict()}.")
+
+
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys, and the whole row as one struct that is null exactly where a join finds no row."""
     return rows.select(*keys, F.struct("*").alias(name))

@@ -79,15 +79,17 @@ def salted_join(
 ) -> DataFrame:
     """An inner, left, left_semi or left_anti join on equal `keys` in which no key floods a task.
 
-    Hot keys of the left side are salted, and in an inner join those of the right side too. For the
-    other kinds, aggregate the right side to one row for each key first. A right side that Spark will
-    broadcast needs no shuffle, and so no salt.
+    Hot keys of the left side are salted, and in an inner join those of the right side too. For a left
+    join, aggregate the right side to one row for each key first. Where Spark will broadcast a side there
+    is no shuffle, and so no need for salt.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted.")
     require_same_types(left, right, keys)
-    if is_small(right):
+    if is_small(right) or (how == "inner" and is_small(left)):
         return left.join(right, list(keys), how)
+    if how in ("left_semi", "left_anti"):
+        right = right.select(*keys).distinct()
 
     left_hot = Salting.measure(left, keys, rows_per_salt)
     right_hot = Salting.measure(right, keys, rows_per_salt) if how == "inner" else Salting(keys, {})

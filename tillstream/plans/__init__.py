@@ -1 +1,22 @@
 """The shop chain's feeds, rules and tables, and the jobs that keep them up to date."""
+
+from tillstream.plans import (
+    customers,
+    daily_run,
+    employees,
+    monitors,
+    orders,
+    outlets,
+    price_catalog,
+    products,
+    regions,
+    status,
+)
+from tillstream.warehouse import Dataset
+
+DATASETS = {
+    value.name: value
+    for module in (orders, status, regions, customers, employees, products, price_catalog, outlets, monitors, daily_run)
+    for value in vars(module).values()
+    if isinstance(value, Dataset)
+}

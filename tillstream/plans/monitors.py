@@ -4,9 +4,12 @@ They follow the raw tables, so they neither wait for the silver tables nor stop
 weeks late, and every monitor takes them in and corrects the past rather than discard them.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.incremental import add_up
 from tillstream.operators.skew import salted_join
 from tillstream.plans.customers import CUSTOMERS_BRONZE_RAW, clean_changes, current_customers
 from tillstream.plans.orders import ORDERS_BRONZE, valid_orders
@@ -21,7 +24,7 @@ from tillstream.plans.status import (
     typed_events,
 )
 from tillstream.streaming.joins import append_matches
-from tillstream.streaming.keyed import append_unseen, store_aggregate, upsert_stream
+from tillstream.streaming.keyed import append_unseen, upsert_stream
 from tillstream.streaming.runs import Batch
 from tillstream.tables.versioned import VersionedTable
 from tillstream.warehouse import MaintainedTable, MaterializedView
@@ -32,29 +35,30 @@ DEADLINE_HOURS = 72
 
 def count_hourly_orders(table: VersionedTable, order_records: DataFrame) -> list[Batch]:
     """Count each region's orders by hour, and those among them whose customer wants notifications."""
-    hour = F.date_trunc("hour", "order_timestamp").alias("hour_start")
-    counts = (
-        valid_orders(order_records)
-        .groupBy(hour, "store_region")
-        .agg(F.count("*").alias("order_count"), F.count_if(F.col("notifications") == "Y").alias("notified_orders"))
+    keys = ["hour_start", "store_region"]
+    tallies = valid_orders(order_records).select(
+        F.date_trunc("hour", "order_timestamp").alias("hour_start"),
+        "store_region",
+        F.lit(1).alias("order_count"),
+        _one_if(F.col("notifications") == "Y").alias("notified_orders"),
     )
-    return store_aggregate(table, counts)
+    return upsert_stream(table, tallies, keys, partial(add_up, keys=keys))
 
 
 def watch_cancellations(table: VersionedTable, status_records: DataFrame) -> list[Batch]:
     """Track the share of cancellations among finishing events, over 24 hours that slide by six."""
-    windows = (
-        typed_events(status_records.where(has_status(*FINAL_STATUSES)))
-        .groupBy(F.window("order_status_timestamp", "24 hours", "6 hours"))
-        .agg(*(F.count_if(has_status(status)).alias(status) for status in FINAL_STATUSES))
-        .selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
-            *FINAL_STATUSES,
-            "canceled / (delivered + canceled) AS cancel_share",
-        )
+    keys = ["window_start", "window_end"]
+
+    def combine(rows: DataFrame) -> DataFrame:
+        share = F.col("canceled") / (F.col("delivered") + F.col("canceled"))
+        return add_up(rows.drop("cancel_share"), keys).withColumn("cancel_share", share)
+
+    tallies = typed_events(status_records.where(has_status(*FINAL_STATUSES))).select(
+        F.window("order_status_timestamp", "24 hours", "6 hours"),
+        *(_one_if(has_status(status)).alias(status) for status in FINAL_STATUSES),
     )
-    return store_aggregate(table, windows)
+    bounded = tallies.selectExpr("window.start AS window_start", "window.end AS window_end", *FINAL_STATUSES)
+    return upsert_stream(table, bounded, keys, combine)
 
 
 def pass_on_distinct_events(table: VersionedTable, status_records: DataFrame) -> list[Batch]:
@@ -71,7 +75,8 @@ def match_first_week(table: VersionedTable, order_records: DataFrame, status_rec
         return events_with_orders(orders, events).where(in_week)
 
     orders = valid_orders(order_records).select("order_id", "order_timestamp", "store_region")
-    return append_matches(table, orders, typed_events(status_records).select(*EVENT_COLUMNS), join)
+    events = typed_events(status_records).select(*EVENT_COLUMNS)
+    return append_matches(table, orders, events, ["order_id"], join)
 
 
 def track_latest_status(table: VersionedTable, status_records: DataFrame) -> list[Batch]:
@@ -134,6 +139,10 @@ def queue_notifications(table: VersionedTable, status_records: DataFrame, recipi
     return append_unseen(table, finished, ["order_id", "customer_id", "order_status"], messages)
 
 
+def _one_if(condition: Column) -> Column:
+    return F.when(condition, 1).otherwise(0)
+
+
 HOURLY_ORDERS = MaintainedTable(
     layer="gold",
     name="hourly_orders",

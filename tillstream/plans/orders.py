@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import parse_time
 from tillstream.operators.quality import Action, Rule, is_kept
 from tillstream.plans.feeds import ORDERS
-from tillstream.warehouse import MaterializedView, RawTable, ValidatedTable
+from tillstream.warehouse import IncrementalView, RawTable, ValidatedTable
 
 ORDER_COLUMNS = ("order_id", "order_timestamp", "customer_id", "store_region", "notifications")
 
@@ -50,10 +50,11 @@ ORDERS_SILVER = ValidatedTable(
     rules=ORDER_RULES,
 )
 
-ORDERS_BY_DATE = MaterializedView(
+ORDERS_BY_DATE = IncrementalView(
     layer="gold",
     name="orders_by_date",
     comment="Orders counted by day and region",
     inputs=[ORDERS_SILVER],
     query=daily_order_counts,
+    grouped_by=["order_date", "store_region"],
 )

@@ -10,7 +10,7 @@ from tillstream.operators.quality import Action, Rule
 from tillstream.operators.skew import salted_join
 from tillstream.plans.feeds import STATUS
 from tillstream.plans.orders import ORDERS_SILVER
-from tillstream.warehouse import MaterializedView, RawTable, ValidatedTable
+from tillstream.warehouse import IncrementalView, RawTable, ValidatedTable
 
 # The statuses of an order's life, in their natural order. Either of the last two ends it.
 STATUSES = ("placed", "preparing", "on the way", "delivered", "canceled")
@@ -99,15 +99,16 @@ STATUS_SILVER = ValidatedTable(
     rules=STATUS_RULES,
 )
 
-FULL_ORDER_INFO = MaterializedView(
+FULL_ORDER_INFO = IncrementalView(
     layer="gold",
     name="full_order_info",
     comment="Each status event together with its order",
     inputs=[ORDERS_SILVER, STATUS_SILVER],
     query=events_with_orders,
+    joined_on=["order_id"],
 )
 
-CANCELLED_ORDERS = MaterializedView(
+CANCELLED_ORDERS = IncrementalView(
     layer="gold",
     name="cancelled_orders",
     comment="Cancellations, with the whole days since the order",
@@ -115,7 +116,7 @@ CANCELLED_ORDERS = MaterializedView(
     query=partial(days_until, status=CANCELED, column="days_to_cancel"),
 )
 
-DELIVERED_ORDERS = MaterializedView(
+DELIVERED_ORDERS = IncrementalView(
     layer="gold",
     name="delivered_orders",
     comment="Deliveries, with the whole days since the order",

@@ -1 +1,107 @@
-"""Reports over the archive of past deliveries. Each is a function of a session and the archive's folder."""
+"""Reports over the archive of past deliveries. Each takes a session and the archive's folder."""
+
+from tillstream.reports.audits import (
+    duplicate_orders,
+    feed_lateness,
+    file_lineage_audit,
+    hot_ids,
+    orphan_keys,
+    region_spellings,
+)
+from tillstream.reports.customers import (
+    change_metrics_by_wave,
+    customer_field_changes,
+    customer_identity_clusters,
+    customers_as_of,
+    orders_with_customer_version,
+    outdated_customers,
+    purge_deleted_customers,
+)
+from tillstream.reports.fulfilment import (
+    approx_delivery_percentiles,
+    delivery_time_by_region,
+    open_orders_by_day,
+    order_lifecycle_faults,
+    order_milestones,
+    region_summary,
+    status_transitions,
+    weekly_order_funnel,
+)
+from tillstream.reports.layers import publish_order_layers
+from tillstream.reports.price_catalog import (
+    catalog_as_of,
+    catalog_history,
+    catalog_sorted_export,
+    catalog_version_diff,
+    catalog_with_categories,
+    merge_change_outcomes,
+)
+from tillstream.reports.products import product_price_changes, stock_value_by_category, upserted_products
+from tillstream.reports.quality import (
+    quarantined_customer_changes,
+    rule_results,
+    text_profiles,
+    warned_values,
+    wave_verdicts,
+)
+from tillstream.reports.raw_lines import csv_schemas, json_schemas, rescued_customers, rescued_employees
+from tillstream.reports.sales import (
+    approx_active_customers,
+    customer_cohort_retention,
+    daily_orders_trend,
+    orders_by_customer_location,
+    restated_daily_counts,
+    top_customers_by_region,
+)
+from tillstream.reports.staff import monthly_headcount_payroll, monthly_staff_turnover
+
+__all__ = [
+    "approx_active_customers",
+    "approx_delivery_percentiles",
+    "catalog_as_of",
+    "catalog_history",
+    "catalog_sorted_export",
+    "catalog_version_diff",
+    "catalog_with_categories",
+    "change_metrics_by_wave",
+    "csv_schemas",
+    "customer_cohort_retention",
+    "customer_field_changes",
+    "customer_identity_clusters",
+    "customers_as_of",
+    "daily_orders_trend",
+    "delivery_time_by_region",
+    "duplicate_orders",
+    "feed_lateness",
+    "file_lineage_audit",
+    "hot_ids",
+    "json_schemas",
+    "merge_change_outcomes",
+    "monthly_headcount_payroll",
+    "monthly_staff_turnover",
+    "open_orders_by_day",
+    "order_lifecycle_faults",
+    "order_milestones",
+    "orders_by_customer_location",
+    "orders_with_customer_version",
+    "orphan_keys",
+    "outdated_customers",
+    "product_price_changes",
+    "publish_order_layers",
+    "purge_deleted_customers",
+    "quarantined_customer_changes",
+    "region_spellings",
+    "region_summary",
+    "rescued_customers",
+    "rescued_employees",
+    "restated_daily_counts",
+    "rule_results",
+    "status_transitions",
+    "stock_value_by_category",
+    "text_profiles",
+    "top_customers_by_region",
+    "upserted_products",
+    "warned_values",
+    "wave_verdicts",
+    "weekly_order_funnel",
+]

@@ -108,6 +108,20 @@ def hot_ids(spark: SparkSession, archive_dir: str, share: float = HOT_SHARE) ->
     return heavy_hitters(stack("feed", ids), ["feed"], "hot_id", share).withColumnRenamed("total_rows", "feed_rows")
 
 
+def region_spellings(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Region names that differ from a more common one only in case, accents or padding.
+
+    The reports compare regions exactly, so each such spelling takes orders away from its region.
+    """
+    orders = Archive(spark, archive_dir).orders().where("store_region IS NOT NULL")
+    spellings = orders.groupBy("store_region").agg(F.count("*").alias("order_count"))
+    folded = spellings.withColumn("folded", F.collate(F.trim("store_region"), "UNICODE_CI_AI"))
+    most_common = F.min(F.struct(-F.col("order_count"), "store_region"))["store_region"]
+    usual = folded.groupBy("folded").agg(most_common.alias("usual_spelling"))
+    variants = folded.join(usual, "folded").where("store_region <> usual_spelling")
+    return variants.select("store_region", "usual_spelling", "order_count")
+
+
 def _occurrences(key: str, orders: DataFrame, other: DataFrame) -> DataFrame:
     """How often each id occurs on either side. An aggregate over both, unlike a join, shrinks hot ids early."""
     sides = stack("side", {"orders": orders.select(key), "other": other.select(key)})

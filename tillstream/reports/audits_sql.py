@@ -49,6 +49,13 @@ FROM (
 ) GROUP BY feed, delay_days
 """
 
+REGION_SPELLINGS = f"""
+SELECT store_region, first(store_region) OVER (
+        PARTITION BY strip_accents(lower(trim(store_region))) ORDER BY count(*) DESC, store_region
+    ) AS usual_spelling, count(*) AS order_count
+FROM {VALID_ORDERS} GROUP BY store_region QUALIFY store_region <> usual_spelling
+"""
+
 EXACT_ID_COUNTS = """
 SELECT feed, id, count(*) AS row_count, (sum(count(*)) OVER (PARTITION BY feed))::BIGINT AS feed_rows
 FROM (

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from tillstream.functions.text import ascii_lower
 from tillstream.operators.cdc import DELETED, counted_changes, mark_deletes
 from tillstream.operators.components import connected_components
+from tillstream.operators.quality import Action, broken_names, is_kept, with_action
 from tillstream.operators.skew import salted_join
 from tillstream.operators.timeline import as_of_join, with_next
 from tillstream.plans.customers import (
     CUSTOMER_CHANGES,
+    CUSTOMER_RULES,
+    IS_DELETE,
     PERSONAL_FIELDS,
     clean_changes,
     current_customers,
     purge_deleted,
+    timed_changes,
 )
 from tillstream.reports.archive import DELIVERY_COLUMNS, Archive
 from tillstream.session import new_folder
@@ -89,6 +93,27 @@ def change_metrics_by_wave(spark: SparkSession, archive_dir: str) -> DataFrame:
     return waves.select("wave", "clean_changes", "stale_changes", "inserted", "updated", "deleted", current)
 
 
+def outdated_customers(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Customers whose newest change was dropped by a rule, so that the current table is behind for them.
+
+    `shown_as` tells what that table has instead: an 'older_state', 'deleted', or 'missing' altogether.
+    """
+    changes = timed_changes(Archive(spark, archive_dir).table("customer_feed"))
+    kept, time = is_kept(CUSTOMER_RULES), F.col("timestamp_datetime").alias("time")
+    reasons = broken_names(with_action(CUSTOMER_RULES, Action.DROP)).alias("broken_rules")
+    newest = changes.groupBy("customer_id").agg(
+        F.max(F.when(kept, F.struct(time, F.expr(IS_DELETE).alias("deleted")))).alias("kept"),
+        F.max(F.when(~kept, F.struct(time, reasons))).alias("dropped"),
+    )
+    return newest.where("kept IS NULL OR dropped.time > kept.time").selectExpr(
+        "customer_id",
+        "CASE WHEN kept IS NULL THEN 'missing' WHEN kept.deleted THEN 'deleted' ELSE 'older_state' END AS shown_as",
+        "kept.time AS applied_at",
+        "dropped.time AS dropped_at",
+        "dropped.broken_rules",
+    )
+
+
 def purge_deleted_customers(spark: SparkSession, archive_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw customer changes, then blank the personal data of deleted customers in one step.
 

@@ -7,6 +7,7 @@ from tillstream.reports.archive_sql import (
     PERSONAL_FIELDS,
     VALID_ORDERS,
 )
+from tillstream.reports.quality_sql import QUARANTINED_CUSTOMER_CHANGES
 
 CUSTOMERS_AS_OF = f"""
 SELECT customer_id, {PERSONAL_FIELDS}, timestamp_datetime AS start_at
@@ -56,6 +57,16 @@ SELECT wave,
 FROM waves w
 """
 
+OUTDATED_CUSTOMERS = f"""
+SELECT customer_id,
+    CASE is_deleted WHEN true THEN 'deleted' WHEN false THEN 'older_state' ELSE 'missing' END AS shown_as,
+    timestamp_datetime AS applied_at, make_timestamp(dropped.change_epoch * 1000000) AS dropped_at,
+    broken_rules
+FROM ({QUARANTINED_CUSTOMER_CHANGES}) dropped LEFT JOIN {LATEST_CUSTOMER_CHANGES} kept USING (customer_id)
+WHERE (dropped.change_epoch <= kept.change_epoch) IS NOT TRUE
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY dropped.change_epoch DESC, broken_rules DESC) = 1
+"""
+
 PURGED_CUSTOMER_CHANGES = f"""
 SELECT customer_id, CASE WHEN NOT purged THEN COLUMNS({PERSONAL_FIELDS.split(", ")}) END,
     change_epoch, operation, purged

@@ -1,6 +1,6 @@
-"""Each product's latest state, and the value of the stock on sale."""
+"""Each product's latest state, its changes of price, and the value of the stock on sale."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.plans.products import latest_products, upsert_products
@@ -20,9 +20,7 @@ def upserted_products(spark: SparkSession, archive_dir: str, output: str | None
 
 def stock_value_by_category(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The products on sale in each category, how many lack stock or a usable price, and what the rest is worth."""
-    price, stock = F.col("price"), F.col("stock")
-    # Spark orders NaN above infinity, so this leaves it out too.
-    is_priced = (price > 0) & (price < float("inf"))
+    price, stock, is_priced = F.col("price"), F.col("stock"), _is_priced("price")
     return (
         latest_products(Archive(spark, archive_dir).table("product_feed"))
         .where("active")
@@ -34,3 +32,22 @@ def stock_value_by_category(spark: SparkSession, archive_dir: str) -> DataFrame:
             F.sum(F.when(is_priced & (stock > 0), price * stock).otherwise(0.0)).alias("stock_value"),
         )
     )
+
+
+def product_price_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each time that a wave gives a product another price than it had, with the relative change."""
+    records = Archive(spark, archive_dir).table("product_feed").where("product_id IS NOT NULL")
+    # The greatest price is that of the row which counts, and it leaves a product one row for each wave.
+    prices = records.groupBy("product_id", "wave").agg(F.max("price").alias("new_price"))
+    previous = F.lag(F.struct("new_price")).over(Window.partitionBy("product_id").orderBy("wave"))
+    return (
+        prices.withColumn("previous", previous)
+        .where("previous IS NOT NULL AND previous.new_price IS DISTINCT FROM new_price")
+        .select("product_id", "wave", F.col("previous.new_price").alias("old_price"), "new_price")
+        .withColumn("relative_change", F.when(_is_priced("old_price"), F.col("new_price") / F.col("old_price") - 1))
+    )
+
+
+def _is_priced(price: str) -> Column:
+    """Whether a price is finite and positive. Spark orders NaN above infinity, so it is neither."""
+    return (F.col(price) > 0) & (F.col(price) < float("inf"))

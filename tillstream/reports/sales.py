@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import month_start, week_start
+from tillstream.operators.incremental import add_up
 from tillstream.operators.series import day_range, fill_days
 from tillstream.operators.stack import stack
 from tillstream.plans.customers import current_customers
-from tillstream.plans.orders import daily_order_counts, valid_orders
+from tillstream.plans.orders import ORDERS_BY_DATE, daily_order_counts, valid_orders
 from tillstream.reports.archive import Archive
 from tillstream.session import materialize, new_folder
 from tillstream.tables.versioned import VersionedTable
@@ -39,14 +40,11 @@ def restated_daily_counts(spark: SparkSession, archive_dir: str, output: str | N
     """
     archive = Archive(spark, archive_dir)
     view = VersionedTable(spark, output or new_folder(spark, "orders_by_date"))
-    key, total = ["order_date", "store_region"], "total_daily_orders"
+    key, total = ORDERS_BY_DATE.grouped_by, "total_daily_orders"
     versions = {}
     for wave, records in archive.deliveries("order_feed").items():
         counts = daily_order_counts(valid_orders(records))
-        if versions:
-            view.upsert(counts, key, lambda rows: rows.groupBy(key).agg(F.sum(total).alias(total)))
-        else:
-            view.replace(counts)
+        view.replace(add_up(view.read().union(counts), key) if versions else counts)
         versions[wave] = view.read()
 
     before = F.lag(total, default=0).over(Window.partitionBy(key).orderBy("wave"))

@@ -1,4 +1,4 @@
-"""Headcount and payroll over time."""
+"""Headcount, payroll and turnover over time."""
 
 from dataclasses import replace
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import month_start
-from tillstream.operators.cdc import latest_state, mark_deletes, without_tombstones
+from tillstream.operators.cdc import DELETED, counted_changes, latest_state, mark_deletes, without_tombstones
 from tillstream.plans.employees import EMPLOYEE_CHANGES
 from tillstream.reports.archive import Archive
 
@@ -30,3 +30,26 @@ def monthly_headcount_payroll(spark: SparkSession, archive_dir: str) -> DataFram
         .groupBy(F.last_day("month").alias("month_end"), "country", "department")
         .agg(F.sum("headcount").alias("headcount"), F.coalesce(F.sum("payroll"), F.lit(0)).alias("payroll"))
     )
+
+
+def monthly_staff_turnover(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Each month's joiners, leavers and transfers, for each department. A return counts as joining."""
+    changes = mark_deletes(Archive(spark, archive_dir).employee_changes(), EMPLOYEE_CHANGES)
+    # One change counts for each date, so the calendar bounds an employee's rows in this window.
+    career = Window.partitionBy("employee_id").orderBy("process_date")
+    post = F.when(~F.col(DELETED), F.struct("department"))
+    moves = counted_changes(changes, EMPLOYEE_CHANGES).select(
+        month_start("process_date").alias("month"), F.lag(post).over(career).alias("old"), post.alias("new")
+    )
+
+    arrival = F.struct("new", F.when(F.col("old").isNull(), "joined").otherwise("transferred_in"))
+    departure = F.struct("old", F.when(F.col("new").isNull(), "departed").otherwise("transferred_out"))
+    shape = "struct<post struct<department string>, kind string>"
+    kinds = ("joined", "departed", "transferred_in", "transferred_out")
+    return (
+        moves.where("old IS DISTINCT FROM new")
+        .select("month", F.inline(F.array(arrival.cast(shape), departure.cast(shape))))
+        .where("post IS NOT NULL")
+        .groupBy("month", "post.department")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))
+    )

@@ -1,4 +1,4 @@
-"""The staff report as DuckDB SQL."""
+"""The staff reports as DuckDB SQL."""
 
 from tillstream.reports.archive_sql import COUNTED_EMPLOYEE_CHANGES
 
@@ -15,3 +15,21 @@ months AS (
 SELECT month_end, country, department, count(*) AS headcount, coalesce(sum(salary), 0)::BIGINT AS payroll
 FROM latest WHERE NOT is_deleted GROUP BY month_end, country, department
 """
+
+MONTHLY_STAFF_TURNOVER = f"""
+WITH moves AS (
+    SELECT date_trunc('month', process_date)::DATE AS month, is_deleted, department,
+        lag(is_deleted, 1, true) OVER career AS was_absent, lag(department) OVER career AS old_department
+    FROM {COUNTED_EMPLOYEE_CHANGES} WINDOW career AS (PARTITION BY employee_id ORDER BY process_date)
+), transfers AS (
+    SELECT * FROM moves WHERE NOT was_absent AND NOT is_deleted AND department IS DISTINCT FROM old_department
+)
+SELECT month, department, count(*) FILTER (kind = 1) AS joined, count(*) FILTER (kind = 2) AS departed,
+    count(*) FILTER (kind = 3) AS transferred_in, count(*) FILTER (kind = 4) AS transferred_out
+FROM (
+    SELECT month, department, 1 AS kind FROM moves WHERE was_absent AND NOT is_deleted
+    UNION ALL SELECT month, old_department, 2 FROM moves WHERE is_deleted AND NOT was_absent
+    UNION ALL SELECT month, department, 3 FROM transfers
+    UNION ALL SELECT month, old_department, 4 FROM transfers
+) GROUP BY month, department
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.json_text import json_fields, json_kind, json_value
 from tillstream.functions.text import is_blank, quoted
 from tillstream.sources.files import CORRUPT_RECORD
-from tillstream.sources.rescue import IS_CORRUPT, RESCUE_COLUMNS, with_rescued
+from tillstream.sources.rescue import IS_CORRUPT, RESCUE_COLUMNS, was_taken, with_rescued
 from tillstream.tables.schemas import free_column_names
 
 
@@ -28,9 +28,7 @@ def parse_json_lines(lines: DataFrame, text: str, kinds: Mapping[str, str]) -> D
         "*", *(json_value(fields[name], kind).alias(columns[name]) for name, kind in kinds.items())
     )
 
-    taken = [F.when(F.col(quoted(column)).isNotNull(), name) for name, column in columns.items()]
-    used = F.array_compact(F.array(*taken).cast("array<string>"))
-    leftover = F.map_filter(fields, lambda name, value: ~F.is_variant_null(value) & ~F.array_contains(used, name))
+    leftover = F.map_filter(fields, lambda name, value: ~was_taken(name, columns) & ~F.is_variant_null(value))
     rescued = F.coalesce(leftover, F.create_map(F.lit(CORRUPT_RECORD), line.cast("variant")))
     return with_rescued(typed.withColumn(IS_CORRUPT, fields.isNull()), rescued).drop("_fields", "_line")
 

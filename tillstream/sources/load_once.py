@@ -1,18 +1,12 @@
 """Batch ingestion that loads every file exactly once, however often it runs.
 
-A file is known by its whole path. Each load writes down the paths that it took, and the table version
-that holds their rows names that list. Rows and record therefore appear together or not at all, and a
-load that was cut off is simply run again.
+A file is known by its whole path. A load that was cut off has recorded nothing, and is simply run again.
 """
 
-import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from tillstream.session import empty_frame, unique_name
 from tillstream.sources.files import Feed, list_files, read_files
-from tillstream.tables.filesystem import FileSystem
+from tillstream.tables.input_files import note_files, recorded_files
 from tillstream.tables.versioned import Version, VersionedTable
 
 # A larger backlog is loaded in several versions, which bounds the list of paths held in memory.
@@ -32,15 +26,6 @@ class Load:
         return sum(version.rows_inserted for version in self.versions)
 
 
-def loaded_files(table: VersionedTable) -> DataFrame:
-    """The `path` of every file whose rows are in the table, and the version (`batch_id`) that took it."""
-    records = [version.notes["files"] for version in table.versions() if "files" in version.notes]
-    schema = "path string, batch_id bigint"
-    if not records:
-        return empty_frame(table.spark, schema)
-    return table.spark.read.schema(schema).json([f"{table.folder}/{record}" for record in records])
-
-
 def load_new_files(
     table: VersionedTable, feed: Feed, folder: str, files_per_version: int = FILES_PER_VERSION
 ) -> Load:
@@ -52,17 +37,9 @@ def load_new_files(
     listing = list_files(table.spark, feed, folder)
     versions = []
     while True:
-        pending = listing.join(loaded_files(table), "path", "left_anti")
+        pending = listing.join(recorded_files(table), "path", "left_anti")
         paths = [row.path for row in pending.orderBy("path").limit(files_per_version).collect()]
         if paths:
-            versions.append(_load(table, feed, paths))
+            versions.append(table.append(read_files(table.spark, feed, paths), note_files(table, paths)))
         if len(paths) < files_per_version:
             return Load(versions, table.row_count())
-
-
-def _load(table: VersionedTable, feed: Feed, paths: list[str]) -> Version:
-    rows = read_files(table.spark, feed, paths)
-    record, version = f"loaded_files/{unique_name()}.json", table.position()
-    lines = "".join(json.dumps({"path": path, "batch_id": version}) + "\n" for path in paths)
-    FileSystem(table.spark, table.folder).write_text(f"{table.folder}/{record}", lines)
-    return table.append(rows, notes={"files": record})

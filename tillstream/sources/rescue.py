@@ -1,14 +1,26 @@
 """The columns in which the forgiving parsers keep whatever does not fit a schema."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.text import quoted
+
 IS_CORRUPT = "is_corrupt"
 RESCUED_FIELDS = "rescued_fields"
 RESCUED_DATA = "rescued_data"
 RESCUE_COLUMNS = (IS_CORRUPT, RESCUED_FIELDS, RESCUED_DATA)
 
 
+def was_taken(field: Column, columns: Mapping[str, str]) -> Column:
+    """Whether the field of this name has filled its column. `columns` maps field names to column names."""
+    taken = F.when(field.isNull(), False)
+    for name, column in columns.items():
+        taken = taken.when(field == name, F.col(quoted(column)).isNotNull())
+    return taken.otherwise(False)
+
+
 def with_rescued(rows: DataFrame, rescued: Column) -> DataFrame:
     """Store a map of rescued values as its sorted names and as a JSON object; both are null if it is empty."""
     data = F.col(RESCUED_DATA)

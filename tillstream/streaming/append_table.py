@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.session import empty_frame
 from tillstream.sources.files import Feed, listed_path, stream_files
-from tillstream.streaming.runs import Batch, counted, drain
+from tillstream.streaming.runs import Batch, counting_output, drain
 from tillstream.tables.filesystem import FileSystem
 from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import widened
@@ -60,7 +60,7 @@ class AppendTable:
         schema = widened(stored, stream.schema.toNullable())
         if schema != stored:
             self._schemas.write(len(self._schemas), schema.jsonValue())
-        writer = counted(stream, "rows_added").writeStream.format("parquet").option("path", self.location())
+        writer = counting_output(stream).writeStream.format("parquet").option("path", self.location())
         return drain(writer, self.checkpoint)
 
     def loaded_files(self) -> DataFrame:

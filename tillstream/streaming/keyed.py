@@ -1,7 +1,7 @@
 """Keeping a table up to date, key by key, from a stream in which no row is ever too late.
 
 A watermark would discard late rows, and without one Spark's state store would hold a second copy of the
-whole table. So the table itself is the state, except for aggregates that the calendar keeps small.
+whole table. So the table itself is the state.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,11 +32,6 @@ def apply_changes(
     return upsert_stream(table, mark_deletes(enforce(changes, spec.rules), spec), spec.keys, combine)
 
 
-def store_aggregate(table: VersionedTable, aggregate: DataFrame) -> list[Batch]:
-    """Store the whole result of a streaming aggregate after each batch. It should have few groups."""
-    return drain_into(aggregate, table, table.replace, output_mode="complete")
-
-
 def append_unseen(
     table: VersionedTable, stream: DataFrame, keys: Sequence[str], prepare: Transform | None = None
 ) -> list[Batch]:

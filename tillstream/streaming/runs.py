@@ -11,6 +11,8 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from tillstream.operators.quality import Rule, enforce, naming_broken_rule, violation_counts
 from tillstream.tables.versioned import Notes, VersionedTable
 
+BatchWriter = Callable[[DataFrame, Notes], object]
+
 
 @dataclass(frozen=True, kw_only=True)
 class Batch:
@@ -23,9 +25,9 @@ class Batch:
     duration_ms: int | None = None
 
 
-def counted(stream: DataFrame, figure: str) -> DataFrame:
-    """Count the rows that pass this point as each batch's `rows_read` or `rows_added`."""
-    return stream.observe(figure, F.count("*").alias("rows"))
+def counting_output(stream: DataFrame) -> DataFrame:
+    """Count the rows that pass this point as each batch's `rows_added`."""
+    return stream.observe("rows_added", F.count("*").alias("rows"))
 
 
 def validated(stream: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -44,12 +46,7 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> list[Batch]:
     return [_batch(progress) for progress in query.recentProgress if "addBatch" in progress.durationMs]
 
 
-def drain_into(
-    stream: DataFrame,
-    table: VersionedTable,
-    write: Callable[[DataFrame, Notes], object],
-    output_mode: str = "append",
-) -> list[Batch]:
+def drain_into(stream: DataFrame, table: VersionedTable, write: BatchWriter) -> list[Batch]:
     """Have `write` make one version of the table from each batch, passing on the notes that it is given.
 
     The notes hold the batch's id. After a crash Spark offers the last batch again, and it is skipped if
@@ -59,15 +56,11 @@ def drain_into(
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         before = table.row_count()
-        if has_batch(table, batch_id):
-            # A stateful query saves its state only while its output is consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if not has_batch(table, batch_id):
             write(batch, {"batch_id": batch_id})
         growth[batch_id] = table.row_count() - before
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write_once)
-    batches = drain(writer, f"{table.folder}/checkpoint")
+    batches = drain(stream.writeStream.foreachBatch(write_once), f"{table.folder}/checkpoint")
     # Spark counts input rows once for every pass that `write` makes, so that figure is left out.
     return [Batch(batch_id=b.batch_id, rows_added=growth[b.batch_id], duration_ms=b.duration_ms) for b in batches]
 

@@ -1,0 +1,40 @@
+"""A table's record of the input files whose rows it has taken in.
+
+The paths of each write go in a list of their own, and the table version that holds their rows names that
+list. Rows and record therefore appear together or not at all.
+"""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from tillstream.session import empty_frame, unique_name
+from tillstream.tables.filesystem import FileSystem
+from tillstream.tables.versioned import Notes, VersionedTable
+
+SCHEMA = "path string, batch_id bigint"
+
+
+def note_files(table: VersionedTable, paths: Iterable[str]) -> Notes:
+    """Write down paths, and return the notes with which the table's next version makes them count."""
+    name, version = f"input_files/{unique_name()}.json", table.position()
+    lines = "".join(json.dumps({"path": path, "batch_id": version}) + "\n" for path in paths)
+    FileSystem(table.spark, table.folder).write_text(f"{table.folder}/{name}", lines)
+    return {"files": name}
+
+
+def recorded_files(table: VersionedTable) -> DataFrame:
+    """The `path` of every file taken so far, and the version that took it as `batch_id`."""
+    lists = _lists(table)
+    return table.spark.read.schema(SCHEMA).json(lists) if lists else empty_frame(table.spark, SCHEMA)
+
+
+def recorded_paths(table: VersionedTable) -> set[str]:
+    """The same paths as a set, to compare with those that Spark holds for any scan of the input."""
+    files = FileSystem(table.spark, table.folder)
+    return {json.loads(line)["path"] for name in _lists(table) for line in files.read_text(name).splitlines()}
+
+
+def _lists(table: VersionedTable) -> list[str]:
+    return [f"{table.folder}/{version.notes['files']}" for version in table.versions() if "files" in version.notes]

@@ -4,6 +4,7 @@ from tillstream.warehouse.datasets import (
     ChangeTable,
     Dataset,
     FullLoadTable,
+    IncrementalView,
     LoadOnceTable,
     MaintainedTable,
     ManualTable,
@@ -18,6 +19,7 @@ __all__ = [
     "ChangeTable",
     "Dataset",
     "FullLoadTable",
+    "IncrementalView",
     "LoadOnceTable",
     "MaintainedTable",
     "ManualTable",

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import TYPE_CHECKING, ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.cdc import DELETED, ChangeSpec
+from tillstream.operators.incremental import add_up, gained_rows
 from tillstream.operators.quality import Rule
+from tillstream.session import empty_frame
 from tillstream.sources.files import Feed, list_files, read_files, source_file, source_wave, stream_files
 from tillstream.sources.json_lines import parse_json_lines
-from tillstream.sources.load_once import load_new_files, loaded_files
+from tillstream.sources.load_once import load_new_files
 from tillstream.streaming.append_table import AppendTable
 from tillstream.streaming.keyed import apply_changes
 from tillstream.streaming.runs import Batch, validated
 from tillstream.streaming.schemas import json_kinds, remembered
+from tillstream.tables.input_files import note_files, recorded_files, recorded_paths
 from tillstream.tables.versioned import Version, VersionedTable
 
 if TYPE_CHECKING:
@@ -128,7 +133,7 @@ class LoadOnceTable(Dataset):
 
     def loaded_files(self, table: VersionedTable) -> DataFrame:
         """The `path` and `batch_id` of every landed file that the table has taken."""
-        return loaded_files(table)
+        return recorded_files(table)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -227,6 +232,39 @@ class MaterializedView(Dataset):
         return [_batch(table.replace(rows, {"input_positions": positions}, partition))]
 
 
+@dataclass(frozen=True, kw_only=True, eq=False)
+class IncrementalView(Dataset):
+    """The stored result of `query(*inputs)`, updated from just the files that its inputs have gained.
+
+    The inputs must be append-only. The query may project, filter and inner-join them, in which case
+    `joined_on` names the keys; or it may count and sum by the keys `grouped_by`.
+    """
+
+    inputs: Sequence[Dataset]
+    query: Callable[..., DataFrame]
+    joined_on: Sequence[str] = ()
+    grouped_by: Sequence[str] = ()
+
+    @property
+    def upstream(self) -> Sequence[Dataset]:
+        return self.inputs
+
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
+        scans = [(rows, set(rows.inputFiles())) for rows in map(warehouse.read, self.inputs)]
+        present, taken = set().union(*(files for _, files in scans)), recorded_paths(table)
+        if taken - present:
+            raise RuntimeError(f"An input of {self.name} was rewritten, so it needs a full refresh.")
+        if present == taken and table.position():
+            return []
+
+        old = [_only_files(rows, files & taken) for rows, files in scans]
+        new = [_only_files(rows, files - taken) for rows, files in scans]
+        gained, notes = gained_rows(self.query, old, new, self.joined_on), note_files(table, present - taken)
+        if self.grouped_by:
+            return [_batch(table.upsert(gained, self.grouped_by, partial(add_up, keys=self.grouped_by), notes))]
+        return [_batch(table.append(gained, notes))]
+
+
 @dataclass(frozen=True, kw_only=True, eq=False)
 class ManualTable(Dataset):
     """A table that a job writes directly. It cannot be derived again, so refreshes leave it alone."""
@@ -237,5 +275,11 @@ class ManualTable(Dataset):
         return []
 
 
+def _only_files(rows: DataFrame, urls: Collection[str]) -> DataFrame:
+    if not urls:
+        return empty_frame(rows.sparkSession, rows.schema)
+    return rows.sparkSession.read.schema(rows.schema).parquet(*sorted(map(unquote, urls)))
+
+
 def _batch(version: Version) -> Batch:
     return Batch(batch_id=version.number, rows_added=version.rows_inserted - version.rows_deleted)
