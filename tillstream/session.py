@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The event log takes its figures from a stream's progress reports, one for each batch.
     "spark.sql.streaming.numRecentProgressUpdates": "10000",
+    # Noting the Python call site of every column expression takes longer than most small jobs do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
