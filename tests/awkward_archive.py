@@ -25,7 +25,8 @@ ARROW_TYPES = {
 
 HOT_ID = 2**62
 FILE_NAMES = ["plain.dat", "with space.dat", "50% a+b [x] {y}.dat", "año#1", "part-00001-named.dat"]
-TEXTS = [None, "", " ", "a", "A", "a ", "b,c", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#", "ñ", "😀", "￮"]
+ESCAPED_TEXTS = ["b,c", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#"]
+TEXTS = [None, "", " ", "a", "A", "a ", *ESCAPED_TEXTS, "ñ", "😀", "￮"]
 REGIONS = [None, "", "North", "North", "NORTH", "North ", "Río", "Río", "a/b=c"]
 STATUSES = ["placed", "preparing", "on the way", "delivered", "canceled"] * 3 + [None, "", "cancelled", "Delivered"]
 EMAILS = [None, "", "a+b@mail.test", "a@mail.invalid", "a@mail.test\n", " a@mail.test", "A@mail.test", "a@mail.test"]
@@ -92,13 +93,15 @@ class _Maker:
         return self.sometimes([None], self.key()), self.time_text(), self.key(), self.pick(REGIONS), flag
 
     def event(self) -> tuple:
-        return self.sometimes([None], self.key()), self.sometimes(STATUSES, self.pick(STATUSES[:5]), 0.6), self.time_text()
+        order_id = self.sometimes([None], self.key())
+        return order_id, self.sometimes(STATUSES, self.pick(STATUSES[:5]), 0.6), self.time_text()
 
     def customer(self) -> tuple:
         email = self.sometimes(EMAILS, f"user{self.chance.randrange(500)}@mail.test", share=0.2)
         epoch = int(self.moment().replace(tzinfo=UTC).timestamp())
         operation = self.sometimes([None, "", "delete"], self.pick(["NEW", "UPDATE", "UPDATE", "DELETE"]))
-        return self.key(), *(self.sometimes(TEXTS, self.pick(TEXTS[1:]), 0.5) for _ in range(5)), email, epoch, operation
+        details = (self.sometimes(TEXTS, self.pick(TEXTS[1:]), 0.5) for _ in range(5))
+        return self.key(), *details, email, epoch, operation
 
     def employee(self) -> tuple:
         texts = self.pick(TEXTS), self.pick([None, "", "xa", "XA", "ñi "]), self.pick(TEXTS[:8])

@@ -9,9 +9,10 @@ from statistics import fmean
 import pytest
 
 from tests.helpers import assert_rows, tuples
+from tillstream.operators.bags import bag_difference, count_differences
 from tillstream.operators.components import connected_components
 from tillstream.operators.incremental import gained_rows
-from tillstream.operators.keyed import bag_difference, greatest_per_key, split_touched
+from tillstream.operators.keyed import greatest_per_key, split_touched
 from tillstream.operators.profile import fill_counts, profile_text
 from tillstream.operators.quantiles import exact_percentiles
 from tillstream.operators.series import day_range, fill_days
@@ -32,10 +33,18 @@ def test_a_batch_touches_only_its_keys_unless_it_is_too_large(spark, as_if_large
     assert_rows(touched.union(untouched), [1, 2, 3, None])
 
 
+def test_a_crowded_key_filter_lets_some_other_keys_through_but_misses_none(spark, as_if_large):
+    stored, batch = spark.range(10_000), spark.range(0, 10_000, 10)
+    touched, untouched = (set(tuples(part)) for part in split_touched(stored, batch, ["id"], words=64))
+    assert touched >= set(tuples(batch)) and 1_000 < len(touched) < 3_500
+    assert sorted([*touched, *untouched]) == tuples(stored)
+
+
 def test_bags_differ_by_their_surplus_copies(spark):
     before = small_frame(spark, [(None,), (None,), (1,), (2,)], "value int")
     after = small_frame(spark, [(None,), (1,), *[(3,)] * 20_001], "value int")
     assert_rows(bag_difference(before, after), [("removed", None), ("removed", 2), *[("added", 3)] * 20_001])
+    assert_rows(count_differences(before, after), [(4, 20_001, 2)])
 
 
 def test_a_join_gains_exactly_the_rows_that_a_recomputation_would_add(spark, as_if_large):
@@ -101,8 +110,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, edges_per_t
     pairs = list(zip(loose[::2], loose[1::2]))
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *pairs, *pairs]
 
-    members = {}
-    for node, component in tuples(connected_components(small_frame(spark, edges, "a bigint, b bigint"), edges_per_task)):
+    members, graph = {}, small_frame(spark, edges, "a bigint, b bigint")
+    for node, component in tuples(connected_components(graph, edges_per_task)):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *pairs]))
 

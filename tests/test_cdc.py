@@ -28,7 +28,8 @@ batches_of_changes = st.lists(st.lists(change, max_size=8), min_size=1, max_size
 
 def applied(spark, reduction, *batches):
     """The live rows after each batch has been folded into the result of those before it."""
-    marked = [mark_deletes(small_frame(spark, b, "key int, time bigint, value string, op string"), SPEC) for b in batches]
+    schema = "key int, time bigint, value string, op string"
+    marked = [mark_deletes(small_frame(spark, batch, schema), SPEC) for batch in batches]
 
     def fold(stored, batch):
         return reduction(stored.unionByName(batch, allowMissingColumns=True), SPEC)
@@ -49,7 +50,8 @@ def versions_by_hand(changes):
 
 
 def test_an_older_change_does_not_revive_a_deleted_key_but_a_newer_one_does(spark):
-    state = applied(spark, latest_state, [(1, 5, None, "D"), (2, 5, None, "D")], [(1, 4, "old", "U"), (2, 6, "new", "U")])
+    deletes = [(1, 5, None, "D"), (2, 5, None, "D")]
+    state = applied(spark, latest_state, deletes, [(1, 4, "old", "U"), (2, 6, "new", "U")])
     assert_rows(state, [(2, 6, "new")])
 
 
@@ -58,7 +60,8 @@ def test_a_change_replaces_the_whole_row_even_with_nulls(spark):
 
 
 def test_a_late_change_splits_its_interval_and_a_delete_leaves_a_gap(spark):
-    history = applied(spark, full_history, [(1, 10, "a", "U"), (1, 30, None, "D"), (1, 40, "c", "U")], [(1, 20, "b", "U")])
+    on_time = [(1, 10, "a", "U"), (1, 30, None, "D"), (1, 40, "c", "U")]
+    history = applied(spark, full_history, on_time, [(1, 20, "b", "U")])
     assert_rows(history, [("a", 10, 20), ("b", 20, 30), ("c", 40, None)], "value", START_AT, END_AT)
 
 

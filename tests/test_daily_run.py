@@ -1,8 +1,8 @@
 import pytest
 
 from tests.helpers import assert_rows, customer, event, order, tuples
-from tillstream.cli import REFUSED, main
-from tillstream.plans.daily_run import RUN_SUMMARY, TABLES, run_all
+from tillstream.cli import BAD_DATA, main
+from tillstream.plans.daily_run import RUN_SUMMARY, TABLES, check_new_files, run_all
 from tillstream.plans.orders import ORDERS_BRONZE
 
 
@@ -35,12 +35,20 @@ def test_a_run_finishes_what_was_left_undone_and_a_second_changes_nothing(spark,
 def test_the_gate_stops_the_run_before_any_load(warehouse, landing, folders, capsys):
     landing.json("orders/a.json", order(1))
     landing.json("status/odd.json", event(1, "placed"), event(1, "delivered"), event(1, "lost"))
-    assert main(["run", *folders]) == REFUSED
+    assert main(["run", *folders]) == BAD_DATA
     assert_rows(warehouse.read(RUN_SUMMARY), [0] * 16, "row_count")
     assert main(["pending", *folders]) == 0
     assert "odd.json" in capsys.readouterr().out
 
 
+def test_the_gate_judges_a_feed_as_a_whole_however_its_files_are_paged(warehouse, landing):
+    landing.json("orders/a.json", order(1, time=None))
+    landing.json("orders/b.json", order(2), order(3), order(4, notifications=None))
+    landing.json("orders/c.json", order(5, notifications=None))
+    landing.parquet("products/a.parquet", product_id=[1])
+    assert check_new_files(warehouse, files_per_page=1) == (4, [("orders", "valid_notifications", 0.4)])
+
+
 def test_tables_are_refreshed_and_inspected_from_the_command_line(warehouse, landing, folders, capsys):
     landing.json("orders/a.json", order(1))
     assert main(["refresh", "orders_by_date", *folders]) == 0
@@ -49,6 +57,7 @@ def test_tables_are_refreshed_and_inspected_from_the_command_line(warehouse, lan
         "history orders_by_date": "upsert",
         "history orders_by_date --version 0": "2026-03-01",
         "events": "valid_date",
+        "verify orders_silver orders_by_date": "surplus_rows",
     }
     for command, shown in commands.items():
         assert main([*command.split(), "--warehouse", warehouse.root]) == 0
@@ -59,7 +68,7 @@ def test_a_refused_catalog_batch_shows_in_the_exit_status(warehouse, landing):
     prices = str(landing.text("prices.csv", "product_id,product_name,price,status", "1,A,1,update", "1,A,2,update"))
     arguments = ["merge-catalog", "--warehouse", warehouse.root]
     assert main([*arguments, "--price-list", prices]) == 0
-    assert main([*arguments, "--batch", "1", prices]) == REFUSED
+    assert main([*arguments, "--batch", "1", prices]) == BAD_DATA
 
 
 def test_a_report_is_written_from_the_command_line(spark, awkward_archive, tmp_path):

@@ -34,7 +34,8 @@ def test_times_are_read_as_utc_unless_zoned(check):
 
 
 def test_unreadable_times_are_null(check):
-    check(parse_time, dict.fromkeys([None, "", "now", "10:00:00", "2026", "01/03/2026 10:00", "2026-02-30"]))
+    bare_times = ["10:00:00", "1:00-03:00", "1:00:00-03:00"]
+    check(parse_time, dict.fromkeys([None, "", "now", *bare_times, "2026", "01/03/2026 10:00", "2026-02-30"]))
 
 
 def test_days_are_whole_elapsed_periods(check):
@@ -70,7 +71,7 @@ def test_a_folder_of_pieces_gives_its_name_to_the_delivery(check):
 
 
 def test_the_innermost_wave_folder_counts(check):
-    check(wave_number, {"/wave=1/orders/wave=12/a.json": 12, "/orders/a.json": None})
+    check(wave_number, {"/wave=1/orders/wave=12/a.json": 12, "/orders/a.json": 0, "/wave=x/a.json": 0})
 
 
 def test_only_one_whole_json_object_has_fields(check):

@@ -32,7 +32,8 @@ def test_late_orders_are_added_to_the_counts_of_their_own_day(warehouse, landing
 def test_events_meet_their_orders_whichever_lands_first(warehouse, landing):
     gold = (status.CANCELLED_ORDERS, status.DELIVERED_ORDERS)
     landing.json("orders/a.json", order(1), order(None), order(9))
-    landing.json("status/a.json", event(1, "placed"), event(2, "canceled", "2026-03-02T09:59:59"), event(None, "placed"))
+    before_its_order = event(2, "canceled", "2026-03-02T09:59:59")
+    landing.json("status/a.json", event(1, "placed"), before_its_order, event(None, "placed"))
     warehouse.refresh(*gold)
     landing.json("orders/b.json", order(2), order(2), order(3))
     landing.json("status/b.json", event(1, "delivered"), event(3, "delivered", "soon"), event(3, "cancelled"))
@@ -53,12 +54,15 @@ def test_each_region_is_read_from_a_folder_of_its_own(warehouse, landing):
     assert len(summary.inputFiles()) == len(names)
     assert "PartitionFilters: [isnotnull" in plan_of(regions.one_region(summary, "North"))
     for name in names:
-        assert_rows(regions.one_region(summary, name), [(name, 1, name is None)], "store_region", "order_count", "canceled")
+        region = regions.one_region(summary, name)
+        assert_rows(region, [(name, 1, name is None)], "store_region", "order_count", "canceled")
 
 
 def test_customers_follow_their_changes_by_time_not_by_arrival(warehouse, landing):
     tables = (customers.CUSTOMERS_CURRENT, customers.CUSTOMERS_HISTORY)
-    landing.json("customers/a.json", customer(1, 60, city="First"), customer(1, 180, city="Third"), customer(2, 120, "DELETE"))
+    landing.json(
+        "customers/a.json", customer(1, 60, city="First"), customer(1, 180, city="Third"), customer(2, 120, "DELETE")
+    )
     warehouse.refresh(*tables)
     landing.json(
         "customers/b.json",
@@ -72,7 +76,8 @@ def test_customers_follow_their_changes_by_time_not_by_arrival(warehouse, landin
     current = [(1, "Third", "a.json"), (3, None, "b.json")]
     assert_rows(warehouse.read(customers.CUSTOMERS_CURRENT), current, "customer_id", "city", "source_file")
     one, two, three = (at(f"1970-01-01T00:0{minute}") for minute in (1, 2, 3))
-    history = [("First", one, two), ("Second", two, three), ("Third", three, None), ("Gone", one, two), (None, one, None)]
+    moves = [("First", one, two), ("Second", two, three), ("Third", three, None)]
+    history = [*moves, ("Gone", one, two), (None, one, None)]
     assert_rows(warehouse.read(customers.CUSTOMERS_HISTORY), history, "city", START_AT, END_AT)
 
 

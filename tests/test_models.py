@@ -50,7 +50,8 @@ def test_risk_is_calibrated_and_ranks_better_than_the_regions_share(spark, sampl
 def test_delivery_hours_beat_the_training_median(spark, sample_archive):
     scored = models.delivery_time_predictions(spark, sample_archive).toPandas()
     ((median,),) = tuples(run_sql(sample_archive, facts_sql.MEDIAN_TRAINING_HOURS))
-    assert (scored.actual_hours - scored.predicted_hours).abs().mean() <= 0.9 * (scored.actual_hours - median).abs().mean()
+    error = (scored.actual_hours - scored.predicted_hours).abs().mean()
+    assert error <= 0.9 * (scored.actual_hours - median).abs().mean()
 
 
 def test_the_forecast_beats_each_regions_mean(spark, sample_archive):
@@ -81,7 +82,8 @@ def test_predictions_do_not_depend_on_the_scored_orders_events(spark, sample_arc
     resent = archive.orders().where("order_id % 2 = 0").withColumn("order_timestamp", F.expr("TIMESTAMP '2026-06-15'"))
     orders = archive.orders().union(resent)
     hidden = archive.events().join(orders.where("order_timestamp >= '2026-06-01'"), "order_id", "left_anti")
-    seeing, blind = (sorted(row[-1] for row in tuples(predict(orders, events).rows)) for events in (archive.events(), hidden))
+    predictions = (tuples(predict(orders, events).rows) for events in (archive.events(), hidden))
+    seeing, blind = (sorted(row[-1] for row in rows) for rows in predictions)
     assert np.allclose(seeing, blind)
 
 

@@ -34,14 +34,16 @@ def test_each_finishing_event_is_in_four_windows(warehouse, landing):
     warehouse.refresh(monitors.CANCELLATION_WINDOWS)
     landing.json("status/b.json", event(None, "canceled", "2026-03-02T17:59:59"), event(3, "placed"))
     warehouse.refresh(monitors.CANCELLATION_WINDOWS)
-    windows = warehouse.read(monitors.CANCELLATION_WINDOWS).selectExpr("date_format(window_start, 'd H')", "cancel_share")
+    stored = warehouse.read(monitors.CANCELLATION_WINDOWS)
+    windows = stored.selectExpr("date_format(window_start, 'd H')", "cancel_share")
     assert_rows(windows, [("1 18", 1.0), ("2 0", 0.5), ("2 6", 0.5), ("2 12", 0.5), ("2 18", 0.0)])
 
 
 def test_an_event_is_passed_on_once_however_it_is_spelled(warehouse, landing, as_if_large, refresh_with_replay):
     landing.json("status/a.json", event(1, "placed"), event(1, "placed"), event(None, None, None))
     warehouse.refresh(monitors.DISTINCT_EVENTS)
-    landing.json("status/b.json", event(1, "placed", "2026-03-02T07:00:00-03:00"), event(1, "Placed"), event(None, None, ""))
+    in_another_zone = event(1, "placed", "2026-03-02T07:00:00-03:00")
+    landing.json("status/b.json", in_another_zone, event(1, "Placed"), event(None, None, ""))
     expected = [(1, "placed"), (1, "Placed"), (None, None)]
     assert_rows(refresh_with_replay(monitors.DISTINCT_EVENTS), expected, "order_id", "order_status")
 

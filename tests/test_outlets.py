@@ -19,7 +19,8 @@ def deliver(landing):
     def land(wave, *lines):
         texts = [line if isinstance(line, str) else json.dumps(line) for line in lines]
         waves = pa.array([wave] * len(texts), pa.int32())
-        landing.parquet(f"outlet_orders/{wave}.parquet", line_id=[next(line_ids) for _ in texts], wave=waves, raw_text=texts)
+        numbers = [next(line_ids) for _ in texts]
+        landing.parquet(f"outlet_orders/{wave}.parquet", line_id=numbers, wave=waves, raw_text=texts)
         return wave
 
     return land
@@ -28,10 +29,12 @@ def deliver(landing):
 def test_the_first_schema_is_kept_and_drift_is_rescued(warehouse, landing):
     landing.text("outlet_status/wave=1/a.json", '{"id": 1, "ID": "x"}', "")
     warehouse.refresh(outlets.OUTLET_STATUS_BRONZE)
-    landing.text("outlet_status/wave=2/a.json", '{"id": [2]}', '{"id": "3", "via": {"app": 1}}', '{"note": null}', "oops")
+    drifted = ['{"id": [2]}', '{"id": "3", "via": {"app": 1}}', '{"note": null}', "oops"]
+    landing.text("outlet_status/wave=2/a.json", *drifted)
     warehouse.refresh(outlets.OUTLET_STATUS_BRONZE)
 
-    expected = [(1, None), (None, '{"id":[2]}'), (3, '{"via":{"app":1}}'), (None, None), (None, '{"_corrupt_record":"oops"}')]
+    rescued = [(None, '{"id":[2]}'), (3, '{"via":{"app":1}}'), (None, '{"_corrupt_record":"oops"}')]
+    expected = [(1, None), (None, None), *rescued]
     assert_rows(warehouse.read(outlets.OUTLET_STATUS_BRONZE), expected, "id_", "rescued_data")
     assert_rows(outlets.drift_by_wave(warehouse), [(1, "ID,id", 1, 0, 0), (2, "ID,id", 4, 1, 1)])
 
@@ -43,7 +46,8 @@ def test_a_table_gains_a_column_for_each_new_field(warehouse, deliver):
     warehouse.refresh(outlets.OUTLET_ORDERS_BRONZE)
 
     table = warehouse.table(outlets.OUTLET_ORDERS_BRONZE)
-    assert_rows(table.read(), [(1, "1", None), (2, "2", "[1]"), (2, "true", None), (2, None, None)], "wave", "id", "wave_")
+    expected = [(1, "1", None), (2, "2", "[1]"), (2, "true", None), (2, None, None)]
+    assert_rows(table.read(), expected, "wave", "id", "wave_")
     assert_rows(set_aside(table).read(), ["cut o"], "raw_text")
     assert_rows(outlets.column_origins(warehouse), [("id", 1, 3, 4), ("wave", 2, 1, 4), ("a.b", 2, 0, 4)])
 

@@ -73,9 +73,8 @@ def test_later_files_add_columns_and_one_with_a_changed_type_stays_pending(spark
     landing.parquet("products/wave=1/a.parquet", product_id=[1])
     landing.parquet("products/wave=2/a.parquet", product_id=[2], description=["new"])
     growth = products.load_waves_tracking_schema(table, wave_folders(spark, folder).items())
-    assert_rows(
-        growth, [("product_id", 1, 1), ("product_id", 2, 2), ("description", 2, 1)], "column_name", "wave", "filled_rows"
-    )
+    expected = [("product_id", 1, 1), ("product_id", 2, 2), ("description", 2, 1)]
+    assert_rows(growth, expected, "column_name", "wave", "filled_rows")
 
     retyped = landing.parquet("products/wave=3/a.parquet", product_id=["three"])
     with pytest.raises(SchemaConflict):
@@ -93,11 +92,13 @@ def test_a_stream_keeps_its_first_schema_and_takes_each_file_once(warehouse, lan
     landing.parquet("products/wave=2/a b.parquet", product_id=[2], description=["new"])
     warehouse.refresh(dataset)
     assert warehouse.refresh(dataset) == {dataset.name: []}
-    assert_rows(warehouse.read(dataset).drop("ingestion_time"), [(1, "a b.parquet"), (2, "a b.parquet")])
+    stored = warehouse.read(dataset).drop("ingestion_time", "source_landed_at")
+    assert_rows(stored, [(1, "a b.parquet", 1), (2, "a b.parquet", 2)])
 
 
 def test_the_catalog_takes_sound_batches_once_and_refuses_contradictory_ones(warehouse, landing):
-    prices = landing.text("price_lists/base.csv", HEADER, '1," A, ""b"" ",1.5,current', "2,B,2,current", "3,C,3,current")
+    listed = ['1," A, ""b"" ",1.5,current', "2,B,2,current", "3,C,3,current"]
+    prices = landing.text("price_lists/base.csv", HEADER, *listed)
     batches = {
         1: landing.text("price_lists/1.csv", HEADER, "1,Renamed,9,update", "2,,,delete"),
         2: landing.text("price_lists/2.csv", HEADER, "3,,4,update", "3,,5,update", "8,Lost,1,new"),

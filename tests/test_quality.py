@@ -42,7 +42,12 @@ def test_other_errors_are_not_taken_for_broken_rules():
 
 
 def test_every_rule_sees_every_row_and_null_breaks_it(spark):
-    expected = [("known_flag", "warn", 5, 2), ("positive", "drop", 5, 2), ("even", "drop", 5, 3), ("has_id", "fail", 5, 0)]
+    expected = [
+        ("known_flag", "warn", 5, 2),
+        ("positive", "drop", 5, 2),
+        ("even", "drop", 5, 3),
+        ("has_id", "fail", 5, 0),
+    ]
     assert_rows(judge(table(spark, ROWS), RULES), expected)
 
 

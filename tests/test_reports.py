@@ -18,6 +18,7 @@ from tillstream.reports import (
 )
 
 STATED = {
+    reports.delivery_volumes: audits_sql.DELIVERY_VOLUMES,
     reports.duplicate_orders: audits_sql.DUPLICATE_ORDERS,
     reports.feed_lateness: audits_sql.FEED_LATENESS,
     reports.file_lineage_audit: audits_sql.FILE_LINEAGE_AUDIT,

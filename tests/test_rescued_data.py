@@ -40,8 +40,8 @@ def by_line(rows):
 
 
 def test_customer_lines(spark, archive):
-    expected = {}
-    for line_id, line in tuples(run_sql(archive, "SELECT line_id, raw_text FROM raw_json_lines WHERE feed = 'customers'")):
+    expected, lines = {}, run_sql(archive, "SELECT line_id, raw_text FROM raw_json_lines WHERE feed = 'customers'")
+    for line_id, line in tuples(lines):
         try:
             fields = json.loads(line)
         except ValueError:
@@ -66,6 +66,8 @@ def test_employee_lines(spark, archive):
 
 
 def test_values_under_empty_or_repeated_header_names_are_rescued_by_position(spark):
-    lines = small_frame(spark, [(1, "f", "a,,a,b,b"), (2, "f", "1,2,3,4,5")], "number int, file string, text string")
+    schema = "number int, file string, text string"
+    lines = small_frame(spark, [(1, "f", "a,,a,b,b,_c1"), (2, "f", "1,2,3,4,5,6")], schema)
     parsed = parse_csv_lines(split_csv_lines(lines, "text", ["file"], "number"), {"a": "int"})
-    assert by_line(parsed.select("number", "a", "rescued_data")) == {2: (1, {"_c1": "2", "_c2": "3", "b": "4", "_c4": "5"})}
+    rescued = {"_c1": "2", "_c2": "3", "b": "4", "_c4": "5", "_c5": "6"}
+    assert by_line(parsed.select("number", "a", "rescued_data")) == {2: (1, rescued)}

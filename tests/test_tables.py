@@ -24,10 +24,10 @@ def table(spark, tmp_path):
 
 
 @pytest.fixture
-def catalog(spark):
+def catalog(spark, tmp_path):
     layers = Catalog(spark, f"test_{unique_name()}_")
     assert layers.missing_layers() == list(LAYERS)
-    layers.create_layers()
+    layers.create_layers(str(tmp_path / "catalog"))
     return layers
 
 
@@ -96,7 +96,7 @@ def test_field_names_that_would_clash_get_columns_of_their_own():
 
 def test_a_name_follows_its_table_through_appends_and_new_schemas(spark, catalog, table):
     def published():
-        catalog.register("gold", "things", table.location(), Description("It's ours", {"owner": "us"}, table.schema()))
+        catalog.register("gold", "things", table.location(), Description("It's ours", {"team": "us"}, table.schema()))
         return spark.table(catalog.name("gold", "things"))
 
     assert published().count() == 2
@@ -104,7 +104,7 @@ def test_a_name_follows_its_table_through_appends_and_new_schemas(spark, catalog
     assert published().count() == 4
     table.replace(table.read().select("value").distinct())
     assert_rows(published(), ["a", "b"])
-    assert catalog.describe("gold", "things") == Description("It's ours", {"owner": "us"}, table.schema())
+    assert catalog.describe("gold", "things") == Description("It's ours", {"team": "us"}, table.schema())
 
 
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, catalog, table):

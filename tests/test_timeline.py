@@ -28,7 +28,8 @@ def test_as_of_join_agrees_with_searching_each_event(spark, as_if_large, rows_pe
     chance = random.Random(rows_per_salt)
     keys = [None, 0, 0, 0, 1, 2, 3, 4]
     events = [(chance.choice(keys), seconds(chance)) for _ in range(300)] + [(0, None), (9, 0)]
-    versions = [(key, time, f"{key}@{time}") for key, time in {(chance.choice(keys), seconds(chance)) for _ in range(30)}]
+    changes = {(chance.choice(keys), seconds(chance)) for _ in range(30)}
+    versions = [(key, time, f"{key}@{time}") for key, time in changes]
 
     def search(key, time):
         held = [row for row in versions if None not in (key, time) and row[0] == key and row[1] <= time]

@@ -5,11 +5,18 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, customer, order
-from tillstream.operators.quality import RuleViolation
+from tillstream.operators.quality import Action, Rule, RuleViolation
 from tillstream.plans import operations
-from tillstream.plans.customers import CUSTOMERS_BRONZE_CLEAN, CUSTOMERS_BRONZE_RAW, CUSTOMERS_CURRENT
+from tillstream.plans.customers import (
+    CUSTOMERS_BRONZE_CLEAN,
+    CUSTOMERS_BRONZE_RAW,
+    CUSTOMERS_CURRENT,
+    CUSTOMERS_HISTORY,
+)
 from tillstream.plans.orders import ORDERS_BRONZE, ORDERS_BY_DATE, ORDERS_SILVER
 from tillstream.session import unique_name
 from tillstream.tables.catalog import Catalog
@@ -90,6 +97,41 @@ def test_a_rebuild_that_fails_leaves_the_old_build_in_place(warehouse, landing):
     assert_rows(warehouse.read(ORDERS_SILVER), [1], "order_id")
 
 
+def test_reconciling_finds_tables_that_are_behind_or_were_built_by_other_rules(warehouse, landing):
+    landing.json("orders/a.json", order(1), order(2, time=None), order(3, notifications="N"))
+    landing.json("customers/a.json", customer(1, 100), customer(1, 200), customer(2, 100, "DELETE"))
+    warehouse.refresh(ORDERS_BY_DATE, CUSTOMERS_CURRENT)
+    landing.json("orders/b.json", order(4), order(5, store_region=None))
+    warehouse.refresh(ORDERS_SILVER)
+
+    compared = operations.reconcile(warehouse, [ORDERS_SILVER, ORDERS_BY_DATE, CUSTOMERS_CURRENT, CUSTOMERS_HISTORY])
+    exact = [("orders_silver", 4, 0, 0), ("customers_current", 1, 0, 0)]
+    assert_rows(compared, [*exact, ("orders_by_date", 1, 2, 1), ("customers_history", 0, 2, 0)])
+    strict = replace(ORDERS_SILVER, rules=[Rule("wants_news", "notifications = 'Y'", Action.DROP)])
+    assert_rows(operations.reconcile(warehouse, [strict]), [("orders_silver", 4, 1, 1)])
+
+
+def test_tasks_that_fail_midway_and_run_again_store_and_count_each_row_once(warehouse, landing):
+    @F.udf("bigint")
+    def failing_once(order_id):
+        if order_id % 2 == 0 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+        return order_id
+
+    def shaky(rows):
+        return rows.withColumn("order_id", failing_once("order_id"))
+
+    checked = replace(ORDERS_SILVER, select=lambda records: shaky(ORDERS_SILVER.select(records)))
+    view = MaterializedView(layer="gold", name="copied", comment="", inputs=[checked], query=shaky)
+    landing.json("orders/a.json", order(1, notifications=None), order(2), order(3, time=None))
+    landing.json("orders/b.json", order(5), order(6, notifications=None))
+    batches = warehouse.refresh(view)
+
+    assert_rows(warehouse.read(view), [1, 2, 5, 6], "order_id")
+    (batch,) = batches[checked.name]
+    assert (batch.rows_added, batch.violations["valid_notifications"], warehouse.table(view).row_count()) == (4, 2, 4)
+
+
 def test_the_log_has_batches_files_violations_and_retries(warehouse, landing):
     outages = [OSError("storage is away")]
 

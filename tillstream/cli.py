@@ -11,16 +11,17 @@ from tillstream import models, reports
 from tillstream.plans import DATASETS, daily_run, operations
 from tillstream.plans.outlets import refresh_or_quarantine
 from tillstream.plans.price_catalog import update_catalog
-from tillstream.session import build_session
+from tillstream.session import build_session, materialize
 from tillstream.tables.catalog import Catalog
 from tillstream.tables.versioned import VersionedTable
-from tillstream.warehouse import Warehouse
+from tillstream.warehouse import ChangeTable, ValidatedTable, View, Warehouse
 
 REPORTS = {name: getattr(package, name) for package in (reports, models) for name in package.__all__}
 VERSIONED = [name for name, dataset in DATASETS.items() if dataset.storage is VersionedTable]
+DERIVED = [name for name, dataset in DATASETS.items() if isinstance(dataset, (ValidatedTable, ChangeTable, View))]
 
-# The exit status of a command that ran to its end but turned input down. A crash gives 1, misuse 2.
-REFUSED = 3
+# The exit status of a command that ran to its end but found fault with the data. A crash gives 1, misuse 2.
+BAD_DATA = 3
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -35,7 +36,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check what has landed, refresh all layers, and print the summary."""
     result = daily_run.run_all(spark, options.landing, options.warehouse, **_settings(spark, options))
     result.summary.orderBy("layer", "table_name").show(len(daily_run.TABLES), truncate=False)
-    return REFUSED if result.stopped_by else 0
+    return BAD_DATA if result.stopped_by else 0
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -52,7 +53,7 @@ def merge_catalog(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the price catalog, merge batches of changes into it, or both."""
     batches = {int(number): path for number, path in options.batch}
     results = update_catalog(_warehouse(spark, options), options.price_list, batches)
-    return REFUSED if any(result.refusal for result in results) else 0
+    return BAD_DATA if any(result.refusal for result in results) else 0
 
 
 def pending(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -67,6 +68,14 @@ def events(spark: SparkSession, options: argparse.Namespace) -> None:
     logged.orderBy("logged_at", ascending=False).show(options.rows, truncate=60)
 
 
+def verify(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Compare the named tables with a recomputation from their inputs."""
+    datasets = [DATASETS[name] for name in options.tables]
+    compared = materialize(operations.reconcile(Warehouse(spark, options.warehouse), datasets))
+    compared.orderBy("table_name").show(len(datasets), truncate=False)
+    return 0 if compared.where("missing_rows + surplus_rows > 0").isEmpty() else BAD_DATA
+
+
 def history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a table's versions, or the rows of one of them."""
     table = Warehouse(spark, options.warehouse).table(DATASETS[options.table])
@@ -97,8 +106,7 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     warehouse = Warehouse(spark, options.warehouse, getattr(options, "landing", None), **_settings(spark, options))
-    if warehouse.catalog:
-        warehouse.catalog.create_layers()
+    warehouse.create_layers()
     return warehouse
 
 
@@ -130,12 +138,13 @@ def _parser() -> argparse.ArgumentParser:
     merging.add_argument("--batch", nargs=2, action="append", default=[], metavar=("NUMBER", "CSV"))
     add(pending, stored, landed, printing)
     add(events, stored, printing)
+    add(verify, stored).add_argument("tables", nargs="+", choices=DERIVED, metavar="TABLE", help="%(choices)s")
     versions = add(history, stored, printing)
     versions.add_argument("table", choices=VERSIONED, metavar="TABLE", help="%(choices)s")
     versions.add_argument("--version", type=int, help="print this version's rows")
     add(show, stored, printing).add_argument("table", choices=DATASETS, metavar="TABLE", help="%(choices)s")
     reporting = add(report, printing)
     reporting.add_argument("name", choices=REPORTS, metavar="REPORT", help="%(choices)s")
-    reporting.add_argument("--archive", required=True, help="folder with one Parquet table for each feed")
+    reporting.add_argument("--archive", required=True, help="a warehouse, or a folder with one table for each feed")
     reporting.add_argument("--to", help="new folder for the result")
     return parser

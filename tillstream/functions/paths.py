@@ -2,6 +2,8 @@
 
 Files lie directly in their feed's folder or in one `wave=<number>` folder for each upload. A large
 file may be a folder of `part-<number>-...` pieces, and that folder then bears the file's name.
+
+These expressions run for every row that is loaded, so they keep costly steps behind cheap tests.
 """
 
 from pyspark.sql import Column
@@ -14,15 +16,17 @@ def delivery_name(path: Column) -> Column:
     """The name that the sender gave the file, also when `path` leads to one of its pieces."""
     leaf = F.substring_index(path, "/", -1)
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    is_piece = leaf.rlike(r"^part-\d+-") & ~parent.startswith(WAVE_PREFIX)
+    is_piece = leaf.startswith("part-") & leaf.rlike(r"^part-\d+-") & ~parent.startswith(WAVE_PREFIX)
     return F.when(is_piece, parent).otherwise(leaf)
 
 
 def wave_number(path: Column) -> Column:
-    """The number of the innermost wave folder in `path`, or null if there is none."""
-    return F.regexp_extract(path, rf"^.*/{WAVE_PREFIX}(\d+)/", 1).try_cast("int")
+    """The number of the innermost wave folder in `path`. Files that lie in none make up wave 0."""
+    number = F.substring_index(F.substring_index(path, f"/{WAVE_PREFIX}", -1), "/", 1)
+    return F.coalesce(F.when(path.contains(f"/{WAVE_PREFIX}"), number.try_cast("int")), F.lit(0))
 
 
 def unescape(url_text: Column) -> Column:
     """Undo the %XX escapes of a path in URL form. A plus sign in a path stays a plus sign."""
-    return F.url_decode(F.replace(url_text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(url_text, F.lit("+"), F.lit("%2B")))
+    return F.when(url_text.contains("%"), decoded).otherwise(url_text)

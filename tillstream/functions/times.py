@@ -11,7 +11,7 @@ def parse_time(text: Column | str) -> Column:
 
     The text must begin with a whole date: Spark alone would put a bare time of day on today's date.
     """
-    begins_with_date = F.concat(F.substring(text, 5, 1), F.substring(text, 8, 1)) == "--"
+    begins_with_date = (F.locate("-", text) == 5) & (F.locate("-", text, 6) == 8)
     return F.when(begins_with_date, F.try_to_timestamp(text))
 
 

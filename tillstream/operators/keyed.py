@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import is_small, require_same_types
 
-# At eight bytes for each hashed key, the broadcast holds 40 MB of keys at most.
-MOST_BROADCAST_KEYS = 5_000_000
+# The key filter has at most this many 64-bit words, 32 MB of bits, whatever the size of the batch.
+FILTER_WORDS = 1 << 22
+
+# With this many keys the filter lets a third of all others through, and beyond it stops paying.
+MOST_FILTERED_KEYS = 100_000_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -22,35 +25,32 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[st
 
 
 def split_touched(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], most_keys: int = MOST_BROADCAST_KEYS
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    most_keys: int = MOST_FILTERED_KEYS,
+    words: int = FILTER_WORDS,
 ) -> tuple[DataFrame, DataFrame]:
     """Part a table into rows that may share a key with `batch`, and rows that surely do not.
 
-    A small batch's keys are broadcast, so the bulk of a large table is never shuffled. Where the batch
-    is too large for that, or the table too small for it to pay, every row counts as touched. Null
-    equals null here.
+    The batch's keys are broadcast as a Bloom filter of bounded size, so the bulk of a large table is
+    never shuffled. All rows of a key fall on one side, and null equals null. Where the batch is too large
+    for the filter, or the table too small for it to pay, every row counts as touched.
     """
     require_same_types(stored, batch, keys)
     if is_small(stored) or batch.count() > most_keys:
         return stored, stored.limit(0)
-    hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_key_hash")).distinct())
-    same_key = F.xxhash64(*keys) == F.col("_key_hash")
-    return stored.join(hashes, same_key, "left_semi"), stored.join(hashes, same_key, "left_anti")
-
-
-def bag_difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row for each surplus copy on either side, with `change_type` 'added' or 'removed'.
-
-    Null equals null. Both directions come out of one aggregate, and a row with very many copies is
-    unfolded in blocks that are spread over the tasks again.
-    """
-    block = 10_000
-    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
-    surplus = signed.groupBy(*after.columns).agg(F.sum("_sign").alias("_surplus")).where("_surplus <> 0")
-    blocks = surplus.select(
-        F.when(F.col("_surplus") > 0, "added").otherwise("removed").alias("change_type"),
-        *after.columns,
-        F.explode(F.sequence(F.abs("_surplus"), F.lit(1), F.lit(-block))).alias("_left"),
+    word, bits = _filter_place(keys, words)
+    bloom = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    in_filter = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(bloom, in_filter, "left_semi"), stored.join(bloom, in_filter, "left_anti")
+
+
+def _filter_place(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+    """A key's word in the filter, and three bits of that word. A shift uses only its distance's lowest six bits."""
+    key_hash = F.xxhash64(*keys)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(key_hash, offset).cast("int"))
+        for offset in (40, 46, 52)
     )
-    copies = F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(block))))
-    return blocks.hint("rebalance").withColumn("_copy", copies).drop("_left", "_copy")
+    return F.pmod(key_hash, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)

@@ -62,14 +62,18 @@ def merge_effects(
     """The target's rows after the merge, deleted ones still among them, each with its `EFFECT` or null.
 
     A left join serves the matched clauses, rather than one outer join for all, because it lets Spark
-    broadcast a small source and leave a large target unshuffled.
+    broadcast a small source. Beside a larger source, only the target rows that it may touch are shuffled.
     """
-    listed, _ = split_touched(target.select(*keys), source, keys)
+    touched, untouched = split_touched(target, source, keys)
+    listed = touched.select(*keys)
     _check_conflicts(listed, source.select(*keys))
     changes = _packed(source, keys, "source")
-    # After the check, a key with several source rows matches nothing, so one of them will do in a shuffle.
-    matchable = changes if is_small(changes) else changes.dropDuplicates(list(keys))
-    existing = salted_join(_packed(target, keys, "target"), matchable, keys, "left")
+    if is_small(changes):
+        existing = _packed(target, keys, "target").join(changes, list(keys), "left")
+    else:
+        # After the check, a key with several source rows matches nothing, so any one of them will do.
+        met = salted_join(_packed(touched, keys, "target"), changes.dropDuplicates(list(keys)), keys, "left")
+        existing = met.unionByName(_packed(untouched, keys, "target"), allowMissingColumns=True)
     added = salted_join(changes, listed, keys, "left_anti")
     pairs = existing.unionByName(added, allowMissingColumns=True).withColumn("_clause", _chosen(clauses))
     applied = pairs.where("target IS NOT NULL OR _clause IS NOT NULL")

@@ -19,6 +19,6 @@ def fill_days(counts: DataFrame, by: Sequence[str], day: str, days: Column) -> D
     return merged.agg(*totals, F.max("_wanted").alias("_wanted")).where("_wanted").drop("_wanted")
 
 
-def day_range(rows: DataFrame, day: str) -> Column:
-    """A scalar subquery for the array of all dates from the earliest to the latest `day` of `rows`."""
-    return rows.agg(F.sequence(F.min(day), F.max(day))).scalar()
+def day_range(rows: DataFrame, day: str, step: int = 1) -> Column:
+    """A scalar subquery for the array of dates from the earliest to the latest `day` of `rows`, `step` days apart."""
+    return rows.agg(F.sequence(F.min(day), F.max(day), F.make_dt_interval(F.lit(step)))).scalar()

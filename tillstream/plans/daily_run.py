@@ -1,14 +1,17 @@
 """The one job to schedule: check what has landed, refresh every layer, and store a summary."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tillstream.operators.incremental import add_up
 from tillstream.operators.quality import Action, gate, judge
 from tillstream.operators.stack import stack
 from tillstream.plans import customers, employees, orders, products, regions, status
-from tillstream.sources.files import read_files
+from tillstream.session import small_frame
+from tillstream.sources.files import FILES_PER_PAGE, pages, read_files
 from tillstream.warehouse import ManualTable, Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,37 +62,33 @@ def run_all(spark: SparkSession, landing_root: str, output_root: str, **options)
     are those of `Warehouse`.
     """
     warehouse = Warehouse(spark, output_root, landing_root, **options)
-    new_files = find_new_files(warehouse)
-    stopped_by = failed_checks(spark, new_files)
+    new_files, stopped_by = check_new_files(warehouse)
     for check in stopped_by:
         log.error("Nothing is loaded: %.0f%% of the new %s rows break %s.", 100 * check.rate, check.feed, check.rule)
     warehouse.set_up()
     if not stopped_by:
         warehouse.refresh(*TABLES)
-    return RunResult(store_summary(warehouse), sum(map(len, new_files.values())), stopped_by)
+    return RunResult(store_summary(warehouse), new_files, stopped_by)
 
 
-def find_new_files(warehouse: Warehouse) -> dict[str, list[str]]:
-    """The paths of the files that are not loaded yet, for each feed that has any."""
-    pending = stack("feed", {loader.feed.name: warehouse.pending_files(loader) for loader in LOADERS})
-    paths = {}
-    for feed, path in pending.select("feed", "path").collect():
-        paths.setdefault(feed, []).append(path)
-    return paths
-
+def check_new_files(
+    warehouse: Warehouse, limit: float = GATE_LIMIT, files_per_page: int = FILES_PER_PAGE
+) -> tuple[int, list[Row]]:
+    """Count the files that are not loaded yet, and judge their rows without loading any.
 
-def failed_checks(spark: SparkSession, new_files: dict[str, list[str]], limit: float = GATE_LIMIT) -> list[Row]:
-    """The `feed`, `rule` and `rate` of each rule that over `limit` of the rows in the new files break."""
-    checks = {}
-    for dataset in VALIDATED:
-        feed = dataset.source.feed
-        if feed.name in new_files:
-            rows = dataset.select(read_files(spark, feed, new_files[feed.name]))
-            checks[feed.name] = judge(rows, dataset.rules)
-    if not checks:
-        return []
-    verdicts = gate(stack("feed", checks), dict.fromkeys(Action, limit))
-    return verdicts.where("NOT passed").select("feed", "rule", "rate").collect()
+    Also returns the `feed`, `rule` and `rate` of each rule that over `limit` of its feed's new rows break.
+    """
+    pending = stack("feed", {loader.feed.name: warehouse.pending_files(loader) for loader in LOADERS})
+    new_files, tallies = 0, []
+    for page in pages(pending, files_per_page):
+        new_files += len(page)
+        tallies += _judge_files(warehouse.spark, page)
+    if not tallies:
+        return new_files, []
+    schema = "feed string, rule string, action string, checked_rows bigint, failed_rows bigint"
+    totals = add_up(small_frame(warehouse.spark, tallies, schema), ["feed", "rule", "action"])
+    verdicts = gate(totals, dict.fromkeys(Action, limit))
+    return new_files, verdicts.where("NOT passed").select("feed", "rule", "rate").collect()
 
 
 def store_summary(warehouse: Warehouse) -> DataFrame:
@@ -100,3 +99,13 @@ def store_summary(warehouse: Warehouse) -> DataFrame:
         table.replace(warehouse.row_counts(TABLES), {"state": state})
     warehouse.publish(RUN_SUMMARY)
     return table.read()
+
+
+def _judge_files(spark: SparkSession, files: Sequence[Row]) -> list[Row]:
+    """One row of counts for each rule of the feeds to which the files belong."""
+    checks = {}
+    for dataset in VALIDATED:
+        feed = dataset.source.feed
+        if paths := [file.path for file in files if file.feed == feed.name]:
+            checks[feed.name] = judge(dataset.select(read_files(spark, feed, paths)), dataset.rules)
+    return stack("feed", checks).collect() if checks else []

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.incremental import add_up
+from tillstream.operators.keyed import split_touched
 from tillstream.operators.skew import salted_join
 from tillstream.plans.customers import CUSTOMERS_BRONZE_RAW, clean_changes, current_customers
 from tillstream.plans.orders import ORDERS_BRONZE, valid_orders
@@ -125,13 +126,17 @@ def find_recipients(order_records: DataFrame, customer_records: DataFrame) -> Da
 
 
 def queue_notifications(table: VersionedTable, status_records: DataFrame, recipients: DataFrame) -> list[Batch]:
-    """Queue one message for each way in which an order finishes and each of its recipients."""
+    """Queue one message for each way in which an order finishes and each of its recipients.
+
+    An event is judged once, when it lands. If its order has no recipient by then, it gives no message.
+    """
 
     def messages(finished: DataFrame) -> DataFrame:
         outcomes = finished.groupBy("order_id").agg(
             *(F.bool_or(has_status(status)).alias(status) for status in FINAL_STATUSES)
         )
-        due = salted_join(recipients, outcomes, ["order_id"], "left").where("delivered IS NOT NULL")
+        concerned, _ = split_touched(recipients, finished, ["order_id"])
+        due = salted_join(concerned, outcomes, ["order_id"], "left").where("delivered IS NOT NULL")
         each = due.unpivot(recipients.columns, list(FINAL_STATUSES), "order_status", "happened").where("happened")
         return each.select("order_id", "customer_id", "order_status", "email")
 

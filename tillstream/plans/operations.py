@@ -1,10 +1,11 @@
-"""Looking after a warehouse: what is waiting to be loaded, what refreshes did, and rebuilding it."""
+"""Looking after a warehouse: what is waiting to be loaded, what refreshes did, checking it and rebuilding it."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.bags import count_differences
 from tillstream.operators.stack import stack
 from tillstream.session import small_frame
 from tillstream.sources.files import deliveries
@@ -40,6 +41,20 @@ def growth_by_run(warehouse: Warehouse, dataset: Dataset, arrivals: Iterable) ->
     return small_frame(warehouse.spark, figures, "run_no int, rows_appended bigint, total_rows bigint")
 
 
+def reconcile(warehouse: Warehouse, datasets: Sequence[Dataset]) -> DataFrame:
+    """For each derived table, its `stored_rows`, and the `missing_rows` and `surplus_rows` against a recomputation.
+
+    A table that differs is behind its inputs. If it still does after a refresh, its rules or its query
+    have changed since some of its rows were stored, and it needs a full refresh.
+    """
+
+    def compare(dataset: Dataset) -> DataFrame:
+        expected = dataset.recompute(warehouse)
+        return count_differences(warehouse.read(dataset).to(expected.schema.toNullable()), expected)
+
+    return stack("table_name", {dataset.name: compare(dataset) for dataset in datasets})
+
+
 def rebuild(warehouse: Warehouse, datasets: Sequence[Dataset]) -> DataFrame:
     """Run a full refresh and compare each table's row count before and after.
 

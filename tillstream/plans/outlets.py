@@ -84,10 +84,14 @@ def refresh_or_quarantine(warehouse: Warehouse) -> None:
 
 
 def publish_until_failure(warehouse: Warehouse, arrivals: Iterable[int]) -> DataFrame:
-    """Refresh the outlets' orders as each wave arrives, until one breaks a fail rule. Report on every wave."""
+    """Refresh the outlets' orders as each wave arrives, until one breaks a fail rule. Report on every wave.
+
+    The lines of the later waves are still stored, so that nothing is lost while the orders are stopped.
+    """
     outcomes = {}
     for wave in arrivals:
         if "failed" in outcomes.values():
+            warehouse.refresh(OUTLET_ORDER_LINES)
             outcomes[wave] = "not_run"
             continue
         try:
@@ -113,7 +117,7 @@ def drift_by_wave(warehouse: Warehouse) -> DataFrame:
     unknown = F.array_except(F.json_object_keys(RESCUED_DATA), F.lit(saved))
     return (
         warehouse.read(OUTLET_STATUS_BRONZE)
-        .groupBy("wave")
+        .groupBy(F.col("source_wave").alias("wave"))
         .agg(
             F.lit(",".join(saved)).alias("schema_fields"),
             F.count("*").alias("rows_loaded"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import empty_to_null, quoted
 from tillstream.operators.merge import MergeConflict, delete, insert, update
+from tillstream.operators.skew import settled
 from tillstream.plans.feeds import PRICE_LISTS
 from tillstream.session import unique_name
 from tillstream.sources.files import read_files
@@ -59,15 +60,16 @@ def read_price_list(spark: SparkSession, path: str) -> DataFrame:
     Names are read as text even where all of them look like numbers or dates.
     """
     inferred = read_files(spark, PRICE_LISTS, [path]).dtypes
-    columns = [f"{quoted(name)} {'string' if CATALOG_TYPES.get(name) == 'string' else found}" for name, found in inferred]
-    return read_files(spark, replace(PRICE_LISTS, schema=", ".join(columns)), [path])
+    types = {name: "string" if CATALOG_TYPES.get(name) == "string" else found for name, found in inferred}
+    schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+    return read_files(spark, replace(PRICE_LISTS, schema=schema), [path])
 
 
 def merge_batch(catalog: VersionedTable, batch_no: int, changes: DataFrame) -> BatchResult:
     """Apply one batch as the catalog's next version, or refuse it whole if its changes contradict."""
     spark, view = catalog.spark, f"catalog_changes_{unique_name()}"
     met_version = catalog.latest().number
-    catalog_rows(changes).createTempView(view)
+    settled(catalog_rows(changes)).createTempView(view)
     try:
         catalog.merge(spark.table(view), CATALOG_KEY, CATALOG_CLAUSES, {"batch_no": batch_no})
     except MergeConflict as conflict:

@@ -1,6 +1,7 @@
 """Reports over the archive of past deliveries. Each takes a session and the archive's folder."""
 
 from tillstream.reports.audits import (
+    delivery_volumes,
     duplicate_orders,
     feed_lateness,
     file_lineage_audit,
@@ -71,6 +72,7 @@ __all__ = [
     "customers_as_of",
     "daily_orders_trend",
     "delivery_time_by_region",
+    "delivery_volumes",
     "duplicate_orders",
     "feed_lateness",
     "file_lineage_audit",

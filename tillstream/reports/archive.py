@@ -1,18 +1,23 @@
-"""The archive of past deliveries that reports and models read: one Parquet table for each feed.
+"""The archive of past deliveries that reports and models read.
 
 A feed's table holds its records as they were sent, and the `wave`, `landing_file` and `landed_at` of each.
+An archive is either a folder with one Parquet table `<name>.parquet` for each entry of `SCHEMAS`, or the
+root of a warehouse, whose raw tables then serve as the five feeds' tables without being copied.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.operators.quality import is_kept
 from tillstream.plans import feeds
-from tillstream.plans.customers import clean_changes
-from tillstream.plans.employees import EMPLOYEE_COLUMNS, EMPLOYEE_RULES, tidy_employees
-from tillstream.plans.orders import ORDER_COLUMNS, valid_orders
-from tillstream.plans.status import EVENT_COLUMNS, typed_events
+from tillstream.plans.customers import CUSTOMERS_BRONZE_RAW, clean_changes
+from tillstream.plans.employees import EMPLOYEE_COLUMNS, EMPLOYEE_RULES, EMPLOYEES_RAW_BRONZE, tidy_employees
+from tillstream.plans.orders import ORDER_COLUMNS, ORDERS_BRONZE, valid_orders
+from tillstream.plans.products import PRODUCTS_STREAM_LOAD
+from tillstream.plans.status import EVENT_COLUMNS, STATUS_BRONZE, typed_events
 from tillstream.session import use_utc
+from tillstream.warehouse import RawTable, Warehouse
 
 DELIVERY_COLUMNS = ("wave", "landing_file", "landed_at")
 
@@ -34,17 +39,29 @@ SCHEMAS = {
     "raw_csv_lines": "line_id bigint, wave int, landing_file string, raw_text string",
 }
 
+RAW_TABLES = {
+    "order_feed": ORDERS_BRONZE,
+    "status_feed": STATUS_BRONZE,
+    "customer_feed": CUSTOMERS_BRONZE_RAW,
+    "employee_feed": EMPLOYEES_RAW_BRONZE,
+    "product_feed": PRODUCTS_STREAM_LOAD,
+}
+
 
 class Archive:
-    """The tables `<name>.parquet` under `folder`."""
+    """The deliveries that are kept in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         use_utc(spark)
         self.spark = spark
         self.folder = folder
+        warehouse = Warehouse(spark, folder)
+        self._warehouse = warehouse if warehouse.exists() else None
 
     def table(self, name: str) -> DataFrame:
-        """One table as it is stored."""
+        """One table's rows, unchanged."""
+        if self._warehouse and name in RAW_TABLES:
+            return self._raw_table(RAW_TABLES[name], StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def orders(self) -> DataFrame:
@@ -68,3 +85,9 @@ class Archive:
         rows = self.table(name)
         numbers = sorted(rows.agg(F.collect_set(by)).first()[0])
         return {number: rows.where(F.col(by) == number) for number in numbers}
+
+    def _raw_table(self, dataset: RawTable, schema: StructType) -> DataFrame:
+        if not self._warehouse.table(dataset).schema():
+            raise LookupError(f"The warehouse in {self.folder} has not loaded {dataset.name} yet.")
+        lineage = ("source_wave", dataset.file_column, "source_landed_at")
+        return self._warehouse.read(dataset).withColumnsRenamed(dict(zip(lineage, DELIVERY_COLUMNS))).to(schema)

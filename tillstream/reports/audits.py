@@ -3,15 +3,29 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import parse_time, whole_days
+from tillstream.functions.times import parse_time, week_start, whole_days
 from tillstream.operators.quality import is_kept
+from tillstream.operators.series import day_range, fill_days
 from tillstream.operators.sketches import heavy_hitters
 from tillstream.operators.stack import stack
 from tillstream.plans.orders import ORDER_RULES, typed_orders, valid_orders
-from tillstream.reports.archive import Archive
+from tillstream.reports.archive import DELIVERY_COLUMNS, Archive
+from tillstream.session import materialize
 
 HOT_SHARE = 0.01
 
+# The feeds that deliver every week, with their tables in the archive.
+WEEKLY_FEEDS = {
+    "orders": "order_feed",
+    "status": "status_feed",
+    "customers": "customer_feed",
+    "employees": "employee_feed",
+}
+
+# A week's volume is unusual if it is off by more than this factor from the median of so many weeks before.
+_VOLUME_FACTOR = 2
+_USUAL_WEEKS = 4
+
 
 def file_lineage_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
     """For each order file, the rows read, kept and dropped, their time span, and how many were resent."""
@@ -97,6 +111,31 @@ def feed_lateness(spark: SparkSession, archive_dir: str) -> DataFrame:
     return histogram.withColumn("share_landed", F.when(is_timed, share))
 
 
+def delivery_volumes(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The files and rows that each feed delivered in every week, and a `verdict` against its usual rows.
+
+    Rules judge only the rows that arrive. This finds the deliveries that are 'missing', 'short' or a 'surge'.
+    """
+    archive = Archive(spark, archive_dir)
+    landed = stack("feed", {feed: archive.table(name).select(*DELIVERY_COLUMNS) for feed, name in WEEKLY_FEEDS.items()})
+    volumes = materialize(
+        landed.groupBy("feed", week_start("landed_at").alias("week_start")).agg(
+            F.count_distinct("wave", "landing_file").alias("files"), F.count("*").alias("row_count")
+        )
+    )
+    weeks = fill_days(volumes, ["feed"], "week_start", day_range(volumes, "week_start", step=7))
+
+    before = Window.partitionBy("feed").orderBy("week_start").rowsBetween(-_USUAL_WEEKS, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rows")
+    verdict = (
+        F.when(rows == 0, "missing")
+        .when(rows * _VOLUME_FACTOR < usual, "short")
+        .when(rows > usual * _VOLUME_FACTOR, "surge")
+        .otherwise("usual")
+    )
+    return weeks.withColumn("usual_rows", F.percentile(rows, 0.5).over(before)).withColumn("verdict", verdict)
+
+
 def hot_ids(spark: SparkSession, archive_dir: str, share: float = HOT_SHARE) -> DataFrame:
     """The ids that hold at least `share` of a feed's rows, found with sketches rather than full counts."""
     archive = Archive(spark, archive_dir)

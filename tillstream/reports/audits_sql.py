@@ -64,3 +64,28 @@ FROM (
     UNION ALL SELECT 'customers', customer_id FROM customer_feed
 ) WHERE id IS NOT NULL GROUP BY feed, id
 """
+
+DELIVERY_VOLUMES = """
+WITH landed AS (
+    SELECT feed, wave, landing_file, date_trunc('week', make_timestamp(epoch_us(landed_at)))::DATE AS week_start
+    FROM (
+        SELECT 'orders' AS feed, wave, landing_file, landed_at FROM order_feed
+        UNION ALL SELECT 'status', wave, landing_file, landed_at FROM status_feed
+        UNION ALL SELECT 'customers', wave, landing_file, landed_at FROM customer_feed
+        UNION ALL SELECT 'employees', wave, landing_file, landed_at FROM employee_feed
+    )
+), weeks AS (
+    SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAYS))::DATE AS week_start FROM landed
+), volumes AS (
+    SELECT week_start, feed, count(DISTINCT (wave, landing_file)) FILTER (wave IS NOT NULL) AS files,
+        count(wave) AS row_count
+    FROM (FROM weeks, (SELECT DISTINCT feed FROM landed)) LEFT JOIN landed USING (week_start, feed) GROUP BY ALL
+), judged AS (
+    SELECT *, median(row_count) OVER (
+        PARTITION BY feed ORDER BY week_start ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS usual_rows
+    FROM volumes
+)
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN 2 * row_count < usual_rows THEN 'short'
+    WHEN row_count > 2 * usual_rows THEN 'surge' ELSE 'usual' END AS verdict
+FROM judged
+"""

@@ -38,14 +38,15 @@ def customers_as_of(spark: SparkSession, archive_dir: str, instant: datetime = F
 def customer_field_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
     """An audit trail: each field that differs between two neighbouring versions of a customer."""
     versions = _counted_changes(Archive(spark, archive_dir))
-    pairs = with_next(versions, ["customer_id"], ["timestamp_datetime"], ["timestamp_datetime", DELETED, *PERSONAL_FIELDS])
+    time, following = "timestamp_datetime", F.col("next")
+    pairs = with_next(versions, ["customer_id"], [time], [time, DELETED, *PERSONAL_FIELDS])
     fields = [
-        F.struct(F.lit(name).alias("field_name"), F.col(name).alias("old_value"), F.col("next")[name].alias("new_value"))
+        F.struct(F.lit(name).alias("field_name"), F.col(name).alias("old_value"), following[name].alias("new_value"))
         for name in PERSONAL_FIELDS
     ]
     return (
-        pairs.where(~F.col(DELETED) & ~F.col("next")[DELETED])
-        .select("customer_id", F.col("next.timestamp_datetime").alias("changed_at"), F.inline(F.array(*fields)))
+        pairs.where(~F.col(DELETED) & ~following[DELETED])
+        .select("customer_id", following[time].alias("changed_at"), F.inline(F.array(*fields)))
         .where("old_value IS DISTINCT FROM new_value")
     )
 
@@ -55,7 +56,8 @@ def orders_with_customer_version(spark: SparkSession, archive_dir: str) -> DataF
     archive = Archive(spark, archive_dir)
     place = ["city", "state", "zip_code"]
     orders = archive.orders().select("order_id", "order_timestamp", "customer_id")
-    versions = _counted_changes(archive).selectExpr("customer_id", "timestamp_datetime AS version_start_at", DELETED, *place)
+    changes = _counted_changes(archive).withColumnRenamed("timestamp_datetime", "version_start_at")
+    versions = changes.select("customer_id", "version_start_at", DELETED, *place)
     joined = as_of_join(orders, versions, ["customer_id"], "order_timestamp", "version_start_at")
     live = F.when(~F.col("version")[DELETED], F.col("version"))
     return joined.select(*orders.columns, *(live[name].alias(name) for name in ("version_start_at", *place)))
@@ -140,11 +142,9 @@ def customer_identity_clusters(spark: SparkSession, archive_dir: str) -> DataFra
 
     clusters = components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("size"))
     linked = salted_join(components, clusters, ["component"], "left").withColumnRenamed("node", "customer_id")
-    return (
-        changes.select("customer_id")
-        .distinct()
-        .join(linked, "customer_id", "left")
-        .selectExpr("customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(size, 1) AS cluster_size")
+    accounts = changes.select("customer_id").distinct().join(linked, "customer_id", "left")
+    return accounts.selectExpr(
+        "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
 
 

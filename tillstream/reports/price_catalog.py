@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.keyed import bag_difference, greatest_per_key
+from tillstream.operators.bags import bag_difference
+from tillstream.operators.keyed import greatest_per_key
 from tillstream.operators.merge import EFFECT, source_effects
 from tillstream.operators.stack import stack
 from tillstream.plans.price_catalog import CATALOG_CLAUSES, CATALOG_KEY, BatchResult, catalog_rows, merge_batches

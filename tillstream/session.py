@@ -20,13 +20,23 @@ SETTINGS = {
     "spark.sql.streaming.numRecentProgressUpdates": "10000",
     # Noting the Python call site of every column expression takes longer than most small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars at run time, and without isolation all streams share one cache of compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# On a local disk, the default manager starts several shell commands for each checkpoint file it renames.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; `master` defaults to what spark-submit was given."""
-    builder = SparkSession.builder.appName("tillstream").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and _is_local(master) else {}
+    builder = SparkSession.builder.appName("tillstream").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -44,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
     return context.getCheckpointDir()
@@ -79,3 +89,7 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(1).limit(0).select(nulls)
+
+
+def _is_local(master: str) -> bool:
+    return master.startswith("local")

@@ -1,10 +1,10 @@
 """Reading a feed's landed files, as a batch or as a stream, and listing them without opening any."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,9 +13,13 @@ from tillstream.tables.filesystem import FileSystem
 
 CORRUPT_RECORD = "_corrupt_record"
 
+# A longer list of files is worked through in several steps, which bounds the paths held in memory.
+FILES_PER_PAGE = 50_000
+
 _FORMAT_OPTIONS = {
     "json": {},
-    # Quotes are doubled inside a quoted field, which may also hold line breaks.
+    # Quotes are doubled inside a quoted field, which may also hold line breaks. Such a file cannot be split
+    # among tasks, so a feed of very large files without line breaks should turn `multiLine` off.
     "csv": {"header": "true", "escape": '"', "multiLine": "true"},
     "parquet": {"mergeSchema": "true"},
     "text": {"lineSep": "\n"},
@@ -72,12 +76,27 @@ def source_wave() -> Column:
     return wave_number(F.col("_metadata.file_path"))
 
 
+def source_landed_at() -> Column:
+    """When the file of a scanned row was last written."""
+    return F.col("_metadata.file_modification_time")
+
+
 def list_files(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The `path` and `size_bytes` of the feed's files under `folder`, but no markers or empty files."""
     files = spark.read.format("binaryFile").options(**_selection(feed)).load(_literal(folder))
     return files.select("path", F.col("length").alias("size_bytes"))
 
 
+def pages(listing: DataFrame, size: int = FILES_PER_PAGE) -> Iterator[list[Row]]:
+    """All rows of a listing in order of `path`, at most `size` at a time. No path may occur twice."""
+    remaining = listing
+    while page := remaining.orderBy("path").limit(size).collect():
+        yield page
+        if len(page) < size:
+            return
+        remaining = listing.where(F.col("path") > page[-1].path)
+
+
 def listed_path(url: Column) -> Column:
     """A file's URL, as streams record it, in the spelling of `list_files`."""
     return F.regexp_replace(unescape(url), "^([^:/]+):///", "$1:/")

@@ -5,13 +5,10 @@ A file is known by its whole path. A load that was cut off has recorded nothing,
 
 from dataclasses import dataclass
 
-from tillstream.sources.files import Feed, list_files, read_files
+from tillstream.sources.files import FILES_PER_PAGE, Feed, list_files, pages, read_files
 from tillstream.tables.input_files import note_files, recorded_files
 from tillstream.tables.versioned import Version, VersionedTable
 
-# A larger backlog is loaded in several versions, which bounds the list of paths held in memory.
-FILES_PER_VERSION = 50_000
-
 
 @dataclass(frozen=True)
 class Load:
@@ -26,20 +23,16 @@ class Load:
         return sum(version.rows_inserted for version in self.versions)
 
 
-def load_new_files(
-    table: VersionedTable, feed: Feed, folder: str, files_per_version: int = FILES_PER_VERSION
-) -> Load:
+def load_new_files(table: VersionedTable, feed: Feed, folder: str, files_per_version: int = FILES_PER_PAGE) -> Load:
     """Append the feed's files under `folder` that the table has not taken yet.
 
-    A missing table is created, and takes its schema from the files. Later files may add columns.
+    A missing table is created, and takes its schema from the files. Later files may add columns. A large
+    backlog makes several versions, and a load that is cut off keeps those that it has finished.
     """
     table.create_if_missing()
-    listing = list_files(table.spark, feed, folder)
+    pending = list_files(table.spark, feed, folder).join(recorded_files(table), "path", "left_anti")
     versions = []
-    while True:
-        pending = listing.join(recorded_files(table), "path", "left_anti")
-        paths = [row.path for row in pending.orderBy("path").limit(files_per_version).collect()]
-        if paths:
-            versions.append(table.append(read_files(table.spark, feed, paths), note_files(table, paths)))
-        if len(paths) < files_per_version:
-            return Load(versions, table.row_count())
+    for page in pages(pending, files_per_version):
+        paths = [file.path for file in page]
+        versions.append(table.append(read_files(table.spark, feed, paths), note_files(table, paths)))
+    return Load(versions, table.row_count())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.cdc import ChangeSpec, full_history, latest_state, mark_deletes
 from tillstream.operators.keyed import split_touched
 from tillstream.operators.quality import enforce
+from tillstream.operators.skew import is_small, settled
 from tillstream.streaming.runs import Batch, drain_into
 from tillstream.tables.versioned import Notes, VersionedTable
 
@@ -42,7 +43,9 @@ def append_unseen(
 
     def write(batch: DataFrame, notes: Notes) -> None:
         rows = prepare(batch) if prepare else batch
-        table.append(unseen(rows, table.read() if table.position() else rows.limit(0), keys), notes)
+        stored = table.read() if table.position() else rows.limit(0)
+        # Sifting a large table takes several passes over the rows, which should not each repeat `prepare`.
+        table.append(unseen(settled(rows) if prepare and not is_small(stored) else rows, stored, keys), notes)
 
     return drain_into(stream, table, write)
 

@@ -38,10 +38,13 @@ class Catalog:
         """The name by which SQL reaches a table."""
         return f"{quoted(self.prefix + layer)}.{quoted(table)}"
 
-    def create_layers(self) -> None:
-        """Create the layers that are missing, and make sure that all exist."""
-        for layer, comment in LAYERS.items():
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.prefix + layer)} COMMENT {_text(comment)}")
+    def create_layers(self, folder: str) -> None:
+        """Create the layers that are missing, with their own locations under `folder`, and make sure that all exist."""
+        for layer in self.missing_layers():
+            self.spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {quoted(self.prefix + layer)} "
+                f"COMMENT {_text(LAYERS[layer])} LOCATION {_text(f'{folder}/{layer}.db')}"
+            )
         if missing := self.missing_layers():
             raise RuntimeError(f"The catalog lacks the layers {missing}.")
 

@@ -12,6 +12,7 @@ from tillstream.warehouse.datasets import (
     RawTable,
     RescuingTable,
     ValidatedTable,
+    View,
 )
 from tillstream.warehouse.store import Warehouse
 
@@ -27,5 +28,6 @@ __all__ = [
     "RawTable",
     "RescuingTable",
     "ValidatedTable",
+    "View",
     "Warehouse",
 ]

@@ -12,11 +12,19 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.cdc import DELETED, ChangeSpec
+from tillstream.operators.cdc import DELETED, ChangeSpec, full_history, latest_state, mark_deletes, without_tombstones
 from tillstream.operators.incremental import add_up, gained_rows
-from tillstream.operators.quality import Rule
+from tillstream.operators.quality import Rule, is_kept
 from tillstream.session import empty_frame
-from tillstream.sources.files import Feed, list_files, read_files, source_file, source_wave, stream_files
+from tillstream.sources.files import (
+    Feed,
+    list_files,
+    read_files,
+    source_file,
+    source_landed_at,
+    source_wave,
+    stream_files,
+)
 from tillstream.sources.json_lines import parse_json_lines
 from tillstream.sources.load_once import load_new_files
 from tillstream.streaming.append_table import AppendTable
@@ -59,10 +67,14 @@ class Dataset(ABC):
     def update(self, warehouse: Warehouse, table: Table) -> list[Batch]:
         """Bring `table` up to date, and tell what that took."""
 
+    def recompute(self, warehouse: Warehouse) -> DataFrame:
+        """The rows that one batch query over the stored upstream tables gives, for tables that have such a query."""
+        raise TypeError(f"{self.name} cannot be recomputed from other tables.")
+
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class RawTable(Dataset):
-    """Every record of a feed, streamed in unchanged, with the time of loading and the name of its file.
+    """Every record of a feed, streamed in unchanged, with the time of loading and its file's name, wave and age.
 
     If the feed declares no schema, it is inferred on the first run that finds files, and kept.
     """
@@ -92,7 +104,12 @@ class RawTable(Dataset):
         return table.loaded_files()
 
     def _lineage(self) -> dict[str, Column]:
-        return {self.time_column: F.current_timestamp(), self.file_column: source_file()}
+        return {
+            self.time_column: F.current_timestamp(),
+            self.file_column: source_file(),
+            "source_wave": source_wave(),
+            "source_landed_at": source_landed_at(),
+        }
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -108,8 +125,7 @@ class RescuingTable(RawTable):
             return []
         folder = warehouse.landing_folder(self.feed)
         lines = stream_files(warehouse.spark, self.feed, folder, warehouse.batch_bytes)
-        traced = lines.withColumns({**self._lineage(), "wave": source_wave()})
-        return table.append(parse_json_lines(traced, "line", kinds))
+        return table.append(parse_json_lines(lines.withColumns(self._lineage()), "line", kinds))
 
     def saved_fields(self, warehouse: Warehouse, table: AppendTable) -> dict[str, str]:
         """The kind of each field by name: as saved, or else inferred from the landed files and saved."""
@@ -168,10 +184,15 @@ class ValidatedTable(Dataset):
         return (self.source,)
 
     def update(self, warehouse: Warehouse, table: AppendTable) -> list[Batch]:
-        rows = warehouse.stream(self.source)
+        return table.append(validated(self._selected(warehouse, warehouse.stream(self.source)), self.rules))
+
+    def recompute(self, warehouse: Warehouse) -> DataFrame:
+        return self._selected(warehouse, warehouse.read(self.source)).where(is_kept(self.rules))
+
+    def _selected(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         if self.quarantine and warehouse.position(self.quarantine):
             rows = rows.join(warehouse.read(self.quarantine).select(self.row_id), self.row_id, "left_anti")
-        return table.append(validated(self.select(rows), self.rules))
+        return self.select(rows)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -191,6 +212,10 @@ class ChangeTable(Dataset):
     def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
         return apply_changes(table, warehouse.stream(self.source), self.spec, self.keep_history)
 
+    def recompute(self, warehouse: Warehouse) -> DataFrame:
+        changes = mark_deletes(warehouse.read(self.source), self.spec)
+        return without_tombstones((full_history if self.keep_history else latest_state)(changes, self.spec))
+
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class MaintainedTable(Dataset):
@@ -212,43 +237,45 @@ class MaintainedTable(Dataset):
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class MaterializedView(Dataset):
-    """The stored result of `query(*inputs)`, computed anew whenever one of the inputs has changed."""
+class View(Dataset):
+    """The stored result of `query(*inputs)`."""
 
     inputs: Sequence[Dataset]
     query: Callable[..., DataFrame]
-    partition_by: Callable[[], Column] | None = None
 
     @property
     def upstream(self) -> Sequence[Dataset]:
         return self.inputs
 
+    def recompute(self, warehouse: Warehouse) -> DataFrame:
+        return self.query(*map(warehouse.read, self.inputs))
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
+class MaterializedView(View):
+    """A view that is computed anew whenever one of its inputs has changed."""
+
+    partition_by: Callable[[], Column] | None = None
+
     def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
         positions = [warehouse.position(dataset) for dataset in self.inputs]
         if None not in positions and positions == table.latest_note("input_positions"):
             return []
-        rows = self.query(*map(warehouse.read, self.inputs))
         partition = self.partition_by() if self.partition_by else None
-        return [_batch(table.replace(rows, {"input_positions": positions}, partition))]
+        return [_batch(table.replace(self.recompute(warehouse), {"input_positions": positions}, partition))]
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class IncrementalView(Dataset):
-    """The stored result of `query(*inputs)`, updated from just the files that its inputs have gained.
+class IncrementalView(View):
+    """A view that is updated from just the files that its inputs have gained.
 
     The inputs must be append-only. The query may project, filter and inner-join them, in which case
     `joined_on` names the keys; or it may count and sum by the keys `grouped_by`.
     """
 
-    inputs: Sequence[Dataset]
-    query: Callable[..., DataFrame]
     joined_on: Sequence[str] = ()
     grouped_by: Sequence[str] = ()
 
-    @property
-    def upstream(self) -> Sequence[Dataset]:
-        return self.inputs
-
     def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
         scans = [(rows, set(rows.inputFiles())) for rows in map(warehouse.read, self.inputs)]
         present, taken = set().union(*(files for _, files in scans)), recorded_paths(table)

@@ -68,9 +68,13 @@ class EventLog:
         lines = "".join(json.dumps(shared | event) + "\n" for event in events)
         self._files.write_text(f"{self.folder}/{attempt.run_id}-{unique_name()}.json", lines)
 
+    def exists(self) -> bool:
+        """Whether anything has been recorded."""
+        return self._files.exists(self.folder)
+
     def read(self) -> DataFrame:
         """All events so far."""
-        if not self._files.exists(self.folder):
+        if not self.exists():
             return empty_frame(self.spark, SCHEMA)
         return self.spark.read.schema(SCHEMA).json(self.folder)
 

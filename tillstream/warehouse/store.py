@@ -53,11 +53,19 @@ class Warehouse:
         self.event_log = EventLog(spark, f"{root}/event_log")
         self._attached: dict[Dataset, tuple[Feed, str]] = {}
 
+    def exists(self) -> bool:
+        """Whether any table was ever refreshed under this root."""
+        return self.event_log.exists()
+
     def set_up(self) -> None:
         """Create the landing folder and the catalog's layers, where they are missing."""
         FileSystem(self.spark, self.landing_root).make_folder(self.landing_root)
+        self.create_layers()
+
+    def create_layers(self) -> None:
+        """Create the layers that the catalog lacks, if there is a catalog."""
         if self.catalog:
-            self.catalog.create_layers()
+            self.catalog.create_layers(f"{self.root}/catalog")
 
     def attach(self, dataset: Dataset, location: str, schema: str) -> None:
         """Take a dataset's rows from append-only Parquet files that some other job maintains."""
