@@ -8,7 +8,7 @@ from statistics import fmean
 
 import pytest
 
-from tests.helpers import assert_rows, tuples
+from tests.helpers import assert_rows, plan_of, settings, tuples
 from tillstream.operators.bags import bag_difference, count_differences
 from tillstream.operators.components import connected_components
 from tillstream.operators.incremental import gained_rows
@@ -17,7 +17,7 @@ from tillstream.operators.profile import fill_counts, profile_text
 from tillstream.operators.quantiles import exact_percentiles
 from tillstream.operators.series import day_range, fill_days
 from tillstream.operators.sketches import heavy_hitters
-from tillstream.session import small_frame
+from tillstream.session import materialize, small_frame
 
 
 def test_the_greatest_row_is_chosen_bytewise_with_nulls_least(spark):
@@ -40,6 +40,14 @@ def test_a_crowded_key_filter_lets_some_other_keys_through_but_misses_none(spark
     assert sorted([*touched, *untouched]) == tuples(stored)
 
 
+def test_the_range_of_a_batch_reaches_the_scan_of_the_touched_rows(spark, as_if_large):
+    stored = materialize(spark.range(1_000))
+    touched, untouched = split_touched(stored, spark.range(900, 950), ["id"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(id,900), LessThanOrEqual(id,949)" in plan_of(touched)
+    assert (touched.count(), untouched.count()) == (50, 950)
+
+
 def test_bags_differ_by_their_surplus_copies(spark):
     before = small_frame(spark, [(None,), (None,), (1,), (2,)], "value int")
     after = small_frame(spark, [(None,), (1,), *[(3,)] * 20_001], "value int")

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -6,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, settings
+from tillstream.operators.incremental import add_up
 from tillstream.operators.keyed import greatest_per_key
 from tillstream.operators.merge import MergeConflict, delete, insert, update
 from tillstream.session import small_frame, unique_name
@@ -15,6 +17,8 @@ from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import SchemaConflict, free_column_names
 from tillstream.tables.versioned import VersionedTable
 
+KEYED = "key bigint, value bigint"
+
 
 @pytest.fixture
 def table(spark, tmp_path):
@@ -23,6 +27,23 @@ def table(spark, tmp_path):
     return stored
 
 
+@pytest.fixture
+def four_files(spark, tmp_path):
+    """A table that counts as large, with the keys 0 to 39,999 in four files of consecutive keys."""
+    stored = VersionedTable(spark, str(tmp_path / "four files"))
+    stored.replace(spark.range(40_000, numPartitions=4).selectExpr("id AS key", "1L AS value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield stored
+
+
+def add(table, *rows):
+    return table.upsert(small_frame(table.spark, rows, KEYED), ["key"], partial(add_up, keys=["key"]))
+
+
+def shared_files(table, version, other):
+    return len(set(table.read(version).inputFiles()) & set(table.read(other).inputFiles()))
+
+
 @pytest.fixture
 def catalog(spark, tmp_path):
     layers = Catalog(spark, f"test_{unique_name()}_")
@@ -62,7 +83,7 @@ def test_an_append_may_add_columns_but_not_retype_them(spark, table):
     with pytest.raises(SchemaConflict, match="key"):
         table.append(small_frame(spark, [(4,)], "key bigint"))
     assert_rows(table.read(), [(1, "a", None), (2, "b", None), (3, None, True)])
-    assert table.unused_folders(keep_versions=1) == []
+    assert table.unused_paths(keep_versions=1) == []
 
 
 def test_an_upsert_combines_touched_keys_and_keeps_the_others(spark, as_if_large, table):
@@ -72,6 +93,45 @@ def test_an_upsert_combines_touched_keys_and_keeps_the_others(spark, as_if_large
     assert table.row_count() == 3
 
 
+def test_a_sparse_upsert_rewrites_only_the_files_that_hold_its_keys(four_files):
+    add(four_files, (5, 10), (39_999, 10), (None, 10))
+    add(four_files, (50_000, 10))
+    add(four_files, (None, 10), (15_000, 10))
+    assert [shared_files(four_files, 0, version) for version in (1, 2, 3)] == [2, 2, 1]
+    changed = [(5, 11), (15_000, 11), (39_999, 11), (50_000, 10), (None, 20)]
+    assert_rows(four_files.read().where("value > 1"), changed)
+    assert four_files.row_count() == four_files.read().count() == 40_002
+    assert four_files.read(0).where("value = 1").count() == 40_000
+
+
+def test_a_batch_as_large_as_its_table_rewrites_all_files(four_files):
+    four_files.upsert(four_files.read().where("key = 5"), ["key"], partial(add_up, keys=["key"]))
+    assert shared_files(four_files, 0, 1) == 0
+    assert_rows(four_files.read().groupBy("value").count(), [(1, 39_999), (2, 1)])
+
+
+def test_a_sparse_merge_spares_the_other_files_and_counts_their_rows(spark, four_files):
+    clauses = [delete("source.value IS NULL"), update({"value": "source.value"}), insert({"key": "source.key"})]
+    merged = four_files.merge(small_frame(spark, [(1, None), (2, None), (3, 7), (-1, 0)], KEYED), ["key"], clauses)
+    assert (merged.rows_deleted, merged.rows_updated, merged.rows_inserted, merged.total_rows) == (2, 1, 1, 39_999)
+    assert shared_files(four_files, 0, 1) == 3
+    assert_rows(four_files.read().where("key < 5"), [(-1, None), (0, 1), (3, 7), (4, 1)])
+
+    idle = four_files.merge(small_frame(spark, [(-2, None)], KEYED), ["key"], clauses[:2])
+    assert (idle.rows_deleted, idle.total_rows, four_files.read().count()) == (0, 39_999, 39_999)
+
+
+def test_a_partly_rewritten_table_is_whole_by_name_and_without_its_unused_files(spark, catalog, four_files):
+    add(four_files, (5, 10))
+    catalog.register("gold", "things", four_files.location(), Description("", {}, four_files.schema()))
+    assert_rows(spark.table(catalog.name("gold", "things")).groupBy("value").count(), [(1, 39_999), (11, 1)])
+
+    assert four_files.unused_paths(keep_versions=2) == []
+    (replaced,) = four_files.unused_paths(keep_versions=1)
+    Path(replaced).unlink()
+    assert four_files.read().count() == 40_000
+
+
 def test_the_history_counts_what_each_merge_did_and_omits_refused_ones(spark, table):
     clauses = [delete("source.value IS NULL"), update({"value": "source.value"}), insert({"key": "source.key"})]
     changes = small_frame(spark, [(1, None), (2, "b"), (3, "c"), (4, "d")], "key int, value string")
@@ -86,8 +146,8 @@ def test_the_history_counts_what_each_merge_did_and_omits_refused_ones(spark, ta
 def test_folders_are_unused_once_no_kept_version_needs_them(table):
     first = table.location()
     table.replace(table.read())
-    assert table.unused_folders(keep_versions=2) == []
-    assert table.unused_folders(keep_versions=1) == [first]
+    assert table.unused_paths(keep_versions=2) == []
+    assert table.unused_paths(keep_versions=1) == [first]
 
 
 def test_field_names_that_would_clash_get_columns_of_their_own():

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.keyed import split_touched
-from tillstream.operators.skew import is_small, salted_join
+from tillstream.operators.sizes import is_small
+from tillstream.operators.skew import salted_join
 from tillstream.operators.stack import stack
 
 EFFECT = "_effect"

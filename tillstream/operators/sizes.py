@@ -1,0 +1,35 @@
+"""Choosing a plan by the size of its inputs. Spark estimates sizes from those of the files, without a job."""
+
+from pyspark.sql import DataFrame
+
+from tillstream.session import materialize
+
+# The setting for the largest batch, as a share of its table's size, that is worth sifting the table for.
+SPARSE_SHARE = "spark.tillstream.sparseBatchShare"
+_USUAL_SPARSE_SHARE = "0.1"
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are under the session's limit for broadcasts."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def is_sparse(batch: DataFrame, stored: DataFrame) -> bool:
+    """Whether a batch, such as one day's, is so much smaller than a large table that most keys must be spared.
+
+    Otherwise, as in a backfill, looking for the spared keys costs more than passing over the table once.
+    """
+    share = float(stored.sparkSession.conf.get(SPARSE_SHARE, _USUAL_SPARSE_SHARE))
+    return not is_small(stored) and _estimated_bytes(batch) < share * _estimated_bytes(stored)
+
+
+def settled(rows: DataFrame) -> DataFrame:
+    """Rows that are about to be read several times: as they are if small, and otherwise computed once and stored.
+
+    Spark also knows the true size of stored rows, which decides whether it may broadcast them.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

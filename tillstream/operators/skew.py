@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.session import materialize
+from tillstream.operators.sizes import is_small
 
 ROWS_PER_SALT = 250_000
 
@@ -18,20 +18,6 @@ _SIGHTINGS = 25
 _MOST_HOT_KEYS = 256
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is under the session's limit for broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def settled(rows: DataFrame) -> DataFrame:
-    """Rows that are about to be read several times: as they are if small, and otherwise computed once and stored.
-
-    Spark also knows the true size of stored rows, which decides whether it may broadcast them.
-    """
-    return rows if is_small(rows) else materialize(rows)
-
-
 @dataclass(frozen=True)
 class Salting:
     """How many salts each hot key gets. Keys go by their hash, which covers nulls and compound keys.

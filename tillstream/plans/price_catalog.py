@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import empty_to_null, quoted
 from tillstream.operators.merge import MergeConflict, delete, insert, update
-from tillstream.operators.skew import settled
+from tillstream.operators.sizes import settled
 from tillstream.plans.feeds import PRICE_LISTS
 from tillstream.session import unique_name
 from tillstream.sources.files import read_files

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.cdc import ChangeSpec, full_history, latest_state, mark_deletes
 from tillstream.operators.keyed import split_touched
 from tillstream.operators.quality import enforce
-from tillstream.operators.skew import is_small, settled
+from tillstream.operators.sizes import is_small, settled
 from tillstream.streaming.runs import Batch, drain_into
 from tillstream.tables.versioned import Notes, VersionedTable
 

@@ -88,7 +88,8 @@ class Catalog:
         return self._describe(self.name(layer, table))
 
     def _describe(self, name: str) -> Description:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
+        properties = {key: value for key, value in listed if not key.startswith("option.")}
         return Description(self.spark.catalog.getTable(name).description, properties, self.spark.table(name).schema)
 
 

@@ -2,9 +2,10 @@
 
 Every write goes to a new folder, and counts only once a journal entry names that folder. A write that
 fails or is cut off therefore leaves the table as it was, and readers never see a mix of two versions.
+A small change to a large table rewrites only the files that hold its keys; versions share all the others.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
@@ -13,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.keyed import split_touched
+from tillstream.operators.keyed import files_holding, split_touched
 from tillstream.operators.merge import EFFECT, Clause, Effect, merge_effects, surviving
+from tillstream.operators.sizes import is_sparse, settled
 from tillstream.session import empty_frame, small_frame, unique_name
 from tillstream.tables.filesystem import FileSystem
 from tillstream.tables.journal import Journal
@@ -27,12 +29,12 @@ Notes = Mapping[str, Any] | None
 
 @dataclass(frozen=True, kw_only=True)
 class Version:
-    """One state of a table: where its rows lie, how it came about, and what its writer noted."""
+    """One state of a table: the folders or single files with its rows, how it came about, and its writer's notes."""
 
     number: int
     operation: str
     written_at: str
-    folders: list[str]
+    paths: list[str]
     schema_json: dict
     total_rows: int
     rows_inserted: int
@@ -51,13 +53,23 @@ _UNWRITTEN = Version(
     number=-1,
     operation="none",
     written_at="",
-    folders=[],
+    paths=[],
     schema_json=StructType().jsonValue(),
     total_rows=0,
     rows_inserted=0,
 )
 
 
+@dataclass(frozen=True)
+class _Rewrite:
+    """A batch of changes, the stored rows that are written anew with it, and the paths and rows that stay put."""
+
+    batch: DataFrame
+    stored: DataFrame
+    spared_paths: Sequence[str] = ()
+    spared_rows: int = 0
+
+
 class VersionedTable:
     """The table in `folder`. Any number of sessions may read it while one writes."""
 
@@ -97,20 +109,20 @@ class VersionedTable:
 
     def location(self) -> str:
         """A path, or a pattern of paths, for just the current version's files."""
-        folders = self.latest().folders
-        return self._data(folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
+        paths = self.latest().paths
+        return self._data(paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or the given version, with the schema that it had."""
         if version is not None and not 0 <= version < self.position():
             raise LookupError(f"The table in {self.folder} has no version {version}.")
         chosen = self.latest() if version is None else Version(**self._journal.read(version))
-        return self._scan(chosen.schema, chosen.folders)
+        return self._scan(chosen.schema, chosen.paths)
 
     def read_last_append(self) -> tuple[DataFrame, DataFrame]:
         """The current rows in two parts: those from before the last write, and those that it added."""
         latest = self.latest()
-        return self._scan(latest.schema, latest.folders[:-1]), self._scan(latest.schema, latest.folders[-1:])
+        return self._scan(latest.schema, latest.paths[:-1]), self._scan(latest.schema, latest.paths[-1:])
 
     def history(self) -> DataFrame:
         """One row for each version, with its time, operation, row counts and notes."""
@@ -133,16 +145,19 @@ class VersionedTable:
         )
         return small_frame(self.spark, rows, schema)
 
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """Data folders that the last `keep_versions` versions do not need.
+    def unused_paths(self, keep_versions: int) -> list[str]:
+        """The data folders and files that the last `keep_versions` versions do not need.
 
         The library removes none. A retention job may, while nothing is writing to the table.
         """
         if keep_versions < 1:
             raise ValueError("The current version must be kept.")
-        needed = {name for version in self.versions()[-keep_versions:] for name in version.folders}
-        present = FileSystem(self.spark, self.folder).names_in(f"{self.folder}/data")
-        return [self._data(name) for name in present if name not in needed]
+        files = FileSystem(self.spark, self.folder)
+        needed = {path for version in self.versions()[-keep_versions:] for path in version.paths}
+        partly_needed = set(map(_folder_of, needed)) - needed
+        present = set(files.names_in(f"{self.folder}/data")) - partly_needed
+        present |= {f"{folder}/{name}" for folder in partly_needed for name in files.names_in(self._data(folder))}
+        return [self._data(path) for path in sorted(present - needed)]
 
     def create_if_missing(self) -> None:
         """Declare the table without columns, for its first append to define."""
@@ -168,7 +183,7 @@ class VersionedTable:
         schema = widened(base.schema, rows.schema)
         folder, count = self._write(rows)
         counts = {"total_rows": base.total_rows + count, "rows_inserted": count}
-        return self._commit(base, "append", [*base.folders, folder], schema, notes, **counts)
+        return self._commit(base, "append", [*base.paths, folder], schema, notes, **counts)
 
     def upsert(
         self,
@@ -179,35 +194,52 @@ class VersionedTable:
     ) -> Version:
         """Fold rows into the table: `combine` turns the stored and new rows of each key into its next rows."""
         base = self.latest()
-        if base.folders:
-            touched, untouched = split_touched(self._scan(base.schema, base.folders), rows, keys)
-            combined = combine(touched.unionByName(rows, allowMissingColumns=True))
+        if base.paths:
+            rewrite = self._rewrite_for(base, rows, keys)
+            touched, untouched = split_touched(rewrite.stored, rewrite.batch, keys)
+            combined = combine(touched.unionByName(rewrite.batch, allowMissingColumns=True))
             result = combined.unionByName(untouched, allowMissingColumns=True)
         else:
-            result = combine(rows)
+            rewrite, result = _Rewrite(rows, rows.limit(0)), combine(rows)
+        schema = widened(base.schema, result.schema)
         folder, count = self._write(result)
-        counts = {"total_rows": count, "rows_inserted": count - base.total_rows, "rows_updated": None}
-        return self._commit(base, "upsert", [folder], result.schema, notes, **counts)
+        total = rewrite.spared_rows + count
+        counts = {"total_rows": total, "rows_inserted": total - base.total_rows, "rows_updated": None}
+        return self._commit(base, "upsert", [*rewrite.spared_paths, folder], schema, notes, **counts)
 
     def merge(
         self, source: DataFrame, keys: Sequence[str], clauses: Sequence[Clause], notes: Notes = None
     ) -> Version:
         """Apply conditional updates, deletes and inserts as one change, or raise `MergeConflict`."""
-        base = self.latest()
-        tally = Observation()
-        effects = merge_effects(self._scan(base.schema, base.folders), source, keys, clauses).observe(
+        base, tally = self.latest(), Observation()
+        rewrite = self._rewrite_for(base, source, keys)
+        effects = merge_effects(rewrite.stored, rewrite.batch, keys, clauses).observe(
             tally, *(F.count_if(F.col(EFFECT) == effect.value).alias(f"rows_{effect}") for effect in Effect)
         )
         folder, count = self._write(surviving(effects))
-        return self._commit(base, "merge", [folder], base.schema, notes, total_rows=count, **tally.get)
+        counts = {"total_rows": rewrite.spared_rows + count, **tally.get}
+        return self._commit(base, "merge", [*rewrite.spared_paths, folder], base.schema, notes, **counts)
+
+    def _rewrite_for(self, base: Version, batch: DataFrame, keys: Sequence[str]) -> _Rewrite:
+        """Narrow a change to the files that hold its keys, unless it is large or the table is partitioned."""
+        stored = self._scan(base.schema, base.paths)
+        if not base.paths or PARTITION in stored.columns or not is_sparse(batch, stored):
+            return _Rewrite(batch, stored)
+        batch = settled(batch)
+        hit = _relative(files_holding(stored, batch, keys))
+        opened = set(map(_folder_of, hit))
+        spared = [path for path in base.paths if _folder_of(path) not in opened]
+        spared += sorted(file for file in _relative(stored.inputFiles()) - hit if _folder_of(file) in opened)
+        rewritten = self._scan(base.schema, sorted(hit))
+        return _Rewrite(batch, rewritten, spared, base.total_rows - rewritten.count())
 
     def _data(self, name: str) -> str:
         return f"{self.folder}/data/{name}"
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._data, folders))
+        return self.spark.read.schema(schema).parquet(*map(self._data, paths))
 
     def _write(self, rows: DataFrame, partitioned: bool = False) -> tuple[str, int]:
         name, written = unique_name(), Observation()
@@ -216,16 +248,25 @@ class VersionedTable:
         return name, written.get["rows"]
 
     def _commit(
-        self, base: Version, operation: str, folders: list[str], schema: StructType, notes: Notes, **counts
+        self, base: Version, operation: str, paths: list[str], schema: StructType, notes: Notes, **counts
     ) -> Version:
         version = Version(
             number=base.number + 1,
             operation=operation,
             written_at=datetime.now(UTC).isoformat(),
-            folders=folders,
+            paths=paths,
             schema_json=schema.jsonValue(),
             notes=dict(notes or {}),
             **counts,
         )
         self._journal.write(version.number, asdict(version))
         return version
+
+
+def _relative(urls: Iterable[str]) -> set[str]:
+    """Data files in the form that a version lists them in: `folder/file`."""
+    return {"/".join(url.split("/")[-2:]) for url in urls}
+
+
+def _folder_of(path: str) -> str:
+    return path.partition("/")[0]
