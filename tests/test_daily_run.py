@@ -56,6 +56,7 @@ def test_tables_are_refreshed_and_inspected_from_the_command_line(warehouse, lan
         "show orders_by_date": "North",
         "history orders_by_date": "upsert",
         "history orders_by_date --version 0": "2026-03-01",
+        "describe orders_bronze": "reset_allowed: false",
         "events": "valid_date",
         "verify orders_silver orders_by_date": "surplus_rows",
     }
@@ -64,6 +65,24 @@ def test_tables_are_refreshed_and_inspected_from_the_command_line(warehouse, lan
         assert shown in capsys.readouterr().out
 
 
+def test_setting_up_makes_a_folder_for_each_feed(spark, tmp_path):
+    assert main(["set-up", "--warehouse", str(tmp_path / "tables"), "--landing", str(tmp_path / "new")]) == 0
+    feeds = {folder.name for folder in (tmp_path / "new").iterdir()}
+    assert feeds == {"orders", "status", "customers", "employees", "products"}
+
+
+def test_products_are_loaded_by_folder_and_pattern_and_then_queried(warehouse, landing, capsys):
+    landing.parquet("extra/a.parquet", product_id=[1, 2], category=["Toys", "Tools"])
+    folder = str(landing.parquet("extra/b.parquet", product_id=[40], category=["Toys"]).parent)
+    for pattern in ("a.*", "*.parquet", "*.parquet"):
+        assert main(["load-products", folder, "--pattern", pattern, "--warehouse", warehouse.root]) == 0
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["2", "1", "0"]
+
+    query = "SELECT sum(product_id) FROM products_load_once WHERE category = :kind"
+    assert main(["sql", query, "--parameter", "kind", "Toys", "--warehouse", warehouse.root]) == 0
+    assert "41|" in capsys.readouterr().out
+
+
 def test_a_refused_catalog_batch_shows_in_the_exit_status(warehouse, landing):
     prices = str(landing.text("prices.csv", "product_id,product_name,price,status", "1,A,1,update", "1,A,2,update"))
     arguments = ["merge-catalog", "--warehouse", warehouse.root]

@@ -2,7 +2,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from tillstream.session import materialize, shared_folder
+from tests.helpers import settings
+from tillstream.session import LOCAL_SETTINGS, materialize, prepare_session, shared_folder
+
+
+def test_a_session_from_elsewhere_is_put_in_utc_and_keeps_its_other_choices(spark):
+    chosen = dict.fromkeys(LOCAL_SETTINGS, "its own")
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo", **chosen}):
+        prepare_session(spark)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert {name: spark.conf.get(name) for name in chosen} == chosen
 
 
 def test_intermediate_results_lie_in_the_configured_folder(spark):

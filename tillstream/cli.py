@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,9 @@ from tillstream import models, reports
 from tillstream.plans import DATASETS, daily_run, operations
 from tillstream.plans.outlets import refresh_or_quarantine
 from tillstream.plans.price_catalog import update_catalog
+from tillstream.plans.products import PRODUCTS_LOAD_ONCE
 from tillstream.session import build_session, materialize
+from tillstream.sources.load_once import load_new_files
 from tillstream.tables.catalog import Catalog
 from tillstream.tables.versioned import VersionedTable
 from tillstream.warehouse import ChangeTable, ValidatedTable, View, Warehouse
@@ -32,6 +35,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.command(build_session(), options) or 0
 
 
+def set_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create the landing zone with a folder for each daily feed, and the catalog's layers."""
+    warehouse = _warehouse(spark, options)
+    warehouse.set_up()
+    for loader in daily_run.LOADERS:
+        print(warehouse.landing_folder(loader.feed))
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check what has landed, refresh all layers, and print the summary."""
     result = daily_run.run_all(spark, options.landing, options.warehouse, **_settings(spark, options))
@@ -44,6 +55,14 @@ def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     _warehouse(spark, options).refresh(*(DATASETS[name] for name in options.tables), full=options.full)
 
 
+def load_products(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the product files of any folder, skipping those that were loaded before."""
+    warehouse, feed = _warehouse(spark, options), replace(PRODUCTS_LOAD_ONCE.feed, pattern=options.pattern)
+    load = load_new_files(warehouse.table(PRODUCTS_LOAD_ONCE), feed, options.folder)
+    warehouse.publish(PRODUCTS_LOAD_ONCE)
+    print(f"{load.rows_inserted} rows inserted, {load.total_rows} in all")
+
+
 def outlet_orders(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the outlets' orders, quarantining any lines that would stop them."""
     refresh_or_quarantine(_warehouse(spark, options))
@@ -90,6 +109,21 @@ def show(spark: SparkSession, options: argparse.Namespace) -> None:
     Warehouse(spark, options.warehouse).read(DATASETS[options.table]).show(options.rows, truncate=60)
 
 
+def describe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print a table's comment, properties, row count and columns."""
+    dataset = DATASETS[options.table]
+    rows = Warehouse(spark, options.warehouse).read(dataset)
+    for label, value in {"comment": dataset.comment, **dataset.properties, "rows": rows.count()}.items():
+        print(f"{label}: {value}")
+    rows.printSchema()
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL query, in which every stored table goes by its name, and print the result."""
+    Warehouse(spark, options.warehouse).create_views(DATASETS.values())
+    spark.sql(options.query, args=dict(options.parameter)).show(options.rows, truncate=60)
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute a report or model from the archive, and write it as Parquet or print some rows."""
     rows = REPORTS[options.name](spark, options.archive)
@@ -128,10 +162,14 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
+    add(set_up, stored, landed, writing)
     add(run, stored, landed, writing)
     refreshing = add(refresh, stored, landed, writing)
     refreshing.add_argument("tables", nargs="+", choices=DATASETS, metavar="TABLE", help="%(choices)s")
     refreshing.add_argument("--full", action="store_true", help="rebuild all but protected tables from scratch")
+    loading = add(load_products, stored, writing)
+    loading.add_argument("folder", help="folder with Parquet files")
+    loading.add_argument("--pattern", default=PRODUCTS_LOAD_ONCE.feed.pattern, help="names to load: %(default)s")
     add(outlet_orders, stored, landed, writing)
     merging = add(merge_catalog, stored, writing)
     merging.add_argument("--price-list", help="CSV file that replaces the catalog")
@@ -143,6 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     versions.add_argument("table", choices=VERSIONED, metavar="TABLE", help="%(choices)s")
     versions.add_argument("--version", type=int, help="print this version's rows")
     add(show, stored, printing).add_argument("table", choices=DATASETS, metavar="TABLE", help="%(choices)s")
+    add(describe, stored).add_argument("table", choices=DATASETS, metavar="TABLE", help="%(choices)s")
+    querying = add(sql, stored, printing)
+    querying.add_argument("query", help="Spark SQL, with :NAME for each parameter")
+    querying.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     reporting = add(report, printing)
     reporting.add_argument("name", choices=REPORTS, metavar="REPORT", help="%(choices)s")
     reporting.add_argument("--archive", required=True, help="a warehouse, or a folder with one table for each feed")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.incremental import add_up
 from tillstream.operators.keyed import split_touched
+from tillstream.operators.sizes import settled
 from tillstream.operators.skew import salted_join
 from tillstream.plans.customers import CUSTOMERS_BRONZE_RAW, clean_changes, current_customers
 from tillstream.plans.orders import ORDERS_BRONZE, valid_orders
@@ -117,30 +118,37 @@ def standing_alerts(spans: DataFrame) -> DataFrame:
     return overdue.select("order_id", "order_timestamp", deadline.alias("deadline"), "closed_at")
 
 
-def find_recipients(order_records: DataFrame, customer_records: DataFrame) -> DataFrame:
-    """For each order that asks for notifications, its customer's current email."""
-    asking = valid_orders(order_records).where("notifications = 'Y' AND order_id IS NOT NULL")
-    emails = current_customers(clean_changes(customer_records)).select("customer_id", "email")
-    addressed = salted_join(asking.select("order_id", "customer_id"), emails, ["customer_id"], "left")
-    return addressed.where("email IS NOT NULL").select("order_id", "customer_id", "email").distinct()
+def due_messages(finished: DataFrame, order_records: DataFrame, customer_records: DataFrame) -> DataFrame:
+    """A message to the customer's current email for each way in which an order that asks for them finished.
 
-
-def queue_notifications(table: VersionedTable, status_records: DataFrame, recipients: DataFrame) -> list[Batch]:
-    """Queue one message for each way in which an order finishes and each of its recipients.
-
-    An event is judged once, when it lands. If its order has no recipient by then, it gives no message.
+    Only the orders that the events name are looked up, and only those orders' customers.
     """
+    flags = [F.bool_or(has_status(status)).alias(status) for status in FINAL_STATUSES]
+    concerned, _ = split_touched(order_records, finished, ["order_id"])
+    asking = valid_orders(concerned).where("notifications = 'Y'").select("order_id", "customer_id")
+    ended = salted_join(asking, finished.groupBy("order_id").agg(*flags), ["order_id"], "left")
+    due = settled(ended.where("delivered IS NOT NULL"))
+
+    changes, _ = split_touched(customer_records, due, ["customer_id"])
+    emails = current_customers(clean_changes(changes)).select("customer_id", "email")
+    return (
+        salted_join(due, emails, ["customer_id"], "left")
+        .where("email IS NOT NULL")
+        .unpivot(["order_id", "customer_id", "email"], list(FINAL_STATUSES), "order_status", "happened")
+        .where("happened")
+        .select("order_id", "customer_id", "order_status", "email")
+    )
+
 
-    def messages(finished: DataFrame) -> DataFrame:
-        outcomes = finished.groupBy("order_id").agg(
-            *(F.bool_or(has_status(status)).alias(status) for status in FINAL_STATUSES)
-        )
-        concerned, _ = split_touched(recipients, finished, ["order_id"])
-        due = salted_join(concerned, outcomes, ["order_id"], "left").where("delivered IS NOT NULL")
-        each = due.unpivot(recipients.columns, list(FINAL_STATUSES), "order_status", "happened").where("happened")
-        return each.select("order_id", "customer_id", "order_status", "email")
+def queue_notifications(
+    table: VersionedTable, status_records: DataFrame, order_records: DataFrame, customer_records: DataFrame
+) -> list[Batch]:
+    """Queue those of each batch's `due_messages` that were never queued before.
 
+    An event is judged once, when it lands. If its order or customer is not known by then, it gives no message.
+    """
     finished = status_records.where(has_status(*FINAL_STATUSES)).select("order_id", "order_status")
+    messages = partial(due_messages, order_records=order_records, customer_records=customer_records)
     return append_unseen(table, finished, ["order_id", "customer_id", "order_status"], messages)
 
 
@@ -204,19 +212,11 @@ OVERDUE_ORDERS = MaterializedView(
     query=standing_alerts,
 )
 
-NOTIFICATION_RECIPIENTS = MaterializedView(
-    layer="silver",
-    name="notification_recipients",
-    comment="Where to send the news about each order",
-    inputs=[ORDERS_BRONZE, CUSTOMERS_BRONZE_RAW],
-    query=find_recipients,
-)
-
 NOTIFICATION_OUTBOX = MaintainedTable(
     layer="gold",
     name="notification_outbox",
     comment="Messages about finished orders, for a mailer to send",
     streams=[STATUS_BRONZE],
-    lookups=[NOTIFICATION_RECIPIENTS],
+    lookups=[ORDERS_BRONZE, CUSTOMERS_BRONZE_RAW],
     maintain=queue_notifications,
 )

@@ -16,7 +16,7 @@ from tillstream.plans.employees import EMPLOYEE_COLUMNS, EMPLOYEE_RULES, EMPLOYE
 from tillstream.plans.orders import ORDER_COLUMNS, ORDERS_BRONZE, valid_orders
 from tillstream.plans.products import PRODUCTS_STREAM_LOAD
 from tillstream.plans.status import EVENT_COLUMNS, STATUS_BRONZE, typed_events
-from tillstream.session import use_utc
+from tillstream.session import prepare_session
 from tillstream.warehouse import RawTable, Warehouse
 
 DELIVERY_COLUMNS = ("wave", "landing_file", "landed_at")
@@ -52,7 +52,7 @@ class Archive:
     """The deliveries that are kept in `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.folder = folder
         warehouse = Warehouse(spark, folder)

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import month_start, week_start
 from tillstream.operators.incremental import add_up
+from tillstream.operators.keyed import split_touched
 from tillstream.operators.series import day_range, fill_days
+from tillstream.operators.sizes import settled
 from tillstream.operators.stack import stack
 from tillstream.plans.customers import current_customers
 from tillstream.plans.orders import ORDERS_BY_DATE, daily_order_counts, valid_orders
@@ -62,8 +64,9 @@ def top_customers_by_region(spark: SparkSession, archive_dir: str, top: int = TO
     counts = archive.orders().groupBy("store_region", "customer_id").agg(F.count("*").alias("order_count"))
     ranking = Window.partitionBy("store_region").orderBy(F.desc("order_count"), "customer_id")
     # Spark applies this limit within each task first, so a region's customers are never sorted in one.
-    leaders = counts.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= top)
-    named = leaders.join(current_customers(archive.customer_changes()), "customer_id", "left")
+    leaders = settled(counts.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= top))
+    their_changes, _ = split_touched(archive.customer_changes(), leaders, ["customer_id"])
+    named = leaders.join(current_customers(their_changes), "customer_id", "left")
     return named.select("store_region", "rank_no", "customer_id", "order_count", "name")
 
 

@@ -40,9 +40,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Put a session in UTC: the feeds write times without a zone, and the reports count UTC days."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session that was started elsewhere, such as in a notebook, fit for the jobs.
+
+    It is put in UTC, since the feeds write times without a zone and the reports count UTC days. On a single
+    machine it also gets those of `LOCAL_SETTINGS` that it has not set itself.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if _is_local(spark.sparkContext.master):
+        for name, value in LOCAL_SETTINGS.items():
+            spark.conf.set(name, spark.conf.get(name, value))
 
 
 def shared_folder(spark: SparkSession) -> str:

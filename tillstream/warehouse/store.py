@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.quality import RuleViolation
-from tillstream.session import small_frame, unique_name, use_utc
+from tillstream.session import prepare_session, small_frame, unique_name
 from tillstream.sources.files import Feed, list_files, read_files, stream_files
 from tillstream.streaming.runs import Batch
 from tillstream.tables.catalog import Catalog, Description
@@ -43,7 +43,7 @@ class Warehouse:
         attempts: int = 1,
         batch_bytes: int | None = None,
     ):
-        use_utc(spark)
+        prepare_session(spark)
         self.spark = spark
         self.root = root
         self.landing_root = landing_root or f"{root}/landing_zone"
@@ -152,6 +152,12 @@ class Warehouse:
             location = self.table(dataset).location()
             self.catalog.register(dataset.layer, dataset.name, location, description, dataset.hide_where)
 
+    def create_views(self, datasets: Iterable[Dataset]) -> None:
+        """Name the current rows of each dataset that has been stored, for this session only."""
+        for dataset in datasets:
+            if (rows := self.read(dataset)).columns:
+                rows.createOrReplaceTempView(dataset.name)
+
     def _upstream_first(self, datasets: Iterable[Dataset]) -> list[Dataset]:
         ordered = []
         for dataset in datasets:
