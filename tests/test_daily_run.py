@@ -65,6 +65,13 @@ def test_tables_are_refreshed_and_inspected_from_the_command_line(warehouse, lan
         assert shown in capsys.readouterr().out
 
 
+def test_a_blocked_table_shows_in_the_exit_status_until_it_is_unblocked(landing, folders):
+    landing.json("customers/a.json", customer(1, 100), customer(None, 100))
+    assert main(["refresh", "customers_bronze_clean", *folders]) == BAD_DATA
+    assert main(["unblock", "customers_bronze_clean", *folders]) == 0
+    assert main(["refresh", "customers_bronze_clean", *folders]) == 0
+
+
 def test_setting_up_makes_a_folder_for_each_feed(spark, tmp_path):
     assert main(["set-up", "--warehouse", str(tmp_path / "tables"), "--landing", str(tmp_path / "new")]) == 0
     feeds = {folder.name for folder in (tmp_path / "new").iterdir()}

@@ -61,7 +61,7 @@ def test_updates_stop_at_the_first_wave_that_breaks_a_fail_rule(warehouse, deliv
 def test_offending_lines_are_quarantined_and_the_rest_is_published_once(warehouse, deliver):
     for wave, lines in enumerate([[order(1)], [order(2), "cut o"], [order(3, customer_id=None), order(4), order(4)]]):
         deliver(wave, *lines)
-        outlets.refresh_or_quarantine(warehouse)
+        warehouse.refresh_or_quarantine(outlets.OUTLET_ORDERS_SILVER)
     assert_rows(warehouse.read(outlets.OUTLET_ORDERS_SILVER), [1, 2, 4, 4], "order_id")
     assert_rows(warehouse.read(outlets.OUTLET_ORDERS_QUARANTINE), [1, 2], "wave")
     assert warehouse.event_log.read().where("event = 'failed'").count() == 2

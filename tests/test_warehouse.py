@@ -17,7 +17,7 @@ from tillstream.plans.customers import (
     CUSTOMERS_CURRENT,
     CUSTOMERS_HISTORY,
 )
-from tillstream.plans.orders import ORDERS_BRONZE, ORDERS_BY_DATE, ORDERS_SILVER
+from tillstream.plans.orders import ORDERS_BRONZE, ORDERS_BY_DATE, ORDERS_QUARANTINE, ORDERS_SILVER
 from tillstream.session import unique_name
 from tillstream.tables.catalog import Catalog
 from tillstream.warehouse import MaterializedView, Warehouse
@@ -70,6 +70,30 @@ def test_a_fail_rule_publishes_nothing_and_stops_only_the_tables_downstream(ware
     assert_rows(warehouse.event_log.read().where("error LIKE '%valid_id%'"), ["orders_silver"], "table_name")
 
 
+def test_quarantining_unblocks_a_table_and_later_refreshes_are_strict_again(warehouse, landing):
+    landing.json("orders/a.json", order(1), order(2, customer_id=None), order(2, customer_id=None))
+    warehouse.refresh_or_quarantine(ORDERS_SILVER)
+    warehouse.refresh(ORDERS_BY_DATE)
+    assert_rows(operations.reconcile(warehouse, [ORDERS_SILVER]), [("orders_silver", 1, 0, 0)])
+
+    landing.json("orders/b.json", order(3), order(4, time=None, customer_id=None))
+    with pytest.raises(RuleViolation):
+        warehouse.refresh(ORDERS_SILVER)
+    landing.json("orders/c.json", order(5), order(6, customer_id=None))
+    for full in (False, True):
+        warehouse.refresh_or_quarantine(ORDERS_SILVER, full=full)
+        assert_rows(warehouse.read(ORDERS_SILVER), [1, 3, 5], "order_id")
+        assert_rows(warehouse.read(ORDERS_QUARANTINE), [2, 2, 4, 6], "order_id")
+
+
+def test_a_table_refreshed_alone_takes_only_what_its_source_already_has(warehouse, landing):
+    landing.json("orders/a.json", order(1))
+    warehouse.refresh(ORDERS_BRONZE)
+    landing.json("orders/b.json", order(2))
+    assert list(warehouse.refresh(ORDERS_BY_DATE, ORDERS_SILVER, alone=True)) == ["orders_silver", "orders_by_date"]
+    assert_rows(warehouse.read(ORDERS_BY_DATE), [1], "total_daily_orders")
+
+
 def test_a_full_refresh_spares_protected_tables_and_later_runs_go_on(warehouse, landing):
     expiring = [landing.json("orders/a.json", order(1)), landing.json("customers/a.json", customer(1, 100))]
     landing.json("customers/b.json", customer(2, 100))

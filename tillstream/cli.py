@@ -9,21 +9,25 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from tillstream import models, reports
+from tillstream.operators.quality import RuleViolation
 from tillstream.plans import DATASETS, daily_run, operations
-from tillstream.plans.outlets import refresh_or_quarantine
 from tillstream.plans.price_catalog import update_catalog
 from tillstream.plans.products import PRODUCTS_LOAD_ONCE
 from tillstream.session import build_session, materialize
 from tillstream.sources.load_once import load_new_files
 from tillstream.tables.catalog import Catalog
+from tillstream.tables.schemas import SchemaConflict
 from tillstream.tables.versioned import VersionedTable
 from tillstream.warehouse import ChangeTable, ValidatedTable, View, Warehouse
 
+log = logging.getLogger(__name__)
+
 REPORTS = {name: getattr(package, name) for package in (reports, models) for name in package.__all__}
 VERSIONED = [name for name, dataset in DATASETS.items() if dataset.storage is VersionedTable]
 DERIVED = [name for name, dataset in DATASETS.items() if isinstance(dataset, (ValidatedTable, ChangeTable, View))]
+WITH_QUARANTINE = [name for name, dataset in DATASETS.items() if getattr(dataset, "quarantine", None)]
 
-# The exit status of a command that ran to its end but found fault with the data. A crash gives 1, misuse 2.
+# The exit status of a command that found fault with the data. A crash gives 1, misuse 2.
 BAD_DATA = 3
 
 
@@ -32,7 +36,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
-    return options.command(build_session(), options) or 0
+    try:
+        return options.command(build_session(), options) or 0
+    except (RuleViolation, SchemaConflict) as fault:
+        log.error("%s", fault)
+        return BAD_DATA
 
 
 def set_up(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -52,7 +60,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Refresh the named tables and all that they are made from."""
-    _warehouse(spark, options).refresh(*(DATASETS[name] for name in options.tables), full=options.full)
+    datasets = [DATASETS[name] for name in options.tables]
+    _warehouse(spark, options).refresh(*datasets, full=options.full, alone=options.alone)
 
 
 def load_products(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -63,9 +72,9 @@ def load_products(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{load.rows_inserted} rows inserted, {load.total_rows} in all")
 
 
-def outlet_orders(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Refresh the outlets' orders, quarantining any lines that would stop them."""
-    refresh_or_quarantine(_warehouse(spark, options))
+def unblock(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh a validated table, setting any rows that break a fail rule aside in its quarantine."""
+    _warehouse(spark, options).refresh_or_quarantine(DATASETS[options.table], full=options.full)
 
 
 def merge_catalog(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -145,12 +154,13 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, landed, writing, printing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, landed, writing, rebuilding, printing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     landed.add_argument("--landing", required=True, help="folder with one subfolder for each feed")
     writing.add_argument("--publish", nargs="?", const="", metavar="PREFIX", help="name the tables in the catalog")
     writing.add_argument("--attempts", type=int, default=2, help="tries for each table")
     writing.add_argument("--batch-bytes", type=int, help="commit a backlog in batches of about this size")
+    rebuilding.add_argument("--full", action="store_true", help="rebuild all but protected tables from scratch")
     printing.add_argument("--rows", type=int, default=40, help="how many rows to print")
 
     parser = argparse.ArgumentParser(prog="tillstream", description=__doc__)
@@ -164,13 +174,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add(set_up, stored, landed, writing)
     add(run, stored, landed, writing)
-    refreshing = add(refresh, stored, landed, writing)
+    refreshing = add(refresh, stored, landed, writing, rebuilding)
     refreshing.add_argument("tables", nargs="+", choices=DATASETS, metavar="TABLE", help="%(choices)s")
-    refreshing.add_argument("--full", action="store_true", help="rebuild all but protected tables from scratch")
+    refreshing.add_argument("--alone", action="store_true", help="leave the tables upstream as they are")
     loading = add(load_products, stored, writing)
     loading.add_argument("folder", help="folder with Parquet files")
     loading.add_argument("--pattern", default=PRODUCTS_LOAD_ONCE.feed.pattern, help="names to load: %(default)s")
-    add(outlet_orders, stored, landed, writing)
+    unblocking = add(unblock, stored, landed, writing, rebuilding)
+    unblocking.add_argument("table", choices=WITH_QUARANTINE, metavar="TABLE", help="%(choices)s")
     merging = add(merge_catalog, stored, writing)
     merging.add_argument("--price-list", help="CSV file that replaces the catalog")
     merging.add_argument("--batch", nargs=2, action="append", default=[], metavar=("NUMBER", "CSV"))

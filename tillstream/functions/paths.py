@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 WAVE_PREFIX = "wave="
 
 
-def delivery_name(path: Column) -> Column:
-    """The name that the sender gave the file, also when `path` leads to one of its pieces."""
-    leaf = F.substring_index(path, "/", -1)
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+def folder_of(path: Column, leaf: Column) -> Column:
+    """`path` without its last part, `leaf`. Cutting off so many bytes takes no search through the text."""
+    return F.substring(path.cast("binary"), 1, F.octet_length(path) - F.octet_length(leaf) - 1).cast("string")
+
+
+def delivery_name(path: Column, leaf: Column | None = None) -> Column:
+    """The name that the sender gave the file, also when `path` leads to one of its pieces.
+
+    `leaf` is the path's last part, for callers that have it at hand.
+    """
+    leaf = F.substring_index(path, "/", -1) if leaf is None else leaf
+    parent = F.substring_index(folder_of(path, leaf), "/", -1)
     is_piece = leaf.startswith("part-") & leaf.rlike(r"^part-\d+-") & ~parent.startswith(WAVE_PREFIX)
     return F.when(is_piece, parent).otherwise(leaf)
 

@@ -64,6 +64,11 @@ def is_kept(rules: Sequence[Rule]) -> Column:
     return ~breaks_any(with_action(rules, Action.DROP))
 
 
+def stops_update(rules: Sequence[Rule]) -> Column:
+    """True in the rows that break a fail rule."""
+    return breaks_any(with_action(rules, Action.FAIL))
+
+
 def broken_names(rules: Sequence[Rule]) -> Column:
     """The sorted names of the rules that a row breaks, joined by commas."""
     ordered = sorted(rules, key=operator.attrgetter("name"))

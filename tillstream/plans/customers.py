@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.cdc import ChangeSpec, latest_state, mark_deletes, without_tombstones
-from tillstream.operators.quality import Action, Rule, all_set, is_kept
+from tillstream.operators.quality import Action, Rule, all_set, is_kept, stops_update
 from tillstream.operators.skew import salted_join
 from tillstream.plans.feeds import CUSTOMERS
 from tillstream.sources.files import CORRUPT_RECORD
@@ -72,6 +72,14 @@ CUSTOMERS_BRONZE_RAW = RawTable(
     feed=CUSTOMERS,
 )
 
+CUSTOMERS_QUARANTINE = ValidatedTable(
+    layer="bronze",
+    name="customers_quarantine",
+    comment="Customer changes that were set aside because they break a fail rule",
+    source=CUSTOMERS_BRONZE_RAW,
+    select=lambda records: records.where(stops_update(CUSTOMER_RULES)),
+)
+
 CUSTOMERS_BRONZE_CLEAN = ValidatedTable(
     layer="bronze",
     name="customers_bronze_clean",
@@ -79,6 +87,7 @@ CUSTOMERS_BRONZE_CLEAN = ValidatedTable(
     source=CUSTOMERS_BRONZE_RAW,
     select=timed_changes,
     rules=CUSTOMER_RULES,
+    quarantine=CUSTOMERS_QUARANTINE,
 )
 
 CUSTOMERS_CURRENT = ChangeTable(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import parse_time
-from tillstream.operators.quality import Action, Rule, is_kept
+from tillstream.operators.quality import Action, Rule, is_kept, stops_update
 from tillstream.plans.feeds import ORDERS
 from tillstream.warehouse import IncrementalView, RawTable, ValidatedTable
 
@@ -41,6 +41,14 @@ ORDERS_BRONZE = RawTable(
     protected=True,
 )
 
+ORDERS_QUARANTINE = ValidatedTable(
+    layer="bronze",
+    name="orders_quarantine",
+    comment="Orders that were set aside because they break a fail rule",
+    source=ORDERS_BRONZE,
+    select=lambda records: records.where(stops_update(ORDER_RULES)),
+)
+
 ORDERS_SILVER = ValidatedTable(
     layer="silver",
     name="orders_silver",
@@ -48,6 +56,7 @@ ORDERS_SILVER = ValidatedTable(
     source=ORDERS_BRONZE,
     select=lambda records: typed_orders(records).select(*ORDER_COLUMNS),
     rules=ORDER_RULES,
+    quarantine=ORDERS_QUARANTINE,
 )
 
 ORDERS_BY_DATE = IncrementalView(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import quoted
 from tillstream.operators.profile import fill_counts
-from tillstream.operators.quality import Action, RuleViolation, breaks_any, with_action
+from tillstream.operators.quality import RuleViolation, stops_update
 from tillstream.plans.feeds import ORDERS, field_types
 from tillstream.plans.orders import ORDER_COLUMNS, ORDER_RULES, typed_orders
 from tillstream.session import small_frame
@@ -21,8 +21,6 @@ from tillstream.warehouse import MaintainedTable, RawTable, RescuingTable, Valid
 
 log = logging.getLogger(__name__)
 
-_FAIL_RULES = with_action(ORDER_RULES, Action.FAIL)
-
 
 def parsed_orders(lines: DataFrame) -> DataFrame:
     """One typed order for each non-blank line, all null if the line is no JSON object, beside the line."""
@@ -58,7 +56,7 @@ OUTLET_ORDERS_QUARANTINE = ValidatedTable(
     name="outlet_orders_quarantine",
     comment="Order lines that were set aside because they break a fail rule",
     source=OUTLET_ORDER_LINES,
-    select=lambda lines: parsed_orders(lines).where(breaks_any(_FAIL_RULES)).select("line_id", "wave", "raw_text"),
+    select=lambda lines: parsed_orders(lines).where(stops_update(ORDER_RULES)).select("line_id", "wave", "raw_text"),
 )
 
 OUTLET_ORDERS_SILVER = ValidatedTable(
@@ -69,20 +67,9 @@ OUTLET_ORDERS_SILVER = ValidatedTable(
     select=lambda lines: parsed_orders(lines).select(*ORDER_COLUMNS, "wave"),
     rules=ORDER_RULES,
     quarantine=OUTLET_ORDERS_QUARANTINE,
-    row_id="line_id",
 )
 
 
-def refresh_or_quarantine(warehouse: Warehouse) -> None:
-    """Refresh the outlets' orders. If a fail rule stops that, set the offending lines aside and restart."""
-    try:
-        warehouse.refresh(OUTLET_ORDERS_SILVER)
-    except RuleViolation as violation:
-        log.warning("%s Quarantining all such lines and restarting.", violation)
-        warehouse.refresh(OUTLET_ORDERS_QUARANTINE)
-        warehouse.refresh(OUTLET_ORDERS_SILVER)
-
-
 def publish_until_failure(warehouse: Warehouse, arrivals: Iterable[int]) -> DataFrame:
     """Refresh the outlets' orders as each wave arrives, until one breaks a fail rule. Report on every wave.
 
@@ -104,7 +91,7 @@ def publish_until_failure(warehouse: Warehouse, arrivals: Iterable[int]) -> Data
     received = (
         parsed_orders(warehouse.read(OUTLET_ORDER_LINES))
         .groupBy("wave")
-        .agg(F.count("*").alias("rows_in"), F.count_if(breaks_any(_FAIL_RULES)).alias("violations"))
+        .agg(F.count("*").alias("rows_in"), F.count_if(stops_update(ORDER_RULES)).alias("violations"))
     )
     published = warehouse.read(OUTLET_ORDERS_SILVER).groupBy("wave").agg(F.count("*").alias("rows_published"))
     report = small_frame(warehouse.spark, outcomes.items(), "wave int, outcome string").join(received, "wave")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions.paths import WAVE_PREFIX, delivery_name, unescape, wave_number
+from tillstream.functions.paths import WAVE_PREFIX, delivery_name, folder_of, unescape, wave_number
 from tillstream.tables.filesystem import FileSystem
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -68,12 +68,12 @@ def stream_files(spark: SparkSession, feed: Feed, folder: str, batch_bytes: int
 
 def source_file() -> Column:
     """The name of the delivery that a scanned row came from."""
-    return unescape(delivery_name(F.col("_metadata.file_path")))
+    return unescape(delivery_name(F.col("_metadata.file_path"), F.col("_metadata.file_name")))
 
 
 def source_wave() -> Column:
     """The wave that a scanned row came in."""
-    return wave_number(F.col("_metadata.file_path"))
+    return wave_number(folder_of(F.col("_metadata.file_path"), F.col("_metadata.file_name")))
 
 
 def source_landed_at() -> Column:

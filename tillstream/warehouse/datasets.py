@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.cdc import DELETED, ChangeSpec, full_history, latest_state, mark_deletes, without_tombstones
 from tillstream.operators.incremental import add_up, gained_rows
-from tillstream.operators.quality import Rule, is_kept
+from tillstream.operators.quality import Action, Rule, is_kept
 from tillstream.session import empty_frame
 from tillstream.sources.files import (
     Feed,
@@ -167,8 +167,8 @@ class FullLoadTable(Dataset):
 class ValidatedTable(Dataset):
     """The rows newly appended to `source`, shaped by `select` and then held to the `rules`.
 
-    A fail rule blocks the table until the rows that break it are dealt with. Source rows whose `row_id`
-    stands in the dataset `quarantine` have been, and are left out.
+    A fail rule blocks the table until the rows that break it are dealt with. `quarantine` is a table of
+    just those rows of the same source, and `Warehouse.refresh_or_quarantine` sets them aside there.
     """
 
     storage = AppendTable
@@ -176,23 +176,22 @@ class ValidatedTable(Dataset):
     source: Dataset
     select: Callable[[DataFrame], DataFrame]
     rules: Sequence[Rule] = ()
-    quarantine: Dataset | None = None
-    row_id: str | None = None
+    quarantine: ValidatedTable | None = None
 
     @property
     def upstream(self) -> Sequence[Dataset]:
         return (self.source,)
 
     def update(self, warehouse: Warehouse, table: AppendTable) -> list[Batch]:
-        return table.append(validated(self._selected(warehouse, warehouse.stream(self.source)), self.rules))
+        return table.append(validated(self.select(warehouse.stream(self.source)), self.rules))
 
     def recompute(self, warehouse: Warehouse) -> DataFrame:
-        return self._selected(warehouse, warehouse.read(self.source)).where(is_kept(self.rules))
+        return self.select(warehouse.read(self.source)).where(is_kept(self.lenient().rules))
 
-    def _selected(self, warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-        if self.quarantine and warehouse.position(self.quarantine):
-            rows = rows.join(warehouse.read(self.quarantine).select(self.row_id), self.row_id, "left_anti")
-        return self.select(rows)
+    def lenient(self) -> ValidatedTable:
+        """The same table, with fail rules that drop a row instead."""
+        rules = [replace(rule, action=Action.DROP) if rule.action == Action.FAIL else rule for rule in self.rules]
+        return replace(self, rules=rules)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)

@@ -17,7 +17,7 @@ from tillstream.tables.catalog import Catalog, Description
 from tillstream.tables.filesystem import FileSystem
 from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import SchemaConflict
-from tillstream.warehouse.datasets import Dataset, LoadOnceTable, RawTable, Table
+from tillstream.warehouse.datasets import Dataset, LoadOnceTable, RawTable, Table, ValidatedTable
 from tillstream.warehouse.event_log import Attempt, EventLog
 
 log = logging.getLogger(__name__)
@@ -120,15 +120,15 @@ class Warehouse:
             ones = ones.union(self.read(dataset).select(F.lit(dataset.layer), F.lit(dataset.name), F.lit(1)))
         return ones.groupBy("layer", "table_name").agg(F.sum("row_count").alias("row_count"))
 
-    def refresh(self, *datasets: Dataset, full: bool = False) -> dict[str, list[Batch]]:
-        """Update the datasets and all that they are made from, and return each one's batches by name.
+    def refresh(self, *datasets: Dataset, full: bool = False, alone: bool = False) -> dict[str, list[Batch]]:
+        """Update the datasets and, unless `alone`, all that they are made from. Return each one's batches by name.
 
         A table starts as soon as those upstream of it are done, so independent ones share the cluster.
         If one fails, those downstream of it are skipped, the others finish, and its error is raised. A
         `full` refresh rebuilds from scratch every table that is not protected.
         """
         run_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
-        ordered = self._upstream_first(datasets)
+        ordered = [dataset for dataset in self._upstream_first(datasets) if dataset in datasets or not alone]
 
         def after(upstream: list[Future], dataset: Dataset) -> list[Batch]:
             for future in upstream:
@@ -142,6 +142,22 @@ class Warehouse:
                 futures[dataset] = threads.submit(inheritable_thread_target(self.spark)(after), upstream, dataset)
         return {dataset.name: future.result() for dataset, future in futures.items()}
 
+    def refresh_or_quarantine(self, dataset: ValidatedTable, full: bool = False) -> None:
+        """Refresh a table. If a fail rule stops that, set the offending rows aside and restart without them.
+
+        The source stays as it is meanwhile, so no row is left out that the quarantine does not hold. Later
+        refreshes are strict again.
+        """
+        if not dataset.quarantine:
+            raise ValueError(f"{dataset.name} has no quarantine.")
+        self.refresh(dataset.source, full=full)
+        try:
+            self.refresh(dataset, full=full, alone=True)
+        except RuleViolation as violation:
+            log.warning("%s Setting all such rows aside in %s and restarting.", violation, dataset.quarantine.name)
+            self.refresh(dataset.quarantine, alone=True)
+            self.refresh(dataset.lenient(), full=full, alone=True)
+
     def describe(self, dataset: Dataset) -> Description:
         """A dataset's comment, properties and stored columns."""
         return Description(dataset.comment, dataset.properties, self.table(dataset).schema())
