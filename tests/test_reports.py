@@ -24,6 +24,7 @@ STATED = {
     reports.file_lineage_audit: audits_sql.FILE_LINEAGE_AUDIT,
     reports.orphan_keys: audits_sql.ORPHAN_KEYS,
     reports.region_spellings: audits_sql.REGION_SPELLINGS,
+    reports.repeated_deliveries: audits_sql.REPEATED_DELIVERIES,
     reports.change_metrics_by_wave: customers_sql.CHANGE_METRICS_BY_WAVE,
     reports.customers_as_of: customers_sql.CUSTOMERS_AS_OF,
     reports.customer_field_changes: customers_sql.CUSTOMER_FIELD_CHANGES,
@@ -31,6 +32,7 @@ STATED = {
     reports.orders_with_customer_version: customers_sql.ORDERS_WITH_CUSTOMER_VERSION,
     reports.outdated_customers: customers_sql.OUTDATED_CUSTOMERS,
     reports.purge_deleted_customers: customers_sql.PURGED_CUSTOMER_CHANGES,
+    reports.tied_customer_changes: customers_sql.TIED_CUSTOMER_CHANGES,
     reports.delivery_time_by_region: fulfilment_sql.DELIVERY_TIME_BY_REGION,
     reports.open_orders_by_day: fulfilment_sql.OPEN_ORDERS_BY_DAY,
     reports.order_lifecycle_faults: fulfilment_sql.ORDER_LIFECYCLE_FAULTS,
@@ -41,6 +43,7 @@ STATED = {
     reports.publish_order_layers: layers_sql.ORDER_LAYERS,
     reports.catalog_as_of: price_catalog_sql.CATALOG_AFTER_FIRST_MERGE,
     reports.catalog_history: price_catalog_sql.CATALOG_HISTORY,
+    reports.catalog_mismatches: price_catalog_sql.CATALOG_MISMATCHES,
     reports.catalog_sorted_export: price_catalog_sql.CATALOG_SORTED_EXPORT,
     reports.catalog_version_diff: price_catalog_sql.CATALOG_VERSION_DIFF,
     reports.catalog_with_categories: price_catalog_sql.CATALOG_WITH_CATEGORIES,

@@ -8,6 +8,7 @@ from tillstream.reports.audits import (
     hot_ids,
     orphan_keys,
     region_spellings,
+    repeated_deliveries,
 )
 from tillstream.reports.customers import (
     change_metrics_by_wave,
@@ -17,6 +18,7 @@ from tillstream.reports.customers import (
     orders_with_customer_version,
     outdated_customers,
     purge_deleted_customers,
+    tied_customer_changes,
 )
 from tillstream.reports.fulfilment import (
     approx_delivery_percentiles,
@@ -32,6 +34,7 @@ from tillstream.reports.layers import publish_order_layers
 from tillstream.reports.price_catalog import (
     catalog_as_of,
     catalog_history,
+    catalog_mismatches,
     catalog_sorted_export,
     catalog_version_diff,
     catalog_with_categories,
@@ -61,6 +64,7 @@ __all__ = [
     "approx_delivery_percentiles",
     "catalog_as_of",
     "catalog_history",
+    "catalog_mismatches",
     "catalog_sorted_export",
     "catalog_version_diff",
     "catalog_with_categories",
@@ -94,6 +98,7 @@ __all__ = [
     "quarantined_customer_changes",
     "region_spellings",
     "region_summary",
+    "repeated_deliveries",
     "rescued_customers",
     "rescued_employees",
     "restated_daily_counts",
@@ -101,6 +106,7 @@ __all__ = [
     "status_transitions",
     "stock_value_by_category",
     "text_profiles",
+    "tied_customer_changes",
     "top_customers_by_region",
     "upserted_products",
     "warned_values",

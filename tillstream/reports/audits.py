@@ -9,7 +9,7 @@ from tillstream.operators.series import day_range, fill_days
 from tillstream.operators.sketches import heavy_hitters
 from tillstream.operators.stack import stack
 from tillstream.plans.orders import ORDER_RULES, typed_orders, valid_orders
-from tillstream.reports.archive import DELIVERY_COLUMNS, Archive
+from tillstream.reports.archive import DELIVERY_COLUMNS, RAW_TABLES, Archive
 from tillstream.session import materialize
 
 HOT_SHARE = 0.01
@@ -136,6 +136,34 @@ def delivery_volumes(spark: SparkSession, archive_dir: str) -> DataFrame:
     return weeks.withColumn("usual_rows", F.percentile(rows, 0.5).over(before)).withColumn("verdict", verdict)
 
 
+def repeated_deliveries(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """For each landed file, how many of its rows are exact copies of records that an earlier file brought.
+
+    Loads know a file by its path, so one that is sent again under a new name is loaded again. It shows
+    here with a `repeated_share` of 1.
+    """
+    archive, file = Archive(spark, archive_dir), ["wave", "landing_file"]
+
+    def digested(rows: DataFrame) -> DataFrame:
+        record = F.to_json(F.struct(*rows.drop(*DELIVERY_COLUMNS).columns))
+        return rows.select(F.unhex(F.sha2(record, 256)).alias("record"), *DELIVERY_COLUMNS)
+
+    landed = stack("feed", {raw.feed.name: digested(archive.table(name)) for name, raw in RAW_TABLES.items()})
+    originals = (
+        landed.groupBy("feed", "record", *file)
+        .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("copies"))
+        .groupBy("feed", "record")
+        .agg(F.min(F.struct("landed_at", *file, "copies")).alias("earliest"))
+        .select("feed", "earliest.*")
+        .groupBy("feed", *file)
+        .agg(F.sum("copies").alias("originals"))
+    )
+    files = landed.groupBy("feed", *file).agg(F.count("*").alias("row_count")).join(originals, ["feed", *file], "left")
+    repeated = F.col("row_count") - F.coalesce("originals", F.lit(0))
+    shares = {"repeated_rows": repeated, "repeated_share": repeated / F.col("row_count")}
+    return files.withColumns(shares).drop("originals")
+
+
 def hot_ids(spark: SparkSession, archive_dir: str, share: float = HOT_SHARE) -> DataFrame:
     """The ids that hold at least `share` of a feed's rows, found with sketches rather than full counts."""
     archive = Archive(spark, archive_dir)

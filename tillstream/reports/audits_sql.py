@@ -89,3 +89,26 @@ SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN 2 * row_count < usual_rows
     WHEN row_count > 2 * usual_rows THEN 'surge' ELSE 'usual' END AS verdict
 FROM judged
 """
+
+_RECORD_FIELDS = {
+    ("orders", "order_feed"): "order_id, order_timestamp, customer_id, store_region, notifications",
+    ("status", "status_feed"): "order_id, order_status, status_timestamp",
+    ("customers", "customer_feed"): "customer_id, name, address, city, state, zip_code, email, change_epoch, operation",
+    ("employees", "employee_feed"): (
+        "employee_id, first_name, country, department, salary, hire_date, operation, process_date"
+    ),
+    ("products", "product_feed"): "product_id, product_name, category, price, stock, active, description",
+}
+
+REPEATED_DELIVERIES = " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, wave, landing_file, count(*) AS row_count,
+        count(*) FILTER (first_file <> (wave, landing_file)) AS repeated_rows,
+        repeated_rows / row_count AS repeated_share
+    FROM (
+        SELECT *, first((wave, landing_file)) OVER (
+            PARTITION BY {fields} ORDER BY landed_at, wave, landing_file) AS first_file
+        FROM {table}
+    ) GROUP BY wave, landing_file"""
+    for (feed, table), fields in _RECORD_FIELDS.items()
+)

@@ -116,6 +116,25 @@ def outdated_customers(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
 
 
+def tied_customer_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Instants at which a customer has changes that contradict each other, and the fields in dispute.
+
+    There the tie-break, not the sender, decides what the tables show. The field `deleted` is in dispute
+    where only some of the changes are deletes.
+    """
+    changes = mark_deletes(Archive(spark, archive_dir).customer_changes(), CUSTOMER_CHANGES)
+    deletes, updates = F.count_if(DELETED), F.count_if(~F.col(DELETED))
+    # The values of a field differ if two of them do, or if some but not all updates fill it.
+    disputed = {name: (F.min(name) < F.max(name)) | F.count(name).between(1, updates - 1) for name in PERSONAL_FIELDS}
+    disputed["deleted"] = (deletes > 0) & (updates > 0)
+    names = F.concat_ws(",", *(F.when(disputed[name], name) for name in sorted(disputed)))
+    return (
+        changes.groupBy("customer_id", F.col("timestamp_datetime").alias("changed_at"))
+        .agg(F.count("*").alias("changes"), names.alias("disputed_fields"))
+        .where("disputed_fields <> ''")
+    )
+
+
 def purge_deleted_customers(spark: SparkSession, archive_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw customer changes, then blank the personal data of deleted customers in one step.
 

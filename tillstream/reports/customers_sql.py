@@ -92,3 +92,15 @@ WITH RECURSIVE used AS (
 SELECT customer_id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY customer_id
 """
+
+TIED_CUSTOMER_CHANGES = f"""
+WITH cells AS (
+    FROM (SELECT *, is_deleted::VARCHAR AS deleted FROM {CLEAN_CUSTOMER_CHANGES})
+    UNPIVOT INCLUDE NULLS (content FOR field IN (deleted, {PERSONAL_FIELDS}))
+), disputes AS (
+    SELECT customer_id, timestamp_datetime AS changed_at, field, count(*) AS changes FROM cells
+    GROUP BY ALL HAVING count(DISTINCT [content]) FILTER (field = 'deleted' OR NOT is_deleted) > 1
+)
+SELECT customer_id, changed_at, changes, string_agg(field, ',' ORDER BY field) AS disputed_fields
+FROM disputes GROUP BY ALL
+"""

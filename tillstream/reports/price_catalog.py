@@ -8,6 +8,7 @@ from tillstream.operators.keyed import greatest_per_key
 from tillstream.operators.merge import EFFECT, source_effects
 from tillstream.operators.stack import stack
 from tillstream.plans.price_catalog import CATALOG_CLAUSES, CATALOG_KEY, BatchResult, catalog_rows, merge_batches
+from tillstream.plans.products import latest_products
 from tillstream.reports.archive import Archive
 from tillstream.session import empty_frame, new_folder
 from tillstream.tables.export import read_numbered, write_sorted
@@ -61,6 +62,34 @@ def merge_change_outcomes(spark: SparkSession, archive_dir: str) -> DataFrame:
     return outcomes
 
 
+def catalog_mismatches(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Products on which the merged catalog and the latest product delivery disagree.
+
+    A product is 'not_listed' though on sale, 'never_delivered' or 'off_sale' though listed, or has an
+    'other_price'. One that is listed several times has a range of listed prices.
+    """
+    archive = Archive(spark, archive_dir)
+    catalog, _ = _merged_catalog(archive)
+    listed = (
+        catalog.read()
+        .where("product_id IS NOT NULL")
+        .groupBy(CATALOG_KEY)
+        .agg(F.count("*").alias("listings"), F.min("price").alias("listed_from"), F.max("price").alias("listed_to"))
+    )
+    price = F.col("price")
+    mismatch = (
+        F.when(F.col("listings").isNull(), F.when(F.col("active"), "not_listed"))
+        .when(F.col("last_wave").isNull(), "never_delivered")
+        .when(~F.col("active"), "off_sale")
+        .when(~(price.eqNullSafe(F.col("listed_from")) & price.eqNullSafe(F.col("listed_to"))), "other_price")
+    )
+    return (
+        listed.join(latest_products(archive.table("product_feed")), CATALOG_KEY, "full")
+        .select("product_id", mismatch.alias("mismatch"), "listed_from", "listed_to", price.alias("delivered_price"))
+        .where("mismatch IS NOT NULL")
+    )
+
+
 def catalog_with_categories(spark: SparkSession, archive_dir: str, output: str | None = None) -> DataFrame:
     """Store the catalog, then replace it in one step by its own rows with a category in place of the status."""
     archive = Archive(spark, archive_dir)

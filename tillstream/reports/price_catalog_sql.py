@@ -1,5 +1,7 @@
 """The price catalog's reports as DuckDB SQL, for an archive with the change batches 1 to 4."""
 
+from tillstream.reports.products_sql import LATEST_PRODUCTS
+
 _BATCHES = range(1, 5)
 
 
@@ -89,3 +91,17 @@ FROM catalog_base c
 """
 
 CATALOG_SORTED_EXPORT = "SELECT row_number() OVER (ORDER BY product_id) AS row_no, * FROM catalog_base"
+
+CATALOG_MISMATCHES = f"""{MERGED_CATALOGS}
+SELECT product_id, CASE
+        WHEN c.product_id IS NULL THEN CASE WHEN active THEN 'not_listed' END
+        WHEN p.product_id IS NULL THEN 'never_delivered'
+        WHEN NOT active THEN 'off_sale'
+        WHEN price IS DISTINCT FROM listed_from OR price IS DISTINCT FROM listed_to THEN 'other_price'
+    END AS mismatch, listed_from, listed_to, price AS delivered_price
+FROM (
+    SELECT product_id, min(price) AS listed_from, max(price) AS listed_to
+    FROM catalog_{_BATCHES[-1]} WHERE product_id IS NOT NULL GROUP BY product_id
+) c FULL JOIN ({LATEST_PRODUCTS}) p USING (product_id)
+WHERE mismatch IS NOT NULL
+"""
