@@ -104,6 +104,25 @@ def test_a_sparse_upsert_rewrites_only_the_files_that_hold_its_keys(four_files):
     assert four_files.read(0).where("value = 1").count() == 40_000
 
 
+@pytest.mark.parametrize("merging", [False, True])
+def test_scattered_keys_are_sorted_once_so_that_later_batches_spare_old_files(spark, four_files, merging):
+    def change_recent_keys():
+        recent = [(key, 1) for key in range(39_980, 40_000)]
+        if merging:
+            clause = update({"value": "target.value + source.value"})
+            assert four_files.merge(small_frame(spark, recent, KEYED), ["key"], [clause]).rows_updated == 20
+        else:
+            add(four_files, *recent)
+
+    four_files.replace(four_files.read().repartition(4, "key"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        change_recent_keys()
+    change_recent_keys()
+    assert (shared_files(four_files, 1, 2), shared_files(four_files, 2, 3)) == (0, 7)
+    assert_rows(four_files.read().groupBy("value").count(), [(1, 39_980), (3, 20)])
+    assert four_files.row_count() == 40_000
+
+
 def test_a_batch_as_large_as_its_table_rewrites_all_files(four_files):
     four_files.upsert(four_files.read().where("key = 5"), ["key"], partial(add_up, keys=["key"]))
     assert shared_files(four_files, 0, 1) == 0

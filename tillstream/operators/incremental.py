@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.keyed import split_touched
+from tillstream.operators.sizes import is_sparse
 
 
 def gained_rows(
@@ -22,16 +23,18 @@ def gained_rows(
     are `joined_on` keys, old rows that no new row can match are shed before they would be shuffled.
     """
     terms = []
-    for place, gained in enumerate(new):
+    for place, batch in enumerate(new):
         inputs = []
         for other, rows in enumerate(old):
             if other == place:
-                rows = gained
+                rows = batch
             elif joined_on:
-                rows, _ = split_touched(rows, gained, joined_on)
+                rows, _ = split_touched(rows, batch, joined_on)
             inputs.append(rows.unionByName(new[other]) if other < place else rows)
         terms.append(query(*inputs))
-    return reduce(DataFrame.unionByName, terms)
+    gained = reduce(DataFrame.unionByName, terms)
+    # A few matches from each of very many scan tasks would otherwise be written as that many tiny files.
+    return gained.hint("rebalance") if joined_on and all(map(is_sparse, new, old)) else gained
 
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

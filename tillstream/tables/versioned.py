@@ -40,6 +40,7 @@ class Version:
     rows_inserted: int
     rows_updated: int | None = 0
     rows_deleted: int = 0
+    sorted_by_key: bool = False
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -68,6 +69,11 @@ class _Rewrite:
     stored: DataFrame
     spared_paths: Sequence[str] = ()
     spared_rows: int = 0
+    sort_by: Sequence[str] = ()
+    leaves_sorted: bool = False
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*self.sort_by) if self.sort_by else rows
 
 
 class VersionedTable:
@@ -162,7 +168,7 @@ class VersionedTable:
     def create_if_missing(self) -> None:
         """Declare the table without columns, for its first append to define."""
         if not self.position():
-            self._commit(_UNWRITTEN, "create", [], StructType(), None, total_rows=0, rows_inserted=0)
+            self._commit(_UNWRITTEN, "create", StructType(), None, paths=[], total_rows=0, rows_inserted=0)
 
     def replace(self, rows: DataFrame, notes: Notes = None, partition_by: Column | None = None) -> Version:
         """Replace rows and schema. `rows` may be a query on this very table.
@@ -175,7 +181,7 @@ class VersionedTable:
         folder, count = self._write(rows, partitioned=partition_by is not None)
         operation = "create" if base is _UNWRITTEN else "replace"
         counts = {"total_rows": count, "rows_inserted": count, "rows_deleted": base.total_rows}
-        return self._commit(base, operation, [folder], rows.schema, notes, **counts)
+        return self._commit(base, operation, rows.schema, notes, paths=[folder], **counts)
 
     def append(self, rows: DataFrame, notes: Notes = None) -> Version:
         """Add rows. New columns are null in the older rows; a changed type is refused before writing."""
@@ -183,7 +189,7 @@ class VersionedTable:
         schema = widened(base.schema, rows.schema)
         folder, count = self._write(rows)
         counts = {"total_rows": base.total_rows + count, "rows_inserted": count}
-        return self._commit(base, "append", [*base.paths, folder], schema, notes, **counts)
+        return self._commit(base, "append", schema, notes, paths=[*base.paths, folder], **counts)
 
     def upsert(
         self,
@@ -202,10 +208,9 @@ class VersionedTable:
         else:
             rewrite, result = _Rewrite(rows, rows.limit(0)), combine(rows)
         schema = widened(base.schema, result.schema)
-        folder, count = self._write(result)
-        total = rewrite.spared_rows + count
-        counts = {"total_rows": total, "rows_inserted": total - base.total_rows, "rows_updated": None}
-        return self._commit(base, "upsert", [*rewrite.spared_paths, folder], schema, notes, **counts)
+        state = self._write_over(rewrite, rewrite.arranged(result))
+        growth = state["total_rows"] - base.total_rows
+        return self._commit(base, "upsert", schema, notes, rows_inserted=growth, rows_updated=None, **state)
 
     def merge(
         self, source: DataFrame, keys: Sequence[str], clauses: Sequence[Clause], notes: Notes = None
@@ -213,25 +218,40 @@ class VersionedTable:
         """Apply conditional updates, deletes and inserts as one change, or raise `MergeConflict`."""
         base, tally = self.latest(), Observation()
         rewrite = self._rewrite_for(base, source, keys)
-        effects = merge_effects(rewrite.stored, rewrite.batch, keys, clauses).observe(
+        effects = rewrite.arranged(merge_effects(rewrite.stored, rewrite.batch, keys, clauses)).observe(
             tally, *(F.count_if(F.col(EFFECT) == effect.value).alias(f"rows_{effect}") for effect in Effect)
         )
-        folder, count = self._write(surviving(effects))
-        counts = {"total_rows": rewrite.spared_rows + count, **tally.get}
-        return self._commit(base, "merge", [*rewrite.spared_paths, folder], base.schema, notes, **counts)
+        state = self._write_over(rewrite, surviving(effects))
+        return self._commit(base, "merge", base.schema, notes, **state, **tally.get)
 
     def _rewrite_for(self, base: Version, batch: DataFrame, keys: Sequence[str]) -> _Rewrite:
-        """Narrow a change to the files that hold its keys, unless it is large or the table is partitioned."""
+        """Narrow a change to the files that hold its keys, unless it is large or the table is partitioned.
+
+        A bulk write scatters the keys over all files. So the first sparse batch that hits most of them sorts
+        the table by key, after which recent ids share a few files and the old ones are spared.
+        """
         stored = self._scan(base.schema, base.paths)
         if not base.paths or PARTITION in stored.columns or not is_sparse(batch, stored):
             return _Rewrite(batch, stored)
         batch = settled(batch)
-        hit = _relative(files_holding(stored, batch, keys))
+        files, hit = _relative(stored.inputFiles()), _relative(files_holding(stored, batch, keys))
+        if 2 * len(hit) > len(files) and not base.sorted_by_key:
+            return _Rewrite(batch, stored, sort_by=keys, leaves_sorted=True)
+
         opened = set(map(_folder_of, hit))
         spared = [path for path in base.paths if _folder_of(path) not in opened]
-        spared += sorted(file for file in _relative(stored.inputFiles()) - hit if _folder_of(file) in opened)
+        spared += sorted(file for file in files - hit if _folder_of(file) in opened)
         rewritten = self._scan(base.schema, sorted(hit))
-        return _Rewrite(batch, rewritten, spared, base.total_rows - rewritten.count())
+        return _Rewrite(batch, rewritten, spared, base.total_rows - rewritten.count(), leaves_sorted=base.sorted_by_key)
+
+    def _write_over(self, rewrite: _Rewrite, rows: DataFrame) -> dict[str, Any]:
+        """Write the rows that take the place of `rewrite.stored`, and tell what the table then consists of."""
+        folder, count = self._write(rows)
+        return {
+            "paths": [*rewrite.spared_paths, folder],
+            "total_rows": rewrite.spared_rows + count,
+            "sorted_by_key": rewrite.leaves_sorted,
+        }
 
     def _data(self, name: str) -> str:
         return f"{self.folder}/data/{name}"
@@ -247,17 +267,14 @@ class VersionedTable:
         (writer.partitionBy(PARTITION) if partitioned else writer).parquet(self._data(name))
         return name, written.get["rows"]
 
-    def _commit(
-        self, base: Version, operation: str, paths: list[str], schema: StructType, notes: Notes, **counts
-    ) -> Version:
+    def _commit(self, base: Version, operation: str, schema: StructType, notes: Notes, **state) -> Version:
         version = Version(
             number=base.number + 1,
             operation=operation,
             written_at=datetime.now(UTC).isoformat(),
-            paths=paths,
             schema_json=schema.jsonValue(),
             notes=dict(notes or {}),
-            **counts,
+            **state,
         )
         self._journal.write(version.number, asdict(version))
         return version
