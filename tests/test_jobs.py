@@ -2,8 +2,11 @@
 
 from datetime import date
 
+import pytest
+
 from tests.helpers import assert_rows, at, customer, event, order, plan_of
 from tillstream.operators.cdc import END_AT, START_AT
+from tillstream.operators.quality import RuleViolation
 from tillstream.plans import customers, employees, orders, regions, status
 from tillstream.sources.files import CORRUPT_RECORD
 
@@ -97,3 +100,13 @@ def test_the_staff_is_kept_from_csv_changes(warehouse, landing):
         (3, None, None, None, None, None, date(2026, 3, 2)),
     ]
     assert_rows(warehouse.read(employees.CURRENT_EMPLOYEES), expected)
+
+
+def test_an_undated_change_blocks_the_staff_table_until_it_is_set_aside(warehouse, landing):
+    landing.text("employees/1.csv", STAFF_HEADER, "1,Ana,,,,,insert,2026-03-01", "2,Bo,,,,,insert,soon")
+    with pytest.raises(RuleViolation, match="process_date_is_set"):
+        warehouse.refresh(employees.CURRENT_EMPLOYEES)
+    for dataset in (employees.CURRENT_EMPLOYEES, employees.EMPLOYEES_HISTORY):
+        warehouse.refresh_or_quarantine(dataset)
+        assert_rows(warehouse.read(dataset), [1], "employee_id")
+    assert_rows(warehouse.read(employees.EMPLOYEES_UNDATED), [2], "employee_id")

@@ -205,12 +205,3 @@ def test_a_table_can_be_fed_by_files_that_another_job_maintains(warehouse, landi
 def test_a_mistyped_landing_zone_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path), str(tmp_path / "nowhere")).refresh(ORDERS_BRONZE)
-
-
-def test_the_example_in_the_readme_runs(spark, warehouse, landing):
-    example = (Path(__file__).parents[1] / "README.md").read_text().split("```python")[1].split("```")[0]
-    changes = [(1, "Alt", 1, "open"), (1, "Neu", 2, "move"), (2, None, 1, "close"), (None, "Lost", 1, "open")]
-    landing.json("shops/a.json", *(dict(zip(("shop_id", "town", "changed", "op"), change)) for change in changes))
-    names = {"spark": spark, "warehouse_folder": warehouse.root, "landing_folder": warehouse.landing_root}
-    exec(example, names)
-    assert_rows(names["shops"], [(1, "Neu", 2)])

@@ -18,13 +18,13 @@ from tillstream.sources.load_once import load_new_files
 from tillstream.tables.catalog import Catalog
 from tillstream.tables.schemas import SchemaConflict
 from tillstream.tables.versioned import VersionedTable
-from tillstream.warehouse import ChangeTable, ValidatedTable, View, Warehouse
+from tillstream.warehouse import RuledTable, View, Warehouse
 
 log = logging.getLogger(__name__)
 
 REPORTS = {name: getattr(package, name) for package in (reports, models) for name in package.__all__}
 VERSIONED = [name for name, dataset in DATASETS.items() if dataset.storage is VersionedTable]
-DERIVED = [name for name, dataset in DATASETS.items() if isinstance(dataset, (ValidatedTable, ChangeTable, View))]
+DERIVED = [name for name, dataset in DATASETS.items() if isinstance(dataset, (RuledTable, View))]
 WITH_QUARANTINE = [name for name, dataset in DATASETS.items() if getattr(dataset, "quarantine", None)]
 
 # The exit status of a command that found fault with the data. A crash gives 1, misuse 2.
@@ -73,7 +73,7 @@ def load_products(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def unblock(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Refresh a validated table, setting any rows that break a fail rule aside in its quarantine."""
+    """Refresh a table, setting any rows that break a fail rule aside in its quarantine."""
     _warehouse(spark, options).refresh_or_quarantine(DATASETS[options.table], full=options.full)
 
 

@@ -32,12 +32,13 @@ class ChangeSpec:
     delete_when: str = "false"
     content: tuple[str, ...] = ()
     exclude: tuple[str, ...] = ()
+    if_unplaceable: Action = Action.FAIL
 
     @property
     def rules(self) -> list[Rule]:
-        """Fail rules against changes that cannot be placed, for lack of a key or a sequence."""
+        """The rules against changes that cannot be placed, for lack of a key or a sequence."""
         names = (*self.keys, self.sequence_by)
-        return [Rule(f"{name}_is_set", f"{name} IS NOT NULL", Action.FAIL) for name in names]
+        return [Rule(f"{name}_is_set", f"{name} IS NOT NULL", self.if_unplaceable) for name in names]
 
 
 def mark_deletes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.cdc import ChangeSpec, latest_state, mark_deletes, without_tombstones
-from tillstream.operators.quality import Action, Rule, all_set, is_kept, stops_update
+from tillstream.operators.quality import Action, Rule, all_set, is_kept
 from tillstream.operators.skew import salted_join
 from tillstream.plans.feeds import CUSTOMERS
 from tillstream.sources.files import CORRUPT_RECORD
-from tillstream.warehouse import ChangeTable, RawTable, ValidatedTable
+from tillstream.warehouse import ChangeTable, RawTable, ValidatedTable, quarantine_table
 
 PERSONAL_FIELDS = ("name", "address", "city", "state", "zip_code", "email")
 
@@ -72,13 +72,7 @@ CUSTOMERS_BRONZE_RAW = RawTable(
     feed=CUSTOMERS,
 )
 
-CUSTOMERS_QUARANTINE = ValidatedTable(
-    layer="bronze",
-    name="customers_quarantine",
-    comment="Customer changes that were set aside because they break a fail rule",
-    source=CUSTOMERS_BRONZE_RAW,
-    select=lambda records: records.where(stops_update(CUSTOMER_RULES)),
-)
+CUSTOMERS_QUARANTINE = quarantine_table("customers_quarantine", CUSTOMERS_BRONZE_RAW, CUSTOMER_RULES)
 
 CUSTOMERS_BRONZE_CLEAN = ValidatedTable(
     layer="bronze",
@@ -90,12 +84,15 @@ CUSTOMERS_BRONZE_CLEAN = ValidatedTable(
     quarantine=CUSTOMERS_QUARANTINE,
 )
 
+CUSTOMERS_UNTIMED = quarantine_table("customers_untimed", CUSTOMERS_BRONZE_CLEAN, CUSTOMER_CHANGES.rules)
+
 CUSTOMERS_CURRENT = ChangeTable(
     layer="silver",
     name="customers_current",
     comment="Each customer's latest state",
     source=CUSTOMERS_BRONZE_CLEAN,
     spec=CUSTOMER_CHANGES,
+    quarantine=CUSTOMERS_UNTIMED,
 )
 
 CUSTOMERS_HISTORY = ChangeTable(
@@ -104,5 +101,6 @@ CUSTOMERS_HISTORY = ChangeTable(
     comment="Every version of each customer, with the interval in which it held",
     source=CUSTOMERS_BRONZE_CLEAN,
     spec=CUSTOMER_CHANGES,
+    quarantine=CUSTOMERS_UNTIMED,
     keep_history=True,
 )

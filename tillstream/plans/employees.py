@@ -7,7 +7,7 @@ from tillstream.functions.text import empty_to_null, unicode_upper
 from tillstream.operators.cdc import ChangeSpec
 from tillstream.operators.quality import Action, Rule
 from tillstream.plans.feeds import EMPLOYEES
-from tillstream.warehouse import ChangeTable, RawTable, ValidatedTable
+from tillstream.warehouse import ChangeTable, RawTable, ValidatedTable, quarantine_table
 
 EMPLOYEE_FIELDS = ("first_name", "country", "department", "salary", "hire_date")
 EMPLOYEE_COLUMNS = ("employee_id", *EMPLOYEE_FIELDS, "operation", "process_date")
@@ -47,12 +47,15 @@ EMPLOYEES_BRONZE_CLEAN = ValidatedTable(
     rules=EMPLOYEE_RULES,
 )
 
+EMPLOYEES_UNDATED = quarantine_table("employees_undated", EMPLOYEES_BRONZE_CLEAN, EMPLOYEE_CHANGES.rules)
+
 CURRENT_EMPLOYEES = ChangeTable(
     layer="silver",
     name="current_employees",
     comment="The current staff",
     source=EMPLOYEES_BRONZE_CLEAN,
     spec=EMPLOYEE_CHANGES,
+    quarantine=EMPLOYEES_UNDATED,
 )
 
 EMPLOYEES_HISTORY = ChangeTable(
@@ -61,5 +64,6 @@ EMPLOYEES_HISTORY = ChangeTable(
     comment="Every version of each employee, with the dates between which it held",
     source=EMPLOYEES_BRONZE_CLEAN,
     spec=EMPLOYEE_CHANGES,
+    quarantine=EMPLOYEES_UNDATED,
     keep_history=True,
 )

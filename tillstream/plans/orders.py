@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import parse_time
-from tillstream.operators.quality import Action, Rule, is_kept, stops_update
+from tillstream.operators.quality import Action, Rule, is_kept
 from tillstream.plans.feeds import ORDERS
-from tillstream.warehouse import IncrementalView, RawTable, ValidatedTable
+from tillstream.warehouse import IncrementalView, RawTable, ValidatedTable, quarantine_table
 
 ORDER_COLUMNS = ("order_id", "order_timestamp", "customer_id", "store_region", "notifications")
 
@@ -41,13 +41,7 @@ ORDERS_BRONZE = RawTable(
     protected=True,
 )
 
-ORDERS_QUARANTINE = ValidatedTable(
-    layer="bronze",
-    name="orders_quarantine",
-    comment="Orders that were set aside because they break a fail rule",
-    source=ORDERS_BRONZE,
-    select=lambda records: records.where(stops_update(ORDER_RULES)),
-)
+ORDERS_QUARANTINE = quarantine_table("orders_quarantine", ORDERS_BRONZE, ORDER_RULES)
 
 ORDERS_SILVER = ValidatedTable(
     layer="silver",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import parse_time, week_start, whole_days
+from tillstream.operators.incremental import add_up
 from tillstream.operators.quality import is_kept
 from tillstream.operators.series import day_range, fill_days
 from tillstream.operators.sketches import heavy_hitters
@@ -137,31 +138,22 @@ def delivery_volumes(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def repeated_deliveries(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """For each landed file, how many of its rows are exact copies of records that an earlier file brought.
+    """For each landed file, how many of its rows are exact copies of a record that had come already.
 
     Loads know a file by its path, so one that is sent again under a new name is loaded again. It shows
     here with a `repeated_share` of 1.
     """
     archive, file = Archive(spark, archive_dir), ["wave", "landing_file"]
 
-    def digested(rows: DataFrame) -> DataFrame:
-        record = F.to_json(F.struct(*rows.drop(*DELIVERY_COLUMNS).columns))
-        return rows.select(F.unhex(F.sha2(record, 256)).alias("record"), *DELIVERY_COLUMNS)
-
-    landed = stack("feed", {raw.feed.name: digested(archive.table(name)) for name, raw in RAW_TABLES.items()})
-    originals = (
-        landed.groupBy("feed", "record", *file)
-        .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("copies"))
-        .groupBy("feed", "record")
-        .agg(F.min(F.struct("landed_at", *file, "copies")).alias("earliest"))
-        .select("feed", "earliest.*")
-        .groupBy("feed", *file)
-        .agg(F.sum("copies").alias("originals"))
-    )
-    files = landed.groupBy("feed", *file).agg(F.count("*").alias("row_count")).join(originals, ["feed", *file], "left")
-    repeated = F.col("row_count") - F.coalesce("originals", F.lit(0))
-    shares = {"repeated_rows": repeated, "repeated_share": repeated / F.col("row_count")}
-    return files.withColumns(shares).drop("originals")
+    def tallies(rows: DataFrame) -> DataFrame:
+        records = rows.groupBy(rows.drop(*DELIVERY_COLUMNS).columns)
+        originals = records.agg(F.min(F.struct("landed_at", *file)).alias("earliest")).select("earliest.*")
+        # Every row counts as repeated, and each record's first arrival takes one off again.
+        counted = rows.select(*file, F.lit(1).alias("row_count"), F.lit(1).alias("repeated_rows"))
+        return counted.union(originals.select(*file, F.lit(0), F.lit(-1)))
+
+    feeds = stack("feed", {raw.feed.name: tallies(archive.table(name)) for name, raw in RAW_TABLES.items()})
+    return add_up(feeds, ["feed", *file]).withColumn("repeated_share", F.col("repeated_rows") / F.col("row_count"))
 
 
 def hot_ids(spark: SparkSession, archive_dir: str, share: float = HOT_SHARE) -> DataFrame:

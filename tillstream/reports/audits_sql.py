@@ -103,11 +103,9 @@ _RECORD_FIELDS = {
 REPEATED_DELIVERIES = " UNION ALL ".join(
     f"""
     SELECT '{feed}' AS feed, wave, landing_file, count(*) AS row_count,
-        count(*) FILTER (first_file <> (wave, landing_file)) AS repeated_rows,
-        repeated_rows / row_count AS repeated_share
+        count(*) FILTER (copy_no > 1) AS repeated_rows, repeated_rows / row_count AS repeated_share
     FROM (
-        SELECT *, first((wave, landing_file)) OVER (
-            PARTITION BY {fields} ORDER BY landed_at, wave, landing_file) AS first_file
+        SELECT *, row_number() OVER (PARTITION BY {fields} ORDER BY landed_at, wave, landing_file) AS copy_no
         FROM {table}
     ) GROUP BY wave, landing_file"""
     for (feed, table), fields in _RECORD_FIELDS.items()

@@ -21,8 +21,9 @@ def parse_json_lines(lines: DataFrame, text: str, kinds: Mapping[str, str]) -> D
     kept = [quoted(name) for name in lines.columns if name != text]
     columns = free_column_names(kinds, [*lines.drop(text).columns, *RESCUE_COLUMNS, "_fields", "_line"])
     fields, line = F.col("_fields"), F.col("_line")
+    # No filter is pushed past a generator. Otherwise one on these columns would parse the line again for each.
     parsed = lines.where(~is_blank(F.col(text))).select(
-        *kept, F.col(text).alias("_line"), json_fields(F.col(text)).alias("_fields")
+        *kept, F.col(text).alias("_line"), F.explode(F.array(json_fields(F.col(text)))).alias("_fields")
     )
     typed = parsed.select(
         "*", *(json_value(fields[name], kind).alias(columns[name]) for name, kind in kinds.items())

@@ -5,9 +5,12 @@ list. Rows and record therefore appear together or not at all.
 """
 
 import json
-from collections.abc import Iterable
+import posixpath
+from collections.abc import Collection, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.session import empty_frame, unique_name
 from tillstream.tables.filesystem import FileSystem
@@ -36,5 +39,20 @@ def recorded_paths(table: VersionedTable) -> set[str]:
     return {json.loads(line)["path"] for name in _lists(table) for line in files.read_text(name).splitlines()}
 
 
+def split_scan(rows: DataFrame, old_urls: Collection[str], new_urls: Collection[str]) -> tuple[DataFrame, DataFrame]:
+    """Part the scan of a table that Spark wrote into the rows of its old files and those of its new ones.
+
+    Spark looks up each path that it is given, so the many old files are not named but left over by a filter.
+    """
+    nothing = empty_frame(rows.sparkSession, rows.schema)
+    if not old_urls:
+        return nothing, rows
+    if not new_urls:
+        return rows, nothing
+    names = [posixpath.basename(url) for url in new_urls]
+    new = rows.sparkSession.read.schema(rows.schema).parquet(*sorted(map(unquote, new_urls)))
+    return rows.where(~F.col("_metadata.file_name").isin(names)), new
+
+
 def _lists(table: VersionedTable) -> list[str]:
     return [f"{table.folder}/{version.notes['files']}" for version in table.versions() if "files" in version.notes]

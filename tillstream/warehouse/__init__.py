@@ -11,8 +11,10 @@ from tillstream.warehouse.datasets import (
     MaterializedView,
     RawTable,
     RescuingTable,
+    RuledTable,
     ValidatedTable,
     View,
+    quarantine_table,
 )
 from tillstream.warehouse.store import Warehouse
 
@@ -27,7 +29,9 @@ __all__ = [
     "MaterializedView",
     "RawTable",
     "RescuingTable",
+    "RuledTable",
     "ValidatedTable",
     "View",
     "Warehouse",
+    "quarantine_table",
 ]

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import TYPE_CHECKING, ClassVar
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.cdc import DELETED, ChangeSpec, full_history, latest_state, mark_deletes, without_tombstones
 from tillstream.operators.incremental import add_up, gained_rows
-from tillstream.operators.quality import Action, Rule, is_kept
-from tillstream.session import empty_frame
+from tillstream.operators.quality import Action, Rule, enforce, stops_update
 from tillstream.sources.files import (
     Feed,
     list_files,
@@ -31,7 +29,7 @@ from tillstream.streaming.append_table import AppendTable
 from tillstream.streaming.keyed import apply_changes
 from tillstream.streaming.runs import Batch, validated
 from tillstream.streaming.schemas import json_kinds, remembered
-from tillstream.tables.input_files import note_files, recorded_files, recorded_paths
+from tillstream.tables.input_files import note_files, recorded_files, recorded_paths, split_scan
 from tillstream.tables.versioned import Version, VersionedTable
 
 if TYPE_CHECKING:
@@ -164,57 +162,64 @@ class FullLoadTable(Dataset):
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class ValidatedTable(Dataset):
-    """The rows newly appended to `source`, shaped by `select` and then held to the `rules`.
+class RuledTable(Dataset):
+    """A table that takes the rows newly appended to `source`, and holds them to rules.
 
     A fail rule blocks the table until the rows that break it are dealt with. `quarantine` is a table of
     just those rows of the same source, and `Warehouse.refresh_or_quarantine` sets them aside there.
     """
 
-    storage = AppendTable
-
     source: Dataset
-    select: Callable[[DataFrame], DataFrame]
-    rules: Sequence[Rule] = ()
-    quarantine: ValidatedTable | None = None
+    quarantine: Dataset | None = None
 
     @property
     def upstream(self) -> Sequence[Dataset]:
         return (self.source,)
 
+    @abstractmethod
+    def lenient(self) -> RuledTable:
+        """The same table, with fail rules that drop a row instead."""
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
+class ValidatedTable(RuledTable):
+    """The source's rows, shaped by `select` and then held to the `rules`."""
+
+    storage = AppendTable
+
+    select: Callable[[DataFrame], DataFrame]
+    rules: Sequence[Rule] = ()
+
     def update(self, warehouse: Warehouse, table: AppendTable) -> list[Batch]:
         return table.append(validated(self.select(warehouse.stream(self.source)), self.rules))
 
     def recompute(self, warehouse: Warehouse) -> DataFrame:
-        return self.select(warehouse.read(self.source)).where(is_kept(self.lenient().rules))
+        return enforce(self.select(warehouse.read(self.source)), self.lenient().rules)
 
     def lenient(self) -> ValidatedTable:
-        """The same table, with fail rules that drop a row instead."""
         rules = [replace(rule, action=Action.DROP) if rule.action == Action.FAIL else rule for rule in self.rules]
         return replace(self, rules=rules)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class ChangeTable(Dataset):
+class ChangeTable(RuledTable):
     """The latest state of each key in the change feed `source`, or with `keep_history` all its versions."""
 
     hide_where = DELETED
 
-    source: Dataset
     spec: ChangeSpec
     keep_history: bool = False
 
-    @property
-    def upstream(self) -> Sequence[Dataset]:
-        return (self.source,)
-
     def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
         return apply_changes(table, warehouse.stream(self.source), self.spec, self.keep_history)
 
     def recompute(self, warehouse: Warehouse) -> DataFrame:
-        changes = mark_deletes(warehouse.read(self.source), self.spec)
+        changes = mark_deletes(enforce(warehouse.read(self.source), self.lenient().spec.rules), self.spec)
         return without_tombstones((full_history if self.keep_history else latest_state)(changes, self.spec))
 
+    def lenient(self) -> ChangeTable:
+        return replace(self, spec=replace(self.spec, if_unplaceable=Action.DROP))
+
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class MaintainedTable(Dataset):
@@ -283,8 +288,7 @@ class IncrementalView(View):
         if present == taken and table.position():
             return []
 
-        old = [_only_files(rows, files & taken) for rows, files in scans]
-        new = [_only_files(rows, files - taken) for rows, files in scans]
+        old, new = zip(*(split_scan(rows, files & taken, files - taken) for rows, files in scans))
         gained, notes = gained_rows(self.query, old, new, self.joined_on), note_files(table, present - taken)
         if self.grouped_by:
             return [_batch(table.upsert(gained, self.grouped_by, partial(add_up, keys=self.grouped_by), notes))]
@@ -301,10 +305,15 @@ class ManualTable(Dataset):
         return []
 
 
-def _only_files(rows: DataFrame, urls: Collection[str]) -> DataFrame:
-    if not urls:
-        return empty_frame(rows.sparkSession, rows.schema)
-    return rows.sparkSession.read.schema(rows.schema).parquet(*sorted(map(unquote, urls)))
+def quarantine_table(name: str, source: Dataset, rules: Sequence[Rule]) -> ValidatedTable:
+    """A table for those rows of `source`, unchanged, that break one of the fail rules."""
+    return ValidatedTable(
+        layer=source.layer,
+        name=name,
+        comment=f"Rows of {source.name} that were set aside because they break a fail rule",
+        source=source,
+        select=lambda rows: rows.where(stops_update(rules)),
+    )
 
 
 def _batch(version: Version) -> Batch:

@@ -4,11 +4,13 @@ import logging
 from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.incremental import add_up
 from tillstream.operators.quality import RuleViolation
 from tillstream.session import prepare_session, small_frame, unique_name
 from tillstream.sources.files import Feed, list_files, read_files, stream_files
@@ -17,7 +19,8 @@ from tillstream.tables.catalog import Catalog, Description
 from tillstream.tables.filesystem import FileSystem
 from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import SchemaConflict
-from tillstream.warehouse.datasets import Dataset, LoadOnceTable, RawTable, Table, ValidatedTable
+from tillstream.tables.versioned import VersionedTable
+from tillstream.warehouse.datasets import Dataset, LoadOnceTable, RawTable, RuledTable, Table
 from tillstream.warehouse.event_log import Attempt, EventLog
 
 log = logging.getLogger(__name__)
@@ -113,12 +116,18 @@ class Warehouse:
         return landed.join(dataset.loaded_files(self.table(dataset)), "path", "left_anti")
 
     def row_counts(self, datasets: Sequence[Dataset]) -> DataFrame:
-        """The `layer`, `table_name` and `row_count` of each dataset as it is stored now, in one job."""
-        zeros = [(dataset.layer, dataset.name, 0) for dataset in datasets]
-        ones = small_frame(self.spark, zeros, "layer string, table_name string, row_count bigint")
+        """The `layer`, `table_name` and `row_count` of each dataset as it is stored now, in one job.
+
+        A versioned table counted its rows as it wrote them, so it is only read if it hides some.
+        """
+        known, ones = [], []
         for dataset in datasets:
-            ones = ones.union(self.read(dataset).select(F.lit(dataset.layer), F.lit(dataset.name), F.lit(1)))
-        return ones.groupBy("layer", "table_name").agg(F.sum("row_count").alias("row_count"))
+            is_counted = dataset.storage is VersionedTable and not dataset.hide_where and dataset not in self._attached
+            known.append((dataset.layer, dataset.name, self.table(dataset).row_count() if is_counted else 0))
+            if not is_counted:
+                ones.append(self.read(dataset).select(F.lit(dataset.layer), F.lit(dataset.name), F.lit(1)))
+        counts = small_frame(self.spark, known, "layer string, table_name string, row_count bigint")
+        return add_up(reduce(DataFrame.union, ones, counts), ["layer", "table_name"])
 
     def refresh(self, *datasets: Dataset, full: bool = False, alone: bool = False) -> dict[str, list[Batch]]:
         """Update the datasets and, unless `alone`, all that they are made from. Return each one's batches by name.
@@ -142,7 +151,7 @@ class Warehouse:
                 futures[dataset] = threads.submit(inheritable_thread_target(self.spark)(after), upstream, dataset)
         return {dataset.name: future.result() for dataset, future in futures.items()}
 
-    def refresh_or_quarantine(self, dataset: ValidatedTable, full: bool = False) -> None:
+    def refresh_or_quarantine(self, dataset: RuledTable, full: bool = False) -> None:
         """Refresh a table. If a fail rule stops that, set the offending rows aside and restart without them.
 
         The source stays as it is meanwhile, so no row is left out that the quarantine does not hold. Later
