@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, tuples
 from tillstream.functions.csv_text import csv_fields, csv_value
-from tillstream.functions.json_text import json_fields, json_kind, json_value
+from tillstream.functions.json_text import json_fields, json_kind, json_value, other_fields
 from tillstream.functions.paths import delivery_name, unescape, wave_number
 from tillstream.functions.text import ascii_lower, is_blank, unicode_upper
 from tillstream.functions.times import parse_time, week_start, whole_days
@@ -80,6 +80,13 @@ def test_only_one_whole_json_object_has_fields(check):
     check(lambda line: F.map_keys(json_fields(line)), {**dict.fromkeys(broken), "{}": [], ' {"a": null} ': ["a"]})
 
 
+def test_fields_beyond_the_known_ones_are_picked_out(check):
+    # The cut-off line is made up for the test.
+    without = ['{"id": 1}', '{"id": "a\\": b"}', '{"id": {"inner": 1}}', '{"x": null}', '{"\\u0069d": 1}', '{"x": 1', ""]
+    found = {'{"id": 1, "ID" : [2]}': '{"ID":[2]}', '{"paid": true}': '{"paid":true}', '{"\\"id": 1}': '{"\\"id":1}'}
+    check(lambda line: other_fields(line, ["id", "a.b"]), {**dict.fromkeys(without), **found})
+
+
 def test_json_kinds(check):
     cases = {
         "1": "bigint",

@@ -9,6 +9,7 @@ from tillstream.operators.cdc import END_AT, START_AT
 from tillstream.operators.quality import RuleViolation
 from tillstream.plans import customers, employees, orders, regions, status
 from tillstream.sources.files import CORRUPT_RECORD
+from tillstream.sources.rescue import RESCUED_DATA
 
 STAFF_HEADER = "EmployeeID,FirstName,Country,Department,Salary,HireDate,Operation,ProcessDate"
 
@@ -84,6 +85,21 @@ def test_customers_follow_their_changes_by_time_not_by_arrival(warehouse, landin
     assert_rows(warehouse.read(customers.CUSTOMERS_HISTORY), history, "city", START_AT, END_AT)
 
 
+def test_new_customer_fields_are_rescued_in_the_raw_table_and_left_out_of_the_current_one(warehouse, landing):
+    landing.json("customers/a b.json", customer(1, 60, tier="gold"), customer(2, 60))
+    warehouse.refresh(customers.CUSTOMERS_CURRENT)
+    assert RESCUED_DATA not in warehouse.read(customers.CUSTOMERS_CURRENT).columns
+
+    # The broken lines are made up for the test.
+    broken = ['{"customer_id": 3, "change_epoch": "noon"}', '{"customer_id": 4, "na']
+    landing.text("customers/c.json", "", *broken)
+    warehouse.refresh(customers.CUSTOMERS_BRONZE_RAW)
+    sound = [(1, '{"tier":"gold"}', None, "a b.json"), (2, None, None, "a b.json")]
+    expected = [*sound, (3, None, broken[0], "c.json"), (None, None, broken[1], "c.json")]
+    raw = warehouse.read(customers.CUSTOMERS_BRONZE_RAW)
+    assert_rows(raw, expected, "customer_id", RESCUED_DATA, CORRUPT_RECORD, "source_file")
+
+
 def test_the_staff_is_kept_from_csv_changes(warehouse, landing):
     landing.text(
         "employees/1.csv",

@@ -1,5 +1,8 @@
 """Taking JSON lines apart without a schema, through Spark's variant type."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,16 @@ def json_fields(line: Column) -> Column:
     return F.get(F.get(sound, 0), 0)
 
 
+def other_fields(line: Column, known: Sequence[str]) -> Column:
+    """A JSON object of the line's non-null top-level fields that are not `known`, or null if it has none.
+
+    Most lines need no parsing for that: they have no escaped quote, and each quote before a colon ends a known name.
+    """
+    known_names = "|".join(f'"{re.escape(name)}"' for name in known)
+    others = F.map_filter(json_fields(line), lambda name, value: ~name.isin(*known) & ~F.is_variant_null(value))
+    return F.when(line.rlike(rf'"(?=\s*:)(?<!{known_names})|\\"'), F.nullif(F.to_json(others), F.lit("{}")))
+
+
 def json_kind(value: Column) -> Column:
     """One of bigint, double, boolean, string, struct and array; null for a null or missing value."""
     kinds = {

@@ -8,6 +8,7 @@ from tillstream.operators.quality import Action, Rule, all_set, is_kept
 from tillstream.operators.skew import salted_join
 from tillstream.plans.feeds import CUSTOMERS
 from tillstream.sources.files import CORRUPT_RECORD
+from tillstream.sources.rescue import RESCUED_DATA
 from tillstream.warehouse import ChangeTable, RawTable, ValidatedTable, quarantine_table
 
 PERSONAL_FIELDS = ("name", "address", "city", "state", "zip_code", "email")
@@ -31,7 +32,7 @@ CUSTOMER_CHANGES = ChangeSpec(
     sequence_by="timestamp_datetime",
     delete_when=IS_DELETE,
     content=PERSONAL_FIELDS,
-    exclude=("operation", "change_epoch", CORRUPT_RECORD),
+    exclude=("operation", "change_epoch", CORRUPT_RECORD, RESCUED_DATA),
 )
 
 

@@ -24,6 +24,7 @@ CUSTOMERS = Feed(
         "email string, change_epoch bigint, operation string"
     ),
     aliases={"timestamp": "change_epoch"},
+    rescue=True,
 )
 
 # Fields go by position, so the header may spell their names in any way.

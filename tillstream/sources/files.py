@@ -4,11 +4,15 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillstream.functions.json_text import other_fields
 from tillstream.functions.paths import WAVE_PREFIX, delivery_name, folder_of, unescape, wave_number
+from tillstream.functions.text import is_blank
+from tillstream.sources.rescue import RESCUED_DATA
 from tillstream.tables.filesystem import FileSystem
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -35,6 +39,7 @@ class Feed:
 
     Without a `schema`, types are inferred from the files. `pattern` selects files by name, `aliases`
     maps other spellings of a JSON field to its name in the schema, and `options` go to Spark's reader.
+    With `rescue`, JSON fields that the schema lacks are kept in `RESCUED_DATA`, at the price of a slower scan.
     """
 
     name: str
@@ -43,6 +48,11 @@ class Feed:
     pattern: str | None = None
     aliases: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    rescue: bool = False
+
+    def __post_init__(self):
+        if self.rescue and not (self.schema and self.format.lower() == "json"):
+            raise ValueError(f"The feed {self.name} must be JSON with a schema to rescue fields.")
 
 
 def read_files(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> DataFrame:
@@ -50,20 +60,15 @@ def read_files(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> DataFra
 
     Under a declared schema, a JSON or CSV record that does not fit is kept whole in `CORRUPT_RECORD`.
     """
-    reader = spark.read.format(feed.format).options(**_options(feed))
-    reader = reader.schema(_scan_schema(feed)) if feed.schema else reader.option("inferSchema", "true")
-    return _resolve_aliases(reader.load([_literal(path) for path in paths]), feed)
+    return _load(spark.read, feed, [_literal(path) for path in paths])
 
 
 def stream_files(spark: SparkSession, feed: Feed, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Stream the files that land under `folder`, in batches of about `batch_bytes` if that is given."""
     if not feed.schema:
         raise ValueError(f"The feed {feed.name} needs a schema before it can be streamed.")
-    reader = spark.readStream.format(feed.format).schema(_scan_schema(feed))
-    reader = reader.options(**_options(feed), maxFileAge=_ANY_AGE)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _resolve_aliases(reader.load(folder), feed)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return _load(reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader, feed, folder)
 
 
 def source_file() -> Column:
@@ -119,8 +124,17 @@ def _selection(feed: Feed) -> dict[str, str]:
     return {"recursiveFileLookup": "true", **({"pathGlobFilter": feed.pattern} if feed.pattern else {})}
 
 
-def _options(feed: Feed) -> dict[str, str]:
-    return {**_selection(feed), **_FORMAT_OPTIONS[feed.format.lower()], **feed.options}
+def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str | list[str]) -> DataFrame:
+    reader = reader.options(**{**_selection(feed), **_FORMAT_OPTIONS[feed.format.lower()], **feed.options})
+    if not feed.schema:
+        return _resolve_aliases(reader.load(path, feed.format, inferSchema=True), feed)
+    schema = _scan_schema(feed)
+    if not feed.rescue:
+        return _resolve_aliases(reader.load(path, feed.format, schema), feed)
+    line = F.col("value")
+    fields = F.inline(F.array(F.from_json(line, schema, feed.options)))
+    lines = reader.load(path, "text").where(~is_blank(line))
+    return _resolve_aliases(lines.select(fields, other_fields(line, schema.names).alias(RESCUED_DATA)), feed)
 
 
 def _scan_schema(feed: Feed) -> StructType:
