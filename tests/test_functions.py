@@ -64,6 +64,9 @@ def test_a_folder_of_pieces_gives_its_name_to_the_delivery(check):
     cases = {
         "file:/in/orders/a.json": "a.json",
         "file:/in/products/part-00000.parquet": "part-00000.parquet",
+        "file:/in/products/part-00000-ab.parquet": "part-00000-ab.parquet",
+        "file:/in/products/large.parquet/part-00000-ab.parquet": "large.parquet",
+        "file:/in/orders/wave=2/large/part-00000-ab.json": "large",
         "file:/in/orders/wave=2/part-00000-ab.json": "part-00000-ab.json",
         "file:/in/orders/wave=2/a%20b+c%25.json/part-00003-ab.json": "a b+c%.json",
     }

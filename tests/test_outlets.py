@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.helpers import assert_rows, order
+from tillstream.cli import main
 from tillstream.plans import outlets
 from tillstream.streaming.schemas import set_aside
 
@@ -26,7 +27,7 @@ def deliver(landing):
     return land
 
 
-def test_the_first_schema_is_kept_and_drift_is_rescued(warehouse, landing):
+def test_the_first_schema_is_kept_and_drift_is_rescued(warehouse, landing, capsys):
     landing.text("outlet_status/wave=1/a.json", '{"id": 1, "ID": "x"}', "")
     warehouse.refresh(outlets.OUTLET_STATUS_BRONZE)
     drifted = ['{"id": [2]}', '{"id": "3", "via": {"app": 1}}', '{"note": null}', "oops"]
@@ -37,6 +38,8 @@ def test_the_first_schema_is_kept_and_drift_is_rescued(warehouse, landing):
     expected = [(1, None), (None, None), *rescued]
     assert_rows(warehouse.read(outlets.OUTLET_STATUS_BRONZE), expected, "id_", "rescued_data")
     assert_rows(outlets.drift_by_wave(warehouse), [(1, "ID,id", 1, 0, 0), (2, "ID,id", 4, 1, 1)])
+    assert main(["drift", "outlet_status_bronze", "--warehouse", warehouse.root]) == 0
+    assert "ID,id" in capsys.readouterr().out
 
 
 def test_a_table_gains_a_column_for_each_new_field(warehouse, deliver):

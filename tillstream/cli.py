@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tillstream import models, reports
 from tillstream.operators.quality import RuleViolation
-from tillstream.plans import DATASETS, daily_run, operations
+from tillstream.plans import DATASETS, daily_run, operations, outlets
 from tillstream.plans.price_catalog import update_catalog
 from tillstream.plans.products import PRODUCTS_LOAD_ONCE
 from tillstream.session import build_session, materialize
@@ -26,6 +26,10 @@ REPORTS = {name: getattr(package, name) for package in (reports, models) for nam
 VERSIONED = [name for name, dataset in DATASETS.items() if dataset.storage is VersionedTable]
 DERIVED = [name for name, dataset in DATASETS.items() if isinstance(dataset, (RuledTable, View))]
 WITH_QUARANTINE = [name for name, dataset in DATASETS.items() if getattr(dataset, "quarantine", None)]
+DRIFT_REPORTS = {
+    outlets.OUTLET_STATUS_BRONZE.name: outlets.drift_by_wave,
+    outlets.OUTLET_ORDERS_BRONZE.name: outlets.column_origins,
+}
 
 # The exit status of a command that found fault with the data. A crash gives 1, misuse 2.
 BAD_DATA = 3
@@ -96,6 +100,11 @@ def events(spark: SparkSession, options: argparse.Namespace) -> None:
     logged.orderBy("logged_at", ascending=False).show(options.rows, truncate=60)
 
 
+def drift(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print how the outlets' lines in a table have departed from their first shape."""
+    DRIFT_REPORTS[options.table](Warehouse(spark, options.warehouse)).show(options.rows, truncate=60)
+
+
 def verify(spark: SparkSession, options: argparse.Namespace) -> int:
     """Compare the named tables with a recomputation from their inputs."""
     datasets = [DATASETS[name] for name in options.tables]
@@ -187,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     merging.add_argument("--batch", nargs=2, action="append", default=[], metavar=("NUMBER", "CSV"))
     add(pending, stored, landed, printing)
     add(events, stored, printing)
+    add(drift, stored, printing).add_argument("table", choices=DRIFT_REPORTS, metavar="TABLE", help="%(choices)s")
     add(verify, stored).add_argument("tables", nargs="+", choices=DERIVED, metavar="TABLE", help="%(choices)s")
     versions = add(history, stored, printing)
     versions.add_argument("table", choices=VERSIONED, metavar="TABLE", help="%(choices)s")

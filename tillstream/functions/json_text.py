@@ -26,11 +26,12 @@ def json_fields(line: Column) -> Column:
 def other_fields(line: Column, known: Sequence[str]) -> Column:
     """A JSON object of the line's non-null top-level fields that are not `known`, or null if it has none.
 
-    Most lines need no parsing for that: they have no escaped quote, and each quote before a colon ends a known name.
+    A line in which each quote before a colon ends a known name has none, so most lines need no parsing.
     """
-    known_names = "|".join(f'"{re.escape(name)}"' for name in known)
+    names = "|".join(map(re.escape, known))
+    may_have_others = line.rlike(rf'"(?=\s*:)(?<![^\\]"(?:{names})")')
     others = F.map_filter(json_fields(line), lambda name, value: ~name.isin(*known) & ~F.is_variant_null(value))
-    return F.when(line.rlike(rf'"(?=\s*:)(?<!{known_names})|\\"'), F.nullif(F.to_json(others), F.lit("{}")))
+    return F.when(may_have_others, F.nullif(F.to_json(others), F.lit("{}")))
 
 
 def json_kind(value: Column) -> Column:

@@ -1,7 +1,8 @@
 """What a landed file's path says about its delivery.
 
 Files lie directly in their feed's folder or in one `wave=<number>` folder for each upload. A large
-file may be a folder of `part-<number>-...` pieces, and that folder then bears the file's name.
+file may be a folder of `part-<number>-...` pieces, and that folder then bears the file's name. Outside
+a wave's folder, that name needs an extension.
 
 These expressions run for every row that is loaded, so they keep costly steps behind cheap tests.
 """
@@ -24,8 +25,9 @@ def delivery_name(path: Column, leaf: Column | None = None) -> Column:
     """
     leaf = F.substring_index(path, "/", -1) if leaf is None else leaf
     parent = F.substring_index(folder_of(path, leaf), "/", -1)
-    is_piece = leaf.startswith("part-") & leaf.rlike(r"^part-\d+-") & ~parent.startswith(WAVE_PREFIX)
-    return F.when(is_piece, parent).otherwise(leaf)
+    is_piece = leaf.startswith("part-") & leaf.rlike(r"^part-\d+-")
+    parent_is_file = (parent.contains(".") | path.contains(f"/{WAVE_PREFIX}")) & ~parent.startswith(WAVE_PREFIX)
+    return F.when(is_piece & parent_is_file, parent).otherwise(leaf)
 
 
 def wave_number(path: Column) -> Column:

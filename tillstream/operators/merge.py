@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.keyed import split_touched
-from tillstream.operators.sizes import is_small
+from tillstream.operators.sizes import is_small, settled
 from tillstream.operators.skew import salted_join
-from tillstream.operators.stack import stack
 
 EFFECT = "_effect"
 MATCHED = "_matched"
@@ -106,10 +105,8 @@ def source_effects(
 
 def _check_conflicts(target_keys: DataFrame, source_keys: DataFrame) -> None:
     keys = source_keys.columns
-    sides = stack("_side", {"target": target_keys, "source": source_keys}).dropna()
-    clashing = F.expr("count_if(_side = 'source') > 1 AND bool_or(_side = 'target')")
-    clashes = sides.groupBy(keys).agg(clashing.alias("_clashing")).where("_clashing")
-    if example := clashes.select(keys).orderBy(keys).first():
+    repeated = source_keys.groupBy(keys).agg(F.count("*").alias("_copies")).where("_copies > 1").select(keys)
+    if example := salted_join(target_keys, settled(repeated), keys, "left_semi").orderBy(keys).first():
         raise MergeConflict(f"Several source rows match one target row, first at {example.asDict()}.")
 
 
