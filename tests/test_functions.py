@@ -8,7 +8,7 @@ from tillstream.functions.csv_text import csv_fields, csv_value
 from tillstream.functions.json_text import json_fields, json_kind, json_value, other_fields
 from tillstream.functions.paths import delivery_name, unescape, wave_number
 from tillstream.functions.text import ascii_lower, is_blank, unicode_upper
-from tillstream.functions.times import parse_time, week_start, whole_days
+from tillstream.functions.times import epoch_time, parse_time, week_start, whole_days
 from tillstream.session import small_frame
 
 
@@ -38,6 +38,11 @@ def test_unreadable_times_are_null(check):
     check(parse_time, dict.fromkeys([None, "", "now", *bare_times, "2026", "01/03/2026 10:00", "2026-02-30"]))
 
 
+def test_epoch_seconds_beyond_any_timestamp_are_null(check):
+    cases = {"-60": at("1969-12-31T23:59"), "1780000000000000000": None, str(-(2**63)): None, None: None}
+    check(lambda text: epoch_time(text.cast("bigint")), cases)
+
+
 def test_days_are_whole_elapsed_periods(check):
     start = parse_time(F.lit("2026-03-02T23:00:00"))
     cases = {
@@ -85,7 +90,7 @@ def test_only_one_whole_json_object_has_fields(check):
 
 def test_fields_beyond_the_known_ones_are_picked_out(check):
     # The cut-off line is made up for the test.
-    without = ['{"id": 1}', '{"id": "a\\": b"}', '{"id": {"inner": 1}}', '{"x": null}', '{"\\u0069d": 1}', '{"x": 1', ""]
+    without = ['{"id": 1}', '{"id": "a\\": b"}', '{"id": {"x": 1}}', '{"x": null}', '{"\\u0069d": 1}', '{"x": 1', ""]
     found = {'{"id": 1, "ID" : [2]}': '{"ID":[2]}', '{"paid": true}': '{"paid":true}', '{"\\"id": 1}': '{"\\"id":1}'}
     check(lambda line: other_fields(line, ["id", "a.b"]), {**dict.fromkeys(without), **found})
 

@@ -62,6 +62,24 @@ def test_each_region_is_read_from_a_folder_of_its_own(warehouse, landing):
         assert_rows(region, [(name, 1, name is None)], "store_region", "order_count", "canceled")
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_the_region_summary_counts_each_order_once_across_refreshes(request, warehouse, landing, large):
+    def summary_after(name, new_orders, new_events):
+        landing.json(f"orders/{name}.json", *new_orders)
+        landing.json(f"status/{name}.json", *new_events)
+        warehouse.refresh(regions.REGION_SUMMARY)
+        return warehouse.read(regions.REGION_SUMMARY).select("store_region", "order_count", "delivered", "canceled")
+
+    if large:
+        request.getfixturevalue("as_if_large")
+    first = [event(1, "placed"), event(2, "delivered"), event(4, "canceled"), event(9, "delivered")]
+    assert_rows(summary_after("a", map(order, (1, 2, 3, 9)), first), [("North", 3, 2, 0)])
+    later = [order(2), order(2, store_region=None), order(4), order(None)]
+    repeats = [event(1, "delivered"), event(2, "delivered"), event(None, "delivered")]
+    assert_rows(summary_after("b", later, repeats), [("North", 4, 3, 1), (None, 1, 1, 0)])
+    assert_rows(summary_after("c", [], [event(3, None), event(2, "canceled")]), [("North", 5, 3, 2), (None, 1, 1, 1)])
+
+
 def test_customers_follow_their_changes_by_time_not_by_arrival(warehouse, landing):
     tables = (customers.CUSTOMERS_CURRENT, customers.CUSTOMERS_HISTORY)
     landing.json(

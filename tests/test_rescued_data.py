@@ -5,7 +5,7 @@ import json
 import re
 from datetime import date
 
-from tests.helpers import run_sql, tuples
+from tests.helpers import plan_of, run_sql, tuples
 from tillstream import reports
 from tillstream.plans.feeds import CUSTOMERS, EMPLOYEES, field_types
 from tillstream.session import small_frame
@@ -71,3 +71,8 @@ def test_values_under_empty_or_repeated_header_names_are_rescued_by_position(spa
     parsed = parse_csv_lines(split_csv_lines(lines, "text", ["file"], "number"), {"a": "int"})
     rescued = {"_c1": "2", "_c2": "3", "b": "4", "_c4": "5", "_c5": "6"}
     assert by_line(parsed.select("number", "a", "rescued_data")) == {2: (1, rescued)}
+
+
+def test_a_filter_on_parsed_columns_does_not_parse_the_lines_again(spark, awkward_archive):
+    rows = reports.rescued_customers(spark, awkward_archive).where("customer_id > 0 AND city <> state")
+    assert plan_of(rows).count("parseJson") == 1

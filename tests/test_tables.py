@@ -1,3 +1,4 @@
+import random
 from functools import partial
 from pathlib import Path
 
@@ -140,6 +141,21 @@ def test_a_sparse_merge_spares_the_other_files_and_counts_their_rows(spark, four
     assert (idle.rows_deleted, idle.total_rows, four_files.read().count()) == (0, 39_999, 39_999)
 
 
+def test_any_run_of_sparse_upserts_and_merges_agrees_with_a_dictionary(spark, four_files):
+    chance, expected = random.Random(0), dict.fromkeys(range(40_000), 1)
+    for step in range(6):
+        start = chance.choice([0, 9_995, 25_000, 39_995])
+        keys = chance.sample(range(start, start + 12), 8)
+        if step % 2:
+            four_files.merge(small_frame(spark, [(key, None) for key in keys], KEYED), ["key"], [delete()])
+            expected = {key: value for key, value in expected.items() if key not in keys}
+        else:
+            add(four_files, *[(key, 1) for key in 2 * [*keys, None]])
+            expected |= {key: expected.get(key, 0) + 2 for key in [*keys, None]}
+        assert four_files.row_count() == len(expected)
+    assert_rows(four_files.read(), expected.items())
+
+
 def test_a_partly_rewritten_table_is_whole_by_name_and_without_its_unused_files(spark, catalog, four_files):
     add(four_files, (5, 10))
     catalog.register("gold", "things", four_files.location(), Description("", {}, four_files.schema()))

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_HOUR = 3_600_000_000
 
+# A timestamp is a 64-bit count of microseconds.
+_MOST_SECONDS = 2**63 // 1_000_000
+
 
 def parse_time(text: Column | str) -> Column:
     """Read ISO 8601 text, as UTC unless it names a zone. Anything unreadable gives null.
@@ -15,6 +18,11 @@ def parse_time(text: Column | str) -> Column:
     return F.when(begins_with_date, F.try_to_timestamp(text))
 
 
+def epoch_time(seconds: Column) -> Column:
+    """Seconds since 1970 as a time. A number that no timestamp can hold gives null, not an error."""
+    return F.when(seconds.between(-_MOST_SECONDS, _MOST_SECONDS), F.timestamp_seconds(seconds))
+
+
 def whole_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from `start` to `end`, truncated toward zero; not calendar days."""
     return F.timestamp_diff("DAY", start, end)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.keyed import split_touched
-from tillstream.operators.sizes import is_sparse
+from tillstream.operators.sizes import is_sparse, settled
 
 
 def gained_rows(
@@ -37,6 +37,29 @@ def gained_rows(
     return gained.hint("rebalance") if joined_on and all(map(is_sparse, new, old)) else gained
 
 
+def restated_totals(
+    query: Callable[..., DataFrame],
+    totals: DataFrame,
+    old: Sequence[DataFrame],
+    new: Sequence[DataFrame],
+    joined_on: Sequence[str],
+    grouped_by: Sequence[str],
+) -> DataFrame:
+    """The result of `query(*inputs)` with their `new` rows, given the `totals` that it had over the `old` ones.
+
+    The query inner-joins its inputs, and each value of the keys `joined_on` adds its own part to the totals,
+    as in a count of distinct orders. The parts of the keys that have new rows are taken out and made anew.
+    Unless the new rows are sparse, it is cheaper to compute everything once.
+    """
+    if not all(map(is_sparse, new, old)):
+        return query(*map(DataFrame.unionByName, old, new))
+    changed = reduce(DataFrame.union, (batch.select(*joined_on) for batch in new))
+    touched = [settled(split_touched(rows, changed, joined_on)[0]) for rows in old]
+    before, after = query(*touched), query(*map(DataFrame.unionByName, touched, new))
+    withdrawn = before.withColumns({name: -F.col(name) for name in before.columns if name not in grouped_by})
+    return add_up(totals.select(after.columns).union(withdrawn).union(after), grouped_by)
+
+
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key, with the sum of every other column. It merges counts made in parts."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import epoch_time
 from tillstream.operators.cdc import ChangeSpec, latest_state, mark_deletes, without_tombstones
 from tillstream.operators.quality import Action, Rule, all_set, is_kept
 from tillstream.operators.skew import salted_join
@@ -38,7 +39,7 @@ CUSTOMER_CHANGES = ChangeSpec(
 
 def timed_changes(records: DataFrame) -> DataFrame:
     """Customer records with `timestamp_datetime`, the time that orders them."""
-    return records.withColumn("timestamp_datetime", F.timestamp_seconds("change_epoch"))
+    return records.withColumn("timestamp_datetime", epoch_time(F.col("change_epoch")))
 
 
 def clean_changes(records: DataFrame) -> DataFrame:

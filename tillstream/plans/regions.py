@@ -7,7 +7,7 @@ from tillstream.operators.skew import salted_join
 from tillstream.plans.orders import ORDERS_SILVER
 from tillstream.plans.status import FINAL_STATUSES, STATUS_SILVER, has_status
 from tillstream.tables.versioned import PARTITION
-from tillstream.warehouse import MaterializedView
+from tillstream.warehouse import RestatedView
 
 
 def summarize_regions(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -39,11 +39,13 @@ def one_region(summary: DataFrame, region: str | None) -> DataFrame:
     return summary.where((F.col(PARTITION) == region_folder(name)) & name.eqNullSafe(F.col("store_region")))
 
 
-REGION_SUMMARY = MaterializedView(
+REGION_SUMMARY = RestatedView(
     layer="gold",
     name="region_summary",
     comment="Orders and their outcomes, one folder for each region",
     inputs=[ORDERS_SILVER, STATUS_SILVER],
     query=summarize_regions,
+    joined_on=["order_id"],
+    grouped_by=["store_region"],
     partition_by=region_folder,
 )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import parse_time, week_start, whole_days
+from tillstream.functions.times import epoch_time, parse_time, week_start, whole_days
 from tillstream.operators.incremental import add_up
 from tillstream.operators.quality import is_kept
 from tillstream.operators.series import day_range, fill_days
@@ -103,7 +103,7 @@ def feed_lateness(spark: SparkSession, archive_dir: str) -> DataFrame:
     feeds = {
         "orders": delays("order_feed", parse_time("order_timestamp")),
         "status": delays("status_feed", parse_time("status_timestamp")),
-        "customers": delays("customer_feed", F.timestamp_seconds("change_epoch")),
+        "customers": delays("customer_feed", epoch_time(F.col("change_epoch"))),
     }
     histogram = stack("feed", feeds).groupBy("feed", "delay_days").agg(F.count("*").alias("row_count"))
     is_timed = F.col("delay_days").isNotNull()

@@ -11,6 +11,7 @@ from tillstream.warehouse.datasets import (
     MaterializedView,
     RawTable,
     RescuingTable,
+    RestatedView,
     RuledTable,
     ValidatedTable,
     View,
@@ -29,6 +30,7 @@ __all__ = [
     "MaterializedView",
     "RawTable",
     "RescuingTable",
+    "RestatedView",
     "RuledTable",
     "ValidatedTable",
     "View",

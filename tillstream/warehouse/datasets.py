@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.cdc import DELETED, ChangeSpec, full_history, latest_state, mark_deletes, without_tombstones
-from tillstream.operators.incremental import add_up, gained_rows
+from tillstream.operators.incremental import add_up, gained_rows, restated_totals
 from tillstream.operators.quality import Action, Rule, enforce, stops_update
 from tillstream.sources.files import (
     Feed,
@@ -30,12 +30,13 @@ from tillstream.streaming.keyed import apply_changes
 from tillstream.streaming.runs import Batch, validated
 from tillstream.streaming.schemas import json_kinds, remembered
 from tillstream.tables.input_files import note_files, recorded_files, recorded_paths, split_scan
-from tillstream.tables.versioned import Version, VersionedTable
+from tillstream.tables.versioned import Notes, Version, VersionedTable
 
 if TYPE_CHECKING:
     from tillstream.warehouse.store import Warehouse
 
 Table = AppendTable | VersionedTable
+Frames = Sequence[DataFrame]
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -259,14 +260,11 @@ class View(Dataset):
 class MaterializedView(View):
     """A view that is computed anew whenever one of its inputs has changed."""
 
-    partition_by: Callable[[], Column] | None = None
-
     def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
         positions = [warehouse.position(dataset) for dataset in self.inputs]
         if None not in positions and positions == table.latest_note("input_positions"):
             return []
-        partition = self.partition_by() if self.partition_by else None
-        return [_batch(table.replace(self.recompute(warehouse), {"input_positions": positions}, partition))]
+        return [_batch(table.replace(self.recompute(warehouse), {"input_positions": positions}))]
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -289,10 +287,24 @@ class IncrementalView(View):
             return []
 
         old, new = zip(*(split_scan(rows, files & taken, files - taken) for rows, files in scans))
-        gained, notes = gained_rows(self.query, old, new, self.joined_on), note_files(table, present - taken)
+        return [_batch(self._take_in(table, old, new, note_files(table, present - taken)))]
+
+    def _take_in(self, table: VersionedTable, old: Frames, new: Frames, notes: Notes) -> Version:
+        gained = gained_rows(self.query, old, new, self.joined_on)
         if self.grouped_by:
-            return [_batch(table.upsert(gained, self.grouped_by, partial(add_up, keys=self.grouped_by), notes))]
-        return [_batch(table.append(gained, notes))]
+            return table.upsert(gained, self.grouped_by, partial(add_up, keys=self.grouped_by), notes)
+        return table.append(gained, notes)
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
+class RestatedView(IncrementalView):
+    """An incremental view of totals in which each key `joined_on` counts as a whole, however many rows it has."""
+
+    partition_by: Callable[[], Column] | None = None
+
+    def _take_in(self, table: VersionedTable, old: Frames, new: Frames, notes: Notes) -> Version:
+        totals = restated_totals(self.query, table.read(), old, new, self.joined_on, self.grouped_by)
+        return table.replace(totals, notes, self.partition_by() if self.partition_by else None)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
