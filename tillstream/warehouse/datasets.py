@@ -128,12 +128,11 @@ class RescuingTable(RawTable):
 
     def saved_fields(self, warehouse: Warehouse, table: AppendTable) -> dict[str, str]:
         """The kind of each field by name: as saved, or else inferred from the landed files and saved."""
-        spark, folder = warehouse.spark, warehouse.landing_folder(self.feed)
-        return remembered(
-            spark,
-            f"{table.folder}/feed_schema",
-            lambda: json_kinds(read_files(spark, self.feed, [folder]), "line"),
-        )
+
+        def infer() -> dict[str, str]:
+            return json_kinds(read_files(warehouse.spark, self.feed, [warehouse.landing_folder(self.feed)]), "line")
+
+        return remembered(warehouse.spark, f"{table.folder}/feed_schema", infer)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
