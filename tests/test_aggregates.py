@@ -111,16 +111,19 @@ def test_profiles_count_nulls_empties_and_code_points(spark):
     assert_rows(fill_counts(rows.toDF("a.b", "`")), [("a.b", "string", 4, 3), ("`", "string", 4, 0)])
 
 
-@pytest.mark.parametrize("edges_per_task", [100, 10_000])
-def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, edges_per_task):
+@pytest.mark.parametrize("partitions", ["1", "12"])
+def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, partitions):
     nodes = random.Random(2).sample(range(-(2**40), 2**40), 700)
     chain, star, loose = nodes[:400], nodes[400:600], nodes[600:]
     pairs = list(zip(loose[::2], loose[1::2]))
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *pairs, *pairs]
 
     members, graph = {}, small_frame(spark, edges, "a bigint, b bigint")
-    for node, component in tuples(connected_components(graph, edges_per_task)):
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        components = connected_components(graph)
+    for node, component in tuples(components):
         members.setdefault(component, []).append(node)
+    assert len(components.inputFiles()) == max(2, int(partitions))
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, star, *pairs]))
 
 

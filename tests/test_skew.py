@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, plan_of, tuples
+from tests.helpers import assert_rows, plan_of, settings, tuples
 from tillstream.operators.skew import Salting, salted_join
 
 
@@ -9,32 +9,45 @@ from tillstream.operators.skew import Salting, salted_join
 def facts(spark):
     """A third of the rows have the key 0, and another third a null key."""
     key = F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END")
-    return spark.range(900, numPartitions=6).select(key.alias("key"), (F.col("id") % 2).alias("fact"))
+    return spark.range(3000, numPartitions=6).select(key.alias("key"), (F.col("id") % 2).alias("fact"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, as_if_large, facts, how):
     other = spark.range(-5, 400).selectExpr("nullif(greatest(id, 0), 7) AS key", "id AS detail")
-    salted = salted_join(facts, other, ["key"], how, rows_per_salt=25)
+    salted = salted_join(facts, other, ["key"], how)
     assert "_left_salt" in plan_of(salted)
     assert_rows(salted, tuples(facts.join(other, "key", how)))
 
 
 def test_an_inner_join_is_salted_on_both_sides(spark, as_if_large, facts):
-    other = spark.range(200, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS detail")
-    salted = salted_join(facts, other, ["key"], rows_per_salt=25)
+    other = spark.range(1000, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS detail")
+    salted = salted_join(facts, other, ["key"])
     assert "_right_salt" in plan_of(salted)
-    assert_rows(salted, tuples(facts.join(other, "key")))
+    assert_rows(salted.groupBy(salted.columns).count(), tuples(facts.join(other, "key").groupBy(salted.columns).count()))
 
 
-def test_exact_copies_and_null_keys_are_spread(as_if_large, facts):
-    spread = Salting.measure(facts, ["key"], rows_per_salt=25).spread(facts, "salt")
-    assert spread.groupBy("key", "salt").count().agg(F.max("count")).first()[0] == 50
+def test_exact_copies_null_keys_and_rows_with_maps_are_spread(facts):
+    spread = Salting.measure(facts, ["key"]).spread(facts.withColumn("tags", F.expr("map('a', 1)")), "salt")
+    assert spread.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 3000 / 8
 
 
-def test_a_side_that_is_broadcast_needs_no_salt(spark, facts):
-    plan = plan_of(salted_join(facts, spark.range(5).toDF("key"), ["key"], "left", rows_per_salt=25))
-    assert "BroadcastHashJoin" in plan and "salt" not in plan
+def test_one_key_in_one_file_is_joined_by_many_tasks_even_under_a_broadcast(spark, tmp_path):
+    spark.range(20_000, numPartitions=1).selectExpr("7L AS key").write.parquet(str(tmp_path / "events"))
+    joined = salted_join(spark.read.parquet(str(tmp_path / "events")), spark.range(50).selectExpr("7L AS key"), ["key"])
+    assert "BroadcastHashJoin" in plan_of(joined) and "SortMergeJoin" not in plan_of(joined)
+    by_task = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(by_task) == 1_000_000 and max(by_task) < 350_000
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        salting = Salting.measure(spark.range(3_000_000).selectExpr("id % 300 AS key"), ["key"])
+    assert len(salting.salts) == 300
+
+
+def test_even_keys_need_no_salt(spark):
+    assert "salt" not in plan_of(salted_join(spark.range(9000), spark.range(5), ["id"]))
 
 
 def test_keys_of_different_types_and_outer_joins_are_refused(spark, facts):

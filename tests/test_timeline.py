@@ -23,11 +23,11 @@ def test_with_next_agrees_with_sorting_each_key(spark, seed):
     assert_rows(found, [(*row, later) for row, later in zip(rows, following)])
 
 
-@pytest.mark.parametrize("rows_per_salt", [5, 1_000_000])
-def test_as_of_join_agrees_with_searching_each_event(spark, as_if_large, rows_per_salt):
-    chance = random.Random(rows_per_salt)
+@pytest.mark.parametrize("count", [300, 3000], ids=["too few to salt", "salted"])
+def test_as_of_join_agrees_with_searching_each_event(spark, as_if_large, count):
+    chance = random.Random(count)
     keys = [None, 0, 0, 0, 1, 2, 3, 4]
-    events = [(chance.choice(keys), seconds(chance)) for _ in range(300)] + [(0, None), (9, 0)]
+    events = [(chance.choice(keys), seconds(chance)) for _ in range(count)] + [(0, None), (9, 0)]
     changes = {(chance.choice(keys), seconds(chance)) for _ in range(30)}
     versions = [(key, time, f"{key}@{time}") for key, time in changes]
 
@@ -41,6 +41,5 @@ def test_as_of_join_agrees_with_searching_each_event(spark, as_if_large, rows_pe
         ["key"],
         "time",
         "since",
-        rows_per_salt,
     )
     assert_rows(joined, [(key, time, search(key, time)) for key, time in events], "key", "time", "version.label")

@@ -1 +1,8 @@
-"""Turns a shop chain's landed files into validated tables and reports, on stock Apache Spark."""
+"""Turns landed files into validated tables and reports, and raw text into training data, on stock Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel by value, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,89 +1,99 @@
 """Connected components of a graph with hubs and long chains."""
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstream.operators.skew import salted_join
-from tillstream.session import materialize
+from tillstream.session import materialize, shuffle_partitions
 
-EDGES_PER_TASK = 2_000_000
+EDGES_PER_TASK = 1_000_000
 
+_LINKS = "a bigint, b bigint, a_home int, b_home int, component bigint, at_home boolean, changed boolean"
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` that has an edge to another with `component`, one of the nodes connected to it.
 
-    `edges` has two non-null bigint columns, `a` and `b`. Each pass deals the edges evenly into groups,
-    finds the components within each group, and collapses every node into a leader from one of its
-    groups. Leaders are drawn by a hash that changes with each pass, which removes a constant share of
-    the nodes on average whatever the graph's shape. So a chain takes a logarithmic number of passes,
-    and a hub's edges are never gathered in one task.
+    `edges` has two non-null bigint columns, `a` and `b`. Every node has a rank and a home partition, both drawn by
+    a hash. In each pass a partition gets the edges of its nodes and replaces each piece that they form by a tree of
+    two levels: nodes link to the piece's least node of their own home, and those link to its least node of all.
+    When no partition has anything to change, every tree is a whole component. This is the partition-aware star
+    contraction of Park, Park, Myaeng and Kang (2016).
+
+    A chain takes a logarithmic number of passes, each with one shuffle. The first pass deals edges rather than
+    nodes, and later a root has one child in each other partition, so no task ever holds a hub's edges.
     """
-    merges = []
-    edges = materialize(_simplified(edges))
-    while count := edges.count():
-        groups = math.ceil(count / edges_per_task)
-        stars = materialize(_local_stars(edges, groups, seed=len(merges)))
-        leaders = stars.groupBy("node").agg(F.min_by("leader", "rank").alias("component"))
-        if groups == 1:
-            merges.append(leaders)
-            break
-        leaders = materialize(leaders)
-        merges.append(leaders)
-        links = stars.select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        edges = materialize(_simplified(_relabel(_relabel(links, "a", leaders), "b", leaders)))
-
-    if not merges:
-        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    labels = merges.pop()
-    while merges:
-        labels = materialize(_relabel(merges.pop(), "component", labels))
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats."""
-    ordered = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.distinct()
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their component, where `labels` gives one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    joined = salted_join(rows, lookup, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
-
-
-def _local_stars(edges: DataFrame, groups: int, seed: int) -> DataFrame:
-    """For each group of edges, link each `node` to the `leader` of least `rank` that the group reaches."""
-
-    # Nested, so that it is sent by value and the executors need not have this package installed.
-    def link_to_leaders(group: pd.DataFrame) -> pd.DataFrame:
-        ends = np.concatenate([group["a"], group["b"]])
-        nodes, first, places = np.unique(ends, return_index=True, return_inverse=True)
-        ranks = np.concatenate([group["a_rank"], group["b_rank"]])[first]
-        by_rank = np.argsort(ranks, kind="stable")
-        nodes, ranks = nodes[by_rank], ranks[by_rank]
-        a, b = np.split(np.argsort(by_rank)[places], 2)
-
-        leader = np.arange(len(nodes))
-        while len(a):
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(leader, leader[leader]):
-                leader = leader[leader]
-            apart = leader[a] != leader[b]
-            a, b = leader[a[apart]], leader[b[apart]]
-        return pd.DataFrame({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})
-
-    dealt = edges.withColumns(
+    links = materialize(edges.select("a", "b").where("a <> b"))
+    partitions = max(2, shuffle_partitions(edges.sparkSession), math.ceil(2 * links.count() / EDGES_PER_TASK))
+    relink = partial(_relink_partition, partitions=partitions)
+    dealt = links.repartition(partitions, "a", "b").withColumn("home", F.lit(-1))
+    while True:
+        progress = Observation()
+        links = materialize(dealt.mapInArrow(relink, _LINKS).observe(progress, F.count_if("changed").alias("changed")))
+        if not progress.get["changed"]:
+            return links.where("at_home").select(F.col("a").alias("node"), "component")
+        homes = F.explode(F.array_distinct(F.array("a_home", "b_home"))).alias("home")
+        dealt = links.where("a <> b").select("a", "b", homes).repartitionById(partitions, "home")
+
+
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `count` - 1, the least node that the edges from `a` to `b` connect it with."""
+    leader = np.arange(count)
+    while len(a):
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+        apart = leader[a] != leader[b]
+        a, b = leader[a[apart]], leader[b[apart]]
+    return leader
+
+
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers, as unsigned numbers. The constants are those of SplitMix64."""
+    mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> 31)
+
+
+def _relink_partition(batches: Iterable[pa.RecordBatch], partitions: int) -> Iterator[pa.RecordBatch]:
+    """Relink a partition's edges. One that is overfull is taken in parts, which shrinks it for the next pass."""
+    held, count, whole = [], 0, True
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count > 4 * EDGES_PER_TASK:
+            yield _relink(pa.Table.from_batches(held), partitions, whole=False)
+            held, count, whole = [], 0, False
+    if count:
+        yield _relink(pa.Table.from_batches(held), partitions, whole)
+
+
+def _relink(edges: pa.Table, partitions: int, whole: bool) -> pa.RecordBatch:
+    """One row for each node `a` of the edges, with its new parent `b`. A root is its own parent."""
+    ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
+    ranks, first, places = np.unique(scrambled(ends), return_index=True, return_inverse=True)
+    nodes, homes = ends[first], (ranks % np.uint64(partitions)).astype(np.int32)
+    a, b = np.split(places, 2)
+
+    root = least_connected(len(nodes), a, b)
+    _, least_at_home, cell = np.unique(root * partitions + homes, return_index=True, return_inverse=True)
+    parent = least_at_home[cell]
+    parent[least_at_home] = root[least_at_home]
+    unchanged = whole and edges["home"][0].as_py() >= 0 and np.array_equal(parent[a], b)
+    return pa.record_batch(
         {
-            "group": F.pmod(F.xxhash64(F.lit(seed), "a", "b"), F.lit(groups)),
-            "a_rank": F.xxhash64(F.lit(seed), "a"),
-            "b_rank": F.xxhash64(F.lit(seed), "b"),
+            "a": nodes,
+            "b": nodes[parent],
+            "a_home": homes,
+            "b_home": homes[parent],
+            "component": nodes[root],
+            "at_home": homes == edges["home"][0].as_py(),
+            "changed": np.full(len(nodes), not unchanged),
         }
     )
-    grouped = dealt.repartition(groups, "group").groupBy("group")
-    return grouped.applyInPandas(link_to_leaders, "node bigint, leader bigint, rank bigint")

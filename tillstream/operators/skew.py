@@ -1,21 +1,16 @@
 """Spreading hot keys, such as a walk-in account or a catch-all order, over many tasks."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.sizes import is_small
+from tillstream.session import shuffle_partitions, small_frame
 
-ROWS_PER_SALT = 250_000
-
-# The sample is just dense enough to meet a key with ROWS_PER_SALT rows this many times.
-_SIGHTINGS = 25
-# Only the heaviest keys are salted. The others are joined as usual, where adaptive execution splits
-# any partition that still grows too large.
-_MOST_HOT_KEYS = 256
+# The share of the keys that is looked at, and how often a key must be met in it for each salt that it gets.
+_SAMPLE = 0.02
+_SIGHTINGS_PER_SALT = 2
 
 
 @dataclass(frozen=True)
@@ -29,66 +24,58 @@ class Salting:
     salts: Mapping[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> "Salting":
-        """Find the hot keys of `rows` from a sample of the key columns."""
-        if is_small(rows):
-            return cls(keys, {})
-        fraction = min(1.0, _SIGHTINGS / rows_per_salt)
-        sightings_per_salt = fraction * rows_per_salt
-        heaviest = (
-            rows.select(F.xxhash64(*keys).alias("key"))
-            .sample(fraction, seed=0)
-            .groupBy("key")
-            .count()
-            .where(F.col("count") > sightings_per_salt)
-            .orderBy(F.desc("count"))
-            .limit(_MOST_HOT_KEYS)
-            .collect()
-        )
-        most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, {key: min(math.ceil(seen / sightings_per_salt), most) for key, seen in heaviest})
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
+        """Find every key that would fill more than half a shuffle partition, from a sample of the key columns.
+
+        Fewer than twice as many keys as there are partitions can do so, which bounds what is collected here and
+        broadcast later.
+        """
+        halves = 2 * shuffle_partitions(rows.sparkSession)
+        seen = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE, seed=0).groupBy("key").count()
+        share = F.col("count") / seen.agg(F.sum("count")).scalar()
+        salts = F.least(F.ceil(share * halves), F.floor(F.col("count") / _SIGHTINGS_PER_SALT))
+        return cls(keys, dict(seen.select("key", salts.alias("salts")).where("salts > 1").collect()))
 
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts.
 
-        The salt follows the input partition. That also separates exact copies, and unlike a random
-        number it comes out the same when a lost task runs again.
+        The salt follows the row's position, so it also parts exact copies that lie in one file. Each partition is
+        first sorted by content, so that a lost task gives the same salts when it runs again.
         """
-        return rows.withColumn(salt, F.spark_partition_id() % self._count() if self.salts else F.lit(0))
+        if not self.salts:
+            return rows.withColumn(salt, F.lit(0))
+        ordered = rows.withColumn(salt, _content_hash(rows)).sortWithinPartitions(salt)
+        placed = ordered.withColumn(salt, F.monotonically_increasing_id())
+        return self._with_count(placed).withColumn(salt, F.pmod(F.hash(salt), "_salts")).drop("_salts")
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Repeat each row once for every salt of its key, so that it meets all the spread rows."""
-        every_salt = F.explode(F.sequence(F.lit(0), self._count() - 1)) if self.salts else F.lit(0)
-        return rows.withColumn(salt, every_salt)
+        if not self.salts:
+            return rows.withColumn(salt, F.lit(0))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        return self._with_count(rows).withColumn(salt, every_salt).drop("_salts")
 
-    def _count(self) -> Column:
-        pairs = ", ".join(f"{key}L, {count}" for key, count in self.salts.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), F.xxhash64(*self.keys)), F.lit(1))
+    def _with_count(self, rows: DataFrame) -> DataFrame:
+        hot = F.broadcast(small_frame(rows.sparkSession, self.salts.items(), "_hot_key bigint, _salts int"))
+        counted = rows.join(hot, F.xxhash64(*self.keys) == F.col("_hot_key"), "left")
+        return counted.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_hot_key")
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, left_semi or left_anti join on equal `keys` in which no key floods a task.
 
-    Hot keys of the left side are salted, and in an inner join those of the right side too. For a left
-    join, aggregate the right side to one row for each key first. Where Spark will broadcast a side there
-    is no shuffle, and so no need for salt.
+    Hot keys of the left side are salted, and in an inner join those of the right side too. For a left join,
+    aggregate the right side to one row for each key first. An inner join may multiply rows, so its hot keys are
+    dealt out over the tasks even where Spark goes on to broadcast a side.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted.")
     require_same_types(left, right, keys)
-    if is_small(right) or (how == "inner" and is_small(left)):
-        return left.join(right, list(keys), how)
     if how in ("left_semi", "left_anti"):
         right = right.select(*keys).distinct()
 
-    left_hot = Salting.measure(left, keys, rows_per_salt)
-    right_hot = Salting.measure(right, keys, rows_per_salt) if how == "inner" else Salting(keys, {})
+    left_hot = Salting.measure(left, keys)
+    right_hot = Salting.measure(right, keys) if how == "inner" else Salting(keys, {})
     salts = []
     if left_hot.salts:
         left, right = left_hot.spread(left, "_left_salt"), left_hot.replicate(right, "_left_salt")
@@ -96,6 +83,9 @@ def salted_join(
     if right_hot.salts:
         left, right = right_hot.replicate(left, "_right_salt"), right_hot.spread(right, "_right_salt")
         salts.append("_right_salt")
+    if salts and how == "inner":
+        partitions = shuffle_partitions(left.sparkSession)
+        left, right = (side.repartition(partitions, *keys, *salts) for side in (left, right))
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
@@ -105,3 +95,9 @@ def require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
         types = {side.schema[key].dataType.simpleString() for side in (left, right)}
         if len(types) > 1:
             raise TypeError(f"The key {key} must have one type on both sides, not {sorted(types)}.")
+
+
+def _content_hash(rows: DataFrame) -> Column:
+    """A hash of the whole row. Spark hashes neither maps nor variants, so rows that hold any go by their JSON."""
+    hashable = not any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)
+    return F.xxhash64(F.struct("*") if hashable else F.to_json(F.struct("*")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import period_number
-from tillstream.operators.skew import ROWS_PER_SALT, Salting, require_same_types
+from tillstream.operators.skew import Salting, require_same_types
 
 
 def with_next(
@@ -33,12 +33,7 @@ def with_next(
 
 
 def as_of_join(
-    events: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    event_time: str,
-    version_time: str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    events: DataFrame, versions: DataFrame, keys: Sequence[str], event_time: str, version_time: str
 ) -> DataFrame:
     """Add to each event `version`, a struct with its key's latest version at or before the event's time.
 
@@ -56,7 +51,7 @@ def as_of_join(
     asked, known = asked.withColumn("_period", period), known.withColumn("_period", period)
     known = known.unionByName(_carried_in(asked, known, keys))
 
-    salting = Salting.measure(asked, cell, rows_per_salt)
+    salting = Salting.measure(asked, cell)
     merged = salting.spread(asked, "_salt").withColumn("_is_event", F.lit(True))
     merged = merged.unionByName(salting.replicate(known, "_salt"), allowMissingColumns=True)
     so_far = (

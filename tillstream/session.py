@@ -67,6 +67,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{label}-{unique_name()}"
