@@ -10,6 +10,7 @@ from tillstream.models import facts_sql
 from tillstream.models.cancellation import predict_cancellations
 from tillstream.models.delivery_time import predict_delivery_hours
 from tillstream.models.forecast import forecast_daily_orders
+from tillstream.models.holdout import regress
 from tillstream.models.segments import segment_customers
 from tillstream.reports.archive import Archive
 from tillstream.session import small_frame
@@ -47,6 +48,18 @@ def test_risk_is_calibrated_and_ranks_better_than_the_regions_share(spark, sampl
     assert scored.risk.between(0, 1).all()
 
 
+@pytest.mark.parametrize("family", ["binomial", "gaussian"])
+def test_the_rarest_of_over_a_thousand_regions_has_an_effect_of_its_own(spark, family):
+    same = ["'Y' AS notifications", "0 AS hour", "0 AS weekday"]
+    common = spark.range(1200 * 40).selectExpr("string(id div 40) AS store_region", "id % 4 = 0 AS outcome", *same)
+    rare = spark.range(30).selectExpr("'rare' AS store_region", "true AS outcome", *same)
+    asked = small_frame(spark, [("7",), ("rare",), ("unseen",)], "store_region string").selectExpr("*", *same)
+    scored = regress(common.union(rare), F.col("outcome").cast("double"), family, asked)
+    predictions = dict(tuples(scored, "store_region", "prediction"))
+    assert predictions.pop("rare") > 0.6
+    assert predictions == pytest.approx({"7": 0.25, "unseen": 0.25}, abs=0.02)
+
+
 def test_delivery_hours_beat_the_training_median(spark, sample_archive):
     scored = models.delivery_time_predictions(spark, sample_archive).toPandas()
     ((median,),) = tuples(run_sql(sample_archive, facts_sql.MEDIAN_TRAINING_HOURS))

@@ -1,12 +1,15 @@
 """What the models share: a split in time, a regression on what is known of a new order, and the shape of a result."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +23,6 @@ FIRST_SCORED_DAY = date(2026, 6, 1)
 # All that is known of an order when it is placed, each taken as a category.
 FEATURES = ["store_region", "notifications", "hour", "weekday"]
 
-# The most common categories get an effect of their own. Rarer and unseen ones count as the average.
-_MOST_CATEGORIES = 1_000
-
 # The pull of each effect toward zero, in orders' worth of evidence. It matters only for rare categories.
 _PRIOR_ORDERS = 3.0
 
@@ -54,22 +54,31 @@ def split_orders(orders: DataFrame, first_scored_day: date) -> tuple[DataFrame,
 
 
 def regress(training: DataFrame, label: Column, family: str, scored: DataFrame) -> DataFrame:
-    """Fit a generalized linear model of `label` on `FEATURES`, and add its `prediction` to `scored`.
+    """Fit a `binomial` or `gaussian` regression of `label` on `FEATURES`, and add its `prediction` to `scored`.
 
+    Every category that occurs in training gets an effect of its own, and an unseen one counts as the average.
     Orders with equal features train as one weighted row. So the orders are read once, and the fit goes
     over a table whose size does not depend on their number. With nothing to learn from, it predicts 0.
     """
     cells = training.groupBy(*FEATURES).agg(F.avg(label).alias("label"), F.count(label).alias("weight"))
     cells = materialize(_with_categories(cells.where("weight > 0")))
-    orders, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
+    count, orders, lowest, highest = cells.agg(F.count("*"), F.sum("weight"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return scored.withColumn("prediction", F.lit(lowest or 0.0))
 
-    encoder = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=_MOST_CATEGORIES)
-    learner = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=_PRIOR_ORDERS / orders, tol=1e-3
-    )
-    return Pipeline(stages=[encoder, learner]).fit(cells).transform(_with_categories(scored))
+    encoder = CountVectorizer(inputCol="categories", outputCol="features", vocabSize=count * len(FEATURES))
+    fitting, penalty = {"weightCol": "weight", "standardization": False, "tol": 1e-5}, _PRIOR_ORDERS / orders
+    if family == "gaussian":
+        # Spark divides this learner's penalty by the labels' standard deviation.
+        total, squares = cells.selectExpr("sum(weight * label)", "sum(weight * label * label)").first()
+        deviation = math.sqrt(max(squares / orders - (total / orders) ** 2, 0))
+        learner, prediction = LinearRegression(regParam=penalty * deviation, **fitting), F.col("prediction")
+    else:
+        learner, prediction = LogisticRegression(regParam=penalty, **fitting), vector_to_array("probability")[1]
+        outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+        cells = cells.selectExpr("categories", outcomes)
+    model = Pipeline(stages=[encoder, learner]).fit(cells)
+    return model.transform(_with_categories(scored)).withColumn("prediction", prediction)
 
 
 def _with_categories(rows: DataFrame) -> DataFrame:
