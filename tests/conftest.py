@@ -6,7 +6,6 @@ import pytest
 
 from tests.awkward_archive import write_awkward_archive
 from tests.helpers import LandingZone, settings
-from tillstream.operators.sizes import SPARSE_SHARE
 from tillstream.session import build_session
 from tillstream.warehouse import Warehouse
 
@@ -33,8 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make every table count as large and every batch as sparse, so that small rows take the paths of large ones."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SPARSE_SHARE: "inf"}):
+    """Let Spark broadcast nothing of its own accord, so that small rows get the joins of large tables."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

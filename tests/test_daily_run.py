@@ -2,7 +2,8 @@ import pytest
 
 from tests.helpers import assert_rows, customer, event, order, tuples
 from tillstream.cli import BAD_DATA, main
-from tillstream.plans.daily_run import RUN_SUMMARY, TABLES, check_new_files, run_all
+from tillstream.plans import daily_run
+from tillstream.plans.daily_run import RUN_SUMMARY, TABLES, admit_new_files, check_new_files, run_all
 from tillstream.plans.orders import ORDERS_BRONZE
 
 
@@ -46,7 +47,28 @@ def test_the_gate_judges_a_feed_as_a_whole_however_its_files_are_paged(warehouse
     landing.json("orders/b.json", order(2), order(3), order(4, notifications=None))
     landing.json("orders/c.json", order(5, notifications=None))
     landing.parquet("products/a.parquet", product_id=[1])
-    assert check_new_files(warehouse, files_per_page=1) == (4, [("orders", "valid_notifications", 0.4)])
+    verdict = check_new_files(warehouse, admit_new_files(warehouse), files_per_page=1)
+    assert verdict == (4, [("orders", "valid_notifications", 0.4)])
+
+
+def test_files_that_land_after_the_gate_wait_for_the_next_run(spark, warehouse, landing, monkeypatch):
+    def check_and_land(*arguments):
+        verdict = check_new_files(*arguments)
+        landing.json("orders/wave=2/a b.json", order(8, time=None))
+        landing.json("customers/late.json", customer(1, 100))
+        landing.text("employees/late.csv", "employee_id,process_date", "1,2026-03-01")
+        landing.parquet("products/late.parquet", product_id=[1])
+        return verdict
+
+    names = ["wave=1/a b", "a,b", "50%25", "[x]", "{y,z}", "año#*", "back\\slash"]
+    for number, name in enumerate(names):
+        landing.json(f"orders/{name}.json", order(number))
+    with monkeypatch.context() as patch:
+        patch.setattr(daily_run, "check_new_files", check_and_land)
+        summary = run_all(spark, warehouse.landing_root, warehouse.root).summary
+    assert_rows(summary.where("layer = 'bronze' AND row_count > 0"), [("bronze", "orders_bronze", len(names))])
+    following = run_all(spark, warehouse.landing_root, warehouse.root)
+    assert (following.new_files, following.stopped_by) == (4, [("orders", "valid_date", 1.0)])
 
 
 def test_tables_are_refreshed_and_inspected_from_the_command_line(warehouse, landing, folders, capsys):

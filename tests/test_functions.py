@@ -85,6 +85,7 @@ def test_the_innermost_wave_folder_counts(check):
 def test_only_one_whole_json_object_has_fields(check):
     # The broken lines are made up for the test.
     broken = ["", "null", "7", '"{}"', "[{}]", '{"a": 1', '{"a": 1} x', '{"a": 1}]', "{},{}", "{'a': 1}"]
+    broken += ['{"customer_id":1},null] junk', '{"a": 1},{"0":0}] junk']
     check(lambda line: F.map_keys(json_fields(line)), {**dict.fromkeys(broken), "{}": [], ' {"a": null} ': ["a"]})
 
 

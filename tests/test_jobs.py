@@ -3,13 +3,14 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, at, customer, event, order, plan_of
+from tests.helpers import assert_rows, at, customer, event, order, plan_of, settings, tuples
 from tillstream.operators.cdc import END_AT, START_AT
 from tillstream.operators.quality import RuleViolation
-from tillstream.plans import customers, employees, orders, regions, status
-from tillstream.sources.files import CORRUPT_RECORD
-from tillstream.sources.rescue import RESCUED_DATA
+from tillstream.plans import customers, employees, feeds, operations, orders, regions, status
+from tillstream.sources.files import read_files
+from tillstream.sources.rescue import CORRUPT_RECORD, RESCUED_DATA
 
 STAFF_HEADER = "EmployeeID,FirstName,Country,Department,Salary,HireDate,Operation,ProcessDate"
 
@@ -23,6 +24,18 @@ def test_raw_tables_keep_every_line_and_its_origin(warehouse, landing):
     assert_rows(stored, expected, "order_id", "store_region", CORRUPT_RECORD, "source_file")
 
 
+def test_raw_tables_rescue_new_fields_and_take_quoted_ids(warehouse, landing):
+    landing.json("orders/a.json", order("1", customer_id="5", coupon="SPRING"), order(2))
+    # The line with two objects is made up for the test.
+    landing.text("status/a.json", '{"order_id": "1", "via": {"app": 2}}', '{"order_id": 2}{"order_id": 3}')
+    warehouse.refresh(orders.ORDERS_SILVER, status.STATUS_BRONZE)
+
+    assert_rows(warehouse.read(orders.ORDERS_SILVER), [(1, 5), (2, 7)], "order_id", "customer_id")
+    assert_rows(warehouse.read(orders.ORDERS_BRONZE), ['{"coupon":"SPRING"}', None], RESCUED_DATA)
+    expected = [(1, '{"via":{"app":2}}', None), (2, None, '{"order_id": 2}{"order_id": 3}')]
+    assert_rows(warehouse.read(status.STATUS_BRONZE), expected, "order_id", RESCUED_DATA, CORRUPT_RECORD)
+
+
 def test_late_orders_are_added_to_the_counts_of_their_own_day(warehouse, landing):
     landing.json("orders/a.json", order(1), order(2, "2026-01-01T00:00:00"), order(None, store_region=None))
     warehouse.refresh(orders.ORDERS_BY_DATE)
@@ -103,6 +116,24 @@ def test_customers_follow_their_changes_by_time_not_by_arrival(warehouse, landin
     assert_rows(warehouse.read(customers.CUSTOMERS_HISTORY), history, "city", START_AT, END_AT)
 
 
+def test_closed_versions_are_rewritten_only_as_far_back_as_a_late_change_reaches(warehouse, landing):
+    history = customers.CUSTOMERS_HISTORY
+
+    def files_after(*days):
+        landing.json(f"customers/{days[0]}.json", *(customer(1, day * 86_400, city=f"day {day}") for day in days))
+        warehouse.refresh(history)
+        return dict(tuples(warehouse.read(history).select("city", F.input_file_name())))
+
+    def untouched(before, after):
+        return {city for city, file in before.items() if after[city] == file}
+
+    first, on_time, late = files_after(0, 100, 200), files_after(300), files_after(150)
+    assert untouched(first, on_time) == {"day 0", "day 100"}
+    assert untouched(on_time, late) == {"day 0"}
+    assert_rows(operations.reconcile(warehouse, [history]), [("customers_history", 5, 0, 0)])
+    assert warehouse.table(history).row_count() == 5 and len(warehouse.unused_paths(history)) == 4
+
+
 def test_new_customer_fields_are_rescued_in_the_raw_table_and_left_out_of_the_current_one(warehouse, landing):
     landing.json("customers/a b.json", customer(1, 60, tier="gold"), customer(2, 60))
     warehouse.refresh(customers.CUSTOMERS_CURRENT)
@@ -136,6 +167,30 @@ def test_the_staff_is_kept_from_csv_changes(warehouse, landing):
     assert_rows(warehouse.read(employees.CURRENT_EMPLOYEES), expected)
 
 
+def test_csv_values_go_by_header_name_and_none_is_lost(warehouse, landing):
+    landing.text("employees/1.csv", STAFF_HEADER, "1,Ana,xa,Sales,100,,insert,2026-03-01")
+    # The bad values and broken lines are made up for the test.
+    drifted = ["department,country,desk,employee_id,salary,,SALARY", "Sales,xb,007,2,much,x,9", " ", "Sales,xc"]
+    landing.text("employees/2 [b]+%.csv", "", *drifted)
+    landing.text("employees/3.csv", "")
+    warehouse.refresh(employees.EMPLOYEES_RAW_BRONZE)
+    expected = [
+        (1, "xa", "Sales", 100, None, None),
+        (2, "xb", "Sales", None, '{"desk":"007","salary":"much","_c5":"x","SALARY":"9"}', None),
+        (None, None, None, None, None, "Sales,xc"),
+    ]
+    raw = warehouse.read(employees.EMPLOYEES_RAW_BRONZE)
+    assert_rows(raw, expected, "employee_id", "country", "department", "salary", RESCUED_DATA, CORRUPT_RECORD)
+
+
+def test_a_csv_file_without_line_breaks_in_its_fields_is_split_among_tasks(spark, landing):
+    file = landing.text("employees/1.csv", "first_name,employee_id", *(f'"A, B",{number}' for number in range(900)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = read_files(spark, feeds.EMPLOYEES, [str(file)])
+        ids, tasks = zip(*tuples(rows.select("employee_id", F.spark_partition_id())))
+    assert sorted(ids) == list(range(900)) and len(set(tasks)) > 3
+
+
 def test_an_undated_change_blocks_the_staff_table_until_it_is_set_aside(warehouse, landing):
     landing.text("employees/1.csv", STAFF_HEADER, "1,Ana,,,,,insert,2026-03-01", "2,Bo,,,,,insert,soon")
     with pytest.raises(RuleViolation, match="process_date_is_set"):

@@ -1,7 +1,17 @@
 import pytest
 
 from tests.helpers import assert_rows
-from tillstream.operators.merge import EFFECT, MATCHED, MergeConflict, delete, insert, merge, source_effects, update
+from tillstream.operators.merge import (
+    EFFECT,
+    MATCHED,
+    MergeConflict,
+    delete,
+    insert,
+    merge,
+    naming_conflict,
+    source_effects,
+    update,
+)
 from tillstream.session import small_frame
 
 TARGET = [(1, "one", 10), (2, "two", 20), (3, "three", 30), (3, "twin", 31), (None, "no key", 0)]
@@ -43,8 +53,8 @@ def test_the_first_clause_that_holds_applies_and_sees_both_rows(sides):
 
 
 def test_several_changes_for_one_row_conflict_whatever_they_ask(sides):
-    with pytest.raises(MergeConflict, match="'key': 2"):
-        merge(*sides((2, 1, "update"), (2, None, None)), ["key"], CLAUSES)
+    with pytest.raises(MergeConflict, match='{"key":2}'), naming_conflict():
+        merge(*sides((2, 1, "update"), (2, None, None)), ["key"], CLAUSES).count()
 
 
 def test_a_dry_run_tells_each_change_its_effect(sides):

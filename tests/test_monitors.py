@@ -95,3 +95,18 @@ def test_a_message_is_queued_once_even_if_the_email_changes(warehouse, landing,
     landing.json("status/b.json", event(1, "delivered", None), event(1, "canceled"))
     expected = [(1, 7, "delivered", "ana@mail.test"), (1, 7, "canceled", "new@mail.test")]
     assert_rows(refresh_with_replay(monitors.NOTIFICATION_OUTBOX), expected)
+
+
+def test_an_event_that_lands_before_its_order_and_customer_gives_one_message_when_they_have(warehouse, landing):
+    def outbox_after(name, *records):
+        landing.json(name, *records)
+        warehouse.refresh(monitors.NOTIFICATION_OUTBOX)
+        return warehouse.read(monitors.NOTIFICATION_OUTBOX)
+
+    assert_rows(outbox_after("status/a.json", event(1, "delivered"), event(2, "canceled")), [])
+    assert_rows(outbox_after("orders/a.json", order(1), order(2, notifications="N")), [])
+    message = (1, 7, "delivered", "ana@mail.test")
+    assert_rows(outbox_after("customers/a.json", customer(7, 100)), [message])
+    assert_rows(outbox_after("status/b.json", event(1, "delivered")), [message])
+    outbox = warehouse.table(monitors.NOTIFICATION_OUTBOX)
+    assert VersionedTable(outbox.spark, f"{outbox.folder}/waiting").row_count() == 0

@@ -6,10 +6,10 @@ import json
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_rows, order
+from tests.helpers import assert_rows, at, event, order
 from tillstream.cli import main
-from tillstream.plans import outlets
-from tillstream.streaming.schemas import set_aside
+from tillstream.plans import backfill, outlet_staff, outlets
+from tillstream.streaming.schemas import MOST_COLUMNS, set_aside
 
 
 @pytest.fixture
@@ -55,6 +55,52 @@ def test_a_table_gains_a_column_for_each_new_field(warehouse, deliver):
     assert_rows(outlets.column_origins(warehouse), [("id", 1, 3, 4), ("wave", 2, 1, 4), ("a.b", 2, 0, 4)])
 
 
+@pytest.mark.parametrize("dataset", [outlets.OUTLET_ORDERS_BRONZE, outlets.OUTLET_STATUS_BRONZE])
+def test_a_line_with_thousands_of_fields_blocks_no_stream_and_loses_none(warehouse, landing, deliver, dataset):
+    wide = {f"f{number}": "x" for number in range(6000)}
+    for wave, lines in enumerate([[{"id": "1"}, {"id": "2", **wide}], [{"id": "3", "more": "y"}]]):
+        deliver(wave, *lines)
+        landing.json(f"outlet_status/{wave}.json", *lines)
+        warehouse.refresh(dataset)
+
+    rows = {row["id"]: row for row in warehouse.read(dataset).toArrow().to_pylist()}
+    rescued = json.loads(rows["2"]["rescued_data"])
+    assert len(rescued) == 6001 - MOST_COLUMNS and (rows["2"] | rescued).items() >= wide.items()
+    assert (rows["1"]["rescued_data"], rows["3"]["rescued_data"]) == (None, '{"more":"y"}')
+
+
+def test_added_fields_become_typed_columns_after_their_files_have_expired(warehouse, landing):
+    fitting = {"channel": "app", "gift": True, "score": 2, "device": {"kind": "till"}, "tags": ["a", "b"]}
+    misfits = {"channel": 1, "gift": "true", "score": "2", "device": "till", "tags": ["a", None]}
+    files = [
+        landing.json("orders/a.json", order("1", **fitting), order(2, None, customer_id=[7], **misfits)),
+        landing.text("status/a.json", json.dumps(event(3, "placed") | {"customer_id": "9", "tags": []}), "cut o", "[]"),
+    ]
+    warehouse.refresh(*backfill.ADDED_FIELDS.upstream)
+    for file in files:
+        file.unlink()
+    warehouse.refresh(backfill.ADDED_FIELDS, full=True)
+    expected = [
+        ("orders", 1, 7, at("2026-03-01T10:00"), "app", True, 2.0, "till", "a,b"),
+        ("orders", 2, *[None] * 7),
+        ("status", 3, 9, at("2026-03-02T10:00"), *[None] * 4, ""),
+    ]
+    assert_rows(warehouse.read(backfill.ADDED_FIELDS).drop("source_file"), expected)
+
+
+def test_the_outlets_staff_keeps_added_columns_whatever_their_order(warehouse, landing):
+    first = ["employee_id,country,process_date,a1,a", "1,xa,2026-03-01,x,y", '2,"cut o', "3,xb,2026-03-01,,"]
+    landing.text("outlet_staff/1.csv", *first)
+    warehouse.refresh(outlet_staff.OUTLET_STAFF_CURRENT)
+    later = ["process_date,salary,operation,employee_id", "2026-03-01,,delete,3", "soon,,,1", "2026-03-02,much,,4"]
+    landing.text("outlet_staff/2.csv", *later)
+    (batch,) = warehouse.refresh(outlet_staff.OUTLET_STAFF_CURRENT)["outlet_staff_clean"]
+
+    assert batch.violations == {"valid_emp_id": 0, "valid_process_date": 1}
+    staff = warehouse.read(outlet_staff.OUTLET_STAFF_CURRENT)
+    assert_rows(staff, [(1, "XA", "a=y;a1=x"), (4, None, None)], "employee_id", "country", "added_values")
+
+
 def test_updates_stop_at_the_first_wave_that_breaks_a_fail_rule(warehouse, deliver):
     waves = {1: [order(1), order(2, time=None), " "], 2: [order(3), order(4, None, customer_id="x")], 3: [order(5)]}
     report = outlets.publish_until_failure(warehouse, (deliver(wave, *lines) for wave, lines in waves.items()))

@@ -6,7 +6,7 @@ from tests.helpers import assert_rows
 from tillstream.plans import products
 from tillstream.plans.feeds import PRODUCTS
 from tillstream.plans.operations import pending_deliveries
-from tillstream.plans.price_catalog import PRODUCTS_CATALOG, update_catalog
+from tillstream.plans.price_catalog import PRODUCTS_CATALOG, Outcome, update_catalog
 from tillstream.sources.files import wave_folders
 from tillstream.sources.load_once import load_new_files
 from tillstream.tables.journal import Journal
@@ -35,6 +35,24 @@ def test_a_full_load_replaces_the_table_and_ignores_other_files(warehouse, landi
     assert_rows(stored.where("ingestion_time IS NOT NULL"), [1, 1, None, 2], "product_id")
 
 
+def test_a_full_load_reports_ten_rows_the_row_count_and_the_description(warehouse, landing):
+    landing.parquet("products/a.parquet", product_id=list(range(50)))
+    report = products.rebuild_products(warehouse)
+    assert len({row.product_id for row in report.preview} & set(range(50))) == len(report.preview) == 10
+    assert (report.row_count, report.description.comment) == (50, products.PRODUCTS_FULL_LOAD.comment)
+    assert report.description.schema.names == ["product_id", "ingestion_time"]
+
+
+def test_a_load_reads_only_the_latest_version(table, folder, landing, monkeypatch):
+    for number in range(3):
+        landing.parquet(f"products/{number}.parquet", product_id=[number])
+        load_new_files(table, PRODUCTS, folder)
+    read, numbers = Journal.read, set()
+    monkeypatch.setattr(Journal, "read", lambda journal, number: numbers.add(number) or read(journal, number))
+    assert load_new_files(table, PRODUCTS, folder).total_rows == 3
+    assert numbers == {3}
+
+
 def test_each_load_adds_only_new_files_from_any_folder(table, landing):
     first = landing.parquet("products/part-00000.parquet", product_id=list(range(50))).parent
     second = landing.parquet("more products/part-00000.parquet", product_id=list(range(15))).parent
@@ -83,17 +101,38 @@ def test_later_files_add_columns_and_one_with_a_changed_type_stays_pending(spark
     assert_rows(pending, [("products", 3, "a.parquet", retyped.stat().st_size)])
 
 
-def test_a_stream_keeps_its_first_schema_and_takes_each_file_once(warehouse, landing):
+def test_a_stream_takes_each_file_once_and_keeps_the_columns_that_come_later(warehouse, landing):
     dataset = products.PRODUCTS_STREAM_LOAD
     assert warehouse.refresh(dataset) == {dataset.name: []}
     landing.parquet("products/wave=1/a b.parquet", product_id=[1])
     landing.text("products/wave=1/prices.csv", HEADER)
     warehouse.refresh(dataset)
-    landing.parquet("products/wave=2/a b.parquet", product_id=[2], description=["new"])
+    landing.parquet("products/wave=2/a b.parquet", product_id=[2], description=["new"], file_name=["theirs"])
     warehouse.refresh(dataset)
     assert warehouse.refresh(dataset) == {dataset.name: []}
     stored = warehouse.read(dataset).drop("ingestion_time", "source_landed_at")
-    assert_rows(stored, [(1, "a b.parquet", 1), (2, "a b.parquet", 2)])
+    assert_rows(stored, [(1, "a b.parquet", 1, None, None), (2, "a b.parquet", 2, "new", "theirs")])
+
+    landing.parquet("products/wave=3/a b.parquet", product_id=["three"])
+    with pytest.raises(SchemaConflict):
+        warehouse.refresh(dataset)
+    assert_rows(pending_deliveries(warehouse, [dataset]), [3], "wave")
+
+
+def test_a_stream_adds_fifty_rows_then_fifteen_then_none(warehouse, landing):
+    dataset, added = products.PRODUCTS_STREAM_LOAD, []
+    for count in (50, 15, 15):
+        landing.parquet(f"products/{count}.parquet", product_id=list(range(count)))
+        added.append([batch.rows_added for batch in warehouse.refresh(dataset)[dataset.name]])
+    assert (added, warehouse.read(dataset).count()) == ([[50], [15], []], 65)
+
+
+def test_a_merge_counts_two_updated_one_deleted_and_two_inserted(warehouse, landing):
+    prices = landing.text("price_lists/base.csv", HEADER, *(f"{number},Thing,10,current" for number in range(1, 9)))
+    changes = ["2,,9,update", "5,,8,update", "7,,,delete", "9,A,1,new", "10,B,2,new"]
+    update_catalog(warehouse, str(prices), {1: str(landing.text("price_lists/1.csv", HEADER, *changes))})
+    merged = warehouse.table(PRODUCTS_CATALOG).latest()
+    assert (merged.rows_updated, merged.rows_deleted, merged.rows_inserted, merged.total_rows) == (2, 1, 2, 9)
 
 
 def test_the_catalog_takes_sound_batches_once_and_refuses_contradictory_ones(warehouse, landing):
@@ -108,6 +147,13 @@ def test_the_catalog_takes_sound_batches_once_and_refuses_contradictory_ones(war
     results = update_catalog(warehouse, str(prices), paths)
 
     assert [result.batch_no for result in results if result.refusal] == [2]
-    assert update_catalog(warehouse, None, paths) == []
+    again = update_catalog(warehouse, None, paths)
+    assert [result.outcome for result in again] == [Outcome.SKIPPED, Outcome.REFUSED, Outcome.SKIPPED]
     expected = [(1, ' A, "b" ', 9.0, "update"), (3, "C", 3.0, "current"), (None, "007", None, "new")]
     assert_rows(warehouse.read(PRODUCTS_CATALOG), expected)
+
+    landing.text("price_lists/2.csv", HEADER, "3,,5,update")
+    batches[1].unlink()
+    corrected = update_catalog(warehouse, None, paths)
+    assert [result.outcome for result in corrected] == [Outcome.SKIPPED, Outcome.APPLIED, Outcome.SKIPPED]
+    assert_rows(warehouse.read(PRODUCTS_CATALOG), [9.0, 5.0, None], "price")

@@ -10,6 +10,7 @@ from tillstream import reports
 from tillstream.plans.feeds import CUSTOMERS, EMPLOYEES, field_types
 from tillstream.session import small_frame
 from tillstream.sources.csv_lines import parse_csv_lines, split_csv_lines
+from tillstream.sources.json_lines import parse_json_lines
 
 BITS = {"int": 31, "bigint": 63}
 
@@ -54,6 +55,17 @@ def test_customer_lines(spark, archive):
     }
 
 
+def test_text_takes_integers_of_any_length_and_junk_cannot_pass_for_the_end_of_a_line(spark):
+    # The broken line is made up for the test.
+    junk = '{"customer_id":1},null] junk'
+    numbers = ["12345678901234567890", "-" + "9" * 60, "12345678901234567890.5", "1e25"]
+    texts = [*(f'{{"zip_code":{number}}}' for number in numbers), junk]
+    lines = small_frame(spark, enumerate(texts), "id int, text string")
+    parsed = parse_json_lines(lines, "text", {"zip_code": "string"}).select("id", "zip_code", "rescued_fields")
+    rescued = [(2, None, "zip_code"), (3, None, "zip_code"), (4, None, "_corrupt_record")]
+    assert sorted(tuples(parsed)) == [(0, numbers[0], None), (1, numbers[1], None), *rescued]
+
+
 def test_employee_lines(spark, archive):
     headers, expected, types = {}, {}, field_types(EMPLOYEES)
     for line_id, *file, line in tuples(run_sql(archive, "FROM raw_csv_lines ORDER BY line_id")):

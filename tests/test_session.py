@@ -1,13 +1,14 @@
+import os
 from types import SimpleNamespace
 
 import pytest
 
 from tests.helpers import settings
-from tillstream.session import LOCAL_SETTINGS, materialize, prepare_session, shared_folder
+from tillstream.session import LOCAL_SETTINGS, materialize, prepare_session, scratch, shared_folder
 
 
 def test_a_session_from_elsewhere_is_put_in_utc_and_keeps_its_other_choices(spark):
-    chosen = dict.fromkeys(LOCAL_SETTINGS, "its own")
+    chosen = dict.fromkeys(LOCAL_SETTINGS, "77")
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo", **chosen}):
         prepare_session(spark)
         assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
@@ -19,6 +20,15 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_block_removes_its_own_intermediate_results_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    before = set(os.listdir(shared_folder(spark)))
+    with pytest.raises(KeyError), scratch(spark):
+        assert materialize(kept).count() == 3
+        raise KeyError
+    assert set(os.listdir(shared_folder(spark))) == before and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -24,7 +24,8 @@ def test_an_inner_join_is_salted_on_both_sides(spark, as_if_large, facts):
     other = spark.range(1000, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS detail")
     salted = salted_join(facts, other, ["key"])
     assert "_right_salt" in plan_of(salted)
-    assert_rows(salted.groupBy(salted.columns).count(), tuples(facts.join(other, "key").groupBy(salted.columns).count()))
+    found, expected = (rows.groupBy(salted.columns).count() for rows in (salted, facts.join(other, "key")))
+    assert_rows(found, tuples(expected))
 
 
 def test_exact_copies_null_keys_and_rows_with_maps_are_spread(facts):

@@ -8,12 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, settings
-from tillstream.operators.incremental import add_up
-from tillstream.operators.keyed import greatest_per_key
+from tillstream.operators.keyed import add_up, greatest_per_key
 from tillstream.operators.merge import MergeConflict, delete, insert, update
-from tillstream.session import small_frame, unique_name
+from tillstream.session import small_frame
 from tillstream.tables.catalog import LAYERS, Catalog, Description
 from tillstream.tables.export import read_numbered, write_sorted
+from tillstream.tables.filesystem import FileSystem, unique_name
 from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import SchemaConflict, free_column_names
 from tillstream.tables.versioned import VersionedTable
@@ -28,23 +28,6 @@ def table(spark, tmp_path):
     return stored
 
 
-@pytest.fixture
-def four_files(spark, tmp_path):
-    """A table that counts as large, with the keys 0 to 39,999 in four files of consecutive keys."""
-    stored = VersionedTable(spark, str(tmp_path / "four files"))
-    stored.replace(spark.range(40_000, numPartitions=4).selectExpr("id AS key", "1L AS value"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield stored
-
-
-def add(table, *rows):
-    return table.upsert(small_frame(table.spark, rows, KEYED), ["key"], partial(add_up, keys=["key"]))
-
-
-def shared_files(table, version, other):
-    return len(set(table.read(version).inputFiles()) & set(table.read(other).inputFiles()))
-
-
 @pytest.fixture
 def catalog(spark, tmp_path):
     layers = Catalog(spark, f"test_{unique_name()}_")
@@ -89,82 +72,65 @@ def test_an_append_may_add_columns_but_not_retype_them(spark, table):
 
 def test_an_upsert_combines_touched_keys_and_keeps_the_others(spark, as_if_large, table):
     batch = small_frame(spark, [(2, "c"), (3, "d")], "key int, value string")
-    table.upsert(batch, ["key"], lambda rows: greatest_per_key(rows, ["key"], ["value"]))
+    table.upsert(batch, lambda rows: greatest_per_key(rows, ["key"], ["value"]))
     assert_rows(table.read(), [(1, "a"), (2, "c"), (3, "d")])
     assert table.row_count() == 3
 
 
-def test_a_sparse_upsert_rewrites_only_the_files_that_hold_its_keys(four_files):
-    add(four_files, (5, 10), (39_999, 10), (None, 10))
-    add(four_files, (50_000, 10))
-    add(four_files, (None, 10), (15_000, 10))
-    assert [shared_files(four_files, 0, version) for version in (1, 2, 3)] == [2, 2, 1]
-    changed = [(5, 11), (15_000, 11), (39_999, 11), (50_000, 10), (None, 20)]
-    assert_rows(four_files.read().where("value > 1"), changed)
-    assert four_files.row_count() == four_files.read().count() == 40_002
-    assert four_files.read(0).where("value = 1").count() == 40_000
-
-
-@pytest.mark.parametrize("merging", [False, True])
-def test_scattered_keys_are_sorted_once_so_that_later_batches_spare_old_files(spark, four_files, merging):
-    def change_recent_keys():
-        recent = [(key, 1) for key in range(39_980, 40_000)]
-        if merging:
-            clause = update({"value": "target.value + source.value"})
-            assert four_files.merge(small_frame(spark, recent, KEYED), ["key"], [clause]).rows_updated == 20
-        else:
-            add(four_files, *recent)
-
-    four_files.replace(four_files.read().repartition(4, "key"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        change_recent_keys()
-    change_recent_keys()
-    assert (shared_files(four_files, 1, 2), shared_files(four_files, 2, 3)) == (0, 7)
-    assert_rows(four_files.read().groupBy("value").count(), [(1, 39_980), (3, 20)])
-    assert four_files.row_count() == 40_000
-
-
-def test_a_batch_as_large_as_its_table_rewrites_all_files(four_files):
-    four_files.upsert(four_files.read().where("key = 5"), ["key"], partial(add_up, keys=["key"]))
-    assert shared_files(four_files, 0, 1) == 0
-    assert_rows(four_files.read().groupBy("value").count(), [(1, 39_999), (2, 1)])
-
-
-def test_a_sparse_merge_spares_the_other_files_and_counts_their_rows(spark, four_files):
-    clauses = [delete("source.value IS NULL"), update({"value": "source.value"}), insert({"key": "source.key"})]
-    merged = four_files.merge(small_frame(spark, [(1, None), (2, None), (3, 7), (-1, 0)], KEYED), ["key"], clauses)
-    assert (merged.rows_deleted, merged.rows_updated, merged.rows_inserted, merged.total_rows) == (2, 1, 1, 39_999)
-    assert shared_files(four_files, 0, 1) == 3
-    assert_rows(four_files.read().where("key < 5"), [(-1, None), (0, 1), (3, 7), (4, 1)])
-
-    idle = four_files.merge(small_frame(spark, [(-2, None)], KEYED), ["key"], clauses[:2])
-    assert (idle.rows_deleted, idle.total_rows, four_files.read().count()) == (0, 39_999, 39_999)
-
-
-def test_any_run_of_sparse_upserts_and_merges_agrees_with_a_dictionary(spark, four_files):
+def test_any_run_of_upserts_and_merges_agrees_with_a_dictionary(spark, as_if_large, table):
+    table.replace(spark.range(40_000, numPartitions=4).selectExpr("id AS key", "1L AS value"))
     chance, expected = random.Random(0), dict.fromkeys(range(40_000), 1)
     for step in range(6):
         start = chance.choice([0, 9_995, 25_000, 39_995])
         keys = chance.sample(range(start, start + 12), 8)
         if step % 2:
-            four_files.merge(small_frame(spark, [(key, None) for key in keys], KEYED), ["key"], [delete()])
-            expected = {key: value for key, value in expected.items() if key not in keys}
+            table.merge(small_frame(spark, [(key, None) for key in keys], KEYED), ["key"], [delete()])
         else:
-            add(four_files, *[(key, 1) for key in 2 * [*keys, None]])
+            ones = small_frame(spark, [(key, 1) for key in 2 * [*keys, None]], KEYED)
+            table.upsert(ones, partial(add_up, keys=["key"]))
             expected |= {key: expected.get(key, 0) + 2 for key in [*keys, None]}
-        assert four_files.row_count() == len(expected)
-    assert_rows(four_files.read(), expected.items())
-
-
-def test_a_partly_rewritten_table_is_whole_by_name_and_without_its_unused_files(spark, catalog, four_files):
-    add(four_files, (5, 10))
-    catalog.register("gold", "things", four_files.location(), Description("", {}, four_files.schema()))
-    assert_rows(spark.table(catalog.name("gold", "things")).groupBy("value").count(), [(1, 39_999), (11, 1)])
-
-    assert four_files.unused_paths(keep_versions=2) == []
-    (replaced,) = four_files.unused_paths(keep_versions=1)
-    Path(replaced).unlink()
-    assert four_files.read().count() == 40_000
+        expected = {key: value for key, value in expected.items() if not (step % 2 and key in keys)}
+        assert table.row_count() == len(expected)
+    assert_rows(table.read(), expected.items())
+    assert table.read(1).where("value = 1").count() == 40_000
+
+
+def test_appends_change_neither_the_location_nor_the_size_of_the_pointer(table):
+    location, first_rows = table.location(), table.read()
+    for _ in range(3):
+        table.append(first_rows)
+    assert table.location() == location
+    assert len({Path(table.folder, f"versions/{number:08d}.json").stat().st_size for number in (1, 2, 3)}) == 1
+    assert [table.read(number).count() for number in range(4)] == [2, 4, 6, 8]
+
+
+def test_an_append_that_is_cut_off_just_after_it_counts_is_finished_by_the_next_reader(table, monkeypatch):
+    move = FileSystem.move
+
+    def crash_on_data(files, source, target):
+        if "/data/" in source:
+            raise OSError("cut off")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(FileSystem, "move", crash_on_data)
+        table.append(table.read())
+    assert table.read().count() == table.row_count() == 4
+
+
+def test_a_purge_hides_all_earlier_versions_and_removes_only_those_of_its_own_run(spark, table):
+    earlier_run, reopened = table.location(), VersionedTable(spark, table.folder)
+    reopened.replace(table.read())
+    this_run = reopened.location()
+    reopened.purge(reopened.read().where("key = 1"))
+    reopened.append(reopened.read())
+
+    assert_rows(table.read(2), [(1, "a")])
+    for version in (0, 1):
+        with pytest.raises(LookupError):
+            table.read(version)
+    assert not Path(this_run).exists()
+    assert table.unused_paths(keep_versions=9) == [earlier_run] and Path(earlier_run).exists()
 
 
 def test_the_history_counts_what_each_merge_did_and_omits_refused_ones(spark, table):

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, customer, order
+from tests.helpers import assert_rows, customer, order, settings
 from tillstream.operators.quality import Action, Rule, RuleViolation
 from tillstream.plans import operations
 from tillstream.plans.customers import (
@@ -18,8 +18,8 @@ from tillstream.plans.customers import (
     CUSTOMERS_HISTORY,
 )
 from tillstream.plans.orders import ORDERS_BRONZE, ORDERS_BY_DATE, ORDERS_QUARANTINE, ORDERS_SILVER
-from tillstream.session import unique_name
 from tillstream.tables.catalog import Catalog
+from tillstream.tables.filesystem import unique_name
 from tillstream.warehouse import MaterializedView, Warehouse
 
 
@@ -35,6 +35,33 @@ def test_a_run_cut_off_before_recording_its_progress_stores_nothing_twice(wareho
     warehouse.refresh(ORDERS_SILVER)
     assert_rows(warehouse.read(ORDERS_SILVER), [1, 2], "order_id")
     assert_rows(warehouse.pending_files(ORDERS_BRONZE), [])
+    assert warehouse.table(ORDERS_BRONZE).row_count() == 2
+
+
+def test_row_counts_come_from_running_totals_unless_a_crash_left_them_behind(warehouse, landing, monkeypatch):
+    table = warehouse.table(ORDERS_BRONZE)
+    landing.json("orders/a.json", order(1), order(2))
+    warehouse.refresh(ORDERS_BRONZE)
+    Path(table.folder, "totals/00000000.json").unlink()
+    assert table.row_count() == 2
+    landing.json("orders/b.json", order(3))
+    warehouse.refresh(ORDERS_BRONZE)
+    monkeypatch.delattr(type(table), "read")
+    assert_rows(warehouse.row_counts([ORDERS_BRONZE]), [3], "row_count")
+
+
+def test_every_committed_batch_is_logged_with_a_tiny_progress_buffer_and_before_a_failure(spark, warehouse, landing):
+    warehouse.batch_bytes = 1
+    for number in range(6):
+        sent = order(number, notifications="maybe", customer_id=7 if number < 5 else None)
+        os.utime(landing.json(f"orders/{number}.json", sent), (1000 + number, 1000 + number))
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}), pytest.raises(RuleViolation):
+        warehouse.refresh(ORDERS_SILVER)
+
+    events = warehouse.event_log.read()
+    logged = events.where("event IN ('batch', 'failed')").groupBy("table_name", "event").count()
+    assert_rows(logged, [("orders_bronze", "batch", 6), ("orders_silver", "batch", 5), ("orders_silver", "failed", 1)])
+    assert_rows(events.where("rule = 'valid_notifications'"), [1] * 5, "failed_rows")
 
 
 def test_a_file_is_loaded_however_old_it_is(warehouse, landing):
@@ -195,6 +222,18 @@ def test_refreshed_tables_can_be_queried_by_name_without_tombstones(spark, wareh
     assert (described.comment, described.properties["quality"]) == (CUSTOMERS_CURRENT.comment, "silver")
 
 
+def test_a_published_history_shows_each_version_once(spark, warehouse, landing):
+    catalog = warehouse.catalog = Catalog(spark, f"test_{unique_name()}_")
+    warehouse.set_up()
+    for epoch in (100, 300, 200):
+        landing.json(f"customers/{epoch}.json", customer(1, epoch), customer(2, epoch, "DELETE"))
+        warehouse.refresh(CUSTOMERS_HISTORY)
+    published = spark.table(catalog.name("silver", "customers_history"))
+    assert published.columns == warehouse.read(CUSTOMERS_HISTORY).columns
+    bounds = published.selectExpr("unix_seconds(__START_AT)", "unix_seconds(__END_AT)")
+    assert_rows(bounds, [(100, 200), (200, 300), (300, None)])
+
+
 def test_a_table_can_be_fed_by_files_that_another_job_maintains(warehouse, landing):
     elsewhere = landing.parquet("elsewhere/a.parquet", **{name: [value] for name, value in order(5).items()})
     warehouse.attach(ORDERS_BRONZE, str(elsewhere.parent), ORDERS_BRONZE.feed.schema)

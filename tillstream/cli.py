@@ -10,10 +10,10 @@ from pyspark.sql import SparkSession
 
 from tillstream import models, reports
 from tillstream.operators.quality import RuleViolation
-from tillstream.plans import DATASETS, daily_run, operations, outlets
+from tillstream.plans import DATASETS, customer_care, daily_run, operations, outlets
 from tillstream.plans.price_catalog import update_catalog
 from tillstream.plans.products import PRODUCTS_LOAD_ONCE
-from tillstream.session import build_session, materialize
+from tillstream.session import build_session, materialize, scratch
 from tillstream.sources.load_once import load_new_files
 from tillstream.tables.catalog import Catalog
 from tillstream.tables.schemas import SchemaConflict
@@ -40,8 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        return options.command(build_session(), options) or 0
+        with scratch(spark):
+            return options.command(spark, options) or 0
     except (RuleViolation, SchemaConflict) as fault:
         log.error("%s", fault)
         return BAD_DATA
@@ -81,10 +83,24 @@ def unblock(spark: SparkSession, options: argparse.Namespace) -> None:
     _warehouse(spark, options).refresh_or_quarantine(DATASETS[options.table], full=options.full)
 
 
+def release_customers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Repair padded emails in the dropped customer changes, and apply those that then pass the rules."""
+    release = customer_care.release_repaired(_warehouse(spark, options))
+    print(f"{release.released_rows} changes released, {release.remaining_rows} remain")
+
+
+def purge_customers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Purge deleted customers from all tables, and print the unused folders that still hold their data."""
+    for path in customer_care.purge_customers(_warehouse(spark, options), DATASETS.values()):
+        print(path)
+
+
 def merge_catalog(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load the price catalog, merge batches of changes into it, or both."""
     batches = {int(number): path for number, path in options.batch}
     results = update_catalog(_warehouse(spark, options), options.price_list, batches)
+    for result in results:
+        print(f"batch {result.batch_no}: {result.outcome}")
     return BAD_DATA if any(result.refusal for result in results) else 0
 
 
@@ -191,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--pattern", default=PRODUCTS_LOAD_ONCE.feed.pattern, help="names to load: %(default)s")
     unblocking = add(unblock, stored, landed, writing, rebuilding)
     unblocking.add_argument("table", choices=WITH_QUARANTINE, metavar="TABLE", help="%(choices)s")
+    add(release_customers, stored, writing)
+    add(purge_customers, stored, writing)
     merging = add(merge_catalog, stored, writing)
     merging.add_argument("--price-list", help="CSV file that replaces the catalog")
     merging.add_argument("--batch", nargs=2, action="append", default=[], metavar=("NUMBER", "CSV"))

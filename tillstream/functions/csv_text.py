@@ -27,8 +27,8 @@ def csv_fields(line: Column) -> Column:
 
 def csv_value(field: Column, data_type: str) -> Column:
     """The field as a value of the given type, or null if it is spelled otherwise or does not fit."""
-    if data_type == "string":
-        return field
+    if data_type not in SPELLINGS:
+        return field.try_cast(data_type)
     return F.when(matches_wholly(field, SPELLINGS[data_type]), field.try_cast(data_type))
 
 

@@ -14,15 +14,22 @@ _JSON_INTEGER = "-?(?:0|[1-9][0-9]*)"
 def json_fields(line: Column) -> Column:
     """A line's top-level fields as a map of variants, or null unless it is exactly one JSON object.
 
-    The parser stops after the first value and would overlook trailing junk, so the line is parsed
-    inside an array whose closing element must be reached.
+    The parser stops after the first value and would overlook trailing junk, so the line is parsed inside an array
+    whose closing element must be reached. That element holds a hash of the line, which the line cannot supply.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(",null]")))
+    marker = F.xxhash64(line).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',{"'), marker, F.lit('":0}]')))
     items = F.try_variant_get(wrapped, "$", "array<map<string,variant>>")
-    sound = F.filter(F.array(items), lambda pair: (F.size(pair) == 2) & F.get(pair, 1).isNull())
+    sound = F.filter(F.array(items), lambda pair: (F.size(pair) == 2) & F.map_contains_key(F.get(pair, 1), marker))
     return F.get(F.get(sound, 0), 0)
 
 
+def is_one_object(line: Column) -> Column:
+    """Whether a line that begins with sound JSON is one object and no more. Flat objects need no parsing for this."""
+    is_flat = line.startswith("{") & (F.instr(line, "}") == F.length(line))
+    return F.when(is_flat, True).otherwise(json_fields(line).isNotNull())
+
+
 def other_fields(line: Column, known: Sequence[str]) -> Column:
     """A JSON object of the line's non-null top-level fields that are not `known`, or null if it has none.
 
@@ -49,15 +56,24 @@ def json_kind(value: Column) -> Column:
     return F.try_element_at(F.expr(f"map({pairs})"), F.substring(F.schema_of_variant(value), 1, 3))
 
 
-def json_value(value: Column, kind: str) -> Column:
+def json_spelling(line: Column, name: str) -> Column:
+    """A top-level field as text. Unlike a variant, this keeps every digit of an integer of any length."""
+    return F.from_json(line, "map<string,string>")[name]
+
+
+def json_value(value: Column, kind: str, spelling: Column | None = None) -> Column:
     """The value as a column of the given kind, or null if it does not fit.
 
-    Integers may be quoted, and text takes integers and booleans too. Objects and arrays stay JSON text.
+    Integers may be quoted, and text takes integers and booleans too. Objects and arrays stay JSON text. Integers
+    beyond 64 bits are told from other numbers by the field's `spelling`, which is looked at only for those.
     """
     found = json_kind(value)
     text = value.cast("string")
     if kind == "string":
-        return F.when(found.isin("string", "bigint", "boolean"), text)
+        fitting = F.when(found.isin("string", "bigint", "boolean"), text)
+        if spelling is None:
+            return fitting
+        return fitting.when(found == "double", F.when(matches_wholly(spelling, _JSON_INTEGER), spelling))
     if kind == "bigint":
         fits = found.isin("bigint", "string") & matches_wholly(text, _JSON_INTEGER)
         return F.when(fits, text.try_cast("bigint"))

@@ -7,6 +7,9 @@ a wave's folder, that name needs an extension.
 These expressions run for every row that is loaded, so they keep costly steps behind cheap tests.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +43,14 @@ def unescape(url_text: Column) -> Column:
     """Undo the %XX escapes of a path in URL form. A plus sign in a path stays a plus sign."""
     decoded = F.url_decode(F.replace(url_text, F.lit("+"), F.lit("%2B")))
     return F.when(url_text.contains("%"), decoded).otherwise(url_text)
+
+
+def literal(path: str) -> str:
+    """Escape what Spark would take for wildcards in a path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def any_of(folder: str, names: Iterable[str]) -> str:
+    """One pattern for just these paths within a folder. Expanding its braces takes off one level of escapes."""
+    escaped = (re.sub(r"[\\,{}]", r"\\\g<0>", f"/{literal(name)}") for name in names)
+    return folder + "{" + ",".join(escaped) + "}"

@@ -1,85 +1,18 @@
-"""Reducing rows to one for each key, and finding the part of a table that a batch can affect."""
+"""Reducing rows to one for each key. These are aggregates, so every task shrinks a hot key before the shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
-
-from tillstream.operators.sizes import is_sparse
-from tillstream.operators.skew import require_same_types
-
-# The key filter has at most this many 64-bit words, 32 MB of bits, whatever the size of the batch.
-FILTER_WORDS = 1 << 22
-
-# With this many keys the filter lets a third of all others through, and beyond it stops paying.
-MOST_FILTERED_KEYS = 100_000_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep each key's greatest row by `order_by`, nulls least; the other columns settle remaining ties.
-
-    This is an aggregate rather than a window, so every task reduces a hot key before the shuffle.
-    """
+    """Keep each key's greatest row by `order_by`, nulls least; the other columns settle remaining ties."""
     ranked = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
     greatest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_row"))
     return greatest.select(*keys, "_row.*").select(rows.columns)
 
 
-def split_touched(
-    stored: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    most_keys: int = MOST_FILTERED_KEYS,
-    words: int = FILTER_WORDS,
-) -> tuple[DataFrame, DataFrame]:
-    """Part a table into rows that may share a key with `batch`, and rows that surely do not.
-
-    The batch's keys are broadcast as a Bloom filter of bounded size, so the bulk of a large table is
-    never shuffled. The first part is also held to the range of those keys, so where ids rise with time its
-    scan skips the old files. All rows of a key fall on one side, and null equals null. Unless the batch is
-    sparse and fits the filter, every row counts as touched.
-    """
-    require_same_types(stored, batch, keys)
-    if not is_sparse(batch, stored):
-        return stored, stored.limit(0)
-    count, in_range = _extent(batch, keys)
-    if count > most_keys:
-        return stored, stored.limit(0)
-    word, bits = _filter_place(keys, words)
-    bloom = F.broadcast(batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    in_filter = in_range & (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return stored.join(bloom, in_filter, "left_semi"), stored.join(bloom, in_filter, "left_anti")
-
-
-def files_holding(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The URLs of those files in the scan `stored` that hold a key of `batch`; null equals null.
-
-    Only key columns are read. The Bloom filter alone would let some row of every large file through, so
-    the rows that pass it are matched once more, by their keys' whole hash.
-    """
-    touched, _ = split_touched(stored.select(*keys, F.col("_metadata.file_path").alias("_file")), batch, keys)
-    key_hash = F.xxhash64(*keys).alias("_key")
-    held = touched.select(key_hash, "_file").distinct().join(batch.select(key_hash).distinct(), "_key", "left_semi")
-    return [url for (url,) in held.select("_file").distinct().collect()]
-
-
-def _extent(batch: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
-    """The batch's row count, and whether a row's whole-number keys lie in the batch's range of each."""
-    ids = [key for key in keys if isinstance(batch.schema[key].dataType, IntegralType)]
-    count, *ranges = batch.agg(F.count("*"), *(F.struct(F.min(key), F.max(key), F.count(key)) for key in ids)).first()
-    in_range = F.lit(True)
-    for key, (least, greatest, filled) in zip(ids, ranges):
-        between = F.col(key).between(F.lit(least), F.lit(greatest))
-        in_range &= between if filled == count else between | F.col(key).isNull()
-    return count, in_range
-
-
-def _filter_place(keys: Sequence[str], words: int) -> tuple[Column, Column]:
-    """A key's word in the filter, and three bits of that word. A shift uses only its distance's lowest six bits."""
-    key_hash = F.xxhash64(*keys)
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(key_hash, offset).cast("int"))
-        for offset in (40, 46, 52)
-    )
-    return F.pmod(key_hash, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key, with the sum of every other column. It merges counts made in parts."""
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

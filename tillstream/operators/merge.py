@@ -4,7 +4,9 @@ Conditions and values are SQL in which the two rows are called `target` and `sou
 that holds is applied, a row to which none applies changes nothing, and null keys never match.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from enum import StrEnum
 
@@ -12,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.keyed import split_touched
-from tillstream.operators.sizes import is_small, settled
 from tillstream.operators.skew import salted_join
 
 EFFECT = "_effect"
 MATCHED = "_matched"
 
+_CONFLICT = "Several source rows match one target row, at "
+_RAISED_CONFLICT = re.compile(rf"\[USER_RAISED_EXCEPTION\] ({_CONFLICT}\{{.*\}})")
+
 
 class Effect(StrEnum):
     """What a clause does to the table."""
@@ -61,20 +64,16 @@ def merge_effects(
 ) -> DataFrame:
     """The target's rows after the merge, deleted ones still among them, each with its `EFFECT` or null.
 
-    A left join serves the matched clauses, rather than one outer join for all, because it lets Spark
-    broadcast a small source. Beside a larger source, only the target rows that it may touch are shuffled.
+    A left join serves the matched clauses, rather than one outer join for all, because adaptive execution can
+    broadcast its source and split its hot keys. The inserts need only the target's keys. A conflict aborts the job
+    that computes these rows; see `naming_conflict`.
     """
-    touched, untouched = split_touched(target, source, keys)
-    listed = touched.select(*keys)
-    _check_conflicts(listed, source.select(*keys))
     changes = _packed(source, keys, "source")
-    if is_small(changes):
-        existing = _packed(target, keys, "target").join(changes, list(keys), "left")
-    else:
-        # After the check, a key with several source rows matches nothing, so any one of them will do.
-        met = salted_join(_packed(touched, keys, "target"), changes.dropDuplicates(list(keys)), keys, "left")
-        existing = met.unionByName(_packed(untouched, keys, "target"), allowMissingColumns=True)
-    added = salted_join(changes, listed, keys, "left_anti")
+    by_key = changes.groupBy(*keys).agg(F.count("*").alias("_copies"), F.first("source").alias("source"))
+    conflict = F.raise_error(F.concat(F.lit(_CONFLICT), F.to_json(F.struct(*keys))))
+    met = _packed(target, keys, "target").join(by_key, list(keys), "left")
+    existing = met.where(F.when(F.col("_copies") > 1, conflict).otherwise(True)).drop("_copies")
+    added = changes.join(target.select(*keys).distinct(), list(keys), "left_anti")
     pairs = existing.unionByName(added, allowMissingColumns=True).withColumn("_clause", _chosen(clauses))
     applied = pairs.where("target IS NOT NULL OR _clause IS NOT NULL")
     return applied.select(*_new_values(target.schema, clauses), _effect(clauses))
@@ -85,6 +84,17 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], clauses: Se
     return surviving(merge_effects(target, source, keys, clauses))
 
 
+@contextmanager
+def naming_conflict() -> Iterator[None]:
+    """Turn the Spark error of a job that a merge aborted into a `MergeConflict`."""
+    try:
+        yield
+    except Exception as error:
+        if found := _RAISED_CONFLICT.search(str(error)):
+            raise MergeConflict(f"{found.group(1)}.") from error
+        raise
+
+
 def surviving(effects: DataFrame) -> DataFrame:
     """Reduce the result of `merge_effects` to the table's new rows."""
     return effects.where(~F.col(EFFECT).eqNullSafe(Effect.DELETED.value)).drop(EFFECT)
@@ -103,13 +113,6 @@ def source_effects(
     return chosen.select("source.*", F.col("target").isNotNull().alias(MATCHED), _effect(clauses))
 
 
-def _check_conflicts(target_keys: DataFrame, source_keys: DataFrame) -> None:
-    keys = source_keys.columns
-    repeated = source_keys.groupBy(keys).agg(F.count("*").alias("_copies")).where("_copies > 1").select(keys)
-    if example := salted_join(target_keys, settled(repeated), keys, "left_semi").orderBy(keys).first():
-        raise MergeConflict(f"Several source rows match one target row, first at {example.asDict()}.")
-
-
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The keys, and the whole row as one struct that is null exactly where a join finds no row."""
     return rows.select(*keys, F.struct("*").alias(name))

@@ -1,11 +1,13 @@
 """The shop chain's feeds, rules and tables, and the jobs that keep them up to date."""
 
 from tillstream.plans import (
+    backfill,
     customers,
     daily_run,
     employees,
     monitors,
     orders,
+    outlet_staff,
     outlets,
     price_catalog,
     products,
@@ -14,9 +16,11 @@ from tillstream.plans import (
 )
 from tillstream.warehouse import Dataset
 
+_FEEDS = (orders, status, customers, employees, products, price_catalog, outlets, outlet_staff)
+
 DATASETS = {
     value.name: value
-    for module in (orders, status, regions, customers, employees, products, price_catalog, outlets, monitors, daily_run)
+    for module in (*_FEEDS, regions, backfill, monitors, daily_run)
     for value in vars(module).values()
     if isinstance(value, Dataset)
 }

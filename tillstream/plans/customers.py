@@ -8,9 +8,8 @@ from tillstream.operators.cdc import ChangeSpec, latest_state, mark_deletes, wit
 from tillstream.operators.quality import Action, Rule, all_set, is_kept
 from tillstream.operators.skew import salted_join
 from tillstream.plans.feeds import CUSTOMERS
-from tillstream.sources.files import CORRUPT_RECORD
-from tillstream.sources.rescue import RESCUED_DATA
-from tillstream.warehouse import ChangeTable, RawTable, ValidatedTable, quarantine_table
+from tillstream.sources.rescue import CORRUPT_RECORD, RESCUED_DATA
+from tillstream.warehouse import ChangeTable, DroppedRows, PurgeableTable, ValidatedTable, quarantine_table
 
 PERSONAL_FIELDS = ("name", "address", "city", "state", "zip_code", "email")
 
@@ -55,7 +54,8 @@ def current_customers(changes: DataFrame) -> DataFrame:
 def purge_deleted(records: DataFrame) -> DataFrame:
     """All customer records, with the personal fields blanked and `purged` set in those of deleted customers.
 
-    A customer is deleted if no clean change is later than their last delete.
+    A customer is deleted if no clean change is later than their last delete. Rescued fields and broken lines may
+    hold anything, so they are blanked too.
     """
     deleted = (
         clean_changes(records)
@@ -64,10 +64,11 @@ def purge_deleted(records: DataFrame) -> DataFrame:
         .where("purged")
     )
     flagged = salted_join(records, deleted, ["customer_id"], "left").fillna(False, ["purged"])
-    return flagged.withColumns({name: F.when(~F.col("purged"), F.col(name)) for name in PERSONAL_FIELDS})
+    personal = [name for name in (*PERSONAL_FIELDS, CORRUPT_RECORD, RESCUED_DATA) if name in records.columns]
+    return flagged.withColumns({name: F.when(~F.col("purged"), F.col(name)) for name in personal})
 
 
-CUSTOMERS_BRONZE_RAW = RawTable(
+CUSTOMERS_BRONZE_RAW = PurgeableTable(
     layer="bronze",
     name="customers_bronze_raw",
     comment="Every customer change as it was sent",
@@ -86,6 +87,13 @@ CUSTOMERS_BRONZE_CLEAN = ValidatedTable(
     quarantine=CUSTOMERS_QUARANTINE,
 )
 
+CUSTOMERS_DROPPED = DroppedRows(
+    layer="bronze",
+    name="customers_dropped",
+    comment="Customer changes that a drop rule removed, with the rules that they broke",
+    validated=CUSTOMERS_BRONZE_CLEAN,
+)
+
 CUSTOMERS_UNTIMED = quarantine_table("customers_untimed", CUSTOMERS_BRONZE_CLEAN, CUSTOMER_CHANGES.rules)
 
 CUSTOMERS_CURRENT = ChangeTable(
@@ -95,6 +103,7 @@ CUSTOMERS_CURRENT = ChangeTable(
     source=CUSTOMERS_BRONZE_CLEAN,
     spec=CUSTOMER_CHANGES,
     quarantine=CUSTOMERS_UNTIMED,
+    dropped=CUSTOMERS_DROPPED,
 )
 
 CUSTOMERS_HISTORY = ChangeTable(
@@ -104,5 +113,6 @@ CUSTOMERS_HISTORY = ChangeTable(
     source=CUSTOMERS_BRONZE_CLEAN,
     spec=CUSTOMER_CHANGES,
     quarantine=CUSTOMERS_UNTIMED,
+    dropped=CUSTOMERS_DROPPED,
     keep_history=True,
 )

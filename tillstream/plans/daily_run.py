@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillstream.operators.incremental import add_up
+from tillstream.operators.keyed import add_up
 from tillstream.operators.quality import Action, gate, judge
 from tillstream.operators.stack import stack
 from tillstream.plans import customers, employees, orders, products, regions, status
-from tillstream.session import small_frame
+from tillstream.session import materialize, scratch, small_frame
 from tillstream.sources.files import FILES_PER_PAGE, pages, read_files
 from tillstream.warehouse import ManualTable, Warehouse
 
@@ -57,28 +57,37 @@ class RunResult:
 def run_all(spark: SparkSession, landing_root: str, output_root: str, **options) -> RunResult:
     """Load what has landed under `landing_root` and refresh all tables under `output_root`.
 
-    The run stops before any load if too many of a feed's new rows break a rule. It can be repeated at
-    will: it finishes whatever an interrupted run left undone, and otherwise changes no table. `options`
-    are those of `Warehouse`.
+    The run stops before any load if too many of a feed's new rows break a rule. It loads only the files that it
+    has judged; those that land meanwhile wait for the next run. It can be repeated at will: it finishes whatever an
+    interrupted run left undone, and otherwise changes no table. `options` are those of `Warehouse`.
     """
     warehouse = Warehouse(spark, output_root, landing_root, **options)
-    new_files, stopped_by = check_new_files(warehouse)
-    for check in stopped_by:
-        log.error("Nothing is loaded: %.0f%% of the new %s rows break %s.", 100 * check.rate, check.feed, check.rule)
-    warehouse.set_up()
-    if not stopped_by:
-        warehouse.refresh(*TABLES)
+    with scratch(spark):
+        pending = admit_new_files(warehouse)
+        new_files, stopped_by = check_new_files(warehouse, pending)
+        for feed, rule, rate in stopped_by:
+            log.error("Nothing is loaded: %.0f%% of the new %s rows break %s.", 100 * rate, feed, rule)
+        warehouse.set_up()
+        if not stopped_by:
+            warehouse.refresh(*TABLES, customers.CUSTOMERS_DROPPED)
     return RunResult(store_summary(warehouse), new_files, stopped_by)
 
 
+def admit_new_files(warehouse: Warehouse) -> DataFrame:
+    """List the `feed` and `path` of the files that are not loaded yet, once, and hold the warehouse to that list."""
+    pending = materialize(stack("feed", {loader.feed.name: warehouse.pending_files(loader) for loader in LOADERS}))
+    for loader in LOADERS:
+        warehouse.admit(loader.feed, pending.where(pending.feed == loader.feed.name).drop("feed"))
+    return pending
+
+
 def check_new_files(
-    warehouse: Warehouse, limit: float = GATE_LIMIT, files_per_page: int = FILES_PER_PAGE
+    warehouse: Warehouse, pending: DataFrame, limit: float = GATE_LIMIT, files_per_page: int = FILES_PER_PAGE
 ) -> tuple[int, list[Row]]:
-    """Count the files that are not loaded yet, and judge their rows without loading any.
+    """Count the `pending` files, and judge their rows without loading any.
 
     Also returns the `feed`, `rule` and `rate` of each rule that over `limit` of its feed's new rows break.
     """
-    pending = stack("feed", {loader.feed.name: warehouse.pending_files(loader) for loader in LOADERS})
     new_files, tallies = 0, []
     for page in pages(pending, files_per_page):
         new_files += len(page)

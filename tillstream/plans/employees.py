@@ -7,7 +7,7 @@ from tillstream.functions.text import empty_to_null, unicode_upper
 from tillstream.operators.cdc import ChangeSpec
 from tillstream.operators.quality import Action, Rule
 from tillstream.plans.feeds import EMPLOYEES
-from tillstream.warehouse import ChangeTable, RawTable, ValidatedTable, quarantine_table
+from tillstream.warehouse import ChangeTable, DriftingTable, ValidatedTable, quarantine_table
 
 EMPLOYEE_FIELDS = ("first_name", "country", "department", "salary", "hire_date")
 EMPLOYEE_COLUMNS = ("employee_id", *EMPLOYEE_FIELDS, "operation", "process_date")
@@ -29,7 +29,7 @@ def tidy_employees(records: DataFrame) -> DataFrame:
     return records.withColumns(texts).withColumn("country", unicode_upper(F.col("country")))
 
 
-EMPLOYEES_RAW_BRONZE = RawTable(
+EMPLOYEES_RAW_BRONZE = DriftingTable(
     layer="bronze",
     name="employees_raw_bronze",
     comment="Every employee change as it was sent",

@@ -8,12 +8,14 @@ ORDERS = Feed(
     name="orders",
     format="json",
     schema="order_id bigint, order_timestamp string, customer_id bigint, store_region string, notifications string",
+    rescue=True,
 )
 
 STATUS = Feed(
     name="status",
     format="json",
     schema="order_id bigint, order_status string, status_timestamp string",
+    rescue=True,
 )
 
 CUSTOMERS = Feed(
@@ -27,7 +29,6 @@ CUSTOMERS = Feed(
     rescue=True,
 )
 
-# Fields go by position, so the header may spell their names in any way.
 EMPLOYEES = Feed(
     name="employees",
     format="csv",
@@ -35,6 +36,18 @@ EMPLOYEES = Feed(
         "employee_id bigint, first_name string, country string, department string, salary int, "
         "hire_date date, operation string, process_date date"
     ),
+    # The spellings in the headers of older files.
+    aliases={
+        "EmployeeID": "employee_id",
+        "FirstName": "first_name",
+        "Country": "country",
+        "Department": "department",
+        "Salary": "salary",
+        "HireDate": "hire_date",
+        "Operation": "operation",
+        "ProcessDate": "process_date",
+    },
+    rescue=True,
 )
 
 # Other files share the products' folder, and the sender adds columns now and then.

@@ -4,16 +4,17 @@ They follow the raw tables, so they neither wait for the silver tables nor stop
 weeks late, and every monitor takes them in and corrects the past rather than discard them.
 """
 
+from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.incremental import add_up
-from tillstream.operators.keyed import split_touched
-from tillstream.operators.sizes import settled
+from tillstream.operators.cdc import latest_state, mark_deletes
+from tillstream.operators.keyed import add_up
 from tillstream.operators.skew import salted_join
-from tillstream.plans.customers import CUSTOMERS_BRONZE_RAW, clean_changes, current_customers
+from tillstream.plans.customers import CUSTOMER_CHANGES, CUSTOMERS_BRONZE_RAW, clean_changes
 from tillstream.plans.orders import ORDERS_BRONZE, valid_orders
 from tillstream.plans.status import (
     EVENT_COLUMNS,
@@ -25,9 +26,10 @@ from tillstream.plans.status import (
     step_status,
     typed_events,
 )
+from tillstream.session import materialize, scratch
 from tillstream.streaming.joins import append_matches
 from tillstream.streaming.keyed import append_unseen, upsert_stream
-from tillstream.streaming.runs import Batch
+from tillstream.streaming.runs import Batch, drain, drain_into
 from tillstream.tables.versioned import VersionedTable
 from tillstream.warehouse import MaintainedTable, MaterializedView
 
@@ -35,7 +37,7 @@ MATCH_HOURS = 168
 DEADLINE_HOURS = 72
 
 
-def count_hourly_orders(table: VersionedTable, order_records: DataFrame) -> list[Batch]:
+def count_hourly_orders(table: VersionedTable, order_records: DataFrame) -> Iterator[Batch]:
     """Count each region's orders by hour, and those among them whose customer wants notifications."""
     keys = ["hour_start", "store_region"]
     tallies = valid_orders(order_records).select(
@@ -44,10 +46,10 @@ def count_hourly_orders(table: VersionedTable, order_records: DataFrame) -> list
         F.lit(1).alias("order_count"),
         _one_if(F.col("notifications") == "Y").alias("notified_orders"),
     )
-    return upsert_stream(table, tallies, keys, partial(add_up, keys=keys))
+    return upsert_stream(table, tallies, partial(add_up, keys=keys))
 
 
-def watch_cancellations(table: VersionedTable, status_records: DataFrame) -> list[Batch]:
+def watch_cancellations(table: VersionedTable, status_records: DataFrame) -> Iterator[Batch]:
     """Track the share of cancellations among finishing events, over 24 hours that slide by six."""
     keys = ["window_start", "window_end"]
 
@@ -60,15 +62,16 @@ def watch_cancellations(table: VersionedTable, status_records: DataFrame) -> lis
         *(_one_if(has_status(status)).alias(status) for status in FINAL_STATUSES),
     )
     bounded = tallies.selectExpr("window.start AS window_start", "window.end AS window_end", *FINAL_STATUSES)
-    return upsert_stream(table, bounded, keys, combine)
+    return upsert_stream(table, bounded, combine)
 
 
-def pass_on_distinct_events(table: VersionedTable, status_records: DataFrame) -> list[Batch]:
+def pass_on_distinct_events(table: VersionedTable, status_records: DataFrame) -> Iterator[Batch]:
     """Append each event once. Times are compared as instants, so their spelling does not matter."""
-    return append_unseen(table, typed_events(status_records).select(*EVENT_COLUMNS), EVENT_COLUMNS)
+    events = typed_events(status_records).select(*EVENT_COLUMNS)
+    return drain_into(events, table, lambda batch, notes: append_unseen(table, batch, EVENT_COLUMNS, notes))
 
 
-def match_first_week(table: VersionedTable, order_records: DataFrame, status_records: DataFrame) -> list[Batch]:
+def match_first_week(table: VersionedTable, order_records: DataFrame, status_records: DataFrame) -> Iterator[Batch]:
     """Append each pair of an order and an event of its first week, whichever of the two lands first."""
 
     def join(orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -78,10 +81,10 @@ def match_first_week(table: VersionedTable, order_records: DataFrame, status_rec
 
     orders = valid_orders(order_records).select("order_id", "order_timestamp", "store_region")
     events = typed_events(status_records).select(*EVENT_COLUMNS)
-    return append_matches(table, orders, events, ["order_id"], join)
+    return append_matches(table, orders, events, join)
 
 
-def track_latest_status(table: VersionedTable, status_records: DataFrame) -> list[Batch]:
+def track_latest_status(table: VersionedTable, status_records: DataFrame) -> Iterator[Batch]:
     """Keep each order's latest status by event time. Of two at one instant, the later step counts."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -91,10 +94,10 @@ def track_latest_status(table: VersionedTable, status_records: DataFrame) -> lis
         return named.withColumn("is_open", ~has_status(*FINAL_STATUSES))
 
     steps = life_steps(typed_events(status_records)).withColumnRenamed("time", "order_status_timestamp")
-    return upsert_stream(table, steps.withColumn("event_count", F.lit(1)), ["order_id"], combine)
+    return upsert_stream(table, steps.withColumn("event_count", F.lit(1)), combine)
 
 
-def track_order_spans(table: VersionedTable, order_records: DataFrame, status_records: DataFrame) -> list[Batch]:
+def track_order_spans(table: VersionedTable, order_records: DataFrame, status_records: DataFrame) -> Iterator[Batch]:
     """Keep for each order id when it was first ordered, first closed and last heard of."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def track_order_spans(table: VersionedTable, order_records: DataFrame, status_re
         "order_id", F.when(has_status(*FINAL_STATUSES), time).alias("closed_at"), time.alias("last_event_at")
     )
     orders = valid_orders(order_records).select("order_id", "order_timestamp")
-    return upsert_stream(table, orders.unionByName(events, allowMissingColumns=True), ["order_id"], combine)
+    return upsert_stream(table, orders.unionByName(events, allowMissingColumns=True), combine)
 
 
 def standing_alerts(spans: DataFrame) -> DataFrame:
@@ -118,38 +121,50 @@ def standing_alerts(spans: DataFrame) -> DataFrame:
     return overdue.select("order_id", "order_timestamp", deadline.alias("deadline"), "closed_at")
 
 
-def due_messages(finished: DataFrame, order_records: DataFrame, customer_records: DataFrame) -> DataFrame:
-    """A message to the customer's current email for each way in which an order that asks for them finished.
+def with_recipients(finished: DataFrame, order_records: DataFrame, customer_records: DataFrame) -> DataFrame:
+    """Add to distinct finishing events each `customer_id` who asked to hear of them, and their current `email`.
 
-    Only the orders that the events name are looked up, and only those orders' customers.
+    An event `is_waiting` if its order, or that customer, is not known yet. A deleted customer has no email.
     """
-    flags = [F.bool_or(has_status(status)).alias(status) for status in FINAL_STATUSES]
-    concerned, _ = split_touched(order_records, finished, ["order_id"])
-    asking = valid_orders(concerned).where("notifications = 'Y'").select("order_id", "customer_id")
-    ended = salted_join(asking, finished.groupBy("order_id").agg(*flags), ["order_id"], "left")
-    due = settled(ended.where("delivered IS NOT NULL"))
-
-    changes, _ = split_touched(customer_records, due, ["customer_id"])
-    emails = current_customers(clean_changes(changes)).select("customer_id", "email")
-    return (
-        salted_join(due, emails, ["customer_id"], "left")
-        .where("email IS NOT NULL")
-        .unpivot(["order_id", "customer_id", "email"], list(FINAL_STATUSES), "order_status", "happened")
-        .where("happened")
-        .select("order_id", "customer_id", "order_status", "email")
-    )
+    asking = F.when(F.col("notifications") == "Y", F.col("customer_id")).alias("customer_id")
+    orders = valid_orders(order_records).select("order_id", asking, F.lit(True).alias("has_order"))
+    concerned = orders.join(finished, "order_id", "left_semi").distinct()
+    addressed = materialize(finished.join(concerned, "order_id", "left"))
+
+    changes = clean_changes(customer_records).join(addressed, "customer_id", "left_semi")
+    customers = latest_state(mark_deletes(changes, CUSTOMER_CHANGES), CUSTOMER_CHANGES)
+    emails = customers.select("customer_id", "email", F.lit(True).alias("has_customer"))
+    is_waiting = "has_order IS NULL OR (customer_id IS NOT NULL AND has_customer IS NULL) AS is_waiting"
+    joined = salted_join(addressed, emails, ["customer_id"], "left")
+    return joined.selectExpr("order_id", "customer_id", "order_status", "email", is_waiting)
 
 
 def queue_notifications(
     table: VersionedTable, status_records: DataFrame, order_records: DataFrame, customer_records: DataFrame
-) -> list[Batch]:
-    """Queue those of each batch's `due_messages` that were never queued before.
+) -> Iterator[Batch]:
+    """Queue a message for each way in which an order that asks for them finished, unless it was queued before.
 
-    An event is judged once, when it lands. If its order or customer is not known by then, it gives no message.
+    An event that lands before its order or customer waits in a table of its own, and every refresh tries it again.
+    Messages are queued before their events stop waiting, so a batch that is repeated neither loses nor doubles one.
     """
-    finished = status_records.where(has_status(*FINAL_STATUSES)).select("order_id", "order_status")
-    messages = partial(due_messages, order_records=order_records, customer_records=customer_records)
-    return append_unseen(table, finished, ["order_id", "customer_id", "order_status"], messages)
+    waiting = VersionedTable(table.spark, f"{table.folder}/waiting")
+
+    def queue(events: DataFrame) -> Batch:
+        with scratch(table.spark):
+            tried = materialize((events.union(waiting.read()) if waiting.position() else events).distinct())
+            judged = materialize(with_recipients(tried, order_records, customer_records))
+            messages = judged.where("email IS NOT NULL").drop("is_waiting")
+            version = append_unseen(table, messages, ["order_id", "customer_id", "order_status"])
+            waiting.replace(judged.where("is_waiting").select(events.columns).distinct())
+        return Batch.of(version)
+
+    finished = status_records.where(has_status(*FINAL_STATUSES)).select("order_id", "order_status").dropna()
+    queued = {}
+    writer = finished.writeStream.foreachBatch(lambda events, batch_id: queued.update({batch_id: queue(events)}))
+    for batch in drain(table.spark, writer, table.checkpoint):
+        yield replace(batch, rows_added=queued[batch.batch_id].rows_added)
+    if not queued and waiting.row_count() and (retried := queue(waiting.read())).rows_added:
+        yield retried
 
 
 def _one_if(condition: Column) -> Column:

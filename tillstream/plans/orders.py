@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import parse_time
 from tillstream.operators.quality import Action, Rule, is_kept
 from tillstream.plans.feeds import ORDERS
-from tillstream.warehouse import IncrementalView, RawTable, ValidatedTable, quarantine_table
+from tillstream.warehouse import RawTable, SummedView, ValidatedTable, quarantine_table
 
 ORDER_COLUMNS = ("order_id", "order_timestamp", "customer_id", "store_region", "notifications")
 
@@ -53,7 +53,7 @@ ORDERS_SILVER = ValidatedTable(
     quarantine=ORDERS_QUARANTINE,
 )
 
-ORDERS_BY_DATE = IncrementalView(
+ORDERS_BY_DATE = SummedView(
     layer="gold",
     name="orders_by_date",
     comment="Orders counted by day and region",

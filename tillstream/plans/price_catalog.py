@@ -1,18 +1,19 @@
 """The price catalog: loaded from a price list, then changed batch by batch, each batch all or nothing."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import empty_to_null, quoted
 from tillstream.operators.merge import MergeConflict, delete, insert, update
-from tillstream.operators.sizes import settled
 from tillstream.plans.feeds import PRICE_LISTS
-from tillstream.session import unique_name
+from tillstream.session import materialize, scratch
 from tillstream.sources.files import read_files
+from tillstream.tables.filesystem import unique_name
 from tillstream.tables.versioned import VersionedTable
 from tillstream.warehouse import ManualTable, Warehouse
 
@@ -35,12 +36,21 @@ PRODUCTS_CATALOG = ManualTable(
 )
 
 
+class Outcome(StrEnum):
+    """What became of a batch that was offered. It is skipped only if the catalog has accepted it before."""
+
+    APPLIED = "applied"
+    SKIPPED = "skipped"
+    REFUSED = "refused"
+
+
 @dataclass(frozen=True)
 class BatchResult:
     """How a batch of changes fared: the catalog version that it met, and why it was refused, if it was."""
 
     batch_no: int
     met_version: int
+    outcome: Outcome
     refusal: str | None = None
 
 
@@ -65,26 +75,22 @@ def read_price_list(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, replace(PRICE_LISTS, schema=schema), [path])
 
 
-def merge_batch(catalog: VersionedTable, batch_no: int, changes: DataFrame) -> BatchResult:
-    """Apply one batch as the catalog's next version, or refuse it whole if its changes contradict."""
-    spark, view = catalog.spark, f"catalog_changes_{unique_name()}"
-    met_version = catalog.latest().number
-    settled(catalog_rows(changes)).createTempView(view)
-    try:
-        catalog.merge(spark.table(view), CATALOG_KEY, CATALOG_CLAUSES, {"batch_no": batch_no})
-    except MergeConflict as conflict:
-        log.warning("Catalog batch %d was refused: %s", batch_no, conflict)
-        return BatchResult(batch_no, met_version, str(conflict))
-    finally:
-        spark.catalog.dropTempView(view)
-    return BatchResult(batch_no, met_version)
-
-
-def merge_batches(catalog: VersionedTable, batches: Mapping[int, DataFrame]) -> list[BatchResult]:
-    """Merge batches in ascending order. Those up to the last one accepted are skipped, so a rerun is safe."""
-    done = catalog.latest().notes.get("batch_no")
-    pending = [number for number in sorted(batches) if done is None or number > done]
-    return [merge_batch(catalog, number, batches[number]) for number in pending]
+def merge_batches(
+    catalog: VersionedTable, numbers: Iterable[int], read_batch: Callable[[int], DataFrame]
+) -> list[BatchResult]:
+    """Offer batches in ascending order, and log and return what became of each.
+
+    Each version notes all batches that were accepted since the price list was loaded. Exactly those are skipped,
+    unread, so a rerun is safe and a batch that comes late or corrected is still tried.
+    """
+    results = []
+    for number in sorted(numbers):
+        results.append(_merge_batch(catalog, number, read_batch))
+        if results[-1].refusal:
+            log.warning("Catalog batch %d was refused: %s", number, results[-1].refusal)
+        else:
+            log.info("Catalog batch %d was %s.", number, results[-1].outcome)
+    return results
 
 
 def update_catalog(
@@ -96,6 +102,24 @@ def update_catalog(
         catalog.replace(catalog_rows(read_price_list(spark, price_list)))
     elif not catalog.position():
         raise ValueError("There is no catalog yet, so a price list is needed.")
-    results = merge_batches(catalog, {number: read_price_list(spark, path) for number, path in change_files.items()})
+    results = merge_batches(catalog, change_files, lambda number: read_price_list(spark, change_files[number]))
     warehouse.publish(PRODUCTS_CATALOG)
     return results
+
+
+def _merge_batch(catalog: VersionedTable, number: int, read_batch: Callable[[int], DataFrame]) -> BatchResult:
+    """Apply one batch as the catalog's next version, or refuse it whole if its changes contradict."""
+    spark, met, view = catalog.spark, catalog.latest(), f"catalog_changes_{unique_name()}"
+    accepted = met.notes.get("accepted", [])
+    if number in accepted:
+        return BatchResult(number, met.number, Outcome.SKIPPED)
+    notes = {"batch_no": number, "accepted": [*accepted, number]}
+    with scratch(spark):
+        materialize(catalog_rows(read_batch(number))).createTempView(view)
+        try:
+            catalog.merge(spark.table(view), CATALOG_KEY, CATALOG_CLAUSES, notes)
+        except MergeConflict as conflict:
+            return BatchResult(number, met.number, Outcome.REFUSED, str(conflict))
+        finally:
+            spark.catalog.dropTempView(view)
+    return BatchResult(number, met.number, Outcome.APPLIED)

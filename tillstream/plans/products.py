@@ -3,9 +3,10 @@
 import logging
 from collections import Counter
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.operators.profile import fill_counts
@@ -13,8 +14,9 @@ from tillstream.plans.feeds import PRODUCTS
 from tillstream.session import empty_frame, small_frame
 from tillstream.sources.files import read_files
 from tillstream.sources.load_once import load_new_files
+from tillstream.tables.catalog import Description
 from tillstream.tables.versioned import Version, VersionedTable
-from tillstream.warehouse import FullLoadTable, LoadOnceTable, RawTable, Warehouse
+from tillstream.warehouse import DriftingTable, FullLoadTable, LoadOnceTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +41,7 @@ PRODUCTS_LOAD_ONCE = LoadOnceTable(
     feed=PRODUCTS,
 )
 
-PRODUCTS_STREAM_LOAD = RawTable(
+PRODUCTS_STREAM_LOAD = DriftingTable(
     layer="bronze",
     name="products_stream_load",
     comment="Every product as it was sent, loaded by a stream",
@@ -49,14 +51,24 @@ PRODUCTS_STREAM_LOAD = RawTable(
 )
 
 
-def rebuild_products(warehouse: Warehouse) -> None:
+@dataclass(frozen=True)
+class Rebuild:
+    """Some of the rows that a full load found, and the row count and description of the table that it made."""
+
+    preview: list[Row]
+    row_count: int
+    description: Description
+
+
+def rebuild_products(warehouse: Warehouse) -> Rebuild:
     """Load all product files anew, logging a preview of them first and the resulting table afterwards."""
-    landed = read_files(warehouse.spark, PRODUCTS, [warehouse.landing_folder(PRODUCTS)])
-    for row in landed.take(_PREVIEW_ROWS):
+    preview = read_files(warehouse.spark, PRODUCTS, [warehouse.landing_folder(PRODUCTS)]).take(_PREVIEW_ROWS)
+    for row in preview:
         log.info("Preview: %s", row)
     warehouse.refresh(PRODUCTS_FULL_LOAD)
-    rows = warehouse.table(PRODUCTS_FULL_LOAD).row_count()
-    log.info("Loaded %d products into %s", rows, warehouse.describe(PRODUCTS_FULL_LOAD))
+    rebuild = Rebuild(preview, warehouse.table(PRODUCTS_FULL_LOAD).row_count(), warehouse.describe(PRODUCTS_FULL_LOAD))
+    log.info("Loaded %d products into %s", rebuild.row_count, rebuild.description)
+    return rebuild
 
 
 def load_waves(table: VersionedTable, wave_folders: Iterable[tuple[int, str]]) -> DataFrame:
@@ -87,7 +99,7 @@ def latest_products(records: DataFrame) -> DataFrame:
 
 def upsert_products(table: VersionedTable, records: DataFrame) -> Version:
     """Fold product records into a stored table of `latest_products`. Doing it twice changes nothing."""
-    return table.upsert(_sightings(records), ["product_id"], _keep_latest)
+    return table.upsert(_sightings(records), _keep_latest)
 
 
 def _sightings(records: DataFrame) -> DataFrame:

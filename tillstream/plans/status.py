@@ -10,7 +10,7 @@ from tillstream.operators.quality import Action, Rule
 from tillstream.operators.skew import salted_join
 from tillstream.plans.feeds import STATUS
 from tillstream.plans.orders import ORDERS_SILVER
-from tillstream.warehouse import IncrementalView, RawTable, ValidatedTable
+from tillstream.warehouse import JoinedView, RawTable, ValidatedTable
 
 # The statuses of an order's life, in their natural order. Either of the last two ends it.
 STATUSES = ("placed", "preparing", "on the way", "delivered", "canceled")
@@ -99,27 +99,26 @@ STATUS_SILVER = ValidatedTable(
     rules=STATUS_RULES,
 )
 
-FULL_ORDER_INFO = IncrementalView(
+FULL_ORDER_INFO = JoinedView(
     layer="gold",
     name="full_order_info",
     comment="Each status event together with its order",
     inputs=[ORDERS_SILVER, STATUS_SILVER],
     query=events_with_orders,
-    joined_on=["order_id"],
 )
 
-CANCELLED_ORDERS = IncrementalView(
+CANCELLED_ORDERS = ValidatedTable(
     layer="gold",
     name="cancelled_orders",
     comment="Cancellations, with the whole days since the order",
-    inputs=[FULL_ORDER_INFO],
-    query=partial(days_until, status=CANCELED, column="days_to_cancel"),
+    source=FULL_ORDER_INFO,
+    select=partial(days_until, status=CANCELED, column="days_to_cancel"),
 )
 
-DELIVERED_ORDERS = IncrementalView(
+DELIVERED_ORDERS = ValidatedTable(
     layer="gold",
     name="delivered_orders",
     comment="Deliveries, with the whole days since the order",
-    inputs=[FULL_ORDER_INFO],
-    query=partial(days_until, status=DELIVERED, column="days_to_delivery"),
+    source=FULL_ORDER_INFO,
+    select=partial(days_until, status=DELIVERED, column="days_to_delivery"),
 )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import epoch_time, parse_time, week_start, whole_days
-from tillstream.operators.incremental import add_up
+from tillstream.operators.keyed import add_up
 from tillstream.operators.quality import is_kept
 from tillstream.operators.series import day_range, fill_days
 from tillstream.operators.sketches import heavy_hitters

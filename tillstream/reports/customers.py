@@ -138,11 +138,11 @@ def tied_customer_changes(spark: SparkSession, archive_dir: str) -> DataFrame:
 def purge_deleted_customers(spark: SparkSession, archive_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw customer changes, then blank the personal data of deleted customers in one step.
 
-    The version before the purge still holds that data, until its `unused_paths` are removed.
+    The version before the purge can no longer be read, and its files are removed.
     """
     raw = VersionedTable(spark, output or new_folder(spark, "customers_raw"))
     raw.replace(Archive(spark, archive_dir).table("customer_feed").drop(*DELIVERY_COLUMNS))
-    raw.replace(purge_deleted(raw.read()), {"reason": "purge of deleted customers"})
+    raw.purge(purge_deleted(raw.read()), {"reason": "purge of deleted customers"})
     return raw.read()
 
 

@@ -14,11 +14,11 @@ from tillstream.warehouse import Dataset, ManualTable, Warehouse
 
 
 def publish_order_layers(
-    spark: SparkSession, archive_dir: str, output: str | None = None, prefix: str = "archive_"
+    spark: SparkSession, archive_dir: str, output: str | None = None, prefix: str = ""
 ) -> DataFrame:
     """Set up the layers, publish raw, valid and counted orders in them, and describe what the catalog has.
 
-    The layers' databases bear `prefix`, which keeps them apart from those of the live warehouse.
+    Where a live warehouse publishes to the same catalog, give the layers a `prefix`, or these tables take its names.
     """
     catalog = Catalog(spark, prefix)
     warehouse = Warehouse(spark, output or new_folder(spark, "order_layers"), catalog=catalog)
@@ -33,8 +33,9 @@ def publish_order_layers(
     bronze = publish(ORDERS_BRONZE, Archive(spark, archive_dir).table("order_feed"))
     silver = publish(ORDERS_SILVER, enforce(ORDERS_SILVER.select(bronze), ORDERS_SILVER.rules))
     publish(ORDERS_BY_DATE, ORDERS_BY_DATE.query(silver))
-    datasets = (ORDERS_BRONZE, ORDERS_SILVER, ORDERS_BY_DATE)
-    return reduce(DataFrame.union, (describe_table(catalog, dataset.layer, dataset.name) for dataset in datasets))
+    published = {(dataset.layer, dataset.name) for dataset in (ORDERS_BRONZE, ORDERS_SILVER, ORDERS_BY_DATE)}
+    found = [table for table in catalog.tables() if table in published]
+    return reduce(DataFrame.union, (describe_table(catalog, *table) for table in found))
 
 
 def describe_table(catalog: Catalog, layer: str, name: str) -> DataFrame:

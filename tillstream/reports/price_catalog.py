@@ -111,4 +111,5 @@ def catalog_sorted_export(spark: SparkSession, archive_dir: str, output: str | N
 def _merged_catalog(archive: Archive) -> tuple[VersionedTable, list[BatchResult]]:
     catalog = VersionedTable(archive.spark, new_folder(archive.spark, "products_catalog"))
     catalog.replace(catalog_rows(archive.table("catalog_base")))
-    return catalog, merge_batches(catalog, archive.deliveries("catalog_changes", by="batch_no"))
+    batches = archive.deliveries("catalog_changes", by="batch_no")
+    return catalog, merge_batches(catalog, batches, batches.get)

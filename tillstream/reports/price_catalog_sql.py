@@ -5,17 +5,17 @@ from tillstream.reports.products_sql import LATEST_PRODUCTS
 _BATCHES = range(1, 5)
 
 
-def _merge_step(batch: int) -> str:
-    """Common table expressions that lead from the catalog before a batch to the one after it."""
+def merge_step(batch: int, changes: str = "changes") -> str:
+    """Common table expressions that lead from the catalog before a batch of `changes` to the one after it."""
     before = f"catalog_{batch - 1}"
     return f"""
     judged_{batch} AS MATERIALIZED (
         SELECT *, EXISTS (FROM {before} t WHERE t.product_id = c.product_id) AS matched,
             EXISTS (
-                SELECT product_id FROM changes
+                SELECT product_id FROM {changes}
                 WHERE batch_no = {batch} AND product_id IN (SELECT product_id FROM {before})
                 GROUP BY product_id HAVING count(*) > 1) AS refused
-        FROM changes c WHERE batch_no = {batch}
+        FROM {changes} c WHERE batch_no = {batch}
     ), effects_{batch} AS MATERIALIZED (
         SELECT {batch} AS batch_no, t.product_id, t.product_name,
             CASE c.status WHEN 'update' THEN c.price ELSE t.price END AS price,
@@ -33,14 +33,16 @@ def _all_batches(name: str) -> str:
     return " UNION ALL ".join(f"SELECT * FROM {name}_{batch}" for batch in _BATCHES)
 
 
-MERGED_CATALOGS = f"""
-WITH changes AS (
+CHANGES_AND_FIRST_CATALOG = """changes AS (
     SELECT * REPLACE (nullif(product_name, '') AS product_name, nullif(status, '') AS status)
     FROM catalog_changes
 ), catalog_0 AS (
     SELECT 0 AS batch_no, * REPLACE (nullif(product_name, '') AS product_name, nullif(status, '') AS status)
     FROM catalog_base
-), {", ".join(map(_merge_step, _BATCHES))},
+)"""
+
+MERGED_CATALOGS = f"""
+WITH {CHANGES_AND_FIRST_CATALOG}, {", ".join(map(merge_step, _BATCHES))},
 judged AS ({_all_batches("judged")}),
 effects AS (SELECT *, 'inserted' AS request FROM catalog_0 UNION ALL {_all_batches("effects")}),
 accepted AS (

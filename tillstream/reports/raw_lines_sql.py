@@ -25,9 +25,8 @@ SELECT feed, field_name, CASE
 FROM {JSON_FIELDS} GROUP BY feed, field_name
 """
 
-CSV_SCHEMAS = r"""
-WITH lines AS (
-    SELECT wave, landing_file, raw_text,
+CSV_CELLS = r"""lines AS (
+    SELECT line_id, wave, landing_file, raw_text,
         line_id = min(line_id) OVER (PARTITION BY wave, landing_file) AS is_header,
         [
             nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
@@ -35,11 +34,13 @@ WITH lines AS (
         ] AS fields
     FROM raw_csv_lines
 ), cells AS (
-    SELECT line.wave, line.is_header, unnest(header.fields) AS column_name, unnest(line.fields) AS field
+    SELECT line.line_id, line.wave, line.is_header, unnest(header.fields) AS column_name, unnest(line.fields) AS field
     FROM lines line JOIN lines header USING (wave, landing_file)
     WHERE header.is_header AND len(header.fields) = len(line.fields)
         AND NOT regexp_full_match(line.raw_text, '\s*')
-)
+)"""
+
+CSV_SCHEMAS = f"WITH {CSV_CELLS}" + r"""
 SELECT wave, column_name, CASE
         WHEN count(cell) = 0 THEN 'string'
         WHEN count(TRY_CAST(cell AS BIGINT)) FILTER (regexp_full_match(cell, '-?\d+')) = count(cell)

@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import month_start, week_start
-from tillstream.operators.incremental import add_up
-from tillstream.operators.keyed import split_touched
 from tillstream.operators.series import day_range, fill_days
-from tillstream.operators.sizes import settled
 from tillstream.operators.stack import stack
 from tillstream.plans.customers import current_customers
 from tillstream.plans.orders import ORDERS_BY_DATE, daily_order_counts, valid_orders
@@ -38,15 +35,14 @@ def daily_orders_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
 def restated_daily_counts(spark: SparkSession, archive_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the stored daily counts after each wave, and list the figures that it added or restated.
 
-    A refresh counts only its own wave and adds that to the stored counts.
+    A refresh is the step that the live `orders_by_date` takes for each batch: it adds the counts of the new rows.
     """
     archive = Archive(spark, archive_dir)
     view = VersionedTable(spark, output or new_folder(spark, "orders_by_date"))
     key, total = ORDERS_BY_DATE.grouped_by, "total_daily_orders"
     versions = {}
     for wave, records in archive.deliveries("order_feed").items():
-        counts = daily_order_counts(valid_orders(records))
-        view.replace(add_up(view.read().union(counts), key) if versions else counts)
+        ORDERS_BY_DATE.add(view, valid_orders(records))
         versions[wave] = view.read()
 
     before = F.lag(total, default=0).over(Window.partitionBy(key).orderBy("wave"))
@@ -64,8 +60,8 @@ def top_customers_by_region(spark: SparkSession, archive_dir: str, top: int = TO
     counts = archive.orders().groupBy("store_region", "customer_id").agg(F.count("*").alias("order_count"))
     ranking = Window.partitionBy("store_region").orderBy(F.desc("order_count"), "customer_id")
     # Spark applies this limit within each task first, so a region's customers are never sorted in one.
-    leaders = settled(counts.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= top))
-    their_changes, _ = split_touched(archive.customer_changes(), leaders, ["customer_id"])
+    leaders = materialize(counts.withColumn("rank_no", F.row_number().over(ranking)).where(F.col("rank_no") <= top))
+    their_changes = archive.customer_changes().join(leaders, "customer_id", "left_semi")
     named = leaders.join(current_customers(their_changes), "customer_id", "left")
     return named.select("store_region", "rank_no", "customer_id", "order_count", "name")
 

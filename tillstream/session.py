@@ -1,8 +1,9 @@
 """Session settings, and the shared folder that holds intermediate results."""
 
 import tempfile
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstream.tables.filesystem import FileSystem, unique_name
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, these carry statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The event log takes its figures from a stream's progress reports, one for each batch.
-    "spark.sql.streaming.numRecentProgressUpdates": "10000",
     # Noting the Python call site of every column expression takes longer than most small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs add no jars at run time, and without isolation all streams share one cache of compiled code.
@@ -25,13 +26,17 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# On a local disk, the default manager starts several shell commands for each checkpoint file it renames.
 LOCAL_SETTINGS = {
+    # On a local disk, the default manager starts several shell commands for each checkpoint file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Listing paths in a job, with one task for each, pays only where other machines run those tasks.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; `master` defaults to what spark-submit was given."""
@@ -77,18 +82,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{unique_name()}"
 
 
-def unique_name() -> str:
-    """A random name that is safe in paths and SQL identifiers."""
-    return uuid.uuid4().hex[:12]
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where the result outlives any executor."""
     folder = new_folder(rows.sparkSession, "step")
+    _scratch_folders.get([]).append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove what `materialize` has stored within the block. Results must be written out before."""
+    folders = []
+    token = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in folders:
+            FileSystem(spark, folder).remove(folder)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few figures about a run. It goes through Arrow, which starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

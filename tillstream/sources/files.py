@@ -1,30 +1,32 @@
 """Reading a feed's landed files, as a batch or as a stream, and listing them without opening any."""
 
-import re
+import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillstream.functions.json_text import other_fields
-from tillstream.functions.paths import WAVE_PREFIX, delivery_name, folder_of, unescape, wave_number
-from tillstream.functions.text import is_blank
-from tillstream.sources.rescue import RESCUED_DATA
+from tillstream.functions.paths import WAVE_PREFIX, any_of, delivery_name, folder_of, literal, unescape, wave_number
+from tillstream.sources.declared import csv_records, json_records
+from tillstream.sources.rescue import CORRUPT_RECORD
 from tillstream.tables.filesystem import FileSystem
-
-CORRUPT_RECORD = "_corrupt_record"
+from tillstream.tables.schemas import free_column_names
 
 # A longer list of files is worked through in several steps, which bounds the paths held in memory.
 FILES_PER_PAGE = 50_000
 
+# Quotes are doubled inside a quoted field.
+_CSV_DIALECT = {"header": "true", "escape": '"'}
+
 _FORMAT_OPTIONS = {
     "json": {},
-    # Quotes are doubled inside a quoted field, which may also hold line breaks. Such a file cannot be split
-    # among tasks, so a feed of very large files without line breaks should turn `multiLine` off.
-    "csv": {"header": "true", "escape": '"', "multiLine": "true"},
+    # A quoted field may hold line breaks, and then its file cannot be split among tasks. A feed with `rescue` finds
+    # out which files do. Any other feed of very large files without line breaks should turn `multiLine` off.
+    "csv": {**_CSV_DIALECT, "multiLine": "true"},
     "parquet": {"mergeSchema": "true"},
     "text": {"lineSep": "\n"},
 }
@@ -32,14 +34,17 @@ _FORMAT_OPTIONS = {
 # A stream would otherwise skip, silently, a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True, kw_only=True)
 class Feed:
     """A kind of file that lands in the folder `name` of the landing zone.
 
     Without a `schema`, types are inferred from the files. `pattern` selects files by name, `aliases`
-    maps other spellings of a JSON field to its name in the schema, and `options` go to Spark's reader.
-    With `rescue`, JSON fields that the schema lacks are kept in `RESCUED_DATA`, at the price of a slower scan.
+    maps other spellings of a field to its name in the schema, and `options` go to Spark's reader.
+    With `rescue`, whatever a JSON or CSV file has beyond the schema is kept, and CSV fields go by their
+    header's names rather than by position; see `sources.declared`.
     """
 
     name: str
@@ -51,24 +56,48 @@ class Feed:
     rescue: bool = False
 
     def __post_init__(self):
-        if self.rescue and not (self.schema and self.format.lower() == "json"):
-            raise ValueError(f"The feed {self.name} must be JSON with a schema to rescue fields.")
+        if self.rescue and not (self.schema and self.format.lower() in ("json", "csv")):
+            raise ValueError(f"The feed {self.name} must be JSON or CSV with a schema to rescue fields.")
 
+    @property
+    def goes_by_header(self) -> bool:
+        """Whether each file's header must be looked at before the file can be read."""
+        return self.rescue and self.format.lower() == "csv"
 
-def read_files(spark: SparkSession, feed: Feed, paths: Sequence[str]) -> DataFrame:
-    """Read the given files, or all files under the given folders.
 
-    Under a declared schema, a JSON or CSV record that does not fit is kept whole in `CORRUPT_RECORD`.
+def read_files(
+    spark: SparkSession, feed: Feed, paths: Sequence[str], extra: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Read the given files or, unless the feed goes by header, all files under the given folders.
+
+    Under a declared schema, a JSON or CSV record that does not fit is kept whole in `CORRUPT_RECORD`. `extra` adds
+    columns such as `source_file()`. A field that has the name of one gets an underscore added.
     """
-    return _load(spark.read, feed, [_literal(path) for path in paths])
+    extra = dict(extra or {})
+    if feed.goes_by_header:
+        schema = StructType.fromDDL(feed.schema)
+        return csv_records(spark, paths, schema, feed.aliases, {**_CSV_DIALECT, **feed.options}, extra)
+    rows = _load(spark.read, feed, list(map(literal, paths)))
+    return rows.withColumnsRenamed(free_column_names(rows.columns, extra)).withColumns(extra) if extra else rows
 
 
-def stream_files(spark: SparkSession, feed: Feed, folder: str, batch_bytes: int | None = None) -> DataFrame:
-    """Stream the files that land under `folder`, in batches of about `batch_bytes` if that is given."""
-    if not feed.schema:
-        raise ValueError(f"The feed {feed.name} needs a schema before it can be streamed.")
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return _load(reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader, feed, folder)
+def stream_files(spark: SparkSession, feed: Feed, source: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the files under a folder or pattern, in batches of about `batch_bytes` if that is given."""
+    if not feed.schema or feed.goes_by_header:
+        raise ValueError(f"The files of {feed.name} have no one layout, so only their names can be streamed.")
+    return _load(_stream_reader(spark, batch_bytes), feed, source)
+
+
+def stream_paths(spark: SparkSession, feed: Feed, source: str, batch_bytes: int | None = None) -> DataFrame:
+    """Stream just the `path` of each file under a folder or pattern, without opening any."""
+    reader = _stream_reader(spark, batch_bytes).options(**_selection(feed))
+    return reader.load(source, "binaryFile", _BINARY_FILE).select("path")
+
+
+def only_these(paths: Sequence[str]) -> str:
+    """A source for streams that has just the given files."""
+    folder = posixpath.dirname(posixpath.commonprefix(paths))
+    return any_of(folder, (path[len(folder) + 1 :] for path in paths))
 
 
 def source_file() -> Column:
@@ -88,18 +117,15 @@ def source_landed_at() -> Column:
 
 def list_files(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """The `path` and `size_bytes` of the feed's files under `folder`, but no markers or empty files."""
-    files = spark.read.format("binaryFile").options(**_selection(feed)).load(_literal(folder))
+    files = spark.read.format("binaryFile").options(**_selection(feed)).load(literal(folder))
     return files.select("path", F.col("length").alias("size_bytes"))
 
 
 def pages(listing: DataFrame, size: int = FILES_PER_PAGE) -> Iterator[list[Row]]:
-    """All rows of a listing in order of `path`, at most `size` at a time. No path may occur twice."""
-    remaining = listing
-    while page := remaining.orderBy("path").limit(size).collect():
+    """All rows of a listing, at most `size` at a time. It is computed once and fetched a partition at a time."""
+    rows = listing.hint("rebalance").toLocalIterator()
+    while page := list(islice(rows, size)):
         yield page
-        if len(page) < size:
-            return
-        remaining = listing.where(F.col("path") > page[-1].path)
 
 
 def listed_path(url: Column) -> Column:
@@ -124,32 +150,26 @@ def _selection(feed: Feed) -> dict[str, str]:
     return {"recursiveFileLookup": "true", **({"pathGlobFilter": feed.pattern} if feed.pattern else {})}
 
 
+def _stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
 def _load(reader: DataFrameReader | DataStreamReader, feed: Feed, path: str | list[str]) -> DataFrame:
     reader = reader.options(**{**_selection(feed), **_FORMAT_OPTIONS[feed.format.lower()], **feed.options})
     if not feed.schema:
         return _resolve_aliases(reader.load(path, feed.format, inferSchema=True), feed)
-    schema = _scan_schema(feed)
-    if not feed.rescue:
-        return _resolve_aliases(reader.load(path, feed.format, schema), feed)
-    line = F.col("value")
-    fields = F.inline(F.array(F.from_json(line, schema, feed.options)))
-    lines = reader.load(path, "text").where(~is_blank(line))
-    return _resolve_aliases(lines.select(fields, other_fields(line, schema.names).alias(RESCUED_DATA)), feed)
-
-
-def _scan_schema(feed: Feed) -> StructType:
     schema = StructType.fromDDL(feed.schema)
     for alias, name in feed.aliases.items():
         schema.add(alias, schema[name].dataType)
-    return schema.add(CORRUPT_RECORD, "string") if feed.format.lower() in ("json", "csv") else schema
+    if feed.rescue:
+        return _resolve_aliases(json_records(reader.load(path, "text"), schema, feed.options), feed)
+    if feed.format.lower() in ("json", "csv"):
+        schema.add(CORRUPT_RECORD, "string")
+    return _resolve_aliases(reader.load(path, feed.format, schema), feed)
 
 
 def _resolve_aliases(rows: DataFrame, feed: Feed) -> DataFrame:
     for alias, name in feed.aliases.items():
         rows = rows.withColumn(name, F.coalesce(name, alias)).drop(alias)
     return rows
-
-
-def _literal(path: str) -> str:
-    """Escape what Spark would take for wildcards in a path."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

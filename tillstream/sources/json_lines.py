@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import json_fields, json_kind, json_value
+from tillstream.functions.json_text import json_fields, json_kind, json_spelling, json_value
 from tillstream.functions.text import is_blank, quoted
-from tillstream.sources.files import CORRUPT_RECORD
-from tillstream.sources.rescue import IS_CORRUPT, RESCUE_COLUMNS, was_taken, with_rescued
+from tillstream.sources.rescue import CORRUPT_RECORD, IS_CORRUPT, RESCUE_COLUMNS, was_taken, with_rescued
 from tillstream.tables.schemas import free_column_names
 
 
@@ -25,9 +24,8 @@ def parse_json_lines(lines: DataFrame, text: str, kinds: Mapping[str, str]) -> D
     parsed = lines.where(~is_blank(F.col(text))).select(
         *kept, F.col(text).alias("_line"), F.explode(F.array(json_fields(F.col(text)))).alias("_fields")
     )
-    typed = parsed.select(
-        "*", *(json_value(fields[name], kind).alias(columns[name]) for name, kind in kinds.items())
-    )
+    values = {name: json_value(fields[name], kind, json_spelling(line, name)) for name, kind in kinds.items()}
+    typed = parsed.select("*", *(value.alias(columns[name]) for name, value in values.items()))
 
     leftover = F.map_filter(fields, lambda name, value: ~was_taken(name, columns) & ~F.is_variant_null(value))
     rescued = F.coalesce(leftover, F.create_map(F.lit(CORRUPT_RECORD), line.cast("variant")))

@@ -3,10 +3,12 @@
 A file is known by its whole path. A load that was cut off has recorded nothing, and is simply run again.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from tillstream.sources.files import FILES_PER_PAGE, Feed, list_files, pages, read_files
-from tillstream.tables.input_files import note_files, recorded_files
 from tillstream.tables.versioned import Version, VersionedTable
 
 
@@ -29,10 +31,15 @@ def load_new_files(table: VersionedTable, feed: Feed, folder: str, files_per_ver
     A missing table is created, and takes its schema from the files. Later files may add columns. A large
     backlog makes several versions, and a load that is cut off keeps those that it has finished.
     """
+    versions = list(load_listed_files(table, feed, list_files(table.spark, feed, folder), files_per_version))
+    return Load(versions, table.row_count())
+
+
+def load_listed_files(
+    table: VersionedTable, feed: Feed, listing: DataFrame, files_per_version: int = FILES_PER_PAGE
+) -> Iterator[Version]:
+    """Append those files of a listing that the table has not taken yet, and yield each version as it is made."""
     table.create_if_missing()
-    pending = list_files(table.spark, feed, folder).join(recorded_files(table), "path", "left_anti")
-    versions = []
-    for page in pages(pending, files_per_version):
+    for page in pages(listing.join(table.loaded_files(), "path", "left_anti"), files_per_version):
         paths = [file.path for file in page]
-        versions.append(table.append(read_files(table.spark, feed, paths), note_files(table, paths)))
-    return Load(versions, table.row_count())
+        yield table.append(read_files(table.spark, feed, paths), source_files=paths)

@@ -4,13 +4,14 @@ Spark's file sink logs the files of each finished batch, and readers go by that
 rows of a batch that failed, and a batch that is offered again after a crash is not stored twice.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.session import empty_frame
-from tillstream.sources.files import Feed, listed_path, stream_files
-from tillstream.streaming.runs import Batch, counting_output, drain
+from tillstream.sources.files import Feed, stream_files
+from tillstream.streaming.runs import Batch, counting_output, drain, logged_batches, taken_files
 from tillstream.tables.filesystem import FileSystem
 from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import widened
@@ -25,6 +26,7 @@ class AppendTable:
         self.checkpoint = f"{folder}/checkpoint"
         self._files = FileSystem(spark, folder)
         self._schemas = Journal(spark, f"{folder}/schemas")
+        self._totals = Journal(spark, f"{folder}/totals")
 
     def location(self) -> str:
         """The folder of the table's files."""
@@ -37,11 +39,12 @@ class AppendTable:
 
     def position(self) -> int:
         """The number of batches whose progress is recorded."""
-        return max(map(int, self._files.names_in(f"{self.checkpoint}/commits")), default=-1) + 1
+        return logged_batches(self.spark, f"{self.checkpoint}/commits")
 
     def row_count(self) -> int:
-        """The number of stored rows."""
-        return self.read().count()
+        """The number of stored rows, from a running total. They are counted only if a crash has left that behind."""
+        total = self._totals.latest() or {"batches": 0, "rows": 0}
+        return total["rows"] if total["batches"] == self._stored_batches() else self.read().count()
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -54,21 +57,24 @@ class AppendTable:
         feed = Feed(name=self.folder, format="parquet", schema=self.schema().toDDL())
         return stream_files(self.spark, feed, self.location(), batch_bytes)
 
-    def append(self, stream: DataFrame) -> list[Batch]:
+    def append(self, stream: DataFrame) -> Iterator[Batch]:
         """Store what the stream has gained since the last run, then stop. It may have gained columns too."""
         stored = self.schema()
         schema = widened(stored, stream.schema.toNullable())
         if schema != stored:
             self._schemas.write(len(self._schemas), schema.jsonValue())
+
+        batches, rows = self._stored_batches(), self.row_count()
         writer = counting_output(stream).writeStream.format("parquet").option("path", self.location())
-        return drain(writer, self.checkpoint)
+        for batch in drain(self.spark, writer, self.checkpoint):
+            if batch.batch_id == batches:
+                batches, rows = batches + 1, rows + (batch.rows_added or 0)
+            self._totals.write(len(self._totals), {"batches": batches, "rows": rows})
+            yield batch
 
     def loaded_files(self) -> DataFrame:
         """The `path` of every input file that a finished batch took, and that `batch_id`."""
-        finished = self.position()
-        if not finished:
-            return empty_frame(self.spark, "path string, batch_id bigint")
-        entries = self.spark.read.schema("path string, batchId bigint").json(f"{self.checkpoint}/sources/0")
-        taken = entries.where(F.col("batchId") < finished)
-        # The log repeats earlier entries each time that Spark compacts it.
-        return taken.select(listed_path(F.col("path")).alias("path"), F.col("batchId").alias("batch_id")).distinct()
+        return taken_files(self.spark, self.checkpoint)
+
+    def _stored_batches(self) -> int:
+        return logged_batches(self.spark, f"{self.location()}/_spark_metadata")

@@ -4,24 +4,19 @@ Spark's own stream join would keep every row in the state store, and all rows of
 Here the rows seen so far lie in Parquet, and each batch is an ordinary join that can be salted.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.incremental import gained_rows
 from tillstream.streaming.runs import Batch, drain_into, has_batch
 from tillstream.tables.versioned import Notes, VersionedTable
 
 
 def append_matches(
-    table: VersionedTable,
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    join: Callable[[DataFrame, DataFrame], DataFrame],
-) -> list[Batch]:
-    """Append each row of `join(left, right)`, a join on `keys`, in the batch that brings its later half."""
+    table: VersionedTable, left: DataFrame, right: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Iterator[Batch]:
+    """Append each row of the inner `join(left, right)` in the batch that brings its later half."""
     seen = VersionedTable(table.spark, f"{table.folder}/seen")
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,8 +25,8 @@ def append_matches(
     def write(batch: DataFrame, notes: Notes) -> None:
         if not has_batch(seen, notes["batch_id"]):
             seen.append(batch, notes)
-        old, new = map(sides, seen.read_last_append())
-        table.append(gained_rows(join, old, new, keys), notes)
+        (old_left, old_right), (new_left, new_right) = map(sides, seen.read_last_append())
+        table.append(join(new_left, old_right).union(join(old_left.union(new_left), new_right)), notes)
 
     tagged_left, tagged_right = left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))
     return drain_into(tagged_left.unionByName(tagged_right, allowMissingColumns=True), table, write)

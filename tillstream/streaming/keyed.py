@@ -4,57 +4,63 @@ A watermark would discard late rows, and without one Spark's state store would h
 whole table. So the table itself is the state.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.cdc import ChangeSpec, full_history, latest_state, mark_deletes
-from tillstream.operators.keyed import split_touched
-from tillstream.operators.quality import enforce
-from tillstream.operators.sizes import is_small, settled
+from tillstream.functions.times import period_number
+from tillstream.operators.cdc import END_AT, START_AT, ChangeSpec, full_history, latest_state
 from tillstream.streaming.runs import Batch, drain_into
-from tillstream.tables.versioned import Notes, VersionedTable
+from tillstream.tables.versioned import PARTITION, Notes, Version, VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A history is partitioned by the 30 days in which each version ended. Those that still hold come last of all.
+OPEN_VERSIONS = 2**63 - 1
+_PERIOD_HOURS = 30 * 24
 
-def upsert_stream(table: VersionedTable, stream: DataFrame, keys: Sequence[str], combine: Transform) -> list[Batch]:
+
+def upsert_stream(table: VersionedTable, stream: DataFrame, combine: Transform) -> Iterator[Batch]:
     """Fold each batch into the table; see `VersionedTable.upsert`."""
-    return drain_into(stream, table, lambda batch, notes: table.upsert(batch, keys, combine, notes))
+    return drain_into(stream, table, lambda batch, notes: table.upsert(batch, combine, notes))
 
 
-def apply_changes(
-    table: VersionedTable, changes: DataFrame, spec: ChangeSpec, keep_history: bool = False
-) -> list[Batch]:
-    """Apply a stream of changes to a table of each key's latest state, or of all its versions."""
-    combine = partial(full_history if keep_history else latest_state, spec=spec)
-    return upsert_stream(table, mark_deletes(enforce(changes, spec.rules), spec), spec.keys, combine)
+def update_state(table: VersionedTable, marked: DataFrame, spec: ChangeSpec, notes: Notes = None) -> Version:
+    """Apply a batch of marked changes to a table of each key's latest state."""
+    return table.upsert(marked, partial(latest_state, spec=spec), notes)
 
 
-def append_unseen(
-    table: VersionedTable, stream: DataFrame, keys: Sequence[str], prepare: Transform | None = None
-) -> list[Batch]:
-    """Append one row for each key that the table does not hold yet; null equals null.
+def update_history(table: VersionedTable, marked: DataFrame, spec: ChangeSpec, notes: Notes = None) -> Version:
+    """Apply a batch of marked changes to a table of all versions.
 
-    `prepare` is applied to each batch first, for joins and the like that a stream would not allow.
+    A change can alter only versions that end after it. So the open versions are written anew, those that the batch
+    closes are added to their periods, and closed ones are touched only as far back as a late change reaches.
     """
+    first = OPEN_VERSIONS
+    if table.row_count():
+        stored = table.read()
+        earliest = marked.groupBy(*spec.keys).agg(F.min(spec.sequence_by).alias("_earliest"))
+        late = stored.where(F.col(PARTITION) == OPEN_VERSIONS).join(earliest, list(spec.keys))
+        (first,) = late.where(F.col("_earliest") < F.col(START_AT)).agg(_period(F.min("_earliest"))).first()
+        marked = stored.where(F.col(PARTITION) >= first).drop(PARTITION).unionByName(marked, allowMissingColumns=True)
+    return table.rewrite_from(first, full_history(marked, spec).withColumn(PARTITION, _period(F.col(END_AT))), notes)
+
+
+def append_unseen(table: VersionedTable, rows: DataFrame, keys: Sequence[str], notes: Notes = None) -> Version:
+    """Append one row for each key that the table does not hold yet; null equals null."""
+    return table.append(_unseen(rows, table.read() if table.position() else rows.limit(0), keys), notes)
 
-    def write(batch: DataFrame, notes: Notes) -> None:
-        rows = prepare(batch) if prepare else batch
-        stored = table.read() if table.position() else rows.limit(0)
-        # Sifting a large table takes several passes over the rows, which should not each repeat `prepare`.
-        table.append(unseen(settled(rows) if prepare and not is_small(stored) else rows, stored, keys), notes)
 
-    return drain_into(stream, table, write)
+def _period(end: Column) -> Column:
+    return F.coalesce(period_number(end, _PERIOD_HOURS), F.lit(OPEN_VERSIONS))
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One of the rows for each key that `stored` lacks. One shuffle removes repeats and known keys alike."""
-    touched, _ = split_touched(stored.select(*keys), rows, keys)
     merged = rows.withColumn("_seen", F.lit(False)).unionByName(
-        touched.withColumn("_seen", F.lit(True)), allowMissingColumns=True
+        stored.select(*keys, F.lit(True).alias("_seen")), allowMissingColumns=True
     )
     others = [name for name in rows.columns if name not in keys]
     picked = [F.max(F.struct(*others))[name].alias(name) for name in others]

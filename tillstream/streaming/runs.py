@@ -1,15 +1,21 @@
-"""Running a stream until it has taken everything available, and reporting what each batch did."""
+"""Running a stream until it has taken everything available, and reporting each batch as it commits."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.operators.quality import Rule, enforce, naming_broken_rule, violation_counts
-from tillstream.tables.versioned import Notes, VersionedTable
+from tillstream.session import empty_frame
+from tillstream.sources.files import listed_path
+from tillstream.streaming.progress import run_with_progress
+from tillstream.tables.filesystem import FileSystem
+from tillstream.tables.schemas import SchemaConflict
+from tillstream.tables.versioned import Notes, Version, VersionedTable
 
 BatchWriter = Callable[[DataFrame, Notes], object]
 
@@ -24,6 +30,11 @@ class Batch:
     violations: dict[str, int] = field(default_factory=dict)
     duration_ms: int | None = None
 
+    @classmethod
+    def of(cls, version: Version) -> "Batch":
+        """The write that made a table's version."""
+        return cls(batch_id=version.number, rows_added=version.rows_inserted - version.rows_deleted)
+
 
 def counting_output(stream: DataFrame) -> DataFrame:
     """Count the rows that pass this point as each batch's `rows_added`."""
@@ -35,34 +46,42 @@ def validated(stream: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return enforce(stream.observe("violations", *violation_counts(rules)), rules) if rules else stream
 
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> list[Batch]:
-    """Process the input that is new since the checkpoint, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    try:
-        with naming_broken_rule():
-            query.awaitTermination()
-    finally:
-        query.stop()
-    return [_batch(progress) for progress in query.recentProgress if "addBatch" in progress.durationMs]
+def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Iterator[Batch]:
+    """Process the input that is new since the checkpoint, then stop. Nothing runs until the result is iterated.
 
+    Each batch is yielded once it has committed, so a later failure is raised only after all earlier batches.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    with naming_broken_rule():
+        yield from (_batch(report) for report in run_with_progress(spark, writer) if "addBatch" in report.durationMs)
 
-def drain_into(stream: DataFrame, table: VersionedTable, write: BatchWriter) -> list[Batch]:
+
+def drain_into(stream: DataFrame, table: VersionedTable, write: BatchWriter) -> Iterator[Batch]:
     """Have `write` make one version of the table from each batch, passing on the notes that it is given.
 
     The notes hold the batch's id. After a crash Spark offers the last batch again, and it is skipped if
     the table has it already. So each batch takes effect exactly once.
     """
-    growth = {}
+    growth, conflicts = {}, []
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
         before = table.row_count()
         if not has_batch(table, batch_id):
-            write(batch, {"batch_id": batch_id})
+            try:
+                write(batch, {"batch_id": batch_id})
+            except SchemaConflict as conflict:
+                conflicts.append(conflict)
+                raise
         growth[batch_id] = table.row_count() - before
 
-    batches = drain(stream.writeStream.foreachBatch(write_once), f"{table.folder}/checkpoint")
-    # Spark counts input rows once for every pass that `write` makes, so that figure is left out.
-    return [Batch(batch_id=b.batch_id, rows_added=growth[b.batch_id], duration_ms=b.duration_ms) for b in batches]
+    try:
+        for batch in drain(table.spark, stream.writeStream.foreachBatch(write_once), table.checkpoint):
+            # Spark counts input rows once for every pass that `write` makes, so that figure is left out.
+            yield Batch(batch_id=batch.batch_id, rows_added=growth.pop(batch.batch_id), duration_ms=batch.duration_ms)
+    except StreamingQueryException as error:
+        if conflicts:
+            raise conflicts[0] from error
+        raise
 
 
 def has_batch(table: VersionedTable, batch_id: int) -> bool:
@@ -70,6 +89,23 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
     return table.latest_note("batch_id", -1) >= batch_id
 
 
+def logged_batches(spark: SparkSession, log_folder: str) -> int:
+    """The number of batches in one of Spark's logs, such as a checkpoint's commits."""
+    names = FileSystem(spark, log_folder).names_in(log_folder)
+    return max((int(name.removesuffix(".compact")) for name in names), default=-1) + 1
+
+
+def taken_files(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The `path` of every file that a finished batch of a file stream took, and that `batch_id`."""
+    finished = logged_batches(spark, f"{checkpoint}/commits")
+    if not finished:
+        return empty_frame(spark, "path string, batch_id bigint")
+    entries = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
+    taken = entries.where(F.col("batchId") < finished)
+    # The log repeats earlier entries each time that Spark compacts it.
+    return taken.select(listed_path(F.col("path")).alias("path"), F.col("batchId").alias("batch_id")).distinct()
+
+
 def _batch(progress: StreamingQueryProgress) -> Batch:
     observed = progress.observedMetrics
     return Batch(

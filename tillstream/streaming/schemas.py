@@ -1,22 +1,23 @@
 """Schemas for streams whose senders declare none: saved on the first run, or growing with the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillstream.functions.json_text import json_fields
 from tillstream.functions.text import ascii_lower
 from tillstream.sources.json_lines import infer_json_schema
+from tillstream.sources.rescue import RESCUED_DATA
 from tillstream.streaming.runs import Batch, drain_into, has_batch
 from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import free_column_names
 from tillstream.tables.versioned import Notes, VersionedTable
 
-# More field names than this are data, not a schema, and the update fails rather than make them columns.
-MOST_FIELDS = 5_000
+# More field names than this are data, not a schema. The most common get columns, and the rest are kept as rescued data.
+MOST_COLUMNS = 500
 
 
 def remembered(spark: SparkSession, folder: str, infer: Callable[[], Any]) -> Any:
@@ -30,16 +31,17 @@ def remembered(spark: SparkSession, folder: str, infer: Callable[[], Any]) -> An
 
 
 def json_kinds(lines: DataFrame, text: str) -> dict[str, str]:
-    """The kind of each top-level field in a batch of JSON lines, by name."""
-    return {row.field_name: row.data_type for row in _all_fields(infer_json_schema(lines, text))}
+    """The kind of each top-level field that gets a column, by name, from a batch of JSON lines."""
+    fields = infer_json_schema(lines, text).orderBy(F.desc("filled_rows"), "field_name").take(MOST_COLUMNS)
+    return dict(sorted((field.field_name, field.data_type) for field in fields))
 
 
-def append_evolving(table: VersionedTable, lines: DataFrame, text: str, arrival: str) -> list[Batch]:
+def append_evolving(table: VersionedTable, lines: DataFrame, text: str, arrival: str) -> Iterator[Batch]:
     """Append a stream of JSON lines to a table that gains a text column for each new field name.
 
     Names are put in ASCII lower case. The stream's other columns are kept, and each new column notes
     the least value of the column `arrival` with which it was seen. Lines that are no JSON object go to
-    `set_aside(table)`.
+    `set_aside(table)`. Once there are `MOST_COLUMNS`, further fields are kept in `RESCUED_DATA`.
     """
     rejects = set_aside(table)
     lineage = [name for name in lines.columns if name != text]
@@ -68,26 +70,28 @@ def evolved_columns(schema: StructType) -> list[StructField]:
 
 
 def _as_columns(objects: DataFrame, stored: StructType, lineage: Sequence[str], arrival: str) -> DataFrame:
+    columns = {column.metadata["field"]: column.name for column in evolved_columns(stored)}
     names = objects.select(arrival, F.explode(F.map_keys("_fields")).alias("spelling"))
-    fields = _all_fields(
-        names.groupBy(ascii_lower("spelling").alias("field_name")).agg(
-            F.sort_array(F.collect_set("spelling")).alias("spellings"), F.min(arrival).alias("first_seen")
+    ranked = (
+        names.groupBy(ascii_lower("spelling").alias("field_name"))
+        .agg(
+            F.sort_array(F.collect_set("spelling")).alias("spellings"),
+            F.min(arrival).alias("first_seen"),
+            F.count("*").alias("lines"),
         )
+        .orderBy(~F.col("field_name").isin(*columns), F.desc("lines"), "field_name")
+        .take(MOST_COLUMNS + 1)
     )
-    columns = {column.metadata["field"]: column.name for column in evolved_columns(stored)}
-    new_names = [field.field_name for field in fields if field.field_name not in columns]
-    columns |= free_column_names(new_names, [*lineage, *stored.names])
+    new_names = [field.field_name for field in ranked if field.field_name not in columns]
+    columns |= free_column_names(new_names[: MOST_COLUMNS - len(columns)], [*lineage, *stored.names, RESCUED_DATA])
+    fields = sorted(field for field in ranked if field.field_name in columns)
     values = [
         F.coalesce(*(F.col("_fields")[spelling] for spelling in field.spellings)).alias(
             columns[field.field_name], metadata={"field": field.field_name, "first_seen": field.first_seen}
         )
         for field in fields
     ]
+    if len(fields) < len(ranked):
+        surplus = F.map_filter("_fields", lambda name, _: ~ascii_lower(name).isin(*columns))
+        values.append(F.nullif(F.to_json(surplus), F.lit("{}")).alias(RESCUED_DATA))
     return objects.select(*lineage, *values)
-
-
-def _all_fields(fields: DataFrame) -> list[Row]:
-    rows = fields.orderBy("field_name").limit(MOST_FIELDS + 1).collect()
-    if len(rows) > MOST_FIELDS:
-        raise ValueError(f"The lines have over {MOST_FIELDS} different field names.")
-    return rows

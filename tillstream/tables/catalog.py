@@ -1,5 +1,6 @@
 """Names, comments and properties for stored tables, so that SQL users can find them by layer."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -53,35 +54,49 @@ class Catalog:
         return [layer for layer in LAYERS if not self.spark.catalog.databaseExists(quoted(self.prefix + layer))]
 
     def register(
-        self, layer: str, table: str, location: str, description: Description, hide_where: str | None = None
+        self, layer: str, table: str, location: str, description: Description, partitioned_by: Sequence[str] = ()
     ) -> None:
-        """Point a name at Parquet files, in one step unless the schema has changed.
+        """Point a name at the Parquet files under a folder, in one step unless the schema has changed.
 
-        `hide_where` names a boolean column. The name is then a view without that column, and without
-        the rows in which it is true.
+        `partitioned_by` names the last columns of the schema, if their values are those of subfolders.
         """
-        pairs = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in description.properties.items())
-        labels = f"COMMENT {_text(description.comment or '')}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
-        stored = self.name(layer, f"{table}_state" if hide_where else table)
-
-        if self.spark.catalog.tableExists(stored):
-            if self.spark.catalog.getTable(stored).tableType != "EXTERNAL":
-                raise RuntimeError(f"{stored} exists and is not an external table, so it is left alone.")
-            if _same(self._describe(stored), description):
-                self.spark.sql(f"ALTER TABLE {stored} SET LOCATION {_text(location)}")
+        name = self.name(layer, table)
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise RuntimeError(f"{name} exists and is not an external table, so it is left alone.")
+            # A catalog keeps each partition's own location, which would not follow that of the table.
+            if _same(self._describe(name), description) and not partitioned_by:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
             else:
-                self.spark.sql(f"DROP TABLE {stored}")
+                self.spark.sql(f"DROP TABLE {name}")
+        layout = f"OPTIONS (pathGlobFilter '*.parquet', recursiveFileLookup {not partitioned_by})"
+        if partitioned_by:
+            layout += f" PARTITIONED BY ({', '.join(map(quoted, partitioned_by))})"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {stored} ({description.schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_text(location)} {labels}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({description.schema.toNullable().toDDL()}) USING parquet "
+            f"{layout} LOCATION {_text(location)} {_labels(description)}"
         )
-        self.spark.catalog.refreshTable(stored)
-        if hide_where:
-            flag = quoted(hide_where)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.name(layer, table)} {labels} "
-                f"AS SELECT * EXCEPT ({flag}) FROM {stored} WHERE NOT {flag}"
-            )
+        if partitioned_by:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
+    def register_view(self, layer: str, view: str, table: str, condition: str, description: Description) -> None:
+        """Name the rows of a table in the same layer that meet a SQL condition, in the description's columns."""
+        columns = ", ".join(map(quoted, description.schema.names))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(layer, view)} {_labels(description)} "
+            f"AS SELECT {columns} FROM {self.name(layer, table)} WHERE {condition}"
+        )
+
+    def tables(self) -> list[tuple[str, str]]:
+        """The layer and name of every table and view that the layers hold."""
+        shown = (self.spark.sql(f"SHOW TABLES IN {quoted(self.prefix + layer)}").collect() for layer in LAYERS)
+        return [
+            (table.namespace.removeprefix(self.prefix), table.tableName)
+            for tables in shown
+            for table in tables
+            if not table.isTemporary
+        ]
 
     def describe(self, layer: str, table: str) -> Description:
         """Read a table's comment, properties and columns back from the catalog."""
@@ -101,5 +116,10 @@ def _same(found: Description, wanted: Description) -> bool:
     )
 
 
+def _labels(description: Description) -> str:
+    pairs = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in description.properties.items())
+    return f"COMMENT {_text(description.comment or '')}" + (f" TBLPROPERTIES ({pairs})" if pairs else "")
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.session import shuffle_partitions
+
 # Spark numbers its files with five digits, so only this many sort by name as they do by number.
 _MOST_FILES = 100_000
 
 
 def write_sorted(rows: DataFrame, order_by: Sequence[str], folder: str) -> None:
     """Write Parquet files that, taken in order of name, hold the rows in ascending order."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= _MOST_FILES:
-        ordered = rows.orderBy(*order_by)
-    else:
-        ordered = rows.repartitionByRange(_MOST_FILES, *order_by).sortWithinPartitions(*order_by)
+    files = min(shuffle_partitions(rows.sparkSession), _MOST_FILES)
+    ordered = rows.repartitionByRange(files, *order_by).sortWithinPartitions(*order_by)
     ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
 
 

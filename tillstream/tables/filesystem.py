@@ -1,10 +1,14 @@
 """Small files and folders on any file system that the session can reach: local, HDFS or object store."""
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
-from tillstream.session import unique_name
+
+def unique_name() -> str:
+    """A random name that is safe in paths and SQL identifiers."""
+    return uuid.uuid4().hex[:12]
 
 
 class FileSystem:
@@ -55,3 +59,7 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}.")
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all in it. This is only for one that the caller has made, under a `unique_name`."""
+        self._hadoop.delete(self._path(folder), True)

@@ -1,12 +1,13 @@
 """A Parquet table that changes all or nothing and keeps its earlier versions readable.
 
-Every write goes to a new folder, and counts only once a journal entry names that folder. A write that
-fails or is cut off therefore leaves the table as it was, and readers never see a mix of two versions.
-A small change to a large table rewrites only the files that hold its keys; versions share all the others.
+The table is a snapshot folder and a pointer to it. Replacing, upserting and merging write a new snapshot, and an
+append adds a subfolder to the current one. A write counts only once a new pointer names it, so one that fails or is
+cut off leaves the table as it was, and readers never see a mix of two versions.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -14,33 +15,44 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.keyed import files_holding, split_touched
-from tillstream.operators.merge import EFFECT, Clause, Effect, merge_effects, surviving
-from tillstream.operators.sizes import is_sparse, settled
-from tillstream.session import empty_frame, small_frame, unique_name
-from tillstream.tables.filesystem import FileSystem
+from tillstream.operators.merge import EFFECT, Clause, Effect, merge_effects, naming_conflict, surviving
+from tillstream.session import empty_frame, small_frame
+from tillstream.sources.files import Feed, stream_files
+from tillstream.tables.filesystem import FileSystem, unique_name
 from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import widened
 
+# The two levels of folders in a snapshot: one for each write and, in a partitioned table, one for each partition.
+ADDED_IN = "added_in_version"
 PARTITION = "partition_key"
 
+DATA_FILES = "*.parquet"
+_SOURCE_FILES = "source_files.json"
+
 Notes = Mapping[str, Any] | None
 
 
 @dataclass(frozen=True, kw_only=True)
 class Version:
-    """One state of a table: the folders or single files with its rows, how it came about, and its writer's notes."""
-
-    number: int
-    operation: str
-    written_at: str
-    paths: list[str]
-    schema_json: dict
-    total_rows: int
-    rows_inserted: int
+    """One state of a table: its snapshot, how it came about, and its writer's notes.
+
+    An append is written under the name `incoming` and moved into the snapshot once it counts. Each of the `rewrites`
+    is a partition from which on the table was written anew, and the version that did so. Versions before
+    `first_readable` have been purged.
+    """
+
+    number: int = -1
+    operation: str = "none"
+    written_at: str = ""
+    snapshot: str | None = None
+    incoming: str | None = None
+    rewrites: Sequence[tuple[int, int]] = ()
+    first_readable: int = 0
+    schema_json: dict = field(default_factory=StructType().jsonValue)
+    total_rows: int = 0
+    rows_inserted: int = 0
     rows_updated: int | None = 0
     rows_deleted: int = 0
-    sorted_by_key: bool = False
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -48,32 +60,11 @@ class Version:
         """The table's columns in this version."""
         return StructType.fromJson(self.schema_json)
 
-
-# What a table is before its first write; it spares the writers a special case.
-_UNWRITTEN = Version(
-    number=-1,
-    operation="none",
-    written_at="",
-    paths=[],
-    schema_json=StructType().jsonValue(),
-    total_rows=0,
-    rows_inserted=0,
-)
-
-
-@dataclass(frozen=True)
-class _Rewrite:
-    """A batch of changes, the stored rows that are written anew with it, and the paths and rows that stay put."""
-
-    batch: DataFrame
-    stored: DataFrame
-    spared_paths: Sequence[str] = ()
-    spared_rows: int = 0
-    sort_by: Sequence[str] = ()
-    leaves_sorted: bool = False
-
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*self.sort_by) if self.sort_by else rows
+    @property
+    def condition(self) -> str:
+        """SQL that selects this version's folders within its snapshot."""
+        current = (f"({PARTITION} < {partition} OR {ADDED_IN} >= {number})" for partition, number in self.rewrites)
+        return " AND ".join([f"{ADDED_IN} <= {self.number}", *current])
 
 
 class VersionedTable:
@@ -82,12 +73,16 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
+        self._files = FileSystem(spark, folder)
         self._journal = Journal(spark, f"{folder}/versions")
+        self._own_snapshots: list[str] = []
 
     def latest(self) -> Version:
         """The current version. Its number is -1 if nothing was ever written."""
-        entry = self._journal.latest()
-        return Version(**entry) if entry else _UNWRITTEN
+        version = Version(**self._journal.latest() or {})
+        self._move_in(version)
+        return version
 
     def versions(self) -> list[Version]:
         """All versions, oldest first."""
@@ -114,21 +109,35 @@ class VersionedTable:
         return self.latest().total_rows
 
     def location(self) -> str:
-        """A path, or a pattern of paths, for just the current version's files."""
-        paths = self.latest().paths
-        return self._data(paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}")
+        """The folder of the current snapshot. Appends do not change it."""
+        return self._data(self.latest().snapshot)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current or the given version, with the schema that it had."""
-        if version is not None and not 0 <= version < self.position():
-            raise LookupError(f"The table in {self.folder} has no version {version}.")
-        chosen = self.latest() if version is None else Version(**self._journal.read(version))
-        return self._scan(chosen.schema, chosen.paths)
+        latest = self.latest()
+        if version is None:
+            return self._scan(latest)
+        if not latest.first_readable <= version <= latest.number:
+            raise LookupError(f"The table in {self.folder} has no version {version}, or it has been purged.")
+        return self._scan(Version(**self._journal.read(version)))
 
     def read_last_append(self) -> tuple[DataFrame, DataFrame]:
         """The current rows in two parts: those from before the last write, and those that it added."""
         latest = self.latest()
-        return self._scan(latest.schema, latest.paths[:-1]), self._scan(latest.schema, latest.paths[-1:])
+        earlier = self.read(latest.number - 1) if latest.number else empty_frame(self.spark, latest.schema)
+        return earlier, self.spark.read.schema(latest.schema).parquet(self._written_by(latest))
+
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The rows of a table that is only appended to, as a stream."""
+        feed = Feed(name=self.folder, format="parquet", schema=self.schema().toDDL(), pattern=DATA_FILES)
+        return stream_files(self.spark, feed, self.location(), batch_bytes)
+
+    def loaded_files(self) -> DataFrame:
+        """The `path` of each of the appends' `source_files`, and the version that took it as `batch_id`."""
+        if not self.latest().snapshot:
+            return empty_frame(self.spark, "path string, batch_id bigint")
+        lists = self.spark.read.json(self.location(), f"path string, {ADDED_IN} bigint", pathGlobFilter=_SOURCE_FILES)
+        return lists.withColumnRenamed(ADDED_IN, "batch_id")
 
     def history(self) -> DataFrame:
         """One row for each version, with its time, operation, row counts and notes."""
@@ -152,120 +161,127 @@ class VersionedTable:
         return small_frame(self.spark, rows, schema)
 
     def unused_paths(self, keep_versions: int) -> list[str]:
-        """The data folders and files that the last `keep_versions` versions do not need.
+        """The data folders that the last `keep_versions` versions do not need, and those of purged versions.
 
-        The library removes none. A retention job may, while nothing is writing to the table.
+        The library does not remove them. A retention job may, while nothing is writing to the table.
         """
         if keep_versions < 1:
             raise ValueError("The current version must be kept.")
-        files = FileSystem(self.spark, self.folder)
-        needed = {path for version in self.versions()[-keep_versions:] for path in version.paths}
-        partly_needed = set(map(_folder_of, needed)) - needed
-        present = set(files.names_in(f"{self.folder}/data")) - partly_needed
-        present |= {f"{folder}/{name}" for folder in partly_needed for name in files.names_in(self._data(folder))}
-        return [self._data(path) for path in sorted(present - needed)]
+        kept = self.versions()[self.latest().first_readable :][-keep_versions:]
+        present = self._files.names_in(f"{self.folder}/data")
+        unused = [self._data(name) for name in present if name not in {version.snapshot for version in kept}]
+        return unused + (self._rewritten_partitions(kept[0]) if kept else [])
 
     def create_if_missing(self) -> None:
         """Declare the table without columns, for its first append to define."""
         if not self.position():
-            self._commit(_UNWRITTEN, "create", StructType(), None, paths=[], total_rows=0, rows_inserted=0)
+            self._commit(Version(), "create", StructType(), None)
 
     def replace(self, rows: DataFrame, notes: Notes = None, partition_by: Column | None = None) -> Version:
         """Replace rows and schema. `rows` may be a query on this very table.
 
         With `partition_by`, the table gains the column `PARTITION` and a folder for each of its values.
         """
-        base = self.latest()
         if partition_by is not None:
-            rows = rows.withColumn(PARTITION, partition_by).hint("rebalance", PARTITION)
-        folder, count = self._write(rows, partitioned=partition_by is not None)
-        operation = "create" if base is _UNWRITTEN else "replace"
-        counts = {"total_rows": count, "rows_inserted": count, "rows_deleted": base.total_rows}
-        return self._commit(base, operation, rows.schema, notes, paths=[folder], **counts)
-
-    def append(self, rows: DataFrame, notes: Notes = None) -> Version:
-        """Add rows. New columns are null in the older rows; a changed type is refused before writing."""
+            rows = rows.withColumn(PARTITION, partition_by)
         base = self.latest()
+        return self._replace(base, "replace" if self.position() else "create", rows, notes)
+
+    def purge(self, rows: DataFrame, notes: Notes = None) -> Version:
+        """Replace the rows, and in the same step make all earlier versions unreadable.
+
+        Snapshots that this object wrote itself are removed at once. Older ones are listed by `unused_paths`.
+        """
+        base, outdated = self.latest(), list(self._own_snapshots)
+        version = self._replace(base, "purge", rows, notes, first_readable=base.number + 1)
+        for snapshot in outdated:
+            self._files.remove(self._data(snapshot))
+        return version
+
+    def append(self, rows: DataFrame, notes: Notes = None, source_files: Sequence[str] = ()) -> Version:
+        """Add rows. New columns are null in the older rows; a changed type is refused before writing.
+
+        The paths of the `source_files` are stored beside the rows, so that both appear together or not at all.
+        """
+        base, incoming = self.latest(), unique_name()
         schema = widened(base.schema, rows.schema)
-        folder, count = self._write(rows)
+        count = self._write(rows, self._data(incoming))
+        if source_files:
+            lines = "".join(json.dumps({"path": path}) + "\n" for path in source_files)
+            self._files.write_text(f"{self._data(incoming)}/{_SOURCE_FILES}", lines)
         counts = {"total_rows": base.total_rows + count, "rows_inserted": count}
-        return self._commit(base, "append", schema, notes, paths=[*base.paths, folder], **counts)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        notes: Notes = None,
-    ) -> Version:
-        """Fold rows into the table: `combine` turns the stored and new rows of each key into its next rows."""
+        return self._commit(base, "append", schema, notes, **self._extending(base, incoming), **counts)
+
+    def rewrite_from(self, partition: int, rows: DataFrame, notes: Notes = None) -> Version:
+        """Replace the partitions from this whole number on. Those of the `rows` for earlier ones are added to them."""
+        base, incoming = self.latest(), unique_name()
+        schema = widened(base.schema, rows.schema)
+        replaced = self._scan(base).where(F.col(PARTITION) >= partition).count() if base.total_rows else 0
+        growth = self._write(rows, self._data(incoming)) - replaced
+        rewrites = [*(earlier for earlier in base.rewrites if earlier[0] < partition), (partition, base.number + 1)]
+        state = self._extending(base, incoming) | {"rewrites": rewrites, "total_rows": base.total_rows + growth}
+        return self._commit(base, "upsert", schema, notes, rows_inserted=growth, rows_updated=None, **state)
+
+    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes = None) -> Version:
+        """Fold rows into the table in one pass: `combine` turns the stored and new rows into the next ones."""
         base = self.latest()
-        if base.paths:
-            rewrite = self._rewrite_for(base, rows, keys)
-            touched, untouched = split_touched(rewrite.stored, rewrite.batch, keys)
-            combined = combine(touched.unionByName(rewrite.batch, allowMissingColumns=True))
-            result = combined.unionByName(untouched, allowMissingColumns=True)
-        else:
-            rewrite, result = _Rewrite(rows, rows.limit(0)), combine(rows)
+        result = combine(self._scan(base).unionByName(rows, allowMissingColumns=True) if base.snapshot else rows)
         schema = widened(base.schema, result.schema)
-        state = self._write_over(rewrite, rewrite.arranged(result))
+        state = self._write_snapshot(base, result)
         growth = state["total_rows"] - base.total_rows
         return self._commit(base, "upsert", schema, notes, rows_inserted=growth, rows_updated=None, **state)
 
-    def merge(
-        self, source: DataFrame, keys: Sequence[str], clauses: Sequence[Clause], notes: Notes = None
-    ) -> Version:
+    def merge(self, source: DataFrame, keys: Sequence[str], clauses: Sequence[Clause], notes: Notes = None) -> Version:
         """Apply conditional updates, deletes and inserts as one change, or raise `MergeConflict`."""
         base, tally = self.latest(), Observation()
-        rewrite = self._rewrite_for(base, source, keys)
-        effects = rewrite.arranged(merge_effects(rewrite.stored, rewrite.batch, keys, clauses)).observe(
+        effects = merge_effects(self._scan(base), source, keys, clauses).observe(
             tally, *(F.count_if(F.col(EFFECT) == effect.value).alias(f"rows_{effect}") for effect in Effect)
         )
-        state = self._write_over(rewrite, surviving(effects))
+        with naming_conflict():
+            state = self._write_snapshot(base, surviving(effects))
         return self._commit(base, "merge", base.schema, notes, **state, **tally.get)
 
-    def _rewrite_for(self, base: Version, batch: DataFrame, keys: Sequence[str]) -> _Rewrite:
-        """Narrow a change to the files that hold its keys, unless it is large or the table is partitioned.
-
-        A bulk write scatters the keys over all files. So the first sparse batch that hits most of them sorts
-        the table by key, after which recent ids share a few files and the old ones are spared.
-        """
-        stored = self._scan(base.schema, base.paths)
-        if not base.paths or PARTITION in stored.columns or not is_sparse(batch, stored):
-            return _Rewrite(batch, stored)
-        batch = settled(batch)
-        files, hit = _relative(stored.inputFiles()), _relative(files_holding(stored, batch, keys))
-        if 2 * len(hit) > len(files) and not base.sorted_by_key:
-            return _Rewrite(batch, stored, sort_by=keys, leaves_sorted=True)
-
-        opened = set(map(_folder_of, hit))
-        spared = [path for path in base.paths if _folder_of(path) not in opened]
-        spared += sorted(file for file in files - hit if _folder_of(file) in opened)
-        rewritten = self._scan(base.schema, sorted(hit))
-        return _Rewrite(batch, rewritten, spared, base.total_rows - rewritten.count(), leaves_sorted=base.sorted_by_key)
-
-    def _write_over(self, rewrite: _Rewrite, rows: DataFrame) -> dict[str, Any]:
-        """Write the rows that take the place of `rewrite.stored`, and tell what the table then consists of."""
-        folder, count = self._write(rows)
-        return {
-            "paths": [*rewrite.spared_paths, folder],
-            "total_rows": rewrite.spared_rows + count,
-            "sorted_by_key": rewrite.leaves_sorted,
-        }
+    def _replace(self, base: Version, operation: str, rows: DataFrame, notes: Notes, **state) -> Version:
+        state |= self._write_snapshot(base, rows)
+        counts = {"rows_inserted": state["total_rows"], "rows_deleted": base.total_rows}
+        return self._commit(base, operation, rows.schema, notes, **state, **counts)
 
     def _data(self, name: str) -> str:
         return f"{self.folder}/data/{name}"
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._data, paths))
-
-    def _write(self, rows: DataFrame, partitioned: bool = False) -> tuple[str, int]:
-        name, written = unique_name(), Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        (writer.partitionBy(PARTITION) if partitioned else writer).parquet(self._data(name))
-        return name, written.get["rows"]
+    def _written_by(self, version: Version) -> str:
+        return f"{self._data(version.snapshot)}/{ADDED_IN}={version.number}"
+
+    def _scan(self, version: Version) -> DataFrame:
+        if not version.snapshot:
+            return empty_frame(self.spark, version.schema)
+        reader = self.spark.read.schema(version.schema.add(ADDED_IN, "long"))
+        rows = reader.parquet(self._data(version.snapshot), pathGlobFilter=DATA_FILES)
+        return rows.where(version.condition).drop(ADDED_IN)
+
+    def _rewritten_partitions(self, version: Version) -> list[str]:
+        folders, snapshot = [], self._data(version.snapshot)
+        for write in self._files.names_in(snapshot) if version.rewrites else ():
+            for name in self._files.names_in(f"{snapshot}/{write}"):
+                added_in, partition = (int(folder.partition("=")[2]) for folder in (write, name))
+                if any(partition >= first and added_in < number for first, number in version.rewrites):
+                    folders.append(f"{snapshot}/{write}/{name}")
+        return folders
+
+    def _write_snapshot(self, base: Version, rows: DataFrame) -> dict[str, Any]:
+        snapshot = unique_name()
+        self._own_snapshots.append(snapshot)
+        count = self._write(rows, self._written_by(replace(base, snapshot=snapshot, number=base.number + 1)))
+        return {"snapshot": snapshot, "total_rows": count}
+
+    def _extending(self, base: Version, incoming: str) -> dict[str, Any]:
+        return {"snapshot": base.snapshot or unique_name(), "incoming": incoming, "rewrites": base.rewrites}
+
+    def _write(self, rows: DataFrame, folder: str) -> int:
+        written, partitions = Observation(), [PARTITION] if PARTITION in rows.columns else []
+        arranged = rows.hint("rebalance", PARTITION) if partitions else rows
+        arranged.observe(written, F.count("*").alias("rows")).write.partitionBy(partitions).parquet(folder)
+        return written.get["rows"]
 
     def _commit(self, base: Version, operation: str, schema: StructType, notes: Notes, **state) -> Version:
         version = Version(
@@ -274,16 +290,18 @@ class VersionedTable:
             written_at=datetime.now(UTC).isoformat(),
             schema_json=schema.jsonValue(),
             notes=dict(notes or {}),
-            **state,
+            **{"first_readable": base.first_readable, **state},
         )
         self._journal.write(version.number, asdict(version))
+        self._move_in(version)
         return version
 
-
-def _relative(urls: Iterable[str]) -> set[str]:
-    """Data files in the form that a version lists them in: `folder/file`."""
-    return {"/".join(url.split("/")[-2:]) for url in urls}
-
-
-def _folder_of(path: str) -> str:
-    return path.partition("/")[0]
+    def _move_in(self, version: Version) -> None:
+        """Put an append in its place. If its writer was cut off just before, whoever comes next does."""
+        if version.incoming and not self._files.exists(target := self._written_by(version)):
+            self._files.make_folder(self._data(version.snapshot))
+            try:
+                self._files.move(self._data(version.incoming), target)
+            except OSError:
+                if not self._files.exists(target):
+                    raise

@@ -3,16 +3,19 @@
 from tillstream.warehouse.datasets import (
     ChangeTable,
     Dataset,
+    DriftingTable,
+    DroppedRows,
     FullLoadTable,
-    IncrementalView,
+    JoinedView,
     LoadOnceTable,
     MaintainedTable,
     ManualTable,
     MaterializedView,
+    PurgeableTable,
     RawTable,
     RescuingTable,
-    RestatedView,
     RuledTable,
+    SummedView,
     ValidatedTable,
     View,
     quarantine_table,
@@ -22,16 +25,19 @@ from tillstream.warehouse.store import Warehouse
 __all__ = [
     "ChangeTable",
     "Dataset",
+    "DriftingTable",
+    "DroppedRows",
     "FullLoadTable",
-    "IncrementalView",
+    "JoinedView",
     "LoadOnceTable",
     "MaintainedTable",
     "ManualTable",
     "MaterializedView",
+    "PurgeableTable",
     "RawTable",
     "RescuingTable",
-    "RestatedView",
     "RuledTable",
+    "SummedView",
     "ValidatedTable",
     "View",
     "Warehouse",

@@ -3,40 +3,46 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import TYPE_CHECKING, ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillstream.functions.text import quoted
 from tillstream.operators.cdc import DELETED, ChangeSpec, full_history, latest_state, mark_deletes, without_tombstones
-from tillstream.operators.incremental import add_up, gained_rows, restated_totals
-from tillstream.operators.quality import Action, Rule, enforce, stops_update
+from tillstream.operators.keyed import add_up
+from tillstream.operators.quality import Action, Rule, enforce, is_kept, split_quarantine, stops_update
+from tillstream.session import empty_frame
 from tillstream.sources.files import (
     Feed,
     list_files,
+    pages,
     read_files,
     source_file,
     source_landed_at,
     source_wave,
     stream_files,
+    stream_paths,
 )
 from tillstream.sources.json_lines import parse_json_lines
-from tillstream.sources.load_once import load_new_files
+from tillstream.sources.load_once import load_listed_files
 from tillstream.streaming.append_table import AppendTable
-from tillstream.streaming.keyed import apply_changes
-from tillstream.streaming.runs import Batch, validated
+from tillstream.streaming.joins import append_matches
+from tillstream.streaming.keyed import update_history, update_state
+from tillstream.streaming.runs import Batch, drain_into, taken_files, validated
 from tillstream.streaming.schemas import json_kinds, remembered
-from tillstream.tables.input_files import note_files, recorded_files, recorded_paths, split_scan
 from tillstream.tables.versioned import Notes, Version, VersionedTable
 
 if TYPE_CHECKING:
     from tillstream.warehouse.store import Warehouse
 
 Table = AppendTable | VersionedTable
-Frames = Sequence[DataFrame]
+
+RELEASED = "__RELEASED"
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -63,8 +69,8 @@ class Dataset(ABC):
         return {"quality": self.layer, "reset_allowed": str(not self.protected).lower()}
 
     @abstractmethod
-    def update(self, warehouse: Warehouse, table: Table) -> list[Batch]:
-        """Bring `table` up to date, and tell what that took."""
+    def update(self, warehouse: Warehouse, table: Table) -> Iterable[Batch]:
+        """Bring `table` up to date while the result is iterated, and yield each batch as it commits."""
 
     def recompute(self, warehouse: Warehouse) -> DataFrame:
         """The rows that one batch query over the stored upstream tables gives, for tables that have such a query."""
@@ -84,7 +90,15 @@ class RawTable(Dataset):
     time_column: str = "processing_time"
     file_column: str = "source_file"
 
-    def update(self, warehouse: Warehouse, table: AppendTable) -> list[Batch]:
+    def update(self, warehouse: Warehouse, table: Table) -> Iterator[Batch]:
+        for source in warehouse.landing_sources(self.feed):
+            yield from self._take(warehouse, table, source)
+
+    def loaded_files(self, table: Table) -> DataFrame:
+        """The `path` and `batch_id` of every landed file that the table has taken."""
+        return taken_files(table.spark, table.checkpoint)
+
+    def _take(self, warehouse: Warehouse, table: Table, source: str) -> Iterator[Batch]:
         spark, folder = warehouse.spark, warehouse.landing_folder(self.feed)
 
         def infer() -> str | None:
@@ -92,15 +106,12 @@ class RawTable(Dataset):
                 return None
             return read_files(spark, self.feed, [folder]).schema.toDDL()
 
-        schema = self.feed.schema or remembered(spark, f"{table.folder}/feed_schema", infer)
-        if not schema:
-            return []
-        records = stream_files(spark, replace(self.feed, schema=schema), folder, warehouse.batch_bytes)
-        return table.append(records.withColumns(self._lineage()))
+        if schema := self.feed.schema or remembered(spark, f"{table.folder}/feed_schema", infer):
+            records = stream_files(spark, replace(self.feed, schema=schema), source, warehouse.batch_bytes)
+            yield from self._append(table, records.withColumns(self._lineage()))
 
-    def loaded_files(self, table: AppendTable) -> DataFrame:
-        """The `path` and `batch_id` of every landed file that the table has taken."""
-        return table.loaded_files()
+    def _append(self, table: AppendTable, records: DataFrame) -> Iterator[Batch]:
+        return table.append(records)
 
     def _lineage(self) -> dict[str, Column]:
         return {
@@ -111,6 +122,38 @@ class RawTable(Dataset):
         }
 
 
+@dataclass(frozen=True, kw_only=True, eq=False)
+class PurgeableTable(RawTable):
+    """A raw table whose stored rows can be rewritten, to purge personal data, without its stream losing its place."""
+
+    storage = VersionedTable
+
+    def _append(self, table: VersionedTable, records: DataFrame) -> Iterator[Batch]:
+        yield from drain_into(records, table, table.append)
+        _declare(table, lambda: records.schema)
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
+class DriftingTable(RawTable):
+    """A raw table for files that each bring their own layout, as Parquet and CSV with a header do.
+
+    Spark streams the names of the new files, and each batch reads its files as they are. The first batch saves the
+    schema. Later ones may add columns to it, and fail if they give a saved column another type.
+    """
+
+    storage = VersionedTable
+
+    def _take(self, warehouse: Warehouse, table: VersionedTable, source: str) -> Iterator[Batch]:
+        def write(files: DataFrame, notes: Notes) -> None:
+            paths = ([file.path for file in page] for page in pages(files))
+            if parts := [read_files(files.sparkSession, self.feed, page, self._lineage()) for page in paths]:
+                table.append(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), notes)
+
+        yield from drain_into(stream_paths(warehouse.spark, self.feed, source, warehouse.batch_bytes), table, write)
+        if self.feed.schema:
+            _declare(table, lambda: read_files(warehouse.spark, self.feed, [], self._lineage()).schema)
+
+
 @dataclass(frozen=True, kw_only=True, eq=False)
 class RescuingTable(RawTable):
     """A raw table for JSON Lines that may drift. Its feed is of format text, with the column `line`.
@@ -118,13 +161,10 @@ class RescuingTable(RawTable):
     The fields found on the first run are its columns for good. What does not fit them is rescued.
     """
 
-    def update(self, warehouse: Warehouse, table: AppendTable) -> list[Batch]:
-        kinds = self.saved_fields(warehouse, table)
-        if not kinds:
-            return []
-        folder = warehouse.landing_folder(self.feed)
-        lines = stream_files(warehouse.spark, self.feed, folder, warehouse.batch_bytes)
-        return table.append(parse_json_lines(lines.withColumns(self._lineage()), "line", kinds))
+    def _take(self, warehouse: Warehouse, table: AppendTable, source: str) -> Iterator[Batch]:
+        if kinds := self.saved_fields(warehouse, table):
+            lines = stream_files(warehouse.spark, self.feed, source, warehouse.batch_bytes)
+            yield from table.append(parse_json_lines(lines.withColumns(self._lineage()), "line", kinds))
 
     def saved_fields(self, warehouse: Warehouse, table: AppendTable) -> dict[str, str]:
         """The kind of each field by name: as saved, or else inferred from the landed files and saved."""
@@ -141,13 +181,12 @@ class LoadOnceTable(Dataset):
 
     feed: Feed
 
-    def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
-        load = load_new_files(table, self.feed, warehouse.landing_folder(self.feed))
-        return [_batch(version) for version in load.versions]
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterable[Batch]:
+        return map(Batch.of, load_listed_files(table, self.feed, warehouse.landed_files(self.feed)))
 
     def loaded_files(self, table: VersionedTable) -> DataFrame:
         """The `path` and `batch_id` of every landed file that the table has taken."""
-        return recorded_files(table)
+        return table.loaded_files()
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -156,9 +195,9 @@ class FullLoadTable(Dataset):
 
     feed: Feed
 
-    def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterable[Batch]:
         records = read_files(warehouse.spark, self.feed, [warehouse.landing_folder(self.feed)])
-        return [_batch(table.replace(records.withColumn("ingestion_time", F.current_timestamp())))]
+        yield Batch.of(table.replace(records.withColumn("ingestion_time", F.current_timestamp())))
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -190,7 +229,7 @@ class ValidatedTable(RuledTable):
     select: Callable[[DataFrame], DataFrame]
     rules: Sequence[Rule] = ()
 
-    def update(self, warehouse: Warehouse, table: AppendTable) -> list[Batch]:
+    def update(self, warehouse: Warehouse, table: AppendTable) -> Iterable[Batch]:
         return table.append(validated(self.select(warehouse.stream(self.source)), self.rules))
 
     def recompute(self, warehouse: Warehouse) -> DataFrame:
@@ -201,21 +240,68 @@ class ValidatedTable(RuledTable):
         return replace(self, rules=rules)
 
 
+@dataclass(frozen=True, kw_only=True, eq=False)
+class DroppedRows(Dataset):
+    """The rows that the drop rules of a `validated` table remove, with their `broken_rules`, held for repair.
+
+    Rows that have been released stay stored, as they were repaired, but are no longer shown.
+    """
+
+    hide_where = RELEASED
+
+    validated: ValidatedTable
+
+    @property
+    def upstream(self) -> Sequence[Dataset]:
+        return self.validated.upstream
+
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterator[Batch]:
+        rows = self.validated.select(warehouse.stream(self.validated.source))
+        dropped = split_quarantine(rows, self.validated.rules)[1].withColumn(RELEASED, F.lit(False))
+        yield from drain_into(dropped, table, table.append)
+        _declare(table, lambda: dropped.schema)
+
+    def judge_again(self, stored: DataFrame, repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The `stored` rows after a release: repaired and marked if that makes them pass, and else unchanged."""
+        rules, row = self.validated.lenient().rules, F.struct(*map(quoted, stored.columns))
+        repaired = repair(stored.withColumn("_before", row)).withColumn(RELEASED, F.lit(True))
+        return repaired.select(F.when(is_kept(rules), row).otherwise(F.col("_before")).alias("row")).select("row.*")
+
+    def released(self, stored: DataFrame) -> DataFrame:
+        """Those of the `stored` rows that are released, in the columns of the validated table."""
+        return stored.where(RELEASED).drop(RELEASED, "broken_rules")
+
+
 @dataclass(frozen=True, kw_only=True, eq=False)
 class ChangeTable(RuledTable):
-    """The latest state of each key in the change feed `source`, or with `keep_history` all its versions."""
+    """The latest state of each key in the change feed `source`, or with `keep_history` all its versions.
+
+    Changes that have been released from `dropped` count as part of the feed.
+    """
 
     hide_where = DELETED
 
     spec: ChangeSpec
     keep_history: bool = False
+    dropped: DroppedRows | None = None
+
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterator[Batch]:
+        changes = warehouse.stream(self.source)
+        yield from drain_into(changes, table, partial(self.apply, table))
+        if not table.position():
+            self.apply(table, empty_frame(table.spark, changes.schema))
 
-    def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
-        return apply_changes(table, warehouse.stream(self.source), self.spec, self.keep_history)
+    def apply(self, table: VersionedTable, changes: DataFrame, notes: Notes = None) -> Version:
+        """Apply one batch of changes, early or late. Applying it again changes no row."""
+        marked = mark_deletes(enforce(changes, self.spec.rules), self.spec)
+        return (update_history if self.keep_history else update_state)(table, marked, self.spec, notes)
 
     def recompute(self, warehouse: Warehouse) -> DataFrame:
-        changes = mark_deletes(enforce(warehouse.read(self.source), self.lenient().spec.rules), self.spec)
-        return without_tombstones((full_history if self.keep_history else latest_state)(changes, self.spec))
+        changes = warehouse.read(self.source)
+        if self.dropped and (held := warehouse.table(self.dropped)).position():
+            changes = changes.unionByName(self.dropped.released(held.read()), allowMissingColumns=True)
+        marked = mark_deletes(enforce(changes, self.lenient().spec.rules), self.spec)
+        return without_tombstones((full_history if self.keep_history else latest_state)(marked, self.spec))
 
     def lenient(self) -> ChangeTable:
         return replace(self, spec=replace(self.spec, if_unplaceable=Action.DROP))
@@ -230,13 +316,13 @@ class MaintainedTable(Dataset):
 
     streams: Sequence[Dataset]
     lookups: Sequence[Dataset] = ()
-    maintain: Callable[..., list[Batch]]
+    maintain: Callable[..., Iterable[Batch]]
 
     @property
     def upstream(self) -> Sequence[Dataset]:
         return (*self.streams, *self.lookups)
 
-    def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterable[Batch]:
         return self.maintain(table, *map(warehouse.stream, self.streams), *map(warehouse.read, self.lookups))
 
 
@@ -259,51 +345,38 @@ class View(Dataset):
 class MaterializedView(View):
     """A view that is computed anew whenever one of its inputs has changed."""
 
-    def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
+    partition_by: Callable[[], Column] | None = None
+
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterator[Batch]:
         positions = [warehouse.position(dataset) for dataset in self.inputs]
-        if None not in positions and positions == table.latest_note("input_positions"):
-            return []
-        return [_batch(table.replace(self.recompute(warehouse), {"input_positions": positions}))]
+        if None in positions or positions != table.latest_note("input_positions"):
+            partition = self.partition_by() if self.partition_by else None
+            yield Batch.of(table.replace(self.recompute(warehouse), {"input_positions": positions}, partition))
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class IncrementalView(View):
-    """A view that is updated from just the files that its inputs have gained.
+class SummedView(View):
+    """Counts and sums of one append-only input by the keys `grouped_by`, to which a stream adds each batch."""
 
-    The inputs must be append-only. The query may project, filter and inner-join them, in which case
-    `joined_on` names the keys; or it may count and sum by the keys `grouped_by`.
-    """
-
-    joined_on: Sequence[str] = ()
-    grouped_by: Sequence[str] = ()
-
-    def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
-        scans = [(rows, set(rows.inputFiles())) for rows in map(warehouse.read, self.inputs)]
-        present, taken = set().union(*(files for _, files in scans)), recorded_paths(table)
-        if taken - present:
-            raise RuntimeError(f"An input of {self.name} was rewritten, so it needs a full refresh.")
-        if present == taken and table.position():
-            return []
+    grouped_by: Sequence[str]
 
-        old, new = zip(*(split_scan(rows, files & taken, files - taken) for rows, files in scans))
-        return [_batch(self._take_in(table, old, new, note_files(table, present - taken)))]
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterator[Batch]:
+        (stream,) = map(warehouse.stream, self.inputs)
+        yield from drain_into(stream, table, partial(self.add, table))
+        _declare(table, lambda: self.query(stream).schema)
 
-    def _take_in(self, table: VersionedTable, old: Frames, new: Frames, notes: Notes) -> Version:
-        gained = gained_rows(self.query, old, new, self.joined_on)
-        if self.grouped_by:
-            return table.upsert(gained, self.grouped_by, partial(add_up, keys=self.grouped_by), notes)
-        return table.append(gained, notes)
+    def add(self, table: VersionedTable, rows: DataFrame, notes: Notes = None) -> Version:
+        """Add the figures of some new input rows to the stored ones."""
+        return table.upsert(self.query(rows), partial(add_up, keys=self.grouped_by), notes)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class RestatedView(IncrementalView):
-    """An incremental view of totals in which each key `joined_on` counts as a whole, however many rows it has."""
-
-    partition_by: Callable[[], Column] | None = None
+class JoinedView(View):
+    """An inner join of two append-only inputs, to which their streams append each new pair."""
 
-    def _take_in(self, table: VersionedTable, old: Frames, new: Frames, notes: Notes) -> Version:
-        totals = restated_totals(self.query, table.read(), old, new, self.joined_on, self.grouped_by)
-        return table.replace(totals, notes, self.partition_by() if self.partition_by else None)
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterator[Batch]:
+        yield from append_matches(table, *map(warehouse.stream, self.inputs), self.query)
+        _declare(table, lambda: self.recompute(warehouse).schema)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -312,7 +385,7 @@ class ManualTable(Dataset):
 
     protected: bool = True
 
-    def update(self, warehouse: Warehouse, table: VersionedTable) -> list[Batch]:
+    def update(self, warehouse: Warehouse, table: VersionedTable) -> Iterable[Batch]:
         return []
 
 
@@ -327,5 +400,7 @@ def quarantine_table(name: str, source: Dataset, rules: Sequence[Rule]) -> Valid
     )
 
 
-def _batch(version: Version) -> Batch:
-    return Batch(batch_id=version.number, rows_added=version.rows_inserted - version.rows_deleted)
+def _declare(table: VersionedTable, schema: Callable[[], StructType]) -> None:
+    """Give a table its columns if its stream has not brought a single batch, so that others can read it."""
+    if not table.position():
+        table.replace(empty_frame(table.spark, schema()))

@@ -2,15 +2,15 @@
 
 import json
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.session import empty_frame, unique_name
+from tillstream.session import empty_frame
 from tillstream.streaming.runs import Batch
-from tillstream.tables.filesystem import FileSystem
+from tillstream.tables.filesystem import FileSystem, unique_name
 from tillstream.warehouse.datasets import Dataset, ValidatedTable
 
 SCHEMA = (
@@ -22,19 +22,20 @@ SCHEMA = (
 
 @dataclass(frozen=True)
 class Attempt:
-    """One try, numbered from 1, to refresh one dataset in one run."""
+    """One try, numbered from 1, to refresh one build of a dataset in one run."""
 
     run_id: str
     dataset: Dataset
+    build: str
     number: int
     started: float = field(default_factory=time.monotonic)
 
 
 class EventLog:
-    """A folder of JSON Lines with one file for each attempt.
+    """A folder of JSON Lines.
 
-    An attempt gives a `batch` event for each batch, a `rule` event for each rule and batch, and a last
-    event that tells how it ended: `updated`, `rebuilt`, `unchanged` or `failed`.
+    Each batch is written down as it commits, with a `batch` event and a `rule` event for each rule. An attempt's
+    last event tells how it ended: `updated`, `rebuilt`, `unchanged` or `failed`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -42,31 +43,18 @@ class EventLog:
         self.folder = folder
         self._files = FileSystem(spark, folder)
 
-    def record(
-        self,
-        attempt: Attempt,
-        build: str,
-        outcome: str,
-        batches: Sequence[Batch] = (),
-        error: Exception | None = None,
-    ) -> None:
-        """Write down an attempt that has just ended."""
-        shared = {
-            "run_id": attempt.run_id,
-            "logged_at": datetime.now(UTC).isoformat(),
-            "layer": attempt.dataset.layer,
-            "table_name": attempt.dataset.name,
-            "build": build,
-            "attempt": attempt.number,
-        }
+    def record_batch(self, attempt: Attempt, batch: Batch) -> None:
+        """Write down a batch that has just committed."""
+        self._write(attempt, _batch_events(attempt.dataset, batch))
+
+    def record_end(self, attempt: Attempt, outcome: str, error: Exception | None = None) -> None:
+        """Write down how an attempt has just ended."""
         ending = {
             "event": outcome,
             "duration_ms": int((time.monotonic() - attempt.started) * 1000),
             "error": f"{type(error).__name__}: {error}" if error else None,
         }
-        events = [*_batch_events(attempt.dataset, batches), ending]
-        lines = "".join(json.dumps(shared | event) + "\n" for event in events)
-        self._files.write_text(f"{self.folder}/{attempt.run_id}-{unique_name()}.json", lines)
+        self._write(attempt, [ending])
 
     def exists(self) -> bool:
         """Whether anything has been recorded."""
@@ -78,11 +66,22 @@ class EventLog:
             return empty_frame(self.spark, SCHEMA)
         return self.spark.read.schema(SCHEMA).json(self.folder)
 
+    def _write(self, attempt: Attempt, events: Iterable[dict]) -> None:
+        shared = {
+            "run_id": attempt.run_id,
+            "logged_at": datetime.now(UTC).isoformat(),
+            "layer": attempt.dataset.layer,
+            "table_name": attempt.dataset.name,
+            "build": attempt.build,
+            "attempt": attempt.number,
+        }
+        lines = "".join(json.dumps(shared | event) + "\n" for event in events)
+        self._files.write_text(f"{self.folder}/{attempt.run_id}-{unique_name()}.json", lines)
+
 
-def _batch_events(dataset: Dataset, batches: Sequence[Batch]) -> Iterator[dict]:
-    for batch in batches:
-        figures = {"batch_id": batch.batch_id, "rows_read": batch.rows_read}
-        yield {"event": "batch", **figures, "rows_added": batch.rows_added, "duration_ms": batch.duration_ms}
-        for rule in dataset.rules if isinstance(dataset, ValidatedTable) else ():
-            failed_rows = batch.violations.get(rule.name, 0)
-            yield {"event": "rule", **figures, "rule": rule.name, "action": rule.action, "failed_rows": failed_rows}
+def _batch_events(dataset: Dataset, batch: Batch) -> Iterator[dict]:
+    figures = {"batch_id": batch.batch_id, "rows_read": batch.rows_read}
+    yield {"event": "batch", **figures, "rows_added": batch.rows_added, "duration_ms": batch.duration_ms}
+    for rule in dataset.rules if isinstance(dataset, ValidatedTable) else ():
+        failed_rows = batch.violations.get(rule.name, 0)
+        yield {"event": "rule", **figures, "rule": rule.name, "action": rule.action, "failed_rows": failed_rows}

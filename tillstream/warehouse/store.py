@@ -1,25 +1,28 @@
 """Where the declared tables live, and how they are brought up to date."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstream.operators.incremental import add_up
+from tillstream.operators.keyed import add_up
 from tillstream.operators.quality import RuleViolation
-from tillstream.session import prepare_session, small_frame, unique_name
-from tillstream.sources.files import Feed, list_files, read_files, stream_files
+from tillstream.session import prepare_session, small_frame
+from tillstream.sources.files import Feed, list_files, only_these, pages, read_files, stream_files
 from tillstream.streaming.runs import Batch
 from tillstream.tables.catalog import Catalog, Description
-from tillstream.tables.filesystem import FileSystem
+from tillstream.tables.filesystem import FileSystem, unique_name
 from tillstream.tables.journal import Journal
 from tillstream.tables.schemas import SchemaConflict
-from tillstream.tables.versioned import VersionedTable
+from tillstream.tables.versioned import ADDED_IN, PARTITION, VersionedTable
 from tillstream.warehouse.datasets import Dataset, LoadOnceTable, RawTable, RuledTable, Table
 from tillstream.warehouse.event_log import Attempt, EventLog
 
@@ -55,6 +58,7 @@ class Warehouse:
         self.batch_bytes = batch_bytes
         self.event_log = EventLog(spark, f"{root}/event_log")
         self._attached: dict[Dataset, tuple[Feed, str]] = {}
+        self._admitted: dict[str, DataFrame] = {}
 
     def exists(self) -> bool:
         """Whether any table was ever refreshed under this root."""
@@ -83,6 +87,27 @@ class Warehouse:
             files.make_folder(folder)
         return folder
 
+    def admit(self, feed: Feed, files: DataFrame) -> None:
+        """Let refreshes see only the feed's files in this listing, whatever else lands meanwhile."""
+        self._admitted[feed.name] = files
+
+    def landed_files(self, feed: Feed) -> DataFrame:
+        """The `path` and `size_bytes` of the feed's files that a refresh may load."""
+        if feed.name in self._admitted:
+            return self._admitted[feed.name]
+        return list_files(self.spark, feed, self.landing_folder(feed))
+
+    def landing_sources(self, feed: Feed) -> Iterator[str]:
+        """The same files for a stream to take, as one folder or as one or more patterns."""
+        folder = self.landing_folder(feed)
+        if feed.name not in self._admitted:
+            yield folder
+            return
+        patterns = (only_these([file.path for file in page]) for page in pages(self._admitted[feed.name]))
+        no_file = f"{folder}/{unique_name()}*"
+        yield next(patterns, no_file)
+        yield from patterns
+
     def build(self, dataset: Dataset) -> str:
         """The name of the dataset's current build. Every rebuild from scratch makes a new one."""
         latest = self._builds(dataset).latest()
@@ -98,7 +123,7 @@ class Warehouse:
             feed, location = self._attached[dataset]
             return read_files(self.spark, feed, [location])
         rows, hidden = self.table(dataset).read(), dataset.hide_where
-        return rows.where(~F.col(hidden)).drop(hidden) if hidden in rows.columns else rows
+        return rows.where(~F.col(hidden)).drop(hidden, PARTITION) if hidden in rows.columns else rows
 
     def stream(self, dataset: Dataset) -> DataFrame:
         """An append-only dataset's rows, as a stream."""
@@ -112,17 +137,16 @@ class Warehouse:
 
     def pending_files(self, dataset: RawTable | LoadOnceTable) -> DataFrame:
         """The `path` and `size_bytes` of the landed files that the dataset has not taken yet."""
-        landed = list_files(self.spark, dataset.feed, self.landing_folder(dataset.feed))
-        return landed.join(dataset.loaded_files(self.table(dataset)), "path", "left_anti")
+        return self.landed_files(dataset.feed).join(dataset.loaded_files(self.table(dataset)), "path", "left_anti")
 
     def row_counts(self, datasets: Sequence[Dataset]) -> DataFrame:
         """The `layer`, `table_name` and `row_count` of each dataset as it is stored now, in one job.
 
-        A versioned table counted its rows as it wrote them, so it is only read if it hides some.
+        Tables count their rows as they write them, so one is read only if it hides some.
         """
         known, ones = [], []
         for dataset in datasets:
-            is_counted = dataset.storage is VersionedTable and not dataset.hide_where and dataset not in self._attached
+            is_counted = not dataset.hide_where and dataset not in self._attached
             known.append((dataset.layer, dataset.name, self.table(dataset).row_count() if is_counted else 0))
             if not is_counted:
                 ones.append(self.read(dataset).select(F.lit(dataset.layer), F.lit(dataset.name), F.lit(1)))
@@ -172,10 +196,38 @@ class Warehouse:
         return Description(dataset.comment, dataset.properties, self.table(dataset).schema())
 
     def publish(self, dataset: Dataset) -> None:
-        """Point the dataset's name in the catalog, if there is one, at its current rows."""
-        if self.catalog and (description := self.describe(dataset)).schema:
-            location = self.table(dataset).location()
-            self.catalog.register(dataset.layer, dataset.name, location, description, dataset.hide_where)
+        """Point the dataset's name in the catalog, if there is one, at its current rows.
+
+        A dataset that hides rows is a view of the table `<name>_state`, which has them all.
+        """
+        if not self.catalog or not (description := self.describe(dataset)).schema:
+            return
+        table = self.table(dataset)
+        if not dataset.hide_where:
+            self.catalog.register(dataset.layer, dataset.name, table.location(), description)
+            return
+
+        state, version = f"{dataset.name}_state", table.latest()
+        columns = [column for column in description.schema if column.name != PARTITION]
+        stored, folders, condition = StructType(columns[:]), [], f"NOT {dataset.hide_where}"
+        if version.rewrites:
+            stored.add(ADDED_IN, "long").add(PARTITION, "long")
+            folders, condition = [ADDED_IN, PARTITION], f"{condition} AND {version.condition}"
+        shown = StructType([column for column in columns if column.name != dataset.hide_where])
+        self.catalog.register(dataset.layer, state, table.location(), replace(description, schema=stored), folders)
+        self.catalog.register_view(dataset.layer, dataset.name, state, condition, replace(description, schema=shown))
+
+    def unused_paths(self, dataset: Dataset, keep_versions: int = 1) -> list[str]:
+        """The folders of a dataset's earlier builds and versions, for a retention job to remove."""
+        folder, table = f"{self.root}/{dataset.layer}/{dataset.name}", self.table(dataset)
+        names = set(FileSystem(self.spark, folder).names_in(folder)) - {"builds", self.build(dataset)}
+        versions = table.unused_paths(keep_versions) if isinstance(table, VersionedTable) else []
+        return [*(f"{folder}/{name}" for name in sorted(names)), *versions]
+
+    def made_from(self, source: Dataset, datasets: Iterable[Dataset]) -> list[Dataset]:
+        """Those of the datasets that have been stored and come from `source`, directly or not, upstream first."""
+        stored = (dataset for dataset in self._upstream_first(datasets) if self.table(dataset).schema())
+        return [dataset for dataset in stored if source in self._upstream_first(dataset.upstream)]
 
     def create_views(self, datasets: Iterable[Dataset]) -> None:
         """Name the current rows of each dataset that has been stored, for this session only."""
@@ -190,42 +242,52 @@ class Warehouse:
                 ordered += [*self._upstream_first(dataset.upstream), dataset]
         return list(dict.fromkeys(ordered))
 
-    def _refresh_one(self, dataset: Dataset, full: bool, run_id: str, number: int = 1) -> list[Batch]:
-        attempt = Attempt(run_id, dataset, number)
-        try:
-            outcome, batches = self._update(dataset, full)
-            self.publish(dataset)
-        except Exception as error:
-            self.event_log.record(attempt, self.build(dataset), "failed", error=error)
-            if number >= self.attempts or isinstance(error, (RuleViolation, SchemaConflict)):
-                raise
-            log.warning("Attempt %d at %s failed; trying again.", number, dataset.name)
-            return self._refresh_one(dataset, full, run_id, number + 1)
-        self.event_log.record(attempt, self.build(dataset), outcome, batches)
+    def _refresh_one(self, dataset: Dataset, full: bool, run_id: str) -> list[Batch]:
+        batches = []
+        for number in count(1):
+            attempt = Attempt(run_id, dataset, self.build(dataset), number)
+            try:
+                outcome = self._update(attempt, full, batches)
+                self.publish(dataset)
+                break
+            except Exception as error:
+                self.event_log.record_end(attempt, "failed", error)
+                if number >= self.attempts or isinstance(error, (RuleViolation, SchemaConflict)):
+                    raise
+                log.warning("Attempt %d at %s failed; trying again.", number, dataset.name)
+        self.event_log.record_end(replace(attempt, build=self.build(dataset)), outcome)
         log.info("%s.%s: %s", dataset.layer, dataset.name, outcome)
         return batches
 
-    def _update(self, dataset: Dataset, full: bool) -> tuple[str, list[Batch]]:
+    def _update(self, attempt: Attempt, full: bool, batches: list[Batch]) -> str:
         """Update the dataset's current build, or make a new one and switch to it once it is complete.
 
-        Rows and checkpoint are always replaced together. A build notes the builds that it reads, so a
-        table is also rebuilt if one upstream of it was, even in an earlier run.
+        Rows and checkpoint are always replaced together. A build notes what it reads, so a table is also rebuilt
+        if one upstream of it was rebuilt or purged, even in an earlier run. Each batch is logged as it commits.
         """
-        if full and dataset.protected and self.table(dataset).position():
-            return "unchanged", []
-        builds = self._builds(dataset)
-        reads = {other.name: self.build(other) for other in dataset.upstream}
+        dataset, builds = attempt.dataset, self._builds(attempt.dataset)
+        reads = {other.name: self._generation(other) for other in dataset.upstream}
         current = builds.latest() or {"reads": dict.fromkeys(reads, _FIRST_BUILD)}
-        if not full and current["reads"] == reads:
-            batches = dataset.update(self, self.table(dataset))
-            return "updated" if batches else "unchanged", batches
-        if dataset.protected and self.table(dataset).position():
+        from_scratch = full or current["reads"] != reads
+        if from_scratch and dataset.protected and self.table(dataset).position():
+            if full:
+                return "unchanged"
             raise RuntimeError(f"{dataset.name} is protected, but a table that it reads was rebuilt.")
 
-        build = unique_name()
-        batches = dataset.update(self, self._open(dataset, build))
-        builds.write(len(builds), {"build": build, "reads": reads})
-        return "rebuilt", batches
+        if from_scratch:
+            attempt = replace(attempt, build=unique_name())
+        for batch in dataset.update(self, self._open(dataset, attempt.build)):
+            self.event_log.record_batch(attempt, batch)
+            batches.append(batch)
+        if not from_scratch:
+            return "updated" if batches else "unchanged"
+        builds.write(len(builds), {"build": attempt.build, "reads": reads})
+        return "rebuilt"
+
+    def _generation(self, dataset: Dataset) -> str:
+        """A name that changes whenever rows that other tables have taken from the dataset no longer hold."""
+        purged_at = dataset.storage is VersionedTable and self.table(dataset).latest().first_readable
+        return f"{self.build(dataset)} purged at {purged_at}" if purged_at else self.build(dataset)
 
     def _builds(self, dataset: Dataset) -> Journal:
         return Journal(self.spark, f"{self.root}/{dataset.layer}/{dataset.name}/builds")
