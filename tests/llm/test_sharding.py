@@ -69,4 +69,5 @@ def test_the_query_gives_sixteen_shards_of_nearly_equal_bytes(spark, sample_arch
     places = found.toPandas()
     assert_gapless(places)
     assert set(places["shard"]) == set(range(16)) and unevenness(places, "size") < 0.01
+    assert unevenness(places, "tokens") < 0.1 and unevenness(places, "slot") < 0.2
     assert places.groupby(places["doc_id"].map(dict(rows)))["shard"].nunique().max() == 1

@@ -1,8 +1,8 @@
 """Sharding by vector bin packing, so that shards are alike in bytes, tokens and rows at once.
 
-Equal texts are one group. Groups are placed from the largest down, each where its load has the highest dot product
-with the capacity that is left (Panigrahy, Talwar, Uyeda and Wieder, 2011). The few heavy groups go first. All others
-are dealt into lanes that are packed side by side, each filling its own share of the room that the heavy ones leave.
+Equal texts are one group. Each group is placed where its load has the highest dot product with the capacity that is
+left (Panigrahy, Talwar, Uyeda and Wieder, 2011). The few heavy groups go first. All others are dealt into lanes that
+are packed side by side, each filling its own share of the room that the heavy ones leave.
 """
 
 import math
@@ -33,6 +33,7 @@ _LIGHTEST_HEAVY = 1 / 1024
 _FEWEST_LANES = 4
 # A group that no shard could hold is cut into pieces of about this part of a shard.
 _PIECE = 1 / 8
+_SWEEPS = 6
 
 _LOADS = ["size", "tokens", "rows"]
 
@@ -77,7 +78,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, tokens: Column | None
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder `shard=<number>` for each shard. Many tasks share a shard; their files sort by slot."""
+    """Write a new Parquet folder `shard=<number>` for each shard, by many tasks, in files that sort by slot."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
@@ -126,10 +127,21 @@ def _pack_lanes(groups: DataFrame, lanes: int, room: np.ndarray, fill: bool = Fa
 
 def _pack_lane(lane: pd.DataFrame, room: np.ndarray, fill: bool) -> pd.DataFrame:
     """Pack a lane's groups. To `fill` the room, it is scaled down to what the lane holds."""
-    lane = lane.sort_values([*_LOADS, "group"], ascending=False)
+    lane = lane.sort_values("group")
     loads = lane[_LOADS].to_numpy()
     if fill:
         room = room / room.sum(axis=0) * loads.sum(axis=0)
+    order = _packing_order(loads, room[:, 0].mean())
     # Each lane starts at another shard, so that what ties leave uneven does not add up in the same one.
     shards = np.roll(np.arange(len(room), dtype=np.int32), lane["lane"].iloc[0])
-    return lane.drop(columns="lane").assign(shard=shards[pack(loads, room[shards])])
+    return lane.iloc[order].drop(columns="lane").assign(shard=shards[pack(loads[order], room[shards])])
+
+
+def _packing_order(loads: np.ndarray, capacity: float) -> np.ndarray:
+    """Several sweeps from large to small, each over an even part of the items. Bulky ones are all in the first.
+
+    After a single sweep only short texts would be left, and a bin with too many rows could not fill up its bytes.
+    """
+    order = np.argsort(-loads.sum(axis=1), kind="stable")
+    is_bulky = loads[order].max(axis=1) > capacity / _SWEEPS / 2
+    return order[np.argsort(np.where(is_bulky, 0, np.arange(len(order)) % _SWEEPS), kind="stable")]
