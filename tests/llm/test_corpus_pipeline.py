@@ -1,9 +1,10 @@
 from collections import Counter
+from pathlib import Path
 
 import corpus_pipeline
 from tests.helpers import tuples
 from tests.llm.corpora import frame, odd_rows, prose, with_clashing_columns
-from tillstream.llm.documents import stored
+from tillstream.llm.documents import read_table, stored
 from tillstream.session import small_frame
 
 ITEM = prose(25, 999)
@@ -40,3 +41,12 @@ def test_each_stage_takes_out_just_its_own_cases(spark, tmp_path):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "text", "shard", "slot").isEmpty()
+
+
+def test_the_example_in_the_documentation_runs(spark, sample_archive, tmp_path):
+    example = Path(__file__).parents[2].joinpath("docs/text.md").read_text().split("```python")[1].split("```")[0]
+    rows = [(number, prose(50, number % 40), "web" if number % 4 else "books") for number in range(50)]
+    tables = {"documents": frame(spark, rows), "benchmark": read_table(spark, sample_archive, "benchmark")}
+    exec(example, {**tables, "output_folder": str(tmp_path / "mix")})
+    mixed = Counter(source for (source,) in tuples(spark.read.parquet(str(tmp_path / "mix")), "source"))
+    assert mixed == {"web": 29, "books": 11}

@@ -82,7 +82,8 @@ def test_empty_tables(spark, texts, items):
 def test_the_query_finds_just_the_documents_that_a_plain_search_does(spark, sample_archive):
     items = [text.split() for (text,) in read_rows(sample_archive, "benchmark", "text")]
     passages = {" ".join(words[start : start + 13]) for words in items for start in range(len(words) - 12)}
-    texts = [(doc_id, " ".join(text.split())) for doc_id, text in read_rows(sample_archive, "documents", "doc_id", "text")]
+    rows = read_rows(sample_archive, "documents", "doc_id", "text")
+    texts = [(doc_id, " ".join(text.split())) for doc_id, text in rows]
     expected = [(doc_id, any(passage in text for passage in passages)) for doc_id, text in texts]
     assert any(leaked for _, leaked in expected)
     assert sorted(tuples(queries.benchmark_leaks(spark, sample_archive), "doc_id", "contaminated")) == sorted(expected)

@@ -36,7 +36,7 @@ def reshared_targets(rows):
 def assert_follows_the_training_mix(accounts, rows):
     sizes, targets = reshared_targets(rows)
     by_source = defaultdict(list)
-    for size, source_size, target, taken, source in tuples(accounts, "size", "source_size", "target", "taken", "source"):
+    for _, size, source_size, target, taken, source, _ in tuples(accounts):
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))
         assert taken in (0, size, 2 * size)
         by_source[source].append((size, taken))

@@ -25,7 +25,7 @@ FAULTS = {
     "too_short": prose(9),
     "repetitive": prose(30, 1) + " " + prose(6, 1),
     "symbol_heavy": prose(30).replace(" ", " | "),
-    "duplicate_lines": "\n".join([prose(30), *["read more"] * 3]).replace("more\nread", "more\n" + prose(3) + "\nread", 1),
+    "duplicate_lines": "\n".join([prose(30), "read more", prose(3, 1), "read more", "read more"]),
     "odd_word_length": " ".join("abcdefghijklmnop"),
     "shouting": prose(30).upper(),
     "digit_heavy": " ".join(str(number**3) for number in range(20, 50)),

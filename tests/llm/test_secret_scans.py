@@ -59,7 +59,7 @@ def test_a_query_narrows_the_search():
 
 
 ATOMS = st.sampled_from(["a", "b", "ab", "Bé", "aba", "[ab]", "[^a]", ".", r"\b", "(?=a)", "(?!b)"])
-SHAPES = ["{}{}", "{}{}", "(?:{}|{})", "(?:{})?{}", "(?:{})+{}", "(?:{})*{}", "(?:{}){{2}}{}", "(?i:{}){{4}}{}", "(?>{}){}"]
+SHAPES = "{}{} {}{} (?:{}|{}) (?:{})?{} (?:{})+{} (?:{})*{} (?:{}){{2}}{} (?i:{}){{4}}{} (?>{}){}".split()
 PATTERNS = st.recursive(ATOMS, lambda inner: st.builds(str.format, st.sampled_from(SHAPES), inner, inner), max_leaves=5)
 
 

@@ -82,12 +82,14 @@ def test_odd_rows_and_a_huge_run_of_blanks(spark, vocabulary, encoding):
     total = F.aggregate("sections.tokens", F.lit(0.0), lambda a, b: a + b)
     lengths = [(doc_id, len(encoding.encode_ordinary(text or ""))) for doc_id, text, _ in odd_rows()]
     assert_rows(counts.select("doc_id", "n_tokens", total), [(*row, row[1]) for row in lengths])
-    assert_rows(count_by_section(frame(spark, [" " * 1_100_000 + "a"]), sentences(), vocabulary), [1_100_000], "n_tokens")
+    blanks = frame(spark, [" " * 1_100_000 + "a"])
+    assert_rows(count_by_section(blanks, sentences(), vocabulary), [1_100_000], "n_tokens")
 
 
 @pytest.mark.parametrize("sections", ["null", "array(null, struct('a', null), struct('b', -3))"])
 def test_sections_that_are_null_or_negative_hold_nothing(spark, vocabulary, sections):
-    assert_rows(count_by_section(frame(spark, ["one two"]), F.expr(sections), vocabulary), [(2, 2)], "n_tokens", "n_outside")
+    counts = count_by_section(frame(spark, ["one two"]), F.expr(sections), vocabulary)
+    assert_rows(counts, [(2, 2)], "n_tokens", "n_outside")
 
 
 def test_an_empty_table(spark, vocabulary):

@@ -77,5 +77,6 @@ def test_the_query_is_accurate_on_held_out_documents_and_blind_to_their_labels(s
 
     read_table(spark, sample_archive, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
-    read_table(spark, sample_archive, "labels").withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    misleading = read_table(spark, sample_archive, "labels").withColumn("toxic", flipped)
+    misleading.write.parquet(str(tmp_path / "labels.parquet"))
     assert sorted(tuples(queries.toxicity_scores(spark, str(tmp_path)))) == [pytest.approx(row) for row in scored]

@@ -82,8 +82,8 @@ def test_spellings_of_a_url_and_odd_rows(spark):
 def test_verdicts_match_a_replay_of_the_lists_for_each_capture(spark):
     rng = random.Random(0)
     patterns = [(host, path) for host in ("a.test", "w.a.test", "b.test") for path in ("", "/x", "/x/y")]
-    dated = {(rng.choice("pq"), *rng.choice(patterns), rng.randrange(60)) for _ in range(70)}
-    history = [(*entry, rng.choice(ACTIONS), rng.choice([None, entry[3] + rng.randrange(9)])) for entry in sorted(dated)]
+    dated = sorted({(rng.choice("pq"), *rng.choice(patterns), rng.randrange(60)) for _ in range(70)})
+    history = [(*entry, rng.choice(ACTIONS), rng.choice([None, entry[3] + rng.randrange(9)])) for entry in dated]
     fetched = [(*rng.choice([("w.a.test", "/x/y")] * 4 + patterns), rng.randrange(-2, 70)) for _ in range(1500)]
 
     def verdict(host, path, when):
@@ -96,9 +96,10 @@ def test_verdicts_match_a_replay_of_the_lists_for_each_capture(spark):
         ]
         return f"{max(active)[2]}ed" if active else "unlisted"
 
-    listed = entries(spark, *((name, host + path, action, start, end) for name, host, path, start, action, end in history))
+    listed = [(name, host + path, action, start, end) for name, host, path, start, action, end in history]
     pages = captures(spark, *((f"https://{host}{path}/page", when) for host, path, when in fetched))
-    assert_rows(judge_captures(pages, listed), enumerate(verdict(*capture) for capture in fetched), "page_id", "verdict")
+    expected = enumerate(verdict(*capture) for capture in fetched)
+    assert_rows(judge_captures(pages, entries(spark, *listed)), expected, "page_id", "verdict")
 
 
 def test_empty_tables(spark):

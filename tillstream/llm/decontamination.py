@@ -175,8 +175,8 @@ def _consistent_runs(met: DataFrame) -> DataFrame:
     runs = met.groupBy("key", "item", "tokens", shift).agg(F.collect_set(window).alias("windows"))
 
     def is_one_to_one(slots: Column) -> Column:
-        pairs = F.size(slots)
-        return (F.size(F.array_distinct(slots["values"])) == pairs) & (F.size(F.array_distinct(slots["found"])) == pairs)
+        in_item, in_document = (F.size(F.array_distinct(slots[side])) for side in ("values", "found"))
+        return (in_item == F.size(slots)) & (in_document == F.size(slots))
 
     consistent = ~F.col("item.lower") & let(F.array_distinct(F.flatten("windows.slots")), is_one_to_one)
     counted = let(consistent, lambda agree: F.filter("windows", lambda window: agree | window["verbatim"]))

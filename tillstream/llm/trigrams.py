@@ -42,8 +42,8 @@ class Query:
 
     def search(self, postings: Mapping[int, np.ndarray]) -> np.ndarray:
         """The documents that satisfy a query that is not trivial, given the documents that hold each trigram."""
-        nothing = np.zeros(0, np.int64)
-        found = (part.search(postings) if isinstance(part, Query) else postings.get(part, nothing) for part in self.parts)
+        none = np.zeros(0, np.int64)
+        found = (part.search(postings) if isinstance(part, Query) else postings.get(part, none) for part in self.parts)
         return reduce(np.intersect1d if self.needs_all else np.union1d, sorted(found, key=len))
 
 
