@@ -1,18 +1,19 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder. Every result is written
-as Parquet to the shared folder and read again, so a lost executor costs at most the work of one stage.
+as Parquet and read again, so a lost executor costs at most the work of one stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm.decontamination import drop_contaminated
-from tillstream.llm.documents import read_table, stored
+from tillstream.llm.documents import read_table
 from tillstream.llm.mixing import mix_sources
 from tillstream.llm.quality_rules import keep_passing
 from tillstream.llm.queries import TRAINING_MIX
 from tillstream.llm.sharding import shard_documents
 from tillstream.llm.simhash import drop_near_duplicates
+from tillstream.session import new_folder, scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +50,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. An empty table passes through them and stays empty."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's `documents`. An empty table passes through them and stays empty.
+
+    Each stage's result goes to a new folder of its name under `output`, by default within the shared folder. What a
+    stage stored on the way is then removed.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
