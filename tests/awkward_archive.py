@@ -50,6 +50,8 @@ def write_awkward_archive(folder: Path, size: int = 240, seed: int = 0) -> str:
         "catalog_changes": maker.catalog_changes(),
         "raw_json_lines": [(n, *maker.json_line()) for n in range(size)],
         "raw_csv_lines": [(n, *line) for n, line in enumerate(maker.csv_lines())],
+        "franchise_customer_feed": maker.feed(maker.customer),
+        "franchise_employee_feed": maker.feed(maker.employee),
     }
     for name, rows in tables.items():
         fields = [column.split() for column in SCHEMAS[name].split(",")]

@@ -22,6 +22,8 @@ STATED = {
     reports.duplicate_orders: audits_sql.DUPLICATE_ORDERS,
     reports.feed_lateness: audits_sql.FEED_LATENESS,
     reports.file_lineage_audit: audits_sql.FILE_LINEAGE_AUDIT,
+    reports.franchise_delivery_volumes: audits_sql.FRANCHISE_DELIVERY_VOLUMES,
+    reports.franchise_repeated_deliveries: audits_sql.FRANCHISE_REPEATED_DELIVERIES,
     reports.orphan_keys: audits_sql.ORPHAN_KEYS,
     reports.region_spellings: audits_sql.REGION_SPELLINGS,
     reports.repeated_deliveries: audits_sql.REPEATED_DELIVERIES,
@@ -87,3 +89,14 @@ def test_an_empty_archive_gives_only_rows_that_do_not_depend_on_data(spark, empt
     fixed_rows = {"rule_results": 10, "text_profiles": 12, "publish_order_layers": 3, "catalog_history": 1}
     report = getattr(reports if name in reports.__all__ else models, name)
     assert len(report(spark, empty_archive).collect()) == fixed_rows.get(name, 0)
+
+
+def test_the_layers_are_published_under_their_plain_names(spark, awkward_archive):
+    reports.publish_order_layers(spark, awkward_archive)
+    assert all(map(spark.catalog.databaseExists, ["landing_zone", "bronze", "silver", "gold"]))
+    assert not spark.table("gold.orders_by_date").isEmpty()
+
+
+def test_a_purged_archive_leaves_no_copy_from_before_the_purge(spark, awkward_archive, tmp_path):
+    purged = reports.purge_deleted_customers(spark, awkward_archive, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(purged.inputFiles())

@@ -5,6 +5,8 @@ from tillstream.reports.audits import (
     duplicate_orders,
     feed_lateness,
     file_lineage_audit,
+    franchise_delivery_volumes,
+    franchise_repeated_deliveries,
     hot_ids,
     orphan_keys,
     region_spellings,
@@ -80,6 +82,8 @@ __all__ = [
     "duplicate_orders",
     "feed_lateness",
     "file_lineage_audit",
+    "franchise_delivery_volumes",
+    "franchise_repeated_deliveries",
     "hot_ids",
     "json_schemas",
     "merge_change_outcomes",

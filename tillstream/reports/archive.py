@@ -29,6 +29,8 @@ SCHEMAS = {
     "status_feed": f"{feeds.STATUS.schema}, {_DELIVERY}",
     "customer_feed": f"{feeds.CUSTOMERS.schema}, {_DELIVERY}",
     "employee_feed": f"{feeds.EMPLOYEES.schema}, {_DELIVERY}",
+    "franchise_customer_feed": f"{feeds.CUSTOMERS.schema}, {_DELIVERY}",
+    "franchise_employee_feed": f"{feeds.EMPLOYEES.schema}, {_DELIVERY}",
     "product_feed": (
         "product_id bigint, product_name string, category string, price double, stock bigint, "
         f"active boolean, description string, {_DELIVERY}"

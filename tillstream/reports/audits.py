@@ -1,5 +1,7 @@
 """Where rows get lost, doubled or delayed between the senders and the reports."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ WEEKLY_FEEDS = {
     "customers": "customer_feed",
     "employees": "employee_feed",
 }
+CHAIN_FEEDS = {raw.feed.name: name for name, raw in RAW_TABLES.items()}
+FRANCHISE_FEEDS = {"customers": "franchise_customer_feed", "employees": "franchise_employee_feed"}
 
 # A week's volume is unusual if it is off by more than this factor from the median of so many weeks before.
 _VOLUME_FACTOR = 2
@@ -112,13 +116,13 @@ def feed_lateness(spark: SparkSession, archive_dir: str) -> DataFrame:
     return histogram.withColumn("share_landed", F.when(is_timed, share))
 
 
-def delivery_volumes(spark: SparkSession, archive_dir: str) -> DataFrame:
+def delivery_volumes(spark: SparkSession, archive_dir: str, feeds: Mapping[str, str] = WEEKLY_FEEDS) -> DataFrame:
     """The files and rows that each feed delivered in every week, and a `verdict` against its usual rows.
 
     Rules judge only the rows that arrive. This finds the deliveries that are 'missing', 'short' or a 'surge'.
     """
     archive = Archive(spark, archive_dir)
-    landed = stack("feed", {feed: archive.table(name).select(*DELIVERY_COLUMNS) for feed, name in WEEKLY_FEEDS.items()})
+    landed = stack("feed", {feed: archive.table(name).select(*DELIVERY_COLUMNS) for feed, name in feeds.items()})
     volumes = materialize(
         landed.groupBy("feed", week_start("landed_at").alias("week_start")).agg(
             F.count_distinct("wave", "landing_file").alias("files"), F.count("*").alias("row_count")
@@ -137,7 +141,7 @@ def delivery_volumes(spark: SparkSession, archive_dir: str) -> DataFrame:
     return weeks.withColumn("usual_rows", F.percentile(rows, 0.5).over(before)).withColumn("verdict", verdict)
 
 
-def repeated_deliveries(spark: SparkSession, archive_dir: str) -> DataFrame:
+def repeated_deliveries(spark: SparkSession, archive_dir: str, feeds: Mapping[str, str] = CHAIN_FEEDS) -> DataFrame:
     """For each landed file, how many of its rows are exact copies of a record that had come already.
 
     Loads know a file by its path, so one that is sent again under a new name is loaded again. It shows
@@ -152,8 +156,18 @@ def repeated_deliveries(spark: SparkSession, archive_dir: str) -> DataFrame:
         counted = rows.select(*file, F.lit(1).alias("row_count"), F.lit(1).alias("repeated_rows"))
         return counted.union(originals.select(*file, F.lit(0), F.lit(-1)))
 
-    feeds = stack("feed", {raw.feed.name: tallies(archive.table(name)) for name, raw in RAW_TABLES.items()})
-    return add_up(feeds, ["feed", *file]).withColumn("repeated_share", F.col("repeated_rows") / F.col("row_count"))
+    counts = stack("feed", {feed: tallies(archive.table(name)) for feed, name in feeds.items()})
+    return add_up(counts, ["feed", *file]).withColumn("repeated_share", F.col("repeated_rows") / F.col("row_count"))
+
+
+def franchise_delivery_volumes(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The weeks in which the franchise shops' uploads were missing or short, and those that brought their backlog."""
+    return delivery_volumes(spark, archive_dir, FRANCHISE_FEEDS)
+
+
+def franchise_repeated_deliveries(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """How much of each file from the franchise shops had come before, which shows the files that were sent twice."""
+    return repeated_deliveries(spark, archive_dir, FRANCHISE_FEEDS)
 
 
 def hot_ids(spark: SparkSession, archive_dir: str, share: float = HOT_SHARE) -> DataFrame:

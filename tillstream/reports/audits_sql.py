@@ -65,15 +65,10 @@ FROM (
 ) WHERE id IS NOT NULL GROUP BY feed, id
 """
 
-DELIVERY_VOLUMES = """
+_WEEKLY_VOLUMES = """
 WITH landed AS (
     SELECT feed, wave, landing_file, date_trunc('week', make_timestamp(epoch_us(landed_at)))::DATE AS week_start
-    FROM (
-        SELECT 'orders' AS feed, wave, landing_file, landed_at FROM order_feed
-        UNION ALL SELECT 'status', wave, landing_file, landed_at FROM status_feed
-        UNION ALL SELECT 'customers', wave, landing_file, landed_at FROM customer_feed
-        UNION ALL SELECT 'employees', wave, landing_file, landed_at FROM employee_feed
-    )
+    FROM ({landed})
 ), weeks AS (
     SELECT unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAYS))::DATE AS week_start FROM landed
 ), volumes AS (
@@ -90,23 +85,43 @@ SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN 2 * row_count < usual_rows
 FROM judged
 """
 
+_WEEKLY_FEEDS = {
+    "orders": "order_feed",
+    "status": "status_feed",
+    "customers": "customer_feed",
+    "employees": "employee_feed",
+}
+_FRANCHISE_FEEDS = {"customers": "franchise_customer_feed", "employees": "franchise_employee_feed"}
+
 _RECORD_FIELDS = {
-    ("orders", "order_feed"): "order_id, order_timestamp, customer_id, store_region, notifications",
-    ("status", "status_feed"): "order_id, order_status, status_timestamp",
-    ("customers", "customer_feed"): "customer_id, name, address, city, state, zip_code, email, change_epoch, operation",
-    ("employees", "employee_feed"): (
-        "employee_id, first_name, country, department, salary, hire_date, operation, process_date"
-    ),
-    ("products", "product_feed"): "product_id, product_name, category, price, stock, active, description",
+    "orders": "order_id, order_timestamp, customer_id, store_region, notifications",
+    "status": "order_id, order_status, status_timestamp",
+    "customers": "customer_id, name, address, city, state, zip_code, email, change_epoch, operation",
+    "employees": "employee_id, first_name, country, department, salary, hire_date, operation, process_date",
+    "products": "product_id, product_name, category, price, stock, active, description",
 }
 
-REPEATED_DELIVERIES = " UNION ALL ".join(
-    f"""
-    SELECT '{feed}' AS feed, wave, landing_file, count(*) AS row_count,
-        count(*) FILTER (copy_no > 1) AS repeated_rows, repeated_rows / row_count AS repeated_share
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY {fields} ORDER BY landed_at, wave, landing_file) AS copy_no
-        FROM {table}
-    ) GROUP BY wave, landing_file"""
-    for (feed, table), fields in _RECORD_FIELDS.items()
-)
+
+def _delivery_volumes(feeds: dict[str, str]) -> str:
+    landed = (f"SELECT '{feed}' AS feed, wave, landing_file, landed_at FROM {table}" for feed, table in feeds.items())
+    return _WEEKLY_VOLUMES.format(landed=" UNION ALL ".join(landed))
+
+
+def _repeated_deliveries(feeds: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{feed}' AS feed, wave, landing_file, count(*) AS row_count,
+            count(*) FILTER (copy_no > 1) AS repeated_rows, repeated_rows / row_count AS repeated_share
+        FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY {_RECORD_FIELDS[feed]} ORDER BY landed_at, wave, landing_file) AS copy_no
+            FROM {table}
+        ) GROUP BY wave, landing_file"""
+        for feed, table in feeds.items()
+    )
+
+
+DELIVERY_VOLUMES = _delivery_volumes(_WEEKLY_FEEDS)
+FRANCHISE_DELIVERY_VOLUMES = _delivery_volumes(_FRANCHISE_FEEDS)
+REPEATED_DELIVERIES = _repeated_deliveries({**_WEEKLY_FEEDS, "products": "product_feed"})
+FRANCHISE_REPEATED_DELIVERIES = _repeated_deliveries(_FRANCHISE_FEEDS)
