@@ -1,9 +1,10 @@
 """Spreading hot keys, such as a walk-in account or a catch-all order, over many tasks."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.session import shuffle_partitions, small_frame
@@ -27,14 +28,15 @@ class Salting:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find every key that would fill more than half a shuffle partition, from a sample of the key columns.
 
-        Fewer than twice as many keys as there are partitions can do so, which bounds what is collected here and
-        broadcast later.
+        A key gets one salt for each half. There cannot be more such keys than there are halves, so they are all among
+        that many of the most common, which bounds what is collected here and broadcast later.
         """
-        halves = 2 * shuffle_partitions(rows.sparkSession)
+        halves, sample = 2 * shuffle_partitions(rows.sparkSession), Observation()
         seen = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE, seed=0).groupBy("key").count()
-        share = F.col("count") / seen.agg(F.sum("count")).scalar()
-        salts = F.least(F.ceil(share * halves), F.floor(F.col("count") / _SIGHTINGS_PER_SALT))
-        return cls(keys, dict(seen.select("key", salts.alias("salts")).where("salts > 1").collect()))
+        most_common = seen.observe(sample, F.sum("count").alias("size")).orderBy(F.desc("count")).take(halves)
+        size = sample.get["size"] if most_common else 0
+        salts = {key: min(math.ceil(halves * count / size), count // _SIGHTINGS_PER_SALT) for key, count in most_common}
+        return cls(keys, {key: count for key, count in salts.items() if count > 1})
 
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts.

@@ -26,7 +26,8 @@ def append_matches(
         if not has_batch(seen, notes["batch_id"]):
             seen.append(batch, notes)
         (old_left, old_right), (new_left, new_right) = map(sides, seen.read_last_append())
-        table.append(join(new_left, old_right).union(join(old_left.union(new_left), new_right)), notes)
+        pairs = join(old_left.union(new_left), new_right)
+        table.append(pairs.union(join(new_left, old_right)) if seen.position() > 1 else pairs, notes)
 
     tagged_left, tagged_right = left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))
     return drain_into(tagged_left.unionByName(tagged_right, allowMissingColumns=True), table, write)
