@@ -25,13 +25,14 @@ def test_raw_tables_keep_every_line_and_its_origin(warehouse, landing):
 
 
 def test_raw_tables_rescue_new_fields_and_take_quoted_ids(warehouse, landing):
-    landing.json("orders/a.json", order("1", customer_id="5", coupon="SPRING"), order(2))
+    landing.json("orders/a.json", order("1", customer_id="5", coupon="SPRING"))
+    landing.text("orders/b.json", r'{"order_id":2,"order_timestamp":"2026-03-01T10:00\u003a00","customer_id":7,"x":1}')
     # The line with two objects is made up for the test.
     landing.text("status/a.json", '{"order_id": "1", "via": {"app": 2}}', '{"order_id": 2}{"order_id": 3}')
     warehouse.refresh(orders.ORDERS_SILVER, status.STATUS_BRONZE)
 
     assert_rows(warehouse.read(orders.ORDERS_SILVER), [(1, 5), (2, 7)], "order_id", "customer_id")
-    assert_rows(warehouse.read(orders.ORDERS_BRONZE), ['{"coupon":"SPRING"}', None], RESCUED_DATA)
+    assert_rows(warehouse.read(orders.ORDERS_BRONZE), ['{"coupon":"SPRING"}', '{"x":1}'], RESCUED_DATA)
     expected = [(1, '{"via":{"app":2}}', None), (2, None, '{"order_id": 2}{"order_id": 3}')]
     assert_rows(warehouse.read(status.STATUS_BRONZE), expected, "order_id", RESCUED_DATA, CORRUPT_RECORD)
 

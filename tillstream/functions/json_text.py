@@ -26,7 +26,7 @@ def json_fields(line: Column) -> Column:
 
 def is_one_object(line: Column) -> Column:
     """Whether a line that begins with sound JSON is one object and no more. Flat objects need no parsing for this."""
-    is_flat = line.startswith("{") & (F.instr(line, "}") == F.length(line))
+    is_flat = line.startswith("{") & (F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1)
     return F.when(is_flat, True).otherwise(json_fields(line).isNotNull())
 
 

@@ -16,6 +16,11 @@ def is_blank(text: Column) -> Column:
     return matches_wholly(text, r"\s*")
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character is in the text. This is several times faster than a regular expression."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of empty text."""
     return F.nullif(text, F.lit(""))

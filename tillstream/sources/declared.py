@@ -9,12 +9,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from tillstream.functions.csv_text import csv_fields, csv_value
 from tillstream.functions.json_text import is_one_object, other_fields
 from tillstream.functions.paths import literal, unescape
-from tillstream.functions.text import is_blank, quoted
+from tillstream.functions.text import is_blank, occurrences, quoted
 from tillstream.sources.rescue import CORRUPT_RECORD, RESCUED_DATA
 from tillstream.tables.schemas import free_column_names
 
@@ -30,6 +30,7 @@ def json_records(lines: DataFrame, schema: StructType, options: Mapping[str, str
     scanned = StructType()
     for column in schema:
         scanned.add(column.name, "string" if column.name in integers else column.dataType)
+    texts = [column.name for column in scanned if isinstance(column.dataType, StringType)]
     scanned.add(CORRUPT_RECORD, "string")
 
     line, record = F.col("value"), F.col("record")
@@ -42,10 +43,13 @@ def json_records(lines: DataFrame, schema: StructType, options: Mapping[str, str
         number = record[name].try_cast(data_type)
         fits = number.cast("string").eqNullSafe(record[name])
         values[name], is_sound = F.when(fits, number), is_sound & fits
+    # Every field has a colon, so a line whose colons the declared fields account for has no others.
+    declared = F.concat_ws(":", F.lit(""), *(record[name] for name in texts))
+    may_have_others = (occurrences(line, ":") != occurrences(declared, ":")) | line.contains("\\")
     return parsed.select(
         *(value.alias(name) for name, value in values.items()),
         F.when(~(is_sound & is_one_object(line)), line).alias(CORRUPT_RECORD),
-        other_fields(line, schema.names).alias(RESCUED_DATA),
+        F.when(may_have_others, other_fields(line, schema.names)).alias(RESCUED_DATA),
     )
 
 
@@ -81,11 +85,10 @@ def csv_records(
 def _layouts(spark: SparkSession, files: Sequence[str]) -> list[tuple]:
     """The files by their header and by whether they have records of several lines. Blank files are left out."""
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     lines = spark.read.text(list(map(literal, files))).where(~is_blank(line)).select(
         "_metadata.file_path",
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), line).alias("line"),
-        (quotes % 2 == 1).alias("is_open"),
+        (occurrences(line, '"') % 2 == 1).alias("is_open"),
     )
     by_file = lines.groupBy("file_path").agg(
         csv_fields(F.min("line")["value"]).alias("header"),
