@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.text import quoted
 from tillstream.operators.profile import fill_counts
@@ -17,7 +18,7 @@ from tillstream.sources.files import Feed
 from tillstream.sources.json_lines import parse_json_lines
 from tillstream.sources.rescue import IS_CORRUPT, RESCUED_DATA
 from tillstream.streaming.schemas import append_evolving, evolved_columns
-from tillstream.warehouse import MaintainedTable, RawTable, RescuingTable, ValidatedTable, Warehouse
+from tillstream.warehouse import Dataset, MaintainedTable, RawTable, RescuingTable, ValidatedTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +94,8 @@ def publish_until_failure(warehouse: Warehouse, arrivals: Iterable[int]) -> Data
         .groupBy("wave")
         .agg(F.count("*").alias("rows_in"), F.count_if(stops_update(ORDER_RULES)).alias("violations"))
     )
-    published = warehouse.read(OUTLET_ORDERS_SILVER).groupBy("wave").agg(F.count("*").alias("rows_published"))
+    stored = _stored(warehouse, OUTLET_ORDERS_SILVER, "wave int")
+    published = stored.groupBy("wave").agg(F.count("*").alias("rows_published"))
     report = small_frame(warehouse.spark, outcomes.items(), "wave int, outcome string").join(received, "wave")
     return report.join(published, "wave", "left").fillna(0, ["rows_published"])
 
@@ -103,7 +105,7 @@ def drift_by_wave(warehouse: Warehouse) -> DataFrame:
     saved = sorted(OUTLET_STATUS_BRONZE.saved_fields(warehouse, warehouse.table(OUTLET_STATUS_BRONZE)))
     unknown = F.array_except(F.json_object_keys(RESCUED_DATA), F.lit(saved))
     return (
-        warehouse.read(OUTLET_STATUS_BRONZE)
+        _stored(warehouse, OUTLET_STATUS_BRONZE, f"source_wave int, {IS_CORRUPT} boolean, {RESCUED_DATA} string")
         .groupBy(F.col("source_wave").alias("wave"))
         .agg(
             F.lit(",".join(saved)).alias("schema_fields"),
@@ -127,3 +129,8 @@ def column_origins(warehouse: Warehouse) -> DataFrame:
     return fills.join(origins, "column_name").select(
         F.col("field").alias("column_name"), "added_in_wave", "filled_rows", "total_rows"
     )
+
+
+def _stored(warehouse: Warehouse, dataset: Dataset, columns: str) -> DataFrame:
+    """These columns of a dataset, also if nothing has landed for it yet."""
+    return warehouse.read(dataset).to(StructType.fromDDL(columns))

@@ -5,12 +5,14 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.functions.paths import WAVE_PREFIX, any_of, delivery_name, folder_of, literal, unescape, wave_number
+from tillstream.session import empty_frame
 from tillstream.sources.declared import csv_records, json_records
 from tillstream.sources.rescue import CORRUPT_RECORD
 from tillstream.tables.filesystem import FileSystem
@@ -71,13 +73,19 @@ def read_files(
     """Read the given files or, unless the feed goes by header, all files under the given folders.
 
     Under a declared schema, a JSON or CSV record that does not fit is kept whole in `CORRUPT_RECORD`. `extra` adds
-    columns such as `source_file()`. A field that has the name of one gets an underscore added.
+    columns such as `source_file()`. A field that has the name of one gets an underscore added. With neither a
+    schema nor a file there are no rows and no columns.
     """
     extra = dict(extra or {})
     if feed.goes_by_header:
         schema = StructType.fromDDL(feed.schema)
         return csv_records(spark, paths, schema, feed.aliases, {**_CSV_DIALECT, **feed.options}, extra)
-    rows = _load(spark.read, feed, list(map(literal, paths)))
+    try:
+        rows = _load(spark.read, feed, list(map(literal, paths)))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty_frame(spark, StructType())
     return rows.withColumnsRenamed(free_column_names(rows.columns, extra)).withColumns(extra) if extra else rows
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import period_number
 from tillstream.operators.cdc import END_AT, START_AT, ChangeSpec, full_history, latest_state
+from tillstream.session import empty_frame
 from tillstream.streaming.runs import Batch, drain_into
 from tillstream.tables.versioned import PARTITION, Notes, Version, VersionedTable
 
@@ -23,8 +24,10 @@ _PERIOD_HOURS = 30 * 24
 
 
 def upsert_stream(table: VersionedTable, stream: DataFrame, combine: Transform) -> Iterator[Batch]:
-    """Fold each batch into the table; see `VersionedTable.upsert`."""
-    return drain_into(stream, table, lambda batch, notes: table.upsert(batch, combine, notes))
+    """Fold each batch into the table; see `VersionedTable.upsert`. Without any, the table still gets its columns."""
+    yield from drain_into(stream, table, lambda batch, notes: table.upsert(batch, combine, notes))
+    if not table.position():
+        table.upsert(empty_frame(table.spark, stream.schema), combine)
 
 
 def update_state(table: VersionedTable, marked: DataFrame, spec: ChangeSpec, notes: Notes = None) -> Version:

@@ -19,7 +19,6 @@ from tillstream.operators.quality import Action, Rule, enforce, is_kept, split_q
 from tillstream.session import empty_frame
 from tillstream.sources.files import (
     Feed,
-    list_files,
     pages,
     read_files,
     source_file,
@@ -101,9 +100,7 @@ class RawTable(Dataset):
     def _take(self, warehouse: Warehouse, table: Table, source: str) -> Iterator[Batch]:
         spark, folder = warehouse.spark, warehouse.landing_folder(self.feed)
 
-        def infer() -> str | None:
-            if list_files(spark, self.feed, folder).isEmpty():
-                return None
+        def infer() -> str:
             return read_files(spark, self.feed, [folder]).schema.toDDL()
 
         if schema := self.feed.schema or remembered(spark, f"{table.folder}/feed_schema", infer):
