@@ -1,6 +1,8 @@
 """Fixtures that all tests share."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +11,24 @@ from tests.helpers import LandingZone, settings
 from tillstream.session import build_session
 from tillstream.warehouse import Warehouse
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all cases of a test marked `side_by_side` at once, since jobs this small leave most cores idle."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(4) as threads:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = threads.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -72,11 +72,13 @@ STATED = {
 every_stated_report = pytest.mark.parametrize("report", STATED, ids=lambda report: report.__name__)
 
 
+@pytest.mark.side_by_side
 @every_stated_report
 def test_report_on_the_sample_archive(spark, sample_archive, report):
     assert_matches_sql(report(spark, sample_archive), sample_archive, STATED[report])
 
 
+@pytest.mark.side_by_side
 @every_stated_report
 def test_report_on_awkward_rows_by_its_plan_for_large_tables(spark, as_if_large, awkward_archive, report):
     rows = report(spark, awkward_archive)
@@ -84,6 +86,7 @@ def test_report_on_awkward_rows_by_its_plan_for_large_tables(spark, as_if_large,
     assert not any(step in plan_of(rows) for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", [*reports.__all__, *models.__all__])
 def test_an_empty_archive_gives_only_rows_that_do_not_depend_on_data(spark, empty_archive, name):
     fixed_rows = {"rule_results": 10, "text_profiles": 12, "publish_order_layers": 3, "catalog_history": 1}
