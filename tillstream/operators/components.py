@@ -26,19 +26,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contraction of Park, Park, Myaeng and Kang (2016).
 
     A chain takes a logarithmic number of passes, each with one shuffle. The first pass deals edges rather than
-    nodes, and later a root has one child in each other partition, so no task ever holds a hub's edges.
+    nodes. Later a parent hears only of the edges that its children's homes have drawn, one from each other partition,
+    so no task ever holds a hub's edges.
     """
     links = materialize(edges.select("a", "b").where("a <> b"))
     partitions = max(2, shuffle_partitions(edges.sparkSession), math.ceil(2 * links.count() / EDGES_PER_TASK))
     relink = partial(_relink_partition, partitions=partitions)
-    dealt = links.repartition(partitions, "a", "b").withColumn("home", F.lit(-1))
+    dealt = links.repartition(partitions, "a", "b").withColumns({"home": F.lit(-1), "at_home": F.lit(False)})
     while True:
         progress = Observation()
         links = materialize(dealt.mapInArrow(relink, _LINKS).observe(progress, F.count_if("changed").alias("changed")))
         if not progress.get["changed"]:
             return links.where("at_home").select(F.col("a").alias("node"), "component")
-        homes = F.explode(F.array_distinct(F.array("a_home", "b_home"))).alias("home")
-        dealt = links.where("a <> b").select("a", "b", homes).repartitionById(partitions, "home")
+        homes = F.explode(F.array_distinct(F.array("a_home", F.expr("if(at_home, b_home, a_home)")))).alias("home")
+        dealt = links.where("a <> b").select("a", "b", homes, "at_home").repartitionById(partitions, "home")
 
 
 def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -62,19 +63,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 
 def _relink_partition(batches: Iterable[pa.RecordBatch], partitions: int) -> Iterator[pa.RecordBatch]:
-    """Relink a partition's edges. One that is overfull is taken in parts, which shrinks it for the next pass."""
-    held, count, whole = [], 0, True
-    for batch in batches:
-        held.append(batch)
-        count += batch.num_rows
-        if count > 4 * EDGES_PER_TASK:
-            yield _relink(pa.Table.from_batches(held), partitions, whole=False)
-            held, count, whole = [], 0, False
-    if count:
-        yield _relink(pa.Table.from_batches(held), partitions, whole)
-
-
-def _relink(edges: pa.Table, partitions: int, whole: bool) -> pa.RecordBatch:
+    if held := list(batches):
+        yield _relink(pa.Table.from_batches(held), partitions)
+
+
+def _relink(edges: pa.Table, partitions: int) -> pa.RecordBatch:
     """One row for each node `a` of the edges, with its new parent `b`. A root is its own parent."""
     ends = np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()])
     ranks, first, places = np.unique(scrambled(ends), return_index=True, return_inverse=True)
@@ -85,7 +78,8 @@ def _relink(edges: pa.Table, partitions: int, whole: bool) -> pa.RecordBatch:
     _, least_at_home, cell = np.unique(root * partitions + homes, return_index=True, return_inverse=True)
     parent = least_at_home[cell]
     parent[least_at_home] = root[least_at_home]
-    unchanged = whole and edges["home"][0].as_py() >= 0 and np.array_equal(parent[a], b)
+    # An edge is settled only once the homes of both its ends have seen it.
+    unchanged = np.array_equal(parent[a], b) and np.isin(a, a[edges["at_home"].to_numpy()]).all()
     return pa.record_batch(
         {
             "a": nodes,
