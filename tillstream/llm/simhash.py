@@ -18,6 +18,7 @@ from tillstream.llm.arrays import expand, map_slices, slice_bounds
 from tillstream.llm.documents import ROW_KEY, fetch_rows, row_key, stored, text_bytes
 from tillstream.operators.components import connected_components, least_connected
 from tillstream.operators.skew import salted_join
+from tillstream.session import shuffle_partitions
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -58,7 +59,9 @@ def close_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size
     """
     blocks = [sum(1 << bit for bit in bits.tolist()) for bits in np.array_split(range(64), max_distance + KEY_BLOCKS)]
     masks = np.array([sum(chosen) for chosen in combinations(blocks, KEY_BLOCKS)], np.uint64).view(np.int64)
-    members = _in_buckets(prints.select("fingerprint").distinct(), F.lit(masks))
+    # Left to itself, Spark would size these partitions by the fingerprints and not by the many keys of each.
+    distinct = prints.select("fingerprint").distinct().repartition(shuffle_partitions(prints.sparkSession))
+    members = _in_buckets(distinct, F.lit(masks))
     # Any more than 2 ** max_distance members differ in enough bits to fill all blocks of the next cut.
     is_crowded = F.col("members") > max(bucket_size, 1 << max_distance)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
