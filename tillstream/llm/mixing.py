@@ -161,4 +161,5 @@ def _draws(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> DataFrame
                 )
 
     numbers = spark.range(shards, numPartitions=min(shards, shuffle_partitions(spark)))
-    return numbers.mapInArrow(draw, "source_number int, block bigint, shard int, position bigint")
+    # Spark would take the blocks to be as few as the shards, and broadcast them.
+    return numbers.mapInArrow(draw, "source_number int, block bigint, shard int, position bigint").hint("merge")
