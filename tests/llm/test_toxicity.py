@@ -44,7 +44,7 @@ def test_clipping_keeps_the_weights_from_running_away_when_the_estimate_turns_ne
     assert sigmoid(weights[1]) < 0.5 < sigmoid(weights.sum()) and weights[0] < 15
 
 
-@pytest.mark.parametrize("training", [Training(), Training(most_positives=40, bag_documents=200)])
+@pytest.mark.parametrize("training", [Training(), Training(40, cues_per_pass=200, bag_documents=200)])
 def test_unconfirmed_toxic_documents_are_found_too(spark, training):
     rng = random.Random(0)
     texts = [prose(40, number) + (f" {rng.choice(INSULTS)}!" if number % 10 == 0 else "") for number in range(1500)]

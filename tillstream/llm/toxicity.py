@@ -29,14 +29,15 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 class Training:
     """The bounds of training.
 
-    A random sample of at most `most_positives` confirmed documents is used, and the model has room for the
-    `most_cues` that are most common in them. A cue is used if most documents that have it seem to be toxic, by a
-    log-likelihood ratio of at least `evidence`. The unlabelled documents are not sampled: they are dealt into bags of
-    about `bag_documents`, each bag trains a classifier in its own task, and the weights are averaged.
+    A random sample of at most `most_positives` confirmed documents is used. Every cue that two of them share is
+    counted over the whole corpus, about `cues_per_pass` at a time, and is used if most documents that have it seem to
+    be toxic, by a log-likelihood ratio of at least `evidence`. The unlabelled documents are not sampled: they are
+    dealt into bags of about `bag_documents`, each bag trains a classifier in its own task, and the weights are
+    averaged. A unit of weight costs as much as missing `penalty` confirmed documents.
     """
 
     most_positives: int = 20_000
-    most_cues: int = 1_000_000
+    cues_per_pass: int = 1_000_000
     evidence: float = 8.0
     bag_documents: int = 100_000
     penalty: float = 0.05
@@ -104,15 +105,15 @@ def _telling_cues(corpus: DataFrame, confirmed_share: float, prior: float, train
         return {"cue": cues, "count": np.bincount(_distinct_in_rows(tokens, places)[1], minlength=len(cues))}
 
     counts = map_slices(corpus.where("confirmed").select("text"), count_slice, "cue bigint, count bigint")
-    common = counts.groupBy("cue").agg(F.sum("count").alias("count")).where("count > 1")
-    candidates = common.orderBy(F.desc("count"), "cue").limit(training.most_cues).toArrow().sort_by("cue")
-    cues, seen = candidates["cue"].to_numpy(), candidates["count"].to_numpy()
-    if not len(cues):
-        return cues
-
-    expected = _document_counts(corpus, cues) * confirmed_share
-    is_mostly_toxic = prior * seen / expected >= 0.5
-    return cues[is_mostly_toxic & (seen * np.log(seen / expected) - seen + expected >= training.evidence)]
+    common = stored(counts.groupBy("cue").agg(F.sum("count").alias("count")).where("count > 1"))
+    passes, telling = math.ceil(common.count() / training.cues_per_pass), [np.zeros(0, np.int64)]
+    for number in range(passes):
+        candidates = common.where(F.pmod("cue", F.lit(passes)) == number).toArrow().sort_by("cue")
+        cues, seen = candidates["cue"].to_numpy(), candidates["count"].to_numpy()
+        expected = _document_counts(corpus, cues) * confirmed_share
+        is_mostly_toxic = prior * seen / expected >= 0.5
+        telling.append(cues[is_mostly_toxic & (seen * np.log(seen / expected) - seen + expected >= training.evidence)])
+    return np.sort(np.concatenate(telling))
 
 
 def _document_counts(corpus: DataFrame, cues: np.ndarray) -> np.ndarray:
