@@ -1,14 +1,15 @@
 """Every progress report of a stream, as it is made. A query itself remembers only its last few."""
 
+import json
 import threading
 from collections.abc import Iterator
 from queue import Empty, SimpleQueue
-from uuid import UUID
 from weakref import WeakKeyDictionary
 
+from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import JStreamingQueryListener
 
 from tillstream.tables.filesystem import unique_name
 
@@ -17,22 +18,31 @@ _PATIENCE_SECONDS = 60
 
 
 class _Mailboxes(StreamingQueryListener):
-    """Puts the reports of each expected query in its mailbox, and then None. One serves all queries of a session."""
+    """Puts the reports of each expected query in its mailbox, and then None. One serves all queries of a session.
 
-    def __init__(self):
+    It takes Spark's events as they are and reads each report as one JSON text. PySpark would fetch its fields one
+    by one, which takes longer than a small batch does.
+    """
+
+    Java = JStreamingQueryListener.Java
+
+    def __init__(self, spark: SparkSession):
         self.expected: dict[str, SimpleQueue] = {}
-        self._running: dict[UUID, SimpleQueue] = {}
+        self._running: dict[str, SimpleQueue] = {}
+        ensure_callback_server_started(spark.sparkContext._gateway)
+        self._jlistenerobj = spark._jvm.org.apache.spark.sql.streaming.PythonStreamingQueryListenerWrapper(self)
 
     def onQueryStarted(self, event) -> None:
-        if event.name in self.expected:
-            self._running[event.runId] = self.expected.pop(event.name)
+        if mailbox := self.expected.pop(event.name(), None):
+            self._running[str(event.runId())] = mailbox
 
     def onQueryProgress(self, event) -> None:
-        if mailbox := self._running.get(event.progress.runId):
-            mailbox.put(event.progress)
+        report = json.loads(event.progress().json())
+        if mailbox := self._running.get(report["runId"]):
+            mailbox.put(report)
 
     def onQueryTerminated(self, event) -> None:
-        if mailbox := self._running.pop(event.runId, None):
+        if mailbox := self._running.pop(str(event.runId()), None):
             mailbox.put(None)
 
 
@@ -40,11 +50,11 @@ _listeners: WeakKeyDictionary[SparkSession, _Mailboxes] = WeakKeyDictionary()
 _adding = threading.Lock()
 
 
-def run_with_progress(spark: SparkSession, writer: DataStreamWriter) -> Iterator[StreamingQueryProgress]:
+def run_with_progress(spark: SparkSession, writer: DataStreamWriter) -> Iterator[dict]:
     """Start a stream and yield its reports until it ends. If it failed, its error is raised after the last."""
     with _adding:
         if spark not in _listeners:
-            _listeners[spark] = _Mailboxes()
+            _listeners[spark] = _Mailboxes(spark)
             spark.streams.addListener(_listeners[spark])
     name, mailbox = f"tillstream_{unique_name()}", SimpleQueue()
     _listeners[spark].expected[name] = mailbox
@@ -57,7 +67,7 @@ def run_with_progress(spark: SparkSession, writer: DataStreamWriter) -> Iterator
         query.stop()
 
 
-def _next_report(mailbox: SimpleQueue, query: StreamingQuery) -> StreamingQueryProgress | None:
+def _next_report(mailbox: SimpleQueue, query: StreamingQuery) -> dict | None:
     while True:
         was_active = query.isActive
         try:

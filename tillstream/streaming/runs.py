@@ -7,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.operators.quality import Rule, enforce, naming_broken_rule, violation_counts
 from tillstream.session import empty_frame
@@ -53,7 +52,7 @@ def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Ite
     """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     with naming_broken_rule():
-        yield from (_batch(report) for report in run_with_progress(spark, writer) if "addBatch" in report.durationMs)
+        yield from (_batch(report) for report in run_with_progress(spark, writer) if "addBatch" in report["durationMs"])
 
 
 def drain_into(stream: DataFrame, table: VersionedTable, write: BatchWriter) -> Iterator[Batch]:
@@ -106,12 +105,12 @@ def taken_files(spark: SparkSession, checkpoint: str) -> DataFrame:
     return taken.select(listed_path(F.col("path")).alias("path"), F.col("batchId").alias("batch_id")).distinct()
 
 
-def _batch(progress: StreamingQueryProgress) -> Batch:
-    observed = progress.observedMetrics
+def _batch(report: dict) -> Batch:
+    observed = report.get("observedMetrics", {})
     return Batch(
-        batch_id=progress.batchId,
-        rows_read=progress.numInputRows,
-        rows_added=observed["rows_added"]["rows"] if "rows_added" in observed else None,
-        violations=observed["violations"].asDict() if "violations" in observed else {},
-        duration_ms=progress.batchDuration,
+        batch_id=report["batchId"],
+        rows_read=report["numInputRows"],
+        rows_added=observed.get("rows_added", {}).get("rows"),
+        violations=observed.get("violations", {}),
+        duration_ms=report["durationMs"]["triggerExecution"],
     )
