@@ -4,12 +4,17 @@ import csv
 import json
 import re
 from datetime import date
+from itertools import product
+
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.helpers import plan_of, run_sql, tuples
 from tillstream import reports
 from tillstream.plans.feeds import CUSTOMERS, EMPLOYEES, field_types
 from tillstream.session import small_frame
 from tillstream.sources.csv_lines import parse_csv_lines, split_csv_lines
+from tillstream.sources.declared import json_records
 from tillstream.sources.json_lines import parse_json_lines
 
 BITS = {"int": 31, "bigint": 63}
@@ -66,6 +71,22 @@ def test_text_takes_integers_of_any_length_and_junk_cannot_pass_for_the_end_of_a
     assert sorted(tuples(parsed)) == [(0, numbers[0], None), (1, numbers[1], None), *rescued]
 
 
+def test_plain_lines_are_read_just_as_a_full_parse_reads_them(spark):
+    # The broken lines are made up for the test.
+    ids = ['"id":7', '"id": -7', '"id":0', '"id":07', '"id":null', '"id":"7"', '"id":1.5', f'"id":{2**63}', ""]
+    names = ['"a.b":""', '"a.b": "é: {x}, "', '"a.b":"\\n"', '"a.b":"\t"', '"a.b":7', '"axb":"x"', '"price":2.5', ""]
+    shapes = ["{{{},{}}}", "{{{}, {}}}", "{{{}{}}}", "{{{},{}}} x"]
+    lines = [shape.format(*fields) for shape in shapes for fields in product(ids, names)]
+    schema = StructType.fromDDL("id bigint, `a.b` string, price double")
+
+    def read(texts):
+        records = json_records(small_frame(spark, zip(texts), "value string"), schema, {})
+        return tuples(records.withColumn("_corrupt_record", F.ltrim("_corrupt_record")))
+
+    assert read(lines) == read(f" {line}" for line in lines)
+    assert read(['{"id":7,"a.b":""}', " "]) == [(7, "", None, None, None)]
+
+
 def test_employee_lines(spark, archive):
     headers, expected, types = {}, {}, field_types(EMPLOYEES)
     for line_id, *file, line in tuples(run_sql(archive, "FROM raw_csv_lines ORDER BY line_id")):

@@ -4,12 +4,13 @@ Both readers add two columns. `RESCUED_DATA` is a JSON object of the values that
 `CORRUPT_RECORD` is the whole of a record that could not be taken apart.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructType
+from pyspark.sql.types import DataType, IntegralType, LongType, StringType, StructType
 
 from tillstream.functions.csv_text import csv_fields, csv_value
 from tillstream.functions.json_text import is_one_object, other_fields
@@ -20,37 +21,19 @@ from tillstream.tables.schemas import free_column_names
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The values of a plain line. Text is captured with its opening quote, which tells empty text from none.
+_PLAIN_VALUES = {StringType(): r'("[^"\\\x00-\x1f]*+)"', LongType(): r"(-?[1-9][0-9]{0,17}|0)"}
+
 
 def json_records(lines: DataFrame, schema: StructType, options: Mapping[str, str]) -> DataFrame:
     """Parse the column `value` of a batch or stream. Blank lines are skipped, and integers may be quoted.
 
     A value that does not fit its column gives null there, and its line is kept in `CORRUPT_RECORD`.
     """
-    integers = {column.name: column.dataType for column in schema if isinstance(column.dataType, IntegralType)}
-    scanned = StructType()
-    for column in schema:
-        scanned.add(column.name, "string" if column.name in integers else column.dataType)
-    texts = [column.name for column in scanned if isinstance(column.dataType, StringType)]
-    scanned.add(CORRUPT_RECORD, "string")
-
-    line, record = F.col("value"), F.col("record")
-    # No filter is pushed past a generator. Otherwise one on these columns would parse the line again for each.
-    parsing = F.explode(F.array(F.from_json(line, scanned, {**_STRICT_JSON, **options})))
-    parsed = lines.where(~is_blank(line)).select(line, parsing.alias("record"))
-
-    values, is_sound = {name: record[name] for name in schema.names}, record[CORRUPT_RECORD].isNull()
-    for name, data_type in integers.items():
-        number = record[name].try_cast(data_type)
-        fits = number.cast("string").eqNullSafe(record[name])
-        values[name], is_sound = F.when(fits, number), is_sound & fits
-    # Every field has a colon, so a line whose colons the declared fields account for has no others.
-    declared = F.concat_ws(":", F.lit(""), *(record[name] for name in texts))
-    may_have_others = (occurrences(line, ":") != occurrences(declared, ":")) | line.contains("\\")
-    return parsed.select(
-        *(value.alias(name) for name, value in values.items()),
-        F.when(~(is_sound & is_one_object(line)), line).alias(CORRUPT_RECORD),
-        F.when(may_have_others, other_fields(line, schema.names)).alias(RESCUED_DATA),
-    )
+    line = F.col("value")
+    plain, parsed = _plain_record(F.col("values"), schema), _parsed_record(line, schema, options)
+    records = F.when(F.size("values") > 1, F.array(plain)).when(~is_blank(line), F.array(parsed))
+    return lines.select(line, _plain_values(line, schema).alias("values")).select(F.inline(records))
 
 
 def csv_records(
@@ -82,6 +65,51 @@ def csv_records(
     return reduce(DataFrame.union, (read(*layout) for layout in _layouts(spark, files) or [(schema.names, False, [])]))
 
 
+def _plain_values(line: Column, schema: StructType) -> Column:
+    """An empty text and then the declared fields' values, if the line is plain; else just the line.
+
+    A plain line has only declared fields, in their order, and no escapes. Most lines are, and one pattern reads them
+    several times faster than the two parses that it takes to be sure of losing nothing from any other line.
+    """
+    fields = (
+        rf'(?:"{re.escape(column.name)}": ?(?:{_PLAIN_VALUES.get(column.dataType, "((?!))")}|null)(?:, ?(?=")|(?=}})))?'
+        for column in schema
+    )
+    groups = "".join(f"\n${number + 1}" for number in range(len(schema)))
+    return F.split(F.regexp_replace(line, rf"\A\{{{''.join(fields)}}}\z", groups), "\n")
+
+
+def _plain_record(values: Column, schema: StructType) -> Column:
+    def value(number: int, data_type: DataType) -> Column:
+        text = F.substring(values[number], 2, 2**31 - 1) if data_type == StringType() else values[number]
+        return (F.when(values[number] != "", text) if data_type in _PLAIN_VALUES else F.lit(None)).cast(data_type)
+
+    columns = [value(number, column.dataType).alias(column.name) for number, column in enumerate(schema, start=1)]
+    return F.struct(*columns, F.lit(None).alias(CORRUPT_RECORD), F.lit(None).alias(RESCUED_DATA))
+
+
+def _parsed_record(line: Column, schema: StructType, options: Mapping[str, str]) -> Column:
+    integers = {column.name: column.dataType for column in schema if isinstance(column.dataType, IntegralType)}
+    scanned = StructType()
+    for column in schema:
+        scanned.add(column.name, "string" if column.name in integers else column.dataType)
+
+    def typed(record: Column) -> Column:
+        values, is_sound = {name: record[name] for name in schema.names}, record[CORRUPT_RECORD].isNull()
+        for name, data_type in integers.items():
+            number = record[name].try_cast(data_type)
+            fits = number.cast("string").eqNullSafe(record[name])
+            values[name], is_sound = F.when(fits, number), is_sound & fits
+        return F.struct(
+            *(value.alias(name) for name, value in values.items()),
+            F.when(~(is_sound & is_one_object(line)), line).alias(CORRUPT_RECORD),
+            other_fields(line, schema.names).alias(RESCUED_DATA),
+        )
+
+    parsed = F.from_json(line, scanned.add(CORRUPT_RECORD, "string"), {**_STRICT_JSON, **options})
+    return F.transform(F.array(parsed), typed)[0]
+
+
 def _layouts(spark: SparkSession, files: Sequence[str]) -> list[tuple]:
     """The files by their header and by whether they have records of several lines. Blank files are left out."""
     line = F.col("value")
