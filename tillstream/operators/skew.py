@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -26,17 +28,16 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find every key that would fill more than half a shuffle partition, from a sample of the key columns.
+        """Find every key that would fill more than half a shuffle partition, from a sample of the key columns."""
+        return cls(keys, _hot_keys(rows, keys))
 
-        A key gets one salt for each half. There cannot be more such keys than there are halves, so they are all among
-        that many of the most common, which bounds what is collected here and broadcast later.
-        """
-        halves, sample = 2 * shuffle_partitions(rows.sparkSession), Observation()
-        seen = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE, seed=0).groupBy("key").count()
-        most_common = seen.observe(sample, F.sum("count").alias("size")).orderBy(F.desc("count")).take(halves)
-        size = sample.get["size"] if most_common else 0
-        salts = {key: min(math.ceil(halves * count / size), count // _SIGHTINGS_PER_SALT) for key, count in most_common}
-        return cls(keys, {key: count for key, count in salts.items() if count > 1})
+    @classmethod
+    def measure_each(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> list["Salting"]:
+        """`measure` several tables at the same time."""
+        with ThreadPoolExecutor(len(tables)) as threads:
+            in_session = inheritable_thread_target(tables[0].sparkSession)
+            jobs = [threads.submit(in_session(_hot_keys), rows, keys) for rows in tables]
+        return [cls(keys, job.result()) for job in jobs]
 
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts.
@@ -76,8 +77,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if how in ("left_semi", "left_anti"):
         right = right.select(*keys).distinct()
 
-    left_hot = Salting.measure(left, keys)
-    right_hot = Salting.measure(right, keys) if how == "inner" else Salting(keys, {})
+    if how == "inner":
+        left_hot, right_hot = Salting.measure_each([left, right], keys)
+    else:
+        left_hot, right_hot = Salting.measure(left, keys), Salting(keys, {})
     salts = []
     if left_hot.salts:
         left, right = left_hot.spread(left, "_left_salt"), left_hot.replicate(right, "_left_salt")
@@ -99,6 +102,20 @@ def require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -
             raise TypeError(f"The key {key} must have one type on both sides, not {sorted(types)}.")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key, with one salt for each half of a partition that it would fill.
+
+    There cannot be more such keys than there are halves, so they are all among that many of the most common. That
+    bounds what is collected here and broadcast later.
+    """
+    halves, sample = 2 * shuffle_partitions(rows.sparkSession), Observation()
+    seen = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLE, seed=0).groupBy("key").count()
+    most_common = seen.observe(sample, F.sum("count").alias("size")).orderBy(F.desc("count")).take(halves)
+    size = sample.get["size"] if most_common else 0
+    salts = {key: min(math.ceil(halves * count / size), count // _SIGHTINGS_PER_SALT) for key, count in most_common}
+    return {key: count for key, count in salts.items() if count > 1}
+
+
 def _content_hash(rows: DataFrame) -> Column:
     """A hash of the whole row. Spark hashes neither maps nor variants, so rows that hold any go by their JSON."""
     hashable = not any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)

@@ -23,6 +23,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs add no jars at run time, and without isolation all streams share one cache of compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A run compiles several hundred classes, and each batch of a stream needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every plan is described for the listeners each time that it changes, and the long form takes a while.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 
