@@ -47,7 +47,8 @@ def row_key() -> Column:
     It is never null, and rows share it only if they are equal in every column.
     """
     content = F.xxhash64("text", F.to_json(F.struct("*").dropFields("text")))
-    return F.struct(doc_id(), content.alias("content")).alias("key")
+    # The cast gives it the very type that it has when read from Parquet, so a join can reuse a shuffle by it.
+    return F.struct(doc_id(), content.alias("content")).cast(ROW_KEY).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
