@@ -17,7 +17,7 @@ def is_blank(text: Column) -> Column:
 
 
 def occurrences(text: Column, character: str) -> Column:
-    """How often an ASCII character is in the text. This is several times faster than a regular expression."""
+    """How often an ASCII character is in the text."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 

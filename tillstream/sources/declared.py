@@ -23,6 +23,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The values of a plain line. Text is captured with its opening quote, which tells empty text from none.
 _PLAIN_VALUES = {StringType(): r'("[^"\\\x00-\x1f]*+)"', LongType(): r"(-?[1-9][0-9]{0,17}|0)"}
+_NO_PLAIN_VALUE = "((?!))"
+_FIELD_END = r'(?:, ?(?=")|(?=\}))'
 
 
 def json_records(lines: DataFrame, schema: StructType, options: Mapping[str, str]) -> DataFrame:
@@ -32,8 +34,10 @@ def json_records(lines: DataFrame, schema: StructType, options: Mapping[str, str
     """
     line = F.col("value")
     plain, parsed = _plain_record(F.col("values"), schema), _parsed_record(line, schema, options)
-    records = F.when(F.size("values") > 1, F.array(plain)).when(~is_blank(line), F.array(parsed))
-    return lines.select(line, _plain_values(line, schema).alias("values")).select(F.inline(records))
+    record = F.when(F.size("values") > 1, plain).when(~is_blank(line), parsed)
+    records = lines.select(line, _plain_values(line, schema).alias("values")).select(record.alias("record"))
+    # No filter is pushed past a generator. Otherwise one on these columns would parse the line again for each.
+    return records.select(F.inline(F.when(F.col("record").isNotNull(), F.array("record"))))
 
 
 def csv_records(
@@ -69,14 +73,14 @@ def _plain_values(line: Column, schema: StructType) -> Column:
     """An empty text and then the declared fields' values, if the line is plain; else just the line.
 
     A plain line has only declared fields, in their order, and no escapes. Most lines are, and one pattern reads them
-    several times faster than the two parses that it takes to be sure of losing nothing from any other line.
+    faster than the parse and the search for further fields that any other line needs.
     """
-    fields = (
-        rf'(?:"{re.escape(column.name)}": ?(?:{_PLAIN_VALUES.get(column.dataType, "((?!))")}|null)(?:, ?(?=")|(?=}})))?'
-        for column in schema
-    )
-    groups = "".join(f"\n${number + 1}" for number in range(len(schema)))
-    return F.split(F.regexp_replace(line, rf"\A\{{{''.join(fields)}}}\z", groups), "\n")
+    pattern, groups = "", ""
+    for number, column in enumerate(schema, start=1):
+        value = _PLAIN_VALUES.get(column.dataType, _NO_PLAIN_VALUE)
+        pattern += f'(?:"{re.escape(column.name)}": ?(?:{value}|null){_FIELD_END})?'
+        groups += f"\n${number}"
+    return F.split(F.regexp_replace(line, r"\A\{" + pattern + r"\}\z", groups), "\n")
 
 
 def _plain_record(values: Column, schema: StructType) -> Column:
