@@ -85,6 +85,7 @@ def test_odd_rows_and_repeats_at_the_edge_of_a_window(spark):
         "a" * 200,
         "b" * 201,
         "xyz" * 5000 + prose(80, 25),
+        prose(30_000, 10)[60_000:70_000],
     ]
     rows = [*odd_rows(), *enumerate(texts)]
     assert_cut_like_a_full_count(with_clashing_columns(frame(spark, rows)), rows, 200)

@@ -54,9 +54,8 @@ def remove_repeated_passages(
         raise ValueError("A window must hold at least one byte.")
     identity = F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("content")
     texts = docs.select(doc_id(), text_bytes()).select("*", *identity)
-    whole = texts.select(*_DOCUMENT, F.lit(0).cast("bigint").alias("origin"), "text", F.lit(1).alias("copies"))
 
-    pieces, unique = _sieve(whole.where(F.length("text") >= window), window, gram=max(1, window // 4))
+    pieces, unique = _sieve(_in_stretches(texts, window), window, gram=max(1, window // 4))
     total = pieces.agg(F.sum("length")).first()[0] or 0
     buckets = max(4 * shuffle_partitions(docs.sparkSession), math.ceil(total / bucket_bytes))
     pieces, resieved = _spread_crowded(pieces, window, most_bytes=max(2 * total // buckets, 8 * window))
@@ -68,6 +67,22 @@ def remove_repeated_passages(
     return judged.select("doc_id", F.inline(F.transform(F.array("text"), lambda text: _cut(text, window))))
 
 
+def _in_stretches(texts: DataFrame, window: int) -> DataFrame:
+    """Cut long texts into stretches of bounded size, which overlap so that each window lies in exactly one."""
+
+    def cut(text: Column) -> Column:
+        origins = F.sequence(F.lit(0).cast("bigint"), F.length(text) - window, F.lit(_SLICE_BYTES))
+        return F.transform(origins, lambda origin: _stretch(text, origin, origin + _SLICE_BYTES, window, F.lit(0)))
+
+    long_enough = texts.where(F.length("text") >= window)
+    return long_enough.select(*_DOCUMENT, F.lit(1).alias("copies"), F.inline(let(F.col("text"), cut)))
+
+
+def _stretch(text: Column, start: Column, stop: Column, window: int, origin: Column) -> Column:
+    """The `origin` and `text` of the stretch that holds a range of windows of a text, which begins at `origin`."""
+    return F.struct((origin + start).alias("origin"), _substring(text, start, stop + window - 1).alias("text"))
+
+
 def _sieve(stretches: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
     """The distinct pieces whose anchors occur more than once, and the ranges of windows that are unique.
 
@@ -95,11 +110,8 @@ def _sieve(stretches: DataFrame, window: int, gram: int) -> tuple[DataFrame, Dat
     lone = stored(_united(counted.where("count = 1"), _STRETCH))
 
     def suspect_parts(text: Column) -> Column:
-        def part(gap: Column) -> Column:
-            covered = _substring(text, gap["start"], gap["stop"] + window - 1)
-            return F.struct((F.col("origin") + gap["start"]).alias("origin"), covered.alias("text"))
-
-        return F.transform(_gaps(F.col("ranges"), F.length(text) - window + 1), part)
+        gaps = _gaps(F.col("ranges"), F.length(text) - window + 1)
+        return F.transform(gaps, lambda gap: _stretch(text, gap["start"], gap["stop"], window, F.col("origin")))
 
     marked = stretches.join(lone, _STRETCH, "left")
     suspects = marked.select(*_DOCUMENT, "copies", F.inline(let(F.col("text"), suspect_parts)))
