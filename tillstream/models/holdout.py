@@ -2,19 +2,19 @@
 
 import logging
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.skew import salted_join
-from tillstream.session import materialize
+from tillstream.session import materialize, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -72,13 +72,27 @@ def regress(training: DataFrame, label: Column, family: str, scored: DataFrame)
         # Spark divides this learner's penalty by the labels' standard deviation.
         total, squares = cells.selectExpr("sum(weight * label)", "sum(weight * label * label)").first()
         deviation = math.sqrt(max(squares / orders - (total / orders) ** 2, 0))
-        learner, prediction = LinearRegression(regParam=penalty * deviation, **fitting), F.col("prediction")
+        learner, prediction = LinearRegression(regParam=penalty * deviation, **fitting), F.col("margin")
     else:
-        learner, prediction = LogisticRegression(regParam=penalty, **fitting), vector_to_array("probability")[1]
+        learner, prediction = LogisticRegression(regParam=penalty, **fitting), 1 / (1 + F.exp(-F.col("margin")))
         outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
         cells = cells.selectExpr("categories", outcomes)
-    model = Pipeline(stages=[encoder, learner]).fit(cells)
-    return model.transform(_with_categories(scored)).withColumn("prediction", prediction)
+    encoded, fitted = Pipeline(stages=[encoder, learner]).fit(cells).stages
+    effects = zip(encoded.vocabulary, fitted.coefficients.toArray().tolist())
+    return _with_margin(scored, fitted.intercept, effects).withColumn("prediction", prediction)
+
+
+def _with_margin(rows: DataFrame, intercept: float, effects: Iterable[tuple[str, float]]) -> DataFrame:
+    """Add up the effects of each row's categories by joins.
+
+    A fitted model would take its session along to the tasks, and Spark cannot send one that has observed a query.
+    """
+    known = small_frame(rows.sparkSession, effects, "category string, effect double")
+    rows = _with_categories(rows).withColumn("margin", F.lit(intercept))
+    for place in range(len(FEATURES)):
+        met = rows.withColumn("category", F.col("categories")[place]).join(known, "category", "left")
+        rows = met.withColumn("margin", F.expr("margin + coalesce(effect, 0)")).drop("category", "effect")
+    return rows
 
 
 def _with_categories(rows: DataFrame) -> DataFrame:
