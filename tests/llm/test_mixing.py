@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tests import helpers
 from tests.helpers import assert_rows, tuples
 from tests.llm.corpora import frame, odd_frame, odd_rows, prose, read_rows
 from tillstream.llm import queries
-from tillstream.llm.mixing import Recipe, capped_targets, mix_sources, repeating_weights
+from tillstream.llm.mixing import Recipe, capped_targets, mix_sources, nearest_subset, repeating_weights
 from tillstream.llm.splitting_tree import shard_blocks, shard_quotas
 
 
@@ -33,7 +34,7 @@ def reshared_targets(rows):
             del weights[name]
 
 
-def assert_follows_the_training_mix(accounts, rows):
+def assert_follows_the_training_mix(accounts, rows, words_off=None):
     sizes, targets = reshared_targets(rows)
     by_source = defaultdict(list)
     for _, size, source_size, target, taken, source, _ in tuples(accounts):
@@ -42,7 +43,7 @@ def assert_follows_the_training_mix(accounts, rows):
         by_source[source].append((size, taken))
     assert sum(map(len, by_source.values())) == len(rows)
     for source, docs in by_source.items():
-        assert abs(sum(taken for _, taken in docs) - targets[source]) <= max(docs)[0] / 2 + 1e-6
+        assert abs(sum(taken for _, taken in docs) - targets[source]) <= (words_off or max(docs)[0] / 2) + 1e-6
         assert not {0, 2} <= {taken // size for size, taken in docs if size}
 
 
@@ -67,6 +68,20 @@ def test_what_exceeds_a_cap_is_shared_by_weight():
         capped_targets([-1], [1], Fraction(1))
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=8), st.floats(0, 300))
+def test_the_nearest_subset_is_as_near_as_any(sizes, wanted):
+    sums = {int(np.dot(sizes, choice)) for choice in product((0, 1), repeat=len(sizes))}
+    nearest = min(sums, key=lambda total: (abs(total - wanted), total))
+    assert np.dot(sizes, nearest_subset(np.array(sizes), wanted)) == nearest
+
+
+def test_a_long_document_on_the_target_gives_way_to_shorter_ones(spark):
+    lengths = [2**power for power in range(12)]
+    rows = [(number, "word " * size, source) for number, (source, size) in enumerate(product("abcdefg", lengths))]
+    assert_follows_the_training_mix(mix_sources(frame(spark, rows), queries.TRAINING_MIX).accounts(), rows, 0.5)
+
+
 def test_odd_rows_follow_the_mix_and_come_out_unchanged(spark):
     docs = odd_frame(spark)
     assert_follows_the_training_mix(mix_sources(docs, queries.TRAINING_MIX).accounts(), odd_rows())
@@ -99,4 +114,4 @@ def test_an_empty_table(spark):
 
 def test_the_query_follows_the_training_mix(spark, sample_archive):
     rows = read_rows(sample_archive, "documents", "doc_id", "text", "source")
-    assert_follows_the_training_mix(queries.source_mix(spark, sample_archive), rows)
+    assert_follows_the_training_mix(queries.source_mix(spark, sample_archive), rows, words_off=5)

@@ -2,8 +2,9 @@
 
 Each source's documents are put in a random order, which is repeated for as many epochs as its target needs, and
 this stream is cut into blocks. A splitting tree deals the exact quota of blocks of every source among the output
-shards. Documents stay whole and go with the block that holds their middle word. Only keys and sizes are shuffled
-until `Mix.documents` fetches the texts.
+shards. Documents stay whole and go with the block that holds their middle word; those around the end of a stream
+change places so that it ends between two of them. Only keys and sizes are shuffled until `Mix.documents` fetches the
+texts.
 """
 
 import math
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.arrays import offsets_of
 from tillstream.llm.documents import fetch_rows, row_key, stored, unpack_rows, with_shuffled_offset, word_count
 from tillstream.llm.splitting_tree import MOST_BLOCKS, shard_blocks
 from tillstream.session import shuffle_partitions, small_frame
@@ -24,6 +26,9 @@ from tillstream.session import shuffle_partitions, small_frame
 # The table of sources is broadcast. A column with more values than this is refused, as being no list of sources.
 MOST_SOURCES = 1_000_000
 
+# Documents within this many words of the end of a stream may change places, so a task sees at most twice as many.
+_REACH = 8192
+
 Weights = Mapping[str | None, float]
 
 
@@ -102,19 +107,37 @@ def capped_targets(weights: Sequence[float], caps: Sequence[int], budget: Fracti
     return targets
 
 
+def nearest_subset(sizes: np.ndarray, wanted: float) -> np.ndarray:
+    """Which of the positive `sizes` add up nearest to `wanted`. Ties go to the smaller sum and to earlier items."""
+    completed_by, total = np.full(sizes.sum() + 1, -1, np.int32), 0
+    completed_by[0] = len(sizes)
+    for item, size in enumerate(sizes):
+        grown = completed_by[size : size + total + 1]
+        grown[(completed_by[: total + 1] >= 0) & (grown < 0)] = item
+        total += size
+
+    sums, chosen = np.flatnonzero(completed_by >= 0), np.zeros(len(sizes), bool)
+    rest = sums[np.argmin(np.abs(sums - wanted))]
+    while rest:
+        chosen[completed_by[rest]] = True
+        rest -= sizes[completed_by[rest]]
+    return chosen
+
+
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     """Plan the mix of `docs` by their `source`. Null is a source like any other.
 
-    Each source's words come within half a document of its target. Within a source, the times that documents are
-    taken differ by at most one; repeated rows each count as a document. Texts without words, null included, are never
-    taken. The result depends only on the rows and the recipe, not on their order or partitioning.
+    Each source's words meet its target to the word where the documents around it allow, and are never more than half
+    a document off. Within a source, the times that documents are taken differ by at most one; repeated rows each count
+    as a document. Texts without words, null included, are never taken. The result depends only on the rows and the
+    recipe, not on their order or partitioning.
     """
     spark = docs.sparkSession
     measured = stored(docs.select(row_key(), F.col("source").cast("string"), word_count().alias("size")))
     sources = _targets(measured, recipe)
     table = small_frame(spark, sources, "source_number int, name string, source_size bigint, target double")
     numbered = measured.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("name"))).drop("name")
-    sizes = stored(with_shuffled_offset(numbered, "source_number", F.col("size"), recipe.seed))
+    sizes = _ending_on_target(stored(with_shuffled_offset(numbered, "source_number", F.col("size"), recipe.seed)))
 
     targets = np.array([target for *_, target in sources])
     block_words = max(recipe.block_words, math.ceil(targets.sum() / MOST_BLOCKS))
@@ -143,6 +166,25 @@ def _targets(measured: DataFrame, recipe: Recipe) -> list[tuple[int, str | None,
     return list(zip(range(len(names)), names, sizes, map(float, targets)))
 
 
+def _ending_on_target(sizes: DataFrame) -> DataFrame:
+    """Give the documents around each source's target new offsets, so that one of them ends as near it as can be."""
+
+    def reorder(near: pa.Table) -> pa.Table:
+        near = near.sort_by("offset")
+        words, start = near["size"].to_numpy(), near["offset"][0].as_py()
+        # Long documents are tried last, since every later one would have to go through their many sums.
+        order = np.argsort(words > _REACH, kind="stable")
+        chosen = nearest_subset(words[order], near["cut"][0].as_py() - start)
+        order = np.concatenate([order[chosen], order[~chosen]])
+        offsets = pa.array(start + offsets_of(words[order])[:-1])
+        return near.take(order).drop_columns(["cut", "offset"]).append_column("offset", offsets)
+
+    marked = sizes.withColumn("cut", F.col("target") % F.greatest("source_size", F.lit(1)))
+    is_near = F.expr(f"size > 0 AND cut > 0 AND offset < cut + {_REACH} AND offset + size > cut - {_REACH}")
+    reordered = marked.where(is_near).groupBy("source_number").applyInArrow(reorder, sizes.schema)
+    return marked.where(~is_near).drop("cut").unionByName(stored(reordered))
+
+
 def _draws(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> DataFrame:
     """The `shard` and `position` of every `block` of every `source_number`. Each shard is drawn in a task."""
     shards, seed = recipe.shards, recipe.seed
