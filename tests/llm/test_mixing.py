@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests import helpers
 from tests.helpers import assert_rows, tuples
 from tests.llm.corpora import frame, odd_frame, odd_rows, prose, read_rows
-from tillstream.llm import queries
+from tillstream.llm import mixing, queries
 from tillstream.llm.mixing import Recipe, capped_targets, mix_sources, nearest_subset, repeating_weights
 from tillstream.llm.splitting_tree import shard_blocks, shard_quotas
 
@@ -107,6 +107,19 @@ def test_written_shards_are_even_mixed_and_the_same_under_any_partitioning(spark
         assert_rows(again, expected, "key.doc_id", "shard")
 
 
+def test_one_large_shard_is_drawn_and_written_by_many_tasks_in_the_same_order(spark, tmp_path, monkeypatch):
+    docs = frame(spark, [(number, prose(10, number), "ab"[number % 2]) for number in range(800)])
+    recipe = Recipe({"a": 1, "b": 1}, shards=1, block_words=10)
+    expected = sorted(tuples(mix_sources(docs, recipe).picks, "position", "key.doc_id"))
+
+    monkeypatch.setattr(mixing, "_BLOCKS_AT_ONCE", 70)
+    with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mix_sources(docs, recipe).write(str(tmp_path / "mix"))
+    files = [pq.ParquetFile(path).read().to_pydict() for path in sorted(tmp_path.glob("mix/shard=0/*.parquet"))]
+    assert [row for file in files for row in zip(file["position"], file["doc_id"])] == expected
+    assert len(expected) == 800 and max(len(file["doc_id"]) for file in files) < 200
+
+
 def test_an_empty_table(spark):
     mix = mix_sources(frame(spark, []), queries.TRAINING_MIX)
     assert mix.accounts().isEmpty() and mix.documents().isEmpty()

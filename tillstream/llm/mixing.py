@@ -29,6 +29,8 @@ MOST_SOURCES = 1_000_000
 # Documents within this many words of the end of a stream may change places, so a task sees at most twice as many.
 _REACH = 8192
 
+_BLOCKS_AT_ONCE = 1 << 18
+
 Weights = Mapping[str | None, float]
 
 
@@ -83,10 +85,12 @@ class Mix:
     def write(self, folder: str) -> None:
         """Write the mix as Parquet, with a new folder `shard=<number>` for each shard, in shuffled order.
 
-        The rows gain `epoch`, `shard` and `position`, which replace any columns of those names.
+        Many tasks may write one shard, in files whose names sort in that order. The rows gain `epoch`, `shard` and
+        `position`, which replace any columns of those names.
         """
-        rows = fetch_rows(self.picks, self.docs).repartition("shard").sortWithinPartitions("shard", "position", "key")
-        unpack_rows(rows, "epoch", "shard", "position").write.partitionBy("shard").parquet(folder)
+        rows = fetch_rows(self.picks, self.docs).repartitionByRange("shard", "position")
+        ordered = rows.sortWithinPartitions("shard", "position", "key")
+        unpack_rows(ordered, "epoch", "shard", "position").write.partitionBy("shard").parquet(folder)
 
 
 def repeating_weights(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
@@ -186,22 +190,24 @@ def _ending_on_target(sizes: DataFrame) -> DataFrame:
 
 
 def _draws(spark: SparkSession, quotas: np.ndarray, recipe: Recipe) -> DataFrame:
-    """The `shard` and `position` of every `block` of every `source_number`. Each shard is drawn in a task."""
+    """The `shard` and `position` of every `block` of every `source_number`. Shards are drawn in bounded parts."""
     shards, seed = recipe.shards, recipe.seed
+    parts = int(quotas.sum()) // shards // _BLOCKS_AT_ONCE + 1
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard in batch["id"].to_pylist():
-                sources, blocks = shard_blocks(quotas, shard, shards, seed)
+            for number in batch["id"].to_pylist():
+                shard, part = divmod(number, parts)
+                sources, blocks = shard_blocks(quotas, shard, shards, seed, part, parts)
                 yield pa.record_batch(
                     {
                         "source_number": sources.astype(np.int32),
                         "block": blocks,
                         "shard": np.full(len(blocks), shard, np.int32),
-                        "position": np.arange(len(blocks)),
+                        "position": part + parts * np.arange(len(blocks)),
                     }
                 )
 
-    numbers = spark.range(shards, numPartitions=min(shards, shuffle_partitions(spark)))
+    numbers = spark.range(shards * parts, numPartitions=min(shards * parts, shuffle_partitions(spark)))
     # Spark would take the blocks to be as few as the shards, and broadcast them.
     return numbers.mapInArrow(draw, "source_number int, block bigint, shard int, position bigint").hint("merge")

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tillstream.llm.arrays import expand
+from tillstream.llm.arrays import offsets_of
 from tillstream.operators.components import scrambled
 
 # Numpy draws from fewer than a billion items.
@@ -31,16 +31,20 @@ def shard_quotas(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tupl
     return before, quotas
 
 
-def shard_blocks(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sources and numbers of a shard's blocks, shuffled.
+def shard_blocks(
+    quotas: np.ndarray, shard: int, shards: int, seed: int, part: int = 0, parts: int = 1
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sources and numbers of a shard's shuffled blocks, at the positions `part`, `part` + `parts` and so on.
 
-    Shards take consecutive ranges from one permutation of each source's blocks, so no block is drawn twice.
+    Shards take consecutive ranges from one permutation of each source's blocks, so no block is drawn twice. The
+    shuffle within a shard is a keyed permutation too, so each part is worked out without the others.
     """
     before, counts = shard_quotas(quotas, shard, shards, seed)
-    sources, place = expand(counts)
-    blocks = permuted(before[sources] + place, quotas[sources], scrambled(sources) + np.uint64(seed))
-    order = np.random.default_rng([seed, shard]).permutation(len(blocks))
-    return sources[order], blocks[order]
+    starts, key = offsets_of(counts), np.random.default_rng([seed, shard]).integers(2**64, dtype=np.uint64)
+    places = permuted(*np.broadcast_arrays(np.arange(part, starts[-1], parts), starts[-1], key))
+    sources = np.searchsorted(starts, places, "right") - 1
+    numbers = before[sources] + places - starts[sources]
+    return sources, permuted(numbers, quotas[sources], scrambled(sources) + np.uint64(seed))
 
 
 def permuted(numbers: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
