@@ -2,14 +2,12 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillstream.session import shuffle_partitions, small_frame
+from tillstream.session import shuffle_partitions, side_by_side, small_frame
 
 # The share of the keys that is looked at, and how often a key must be met in it for each salt that it gets.
 _SAMPLE = 0.02
@@ -31,14 +29,6 @@ class Salting:
         """Find every key that would fill more than half a shuffle partition, from a sample of the key columns."""
         return cls(keys, _hot_keys(rows, keys))
 
-    @classmethod
-    def measure_each(cls, tables: Sequence[DataFrame], keys: Sequence[str]) -> list["Salting"]:
-        """`measure` several tables at the same time."""
-        with ThreadPoolExecutor(len(tables)) as threads:
-            in_session = inheritable_thread_target(tables[0].sparkSession)
-            jobs = [threads.submit(in_session(_hot_keys), rows, keys) for rows in tables]
-        return [cls(keys, job.result()) for job in jobs]
-
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts.
 
@@ -78,7 +68,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
         right = right.select(*keys).distinct()
 
     if how == "inner":
-        left_hot, right_hot = Salting.measure_each([left, right], keys)
+        left_hot, right_hot = side_by_side(left.sparkSession, Salting.measure, [(left, keys), (right, keys)])
     else:
         left_hot, right_hot = Salting.measure(left, keys), Salting(keys, {})
     salts = []

@@ -1,11 +1,13 @@
 """Session settings, and the shared folder that holds intermediate results."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -81,6 +83,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side(spark: SparkSession, function: Callable, calls: Sequence[tuple]) -> list:
+    """The result of `function` for each tuple of arguments. The calls run at once, so their jobs share the cluster."""
+    with ThreadPoolExecutor(len(calls)) as threads:
+        jobs = [threads.submit(inheritable_thread_target(spark)(function), *arguments) for arguments in calls]
+    return [job.result() for job in jobs]
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{label}-{unique_name()}"

@@ -5,10 +5,12 @@ Here the rows seen so far lie in Parquet, and each batch is an ordinary join tha
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import side_by_side
 from tillstream.streaming.runs import Batch, drain_into, has_batch
 from tillstream.tables.versioned import Notes, VersionedTable
 
@@ -26,8 +28,11 @@ def append_matches(
         if not has_batch(seen, notes["batch_id"]):
             seen.append(batch, notes)
         (old_left, old_right), (new_left, new_right) = map(sides, seen.read_last_append())
-        pairs = join(old_left.union(new_left), new_right)
-        table.append(pairs.union(join(new_left, old_right)) if seen.position() > 1 else pairs, notes)
+        halves = [(old_left.union(new_left), new_right)]
+        if seen.position() > 1:
+            halves.append((new_left, old_right))
+        # A salted join samples its sides before it returns.
+        table.append(reduce(DataFrame.union, side_by_side(table.spark, join, halves)), notes)
 
     tagged_left, tagged_right = left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))
     return drain_into(tagged_left.unionByName(tagged_right, allowMissingColumns=True), table, write)
