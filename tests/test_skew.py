@@ -33,6 +33,16 @@ def test_exact_copies_null_keys_and_rows_with_maps_are_spread(facts):
     assert spread.groupBy("key", "salt").count().agg(F.max("count")).first()[0] < 3000 / 8
 
 
+def test_spreading_keeps_keys_together_and_gives_the_same_salts_in_any_order(spark):
+    rows = spark.range(600, numPartitions=1).selectExpr("if(id % 2 = 0, 0, id % 50) AS key", "id AS detail")
+    salting = Salting(["key"], {rows.select(F.xxhash64("key")).first()[0]: 4})
+    forwards = tuples(salting.spread(rows, "salt"))
+    backwards = tuples(salting.spread(rows.sortWithinPartitions(F.desc("detail")), "salt"))
+    keys = [key for key, _, _ in forwards]
+    assert keys == sorted(keys) and forwards == backwards
+    assert {salt for key, _, salt in forwards if key == 0} == {0, 1, 2, 3}
+
+
 def test_one_key_in_one_file_is_joined_by_many_tasks_even_under_a_broadcast(spark, tmp_path):
     spark.range(20_000, numPartitions=1).selectExpr("7L AS key").write.parquet(str(tmp_path / "events"))
     joined = salted_join(spark.read.parquet(str(tmp_path / "events")), spark.range(50).selectExpr("7L AS key"), ["key"])
