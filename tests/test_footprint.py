@@ -4,9 +4,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, order, settings
+from tests.helpers import assert_rows, event, order, settings, tuples
+from tillstream.operators.skew import Salting
 from tillstream.plans.orders import ORDERS_BRONZE, ORDERS_BY_DATE, ORDERS_SILVER
+from tillstream.plans.status import CANCELLED_ORDERS
+from tillstream.tables.versioned import VersionedTable
 
 
 @pytest.mark.parametrize("chosen, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "snappy"}, "SNAPPY")])
@@ -18,3 +22,30 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, lan
     for dataset in (ORDERS_BRONZE, ORDERS_SILVER, ORDERS_BY_DATE):
         footers = map(pq.read_metadata, Path(warehouse.table(dataset).location()).rglob("*.parquet"))
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {codec}
+
+
+def test_a_streamed_join_salts_its_stored_rows_without_sorting_them(landing, warehouse, monkeypatch):
+    append, plans = VersionedTable.append, []
+
+    def note_and_append(table, rows, *details):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return append(table, rows, *details)
+
+    monkeypatch.setattr(VersionedTable, "append", note_and_append)
+    for wave in (1, 2):
+        landing.json(f"orders/wave={wave}/a.json", order(0), order(wave), order(None))
+        others = [event(3 - wave, "canceled"), event(None, "canceled")]
+        landing.json(f"status/wave={wave}/a.json", *[event(0, "canceled")] * 1000, *others)
+        warehouse.refresh(CANCELLED_ORDERS)
+    assert_rows(warehouse.read(CANCELLED_ORDERS), [0] * 4000 + [1, 2], "order_id")
+    assert ["Sort" in plan for plan in plans if "_left_salt" in plan] == [False, False]
+
+
+def test_stored_rows_get_even_salts_that_are_the_same_on_every_read(spark, tmp_path):
+    folder = str(tmp_path / "events")
+    spark.range(4000, numPartitions=2).selectExpr("7L AS key", "id AS detail").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    salting = Salting(["key"], {rows.select(F.xxhash64("key")).first()[0]: 4})
+    first, second = (salting.spread(rows, "salt", stored=True) for _ in range(2))
+    assert_rows(first, tuples(second))
+    assert first.groupBy("salt").count().agg(F.max("count")).first()[0] < 1200

@@ -77,7 +77,7 @@ def match_first_week(table: VersionedTable, order_records: DataFrame, status_rec
     def join(orders: DataFrame, events: DataFrame) -> DataFrame:
         week_end = F.col("order_timestamp") + F.expr(f"INTERVAL {MATCH_HOURS} HOURS")
         in_week = F.col("order_status_timestamp").between(F.col("order_timestamp"), week_end)
-        return events_with_orders(orders, events).where(in_week)
+        return events_with_orders(orders, events, stored=True).where(in_week)
 
     orders = valid_orders(order_records).select("order_id", "order_timestamp", "store_region")
     events = typed_events(status_records).select(*EVENT_COLUMNS)

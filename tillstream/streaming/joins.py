@@ -18,7 +18,10 @@ from tillstream.tables.versioned import Notes, VersionedTable
 def append_matches(
     table: VersionedTable, left: DataFrame, right: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> Iterator[Batch]:
-    """Append each row of the inner `join(left, right)` in the batch that brings its later half."""
+    """Append each row of the inner `join(left, right)` in the batch that brings its later half.
+
+    `join` gets both sides straight from stored files.
+    """
     seen = VersionedTable(table.spark, f"{table.folder}/seen")
 
     def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
