@@ -244,3 +244,13 @@ def test_a_table_can_be_fed_by_files_that_another_job_maintains(warehouse, landi
 def test_a_mistyped_landing_zone_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path), str(tmp_path / "nowhere")).refresh(ORDERS_BRONZE)
+
+
+def test_the_event_log_counts_a_file_once_however_many_pieces_it_has(landing, warehouse):
+    names = ["a b.json/part-00000-x.json", "a b.json/part-00001-x.json", "east/c.json", "west/c.json", "part-1-x.json"]
+    for number, name in enumerate(names):
+        landing.json(f"orders/wave=1/{name}", order(number))
+    landing.json(f"orders/wave=2/{names[0]}", order(9))
+    warehouse.refresh(ORDERS_BRONZE)
+    batches = operations.refresh_events(warehouse, [ORDERS_BRONZE]).where("event = 'batch'")
+    assert_rows(batches, [(6, 5)], "rows_added", "files")

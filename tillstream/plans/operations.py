@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.paths import delivery_path
 from tillstream.operators.bags import count_differences
 from tillstream.operators.stack import stack
 from tillstream.session import small_frame
@@ -18,7 +19,10 @@ def pending_deliveries(warehouse: Warehouse, loaders: Sequence[RawTable | LoadOn
 
 
 def refresh_events(warehouse: Warehouse, loaders: Sequence[RawTable | LoadOnceTable]) -> DataFrame:
-    """The event log, with the number of `files` behind each batch in the loaders' current builds."""
+    """The event log, with the number of `files` behind each batch in the loaders' current builds.
+
+    A file that landed as a folder of pieces counts once in each batch that took any of them.
+    """
     loaded = {
         loader.name: loader.loaded_files(warehouse.table(loader)).withColumn("build", F.lit(warehouse.build(loader)))
         for loader in loaders
@@ -26,7 +30,8 @@ def refresh_events(warehouse: Warehouse, loaders: Sequence[RawTable | LoadOnceTa
     keys = ["table_name", "build", "batch_id", "event"]
     files = stack("table_name", loaded).withColumn("event", F.lit("batch"))
     events = warehouse.event_log.read()
-    counted = events.join(files.groupBy(keys).agg(F.count("*").alias("files")), keys, "left")
+    delivered = F.count_distinct(delivery_path(F.col("path")))
+    counted = events.join(files.groupBy(keys).agg(delivered.alias("files")), keys, "left")
     return counted.select(*events.columns, "files")
 
 
