@@ -81,7 +81,7 @@ def match_first_week(table: VersionedTable, order_records: DataFrame, status_rec
 
     orders = valid_orders(order_records).select("order_id", "order_timestamp", "store_region")
     events = typed_events(status_records).select(*EVENT_COLUMNS)
-    return append_matches(table, orders, events, join)
+    return append_matches(table, orders, events, join, ["order_id"])
 
 
 def track_latest_status(table: VersionedTable, status_records: DataFrame) -> Iterator[Batch]:

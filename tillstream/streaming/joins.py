@@ -4,38 +4,96 @@ Spark's own stream join would keep every row in the state store, and all rows of
 Here the rows seen so far lie in Parquet, and each batch is an ordinary join that can be salted.
 """
 
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstream.session import side_by_side
+from tillstream.operators.skew import require_same_types
+from tillstream.session import empty_frame, side_by_side
+from tillstream.sources.files import Feed, listed_path, pages, read_files
 from tillstream.streaming.runs import Batch, drain_into, has_batch
 from tillstream.tables.versioned import Notes, VersionedTable
 
+# Common keys are broadcast as lists of hashes, in which each takes four bytes.
+MOST_COMMON_KEYS = 8_000_000
+_HASH_LISTS = 1 << 16
+
+_FILE = "_seen_file"
+
 
 def append_matches(
-    table: VersionedTable, left: DataFrame, right: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame]
+    table: VersionedTable,
+    left: DataFrame,
+    right: DataFrame,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    keys: Sequence[str] = (),
+    in_place: bool = False,
 ) -> Iterator[Batch]:
     """Append each row of the inner `join(left, right)` in the batch that brings its later half.
 
-    `join` gets both sides straight from stored files.
+    `join` gets both sides straight from stored files. Name the `keys` that are equal in all its pairs, and earlier rows
+    without a partner in the batch stay out of its shuffle. Set `in_place` if both streams are the unchanged rows of
+    Parquet files that will stay, and only the files' paths are kept instead of a copy of the rows.
     """
+    require_same_types(left, right, keys)
     seen = VersionedTable(table.spark, f"{table.folder}/seen")
 
-    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return rows.where("_is_left").select(left.columns), rows.where("NOT _is_left").select(right.columns)
+    def tagged(stream: DataFrame, is_left: bool) -> DataFrame:
+        rows = stream.select(F.col("_metadata.file_path").alias(_FILE)) if in_place else stream
+        return rows.withColumn("_is_left", F.lit(is_left))
+
+    def sides(noted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return _rows(noted.where("_is_left"), left.schema), _rows(noted.where("NOT _is_left"), right.schema)
 
     def write(batch: DataFrame, notes: Notes) -> None:
         if not has_batch(seen, notes["batch_id"]):
-            seen.append(batch, notes)
+            seen.append(batch.distinct() if in_place else batch, notes)
         (old_left, old_right), (new_left, new_right) = map(sides, seen.read_last_append())
-        halves = [(old_left.union(new_left), new_right)]
-        if seen.position() > 1:
-            halves.append((new_left, old_right))
-        # A salted join samples its sides before it returns.
-        table.append(reduce(DataFrame.union, side_by_side(table.spark, join, halves)), notes)
-
-    tagged_left, tagged_right = left.withColumn("_is_left", F.lit(True)), right.withColumn("_is_left", F.lit(False))
-    return drain_into(tagged_left.unionByName(tagged_right, allowMissingColumns=True), table, write)
+        with ExitStack() as cached:
+            halves = [(new_left, new_right)]
+            if seen.position() > 1:
+                narrow = partial(_with_common_keys, keys=keys, cached=cached)
+                (old_left, _), late = side_by_side(table.spark, narrow, [(old_left, new_right), (new_left, old_right)])
+                halves = [(old_left.union(new_left), new_right), late]
+            # A salted join samples its sides before it returns.
+            table.append(reduce(DataFrame.union, side_by_side(table.spark, join, halves)), notes)
+
+    return drain_into(tagged(left, True).unionByName(tagged(right, False), allowMissingColumns=True), table, write)
+
+
+def _rows(noted: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of one side that were noted as copies, or by the path of their file. One table may have both kinds."""
+    if _FILE not in noted.columns:
+        return noted.select(schema.names)
+    spark, feed = noted.sparkSession, Feed(name="seen", format="parquet", schema=schema.toDDL())
+    has_copies = set(schema.names) <= set(noted.columns)
+    copies = noted.where(F.col(_FILE).isNull()).select(schema.names) if has_copies else empty_frame(spark, schema)
+    files = noted.select(listed_path(F.col(_FILE)).alias("path")).dropna()
+    parts = (read_files(spark, feed, [file.path for file in page]) for page in pages(files))
+    return reduce(DataFrame.union, parts, copies)
+
+
+def _with_common_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], cached: ExitStack
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides without most rows whose key the other one lacks, which leaves their inner join the same.
+
+    Only distinct keys are shuffled for this. The common ones stay cached until `cached` is closed. If they are too
+    many to broadcast, both sides stay whole.
+    """
+    if not keys:
+        return left, right
+    marked = left.select(*keys, F.lit(1).alias("_side")).union(right.select(*keys, F.lit(2)))
+    common = marked.groupBy(*keys).agg(F.bit_or("_side").alias("_sides")).where("_sides = 3")
+    key_hash = F.hash(*keys)
+    its_list = F.pmod(key_hash, F.lit(_HASH_LISTS))
+    lists = common.groupBy(its_list.alias("_list")).agg(F.collect_list(key_hash).alias("_hashes")).persist()
+    cached.callback(lists.unpersist)
+    if (lists.agg(F.sum(F.size("_hashes"))).first()[0] or 0) > MOST_COMMON_KEYS:
+        return left, right
+    is_listed = (its_list == F.col("_list")) & F.array_contains("_hashes", key_hash)
+    return tuple(side.join(F.broadcast(lists), is_listed, "left_semi") for side in (left, right))
